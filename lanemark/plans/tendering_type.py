@@ -53,11 +53,15 @@ def latest_tendering_type(orders: DataFrame, change_log: DataFrame) -> DataFrame
     return newest_line(candidates, "order_id").withColumns(class_flags())
 
 
+def order_lines(orders: DataFrame, change_log: DataFrame) -> DataFrame:
+    """The distinct tendering lines of each order number."""
+    return with_order_id(tendering_lines(change_log), orders).select("order_id", *LINE).distinct()
+
+
 def tendering_changes(orders: DataFrame, change_log: DataFrame) -> DataFrame:
     """Every distinct tendering line of each order with its ``recency_rank``, 1 for the newest."""
-    lines = with_order_id(tendering_lines(change_log).distinct(), orders).select("order_id", *LINE).distinct()
     newest_first = [F.desc_nulls_first(name) for name in LINE]
-    sliced = slice_evenly(lines, ["order_id"], newest_first)
+    sliced = slice_evenly(order_lines(orders, change_log), ["order_id"], newest_first)
     ranked = scan(sliced, ["order_id"], newest_first, running={"recency_rank": F.lit(1)})
     return ranked.select("order_id", *LINE, "recency_rank")
 
