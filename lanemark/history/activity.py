@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanemark.functions.dates import epoch_seconds, month_of, seconds_between
+from lanemark.params import Params
 from lanemark.plans.changes import order_headers
 
 
@@ -66,16 +67,16 @@ def order_edits(change_header: DataFrame) -> DataFrame:
     return saves.select("object_id", "change_number", "change_timestamp").dropDuplicates()
 
 
-def edit_slots(edits: DataFrame, gap_seconds: int) -> DataFrame:
-    """Summarise edits per order and fixed slot of ``gap_seconds``. No burst can end inside a slot."""
+def edit_slots(edits: DataFrame, params: Params) -> DataFrame:
+    """Summarise edits per order and fixed slot as long as the gap between bursts. No burst can end inside a slot."""
     at = F.col("change_timestamp")
-    return edits.groupBy("object_id", F.floor(epoch_seconds(at) / gap_seconds).alias("slot")).agg(
+    return edits.groupBy("object_id", F.floor(epoch_seconds(at) / params.burst_gap_seconds).alias("slot")).agg(
         F.min(at).alias("burst_start"), F.max(at).alias("burst_end"), F.count("*").alias("edits")
     )
 
 
-def edit_bursts(slots: DataFrame, gap_seconds: int, min_edits: int) -> DataFrame:
-    """Runs of at least ``min_edits`` edits, each less than ``gap_seconds`` after the last, from slot summaries.
+def edit_bursts(slots: DataFrame, params: Params) -> DataFrame:
+    """The runs of edits on one order that follow each other closely, from slot summaries.
 
     A slot may come in several parts. The window sees one row per slot, so its size is bounded by the calendar and
     not by how often an order is edited.
@@ -90,10 +91,10 @@ def edit_bursts(slots: DataFrame, gap_seconds: int, min_edits: int) -> DataFrame
     return (
         slots.groupBy("object_id", "slot")
         .agg(*merged)
-        .withColumn("follows_pause", pause >= gap_seconds)
+        .withColumn("follows_pause", pause >= params.burst_gap_seconds)
         .withColumn("burst", F.count_if("follows_pause").over(in_order))
         .groupBy("object_id", "burst")
         .agg(*merged)
-        .where(F.col("edits") >= min_edits)
+        .where(F.col("edits") >= params.burst_min_edits)
         .drop("burst")
     )

@@ -10,7 +10,6 @@ from lanemark.history import activity, carriers, states
 from lanemark.params import DEFAULTS, Params
 from lanemark.plans.model import FreightModel
 from lanemark.sources.extracts import Extracts
-from lanemark.sources.scratch import materialize
 from lanemark.sources.warehouse import Warehouse
 
 
@@ -57,7 +56,7 @@ def approx_busiest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.busiest_orders(Extracts(spark, source_dir)["transport_order_change_log"])
 
 
-def change_bursts(spark: SparkSession, source_dir: str, gap_seconds: int = 1800, min_edits: int = 3) -> DataFrame:
+def change_bursts(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """Bursts of edits on one order in the whole history, a sign of replanning or of a looping interface."""
     edits = activity.order_edits(Extracts(spark, source_dir)["change_header"])
-    return activity.edit_bursts(activity.edit_slots(edits, gap_seconds), gap_seconds, min_edits)
+    return activity.edit_bursts(activity.edit_slots(edits, params), params)

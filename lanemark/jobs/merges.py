@@ -1,81 +1,129 @@
 """Merge late deliveries into stored results without recomputing them whole.
 
-The first batch creates the table. Orders, and whatever else a merge does not receive in batches, are taken as complete
-and are prepared once, at the first batch.
+The first batch creates the result. Tables that a merge does not receive in batches are taken as complete, and what it
+needs of them is prepared once, at the first batch.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from functools import cached_property
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanemark.params import DEFAULTS, Params
 from lanemark.plans import charges, rates
 from lanemark.plans.model import FreightModel
-from lanemark.sources.keyed import IncrementalTable
-from lanemark.sources.tables import Batch
+from lanemark.sources.keyed import IncrementalTable, PendingMerge
+from lanemark.sources.schemas import SCHEMAS
+from lanemark.sources.scratch import new_folder
+from lanemark.sources.tables import Batch, no_rows
 from lanemark.sources.warehouse import Warehouse
 
 
 class Merge(ABC):
-    """A stored result in its own ``folder`` and the way a delivery of one source table enters it."""
+    """A result stored in its own ``folder``, and the way deliveries of the ``delivered`` source tables enter it."""
+
+    delivered: ClassVar[tuple[str, ...]]
 
     def __init__(self, model: FreightModel, folder: str):
+        self.spark = model.spark
         self.model = model
         self.folder = folder
-        self.prepared = Warehouse(model.spark, f"{folder}/prepared")
 
-    @property
+    @classmethod
+    def open(cls, spark: SparkSession, source_dir: str, params: Params = DEFAULTS, folder: str | None = None) -> Self:
+        """The merge over a folder of source tables; without ``folder``, a new one in the shared working space."""
+        return cls(FreightModel.open(spark, source_dir, params), folder or new_folder(spark, "merge"))
+
     @abstractmethod
-    def table(self) -> IncrementalTable: ...
+    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
+        """Merge rows given by table name. Repeating them changes nothing, under the same batch or under another."""
 
     @abstractmethod
-    def history_rows(self, delivery: DataFrame) -> DataFrame:
+    def read(self) -> DataFrame:
+        """The result as of the last applied batch."""
+
+    def model_of(self, deliveries: dict[str, DataFrame]) -> FreightModel:
+        """The model over one delivery; a delivered table that it does not mention is empty."""
+        if unexpected := deliveries.keys() - set(self.delivered):
+            raise ValueError(f"{type(self).__name__} takes {list(self.delivered)}, not {sorted(unexpected)}")
+        absent = {name: no_rows(self.spark, SCHEMAS[name]) for name in self.delivered if name not in deliveries}
+        return self.model.reading(**deliveries, **absent)
+
+    def prepared(self, step: str) -> DataFrame:
+        """A step of the model over the complete tables, computed at its first use and stored beside the result."""
+        return Warehouse(self.spark, f"{self.folder}/prepared")[step].read_or_build(lambda: getattr(self.model, step))
+
+
+class RecomputingMerge(Merge):
+    """A merge that remembers its input by ``key`` and derives the touched keys' rows again."""
+
+    key: ClassVar[tuple[str, ...]]
+    partition_by: ClassVar[str | None] = None
+
+    @abstractmethod
+    def history_rows(self, delivery: FreightModel) -> DataFrame:
         """What has to be remembered of a delivery."""
 
-    def apply(self, delivery: DataFrame, batch: Batch) -> None:
-        """Merge a delivery. Repeating it changes nothing, under the same batch name or under another."""
-        self.table.merge(self.history_rows(delivery), batch)
+    @abstractmethod
+    def derive(self, history: DataFrame) -> DataFrame:
+        """The result rows of the keys in ``history``, which holds all their remembered rows and may repeat some."""
+
+    @cached_property
+    def table(self) -> IncrementalTable:
+        key = F.col(*self.key) if len(self.key) == 1 else F.struct(*self.key)
+        return IncrementalTable(self.spark, self.folder, key, self.derive, self.partition_by)
+
+    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
+        self.table.merge(self.history_rows(self.model_of(deliveries)), batch)
+
+    def dry_run(self, **deliveries: DataFrame) -> PendingMerge:
+        """Do all the work of a merge and stop short of publishing it."""
+        return self.table.prepare(self.history_rows(self.model_of(deliveries)))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
 
-class LateChargeMerge(Merge):
-    """Benchmark rates from deliveries of ``freight_order_charges``.
+def with_positions_in_reach(delivery: FreightModel) -> FreightModel:
+    """Narrow ``change_position`` to the numbers that the delivered headers span, so that its scan skips old files."""
+    first, last = delivery.sources["change_header"].agg(F.min("change_number"), F.max("change_number")).first()
+    positions = delivery.sources["change_position"].where(F.col("change_number").between(first, last))
+    return delivery.reading(change_position=positions)
+
+
+class LateChargeMerge(RecomputingMerge):
+    """Benchmark rates from deliveries of charges.
 
     Only the cells that get a charge are recomputed, and only their ship months are rewritten.
     """
 
-    @cached_property
-    def table(self) -> IncrementalTable:
-        cell = F.to_json(F.struct(*rates.CELL))
-        return IncrementalTable(self.model.spark, self.folder, cell, self._rates, partition_by="ship_month")
+    delivered = ("freight_order_charges",)
+    key = rates.CELL
+    partition_by = "ship_month"
 
-    def history_rows(self, delivery: DataFrame) -> DataFrame:
-        shipments = self.prepared["shipments"].read_or_build(lambda: self.model.classified_shipments)
-        return charges.shipment_charges(shipments, charges.truckload_charges(delivery, self.model.params))
+    def history_rows(self, delivery: FreightModel) -> DataFrame:
+        return charges.shipment_charges(self.prepared("classified_shipments"), delivery.truckload_charges)
 
-    def _rates(self, history: DataFrame) -> DataFrame:
+    def derive(self, history: DataFrame) -> DataFrame:
         return rates.benchmark_rates(charges.as_bills(history.distinct()), self.model.params.with_order_lists)
 
 
-class EarlierCostMerge(Merge):
-    """Earlier assigned costs from deliveries of ``change_header``.
+class EarlierCostMerge(RecomputingMerge):
+    """Earlier assigned costs from deliveries of change headers.
 
     A change can be older than those already seen and alter an order's whole timeline, so each touched order is
     recomputed from all its changes.
     """
 
-    @cached_property
-    def table(self) -> IncrementalTable:
-        return IncrementalTable(self.model.spark, self.folder, F.col("order_id"), self._costs)
+    delivered = ("change_header",)
+    key = ("order_id",)
 
-    def history_rows(self, delivery: DataFrame) -> DataFrame:
-        return self.model.reading(change_header=delivery).timed_changes
+    def history_rows(self, delivery: FreightModel) -> DataFrame:
+        return with_positions_in_reach(delivery).timed_changes
 
-    def _costs(self, history: DataFrame) -> DataFrame:
-        excluded = self.prepared["excluded_orders"].read_or_build(lambda: self.model.excluded_orders)
-        return self.model.using(timed_changes=history, excluded_orders=excluded).earlier_costs
+    def derive(self, history: DataFrame) -> DataFrame:
+        return self.model.using(timed_changes=history, excluded_orders=self.prepared("excluded_orders")).earlier_costs

@@ -10,11 +10,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemark.jobs import publish
+from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge
 from lanemark.jobs.refresh import control_totals, refresh
 from lanemark.params import DEFAULTS, Params
 from lanemark.plans.model import FreightModel
 from lanemark.plans.rates import in_reading_order
+from lanemark.sources.deliveries import deliveries_at
 from lanemark.sources.schemas import SCHEMAS
+from lanemark.sources.tables import Batch
 from lanemark.sources.warehouse import Warehouse
 
 _RATE_SOURCES = ("transport_orders", "transport_order_change_log", "freight_order_charges")
@@ -94,3 +97,35 @@ def reporting_model_refresh(
     refresh(FreightModel.open(spark, source_dir, params), warehouse, stop_after="earlier_assigned_cost")
     refresh(FreightModel.open(spark, source_dir, params), warehouse)
     return control_totals(warehouse)
+
+
+def benchmark_rates_late_charge_merge(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+) -> DataFrame:
+    """Store the benchmark rates as of three months ago and bring them up to date, one month of postings at a time.
+
+    The last delivery is offered twice, as a loader does that has missed the acknowledgement.
+    """
+    merge = LateChargeMerge.open(spark, source_dir, params, target_dir)
+    cutoffs = [params.month_start(months_back) for months_back in (3, 2, 1)]
+    deliveries = list(enumerate(deliveries_at(merge.model.sources, "freight_order_charges", cutoffs)))
+    for number, charges in (*deliveries, deliveries[-1]):
+        merge.apply(Batch("postings", number), freight_order_charges=charges)
+    return in_reading_order(merge.read())
+
+
+def earlier_cost_incremental_merge(
+    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+) -> DataFrame:
+    """Store the earlier assigned costs as of six months ago and bring them up to date in two loads of headers.
+
+    The last load is first stopped just before it would be published, which leaves the table as it was, and then run.
+    """
+    merge = EarlierCostMerge.open(spark, source_dir, params, target_dir)
+    cutoffs = [params.month_start(months_back) for months_back in (6, 2)]
+    initial, first_load, last_load = deliveries_at(merge.model.sources, "change_header", cutoffs)
+    merge.apply(Batch("loads", 0), change_header=initial)
+    merge.apply(Batch("loads", 1), change_header=first_load)
+    merge.dry_run(change_header=last_load)
+    merge.apply(Batch("loads", 2), change_header=last_load)
+    return merge.read()

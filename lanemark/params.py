@@ -51,6 +51,11 @@ class Params:
     stale_tender_gap: int = 2
     # A balance of this size, either way, is a significant deviation.
     deviation_threshold: Decimal = Decimal(500)
+    # A carrier has this long to answer a tender request.
+    answer_deadline_seconds: int = 7200
+    # At least this many edits of one order, each less than the gap after the last, are a burst.
+    burst_min_edits: int = 3
+    burst_gap_seconds: int = 1800
 
     # Whether an order without a fleet cost is balanced against zero or gets no balance.
     missing_fleet_cost: Literal["zero", "null"] = "zero"
@@ -62,15 +67,20 @@ class Params:
     def __post_init__(self) -> None:
         if not self.markets or not self.years:
             raise ValueError("markets and years must not be empty")
-        if self.same_step_seconds < 0 or self.resource_proof_seconds < 0:
+        if min(self.same_step_seconds, self.resource_proof_seconds, self.answer_deadline_seconds) < 0:
             raise ValueError("time tolerances must not be negative")
-        if self.deviation_threshold <= 0:
-            raise ValueError("deviation_threshold must be positive")
+        if self.deviation_threshold <= 0 or self.burst_gap_seconds <= 0:
+            raise ValueError("deviation_threshold and burst_gap_seconds must be positive")
         if self.missing_fleet_cost not in ("zero", "null"):
             raise ValueError(f"unknown missing_fleet_cost: {self.missing_fleet_cost!r}")
         if self.benchmark_grain not in ("lane_month_stops", "route_month"):
             raise ValueError(f"unknown benchmark_grain: {self.benchmark_grain!r}")
 
+    @property
+    def year_start(self) -> date:
+        """The first day of the year of the as-of date."""
+        return date(self.as_of_date.year, 1, 1)
+
     def month_start(self, months_back: int) -> date:
         """The first day of the month that lies ``months_back`` months before that of the as-of date."""
         year, month = divmod(self.as_of_date.year * 12 + self.as_of_date.month - 1 - months_back, 12)

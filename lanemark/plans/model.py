@@ -90,14 +90,8 @@ class FreightModel:
     @cached_property
     def routed_shipments(self) -> DataFrame:
         """Classified shipments on regular routes, with ``route_key``, ``year_month`` and ``ship_year``."""
-        return scope.with_route(self.classified_shipments, self.sources["dim_route"], "inner").select(
-            charges.ORDER_NUMBER,
-            "route_key",
-            "rate_class",
-            "ship_date",
-            F.col("ship_month").alias("year_month"),
-            F.year("ship_date").alias("ship_year"),
-        )
+        routed = scope.with_route(self.classified_shipments, self.sources["dim_route"], "inner")
+        return routed.withColumnRenamed("ship_month", "year_month").withColumn("ship_year", F.year("ship_date"))
 
     @cached_property
     def truckload_charges(self) -> DataFrame:
@@ -195,9 +189,13 @@ class FreightModel:
     def amount_changes(self) -> DataFrame:
         return changes.net_amount_changes(self.events, self.params)
 
+    @cached_property
+    def moments(self) -> DataFrame:
+        return timeline.carrier_moments(self.timed_changes, self.params)
+
     @cached_property
     def boundaries(self) -> DataFrame:
-        return timeline.carrier_boundaries(timeline.carrier_moments(self.timed_changes, self.params), self.params)
+        return timeline.carrier_boundaries(self.moments, self.params)
 
     @cached_property
     def timeline(self) -> DataFrame:

@@ -28,16 +28,24 @@ FLAGS = (
 def carrier_moments(events: DataFrame, params: Params) -> DataFrame:
     """Per order and second: the carrier change that prevailed, if any, and whether a fleet truck was assigned."""
     change = F.struct("change_number", "new_value", "old_value", "change_timestamp")
-    return (
-        events.where(is_carrier_change() | is_fleet_resource_change(params))
-        .groupBy("order_id", F.col("change_timestamp").alias("start_timestamp"))
-        .agg(
-            F.max(F.when(is_carrier_change(), change)).alias("carrier_change"),
-            F.bool_or(~is_carrier_change()).alias("has_fleet_resource"),
+    changes_carrier = is_carrier_change()
+    return combine_moments(
+        events.where(changes_carrier | is_fleet_resource_change(params)).select(
+            "order_id",
+            F.col("change_timestamp").alias("start_timestamp"),
+            F.when(changes_carrier, change).alias("carrier_change"),
+            (~changes_carrier).alias("has_fleet_resource"),
         )
     )
 
 
+def combine_moments(moments: DataFrame) -> DataFrame:
+    """One moment per order and second from any number of partial ones."""
+    return moments.groupBy("order_id", "start_timestamp").agg(
+        F.max("carrier_change").alias("carrier_change"), F.bool_or("has_fleet_resource").alias("has_fleet_resource")
+    )
+
+
 def carrier_boundaries(moments: DataFrame, params: Params) -> DataFrame:
     """The moments that open a new period: carrier changes, and fleet trucks assigned apart from any of those.
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from lanemark.operators.joins import skew_join
 from lanemark.sources.tables import Batch, Table, Version
 
-Step = Callable[[DataFrame], DataFrame]
-
 _KEY = "_merge_key"
 _BLOCK = "key_block"
 _BLOCKS = 4096
@@ -32,7 +30,7 @@ def key_block(key: Column) -> Column:
 
 
 class KeyedTable:
-    """A table whose rows are exchanged by key. Only the partitions that hold a touched key are rewritten.
+    """A table in which all rows of a key lie in one partition.
 
     ``partition_by`` must follow from the key. Without it the table is divided by :func:`key_block`.
     """
@@ -40,41 +38,49 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: Column, partition_by: str | None = None):
         self.key = key
         self.table = Table(spark, path, partition_by or _BLOCK)
+        self._block = {} if partition_by else {_BLOCK: key_block(key)}
 
     def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         return self.table.read(version, partitions).drop(_BLOCK)
 
     def stage(self, rows: DataFrame) -> Version:
-        return self.table.stage(self._with_partition(rows))
-
-    def with_stored(self, rows: DataFrame, touched: DataFrame, partitions: Collection[str], how: str) -> DataFrame:
-        """Add the stored rows of ``partitions`` whose key is (``left_semi``) or is not (``left_anti``) touched."""
-        current = self.table.current()
-        if current is None:
-            return rows
-        stored = self.read(current, partitions).withColumn(_KEY, self.key)
-        return skew_join(stored, touched.select(self.key.alias(_KEY)).distinct(), _KEY, how).drop(_KEY).unionByName(rows)
-
-    def upsert(self, changes: DataFrame, batch: Batch, combine: Step | None = None, keep: Column | None = None) -> None:
-        """Replace the rows of every key in ``changes``, unless the batch has been applied.
-
-        ``combine`` makes the new rows from the old ones and the changes together. Rows that fail ``keep`` are deleted.
-        """
-        changes = changes.persist()
-        try:
-            column = self.table.partition_by
-            values = self._with_partition(changes).select(column).distinct().collect()
-            if self.table.has_applied(batch):
-                return
-            partitions = {f"{column}={row[column]}" for row in values}
-            fresh = combine(self.with_stored(changes, changes, partitions, "left_semi")) if combine else changes
-            fresh = fresh if keep is None else fresh.where(keep)
-            self.table.publish(self.stage(self.with_stored(fresh, changes, partitions, "left_anti")), batch, partitions)
-        finally:
-            changes.unpersist()
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BLOCK, key_block(self.key)) if self.table.partition_by == _BLOCK else rows
+        return self.table.stage(rows.withColumns(self._block))
+
+    def by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """The rows whose key is (``left_semi``) or is not (``left_anti``) among those of ``others``."""
+        keys = others.select(self.key.alias(_KEY)).distinct()
+        return skew_join(rows.withColumn(_KEY, self.key), keys, _KEY, how).drop(_KEY)
+
+
+class Arrival(NamedTuple):
+    """The ``rows`` of a batch, written but not yet visible, and the ``earlier`` rows in the same partitions."""
+
+    staged: Version
+    rows: DataFrame
+    earlier: DataFrame
+
+
+class Journal(KeyedTable):
+    """A keyed table that only grows, by each batch exactly once."""
+
+    def receive(self, rows: DataFrame) -> Arrival:
+        staged = self.stage(rows)
+        before = self.table.current() or Version(staged.schema, [])
+        return Arrival(staged, self.read(staged), self.read(before, set(staged.partitions)))
+
+    def with_novelty(self, arrival: Arrival) -> DataFrame:
+        """The distinct rows of the keys in an arrival, with ``is_new`` on those that no earlier batch brought."""
+        earlier = self.by_key(arrival.earlier, arrival.rows, "left_semi").withColumn("is_new", F.lit(False))
+        rows = earlier.unionByName(arrival.rows.withColumn("is_new", F.lit(True)))
+        return rows.groupBy(*arrival.rows.columns).agg(F.bool_and("is_new").alias("is_new"))
+
+    def append(self, staged: Version, batch: Batch) -> None:
+        """Publish staged rows unless the batch is in already, then compact partitions that consist of many writes."""
+        if not self.table.has_applied(batch):
+            self.table.publish(staged, batch, replacing=())
+        folders = Counter(self.table.current().partitions)
+        if crowded := {partition for partition, count in folders.items() if count > _MAX_FOLDERS_PER_PARTITION}:
+            self.table.publish(self.stage(self.read(partitions=crowded)), replacing=crowded)
 
 
 class PendingMerge(NamedTuple):
@@ -88,11 +94,19 @@ class IncrementalTable:
     """A result whose rows for a key follow from all input rows of that key, whenever they arrived.
 
     The input so far is kept as ``history``, divided like the ``result``. A batch is added to it, and ``derive`` runs
-    again on the keys that the batch touches and on no others. Their rows may so be inserted, changed or deleted.
+    again on the keys that the batch touches and on no others. Their rows may so be inserted, changed or deleted, and
+    only the partitions that hold them are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Column, derive: Step, partition_by: str | None = None):
-        self.history = KeyedTable(spark, f"{folder}/history", key, partition_by)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Column,
+        derive: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
+    ):
+        self.history = Journal(spark, f"{folder}/history", key, partition_by)
         self.result = KeyedTable(spark, f"{folder}/result", key, partition_by)
         self._derive = derive
 
@@ -106,18 +120,15 @@ class IncrementalTable:
 
     def prepare(self, rows: DataFrame) -> PendingMerge:
         """Do all the work of a merge without changing what readers see."""
-        arrived = self.history.stage(rows)
-        new_rows, partitions = self.history.read(arrived), set(arrived.partitions)
-        fresh = self._derive(self.history.with_stored(new_rows, new_rows, partitions, "left_semi"))
-        return PendingMerge(arrived, self.result.stage(self.result.with_stored(fresh, new_rows, partitions, "left_anti")))
+        arrival = self.history.receive(rows)
+        touched = self.history.by_key(arrival.earlier, arrival.rows, "left_semi").unionByName(arrival.rows)
+        result = self._derive(touched)
+        if before := self.result.table.current():
+            stored = self.result.read(before, set(arrival.staged.partitions))
+            result = result.unionByName(self.result.by_key(stored, arrival.rows, "left_anti"))
+        return PendingMerge(arrival.staged, self.result.stage(result))
 
     def publish(self, pending: PendingMerge, batch: Batch) -> None:
         """The history goes last: until it has the batch, a restart recomputes the same result from the same input."""
         self.result.table.publish(pending.recomputed, batch, replacing=set(pending.arrived.partitions))
-        self.history.table.publish(pending.arrived, batch, replacing=())
-        self._compact_history()
-
-    def _compact_history(self) -> None:
-        folders = Counter(self.history.table.current().partitions)
-        if crowded := {partition for partition, count in folders.items() if count > _MAX_FOLDERS_PER_PARTITION}:
-            self.history.table.publish(self.history.stage(self.history.read(partitions=crowded)), replacing=crowded)
+        self.history.append(pending.arrived, batch)

@@ -44,6 +44,11 @@ class Version:
         return [_partition_of(folder) for folder in self.folders]
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, so that it drops the joins and unions with it."""
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -90,7 +95,7 @@ class Table:
         schema = StructType.fromJson(version.schema)
         paths = self.paths(version, partitions)
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            return no_rows(self.spark, schema)
         options = csv.READ_OPTIONS if self.file_format == "csv" else {}
         return self.spark.read.load(paths, self.file_format, schema, basePath=self._data, **options).select(*schema.names)
 

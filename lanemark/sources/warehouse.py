@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from lanemark.sources.scratch import new_folder
@@ -30,3 +32,7 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
+
+    def new_model_folder(self, name: str) -> str:
+        """An unused folder for a fitted model, so that saving one never destroys its predecessor."""
+        return self.path(f"models/{name}/{uuid.uuid4()}")

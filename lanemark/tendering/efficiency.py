@@ -12,6 +12,23 @@ from lanemark.operators.ranking import exact_percentiles
 from lanemark.plans.tenders import bid_rank
 from lanemark.sources.scratch import materialize
 
+REQUEST = ("request_key", "order_key", "carrier_internal_id", "sent_at")
+
+
+def unanswered_requests(requests: DataFrame, responses: DataFrame, deadline_seconds: int) -> DataFrame:
+    """The sent requests without a response before the deadline, with the first response after it, if any.
+
+    A response dated before its request answers nothing, so only the earliest one at or after it matters.
+    """
+    sent = requests.where(F.isnotnull("sent_at")).select(*REQUEST).distinct()
+    responded_at, first_response = F.col("responded_at"), F.col("first_late_response")
+    return (
+        skew_join(sent, responses.select("request_key", "responded_at"), "request_key", "left")
+        .groupBy(*REQUEST)
+        .agg(F.min(F.when(responded_at >= F.col("sent_at"), responded_at)).alias("first_late_response"))
+        .where(first_response.isNull() | (seconds_between(F.col("sent_at"), first_response) > deadline_seconds))
+    )
+
 
 def carrier_scorecard(steps: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per invited carrier and kind of step: how often it answers, refuses and wins, and how fast it answers."""

@@ -18,6 +18,14 @@ def carrier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unanswered_requests(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+    """The tender requests that were not answered within ``params.answer_deadline_seconds``."""
+    sources = Extracts(spark, source_dir)
+    return efficiency.unanswered_requests(
+        sources["tendering_requests"], sources["tendering_responses"], params.answer_deadline_seconds
+    )
+
+
 def tender_effort_by_route(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
     """How many rounds and requests the orders of each route need."""
     model = FreightModel.open(spark, source_dir, params)
