@@ -1,66 +1,67 @@
-"""The benchmark analyses as queries over a folder of source tables."""
+"""The benchmark analyses as queries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemark.benchmarks import backtest, sourcing, spread, thin_months
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 
 
-def benchmark_carry_forward(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def benchmark_carry_forward(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Route benchmarks in which a month without a rate takes the latest one that is at most three months old."""
-    return thin_months.carry_forward(FreightModel.open(spark, source_dir, params).route_month_benchmarks, params)
+    model = FreightModel.open(spark, source, params)
+    return thin_months.carry_forward(model.route_month_benchmarks, model.params)
 
 
-def rolling_route_benchmarks(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def rolling_route_benchmarks(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Route benchmarks pooled over three months, which steadies thin ones."""
-    return thin_months.rolling_benchmarks(FreightModel.open(spark, source_dir, params).routed_bills)
+    return thin_months.rolling_benchmarks(FreightModel.open(spark, source, params).routed_bills)
 
 
-def relay_benchmarks(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def relay_benchmarks(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Each route priced by the cheapest chain of benchmarked routes between its ends."""
-    model = FreightModel.open(spark, source_dir, params)
-    return thin_months.relay_benchmarks(model.routed_bills, model.sources["dim_route"], params)
+    model = FreightModel.open(spark, source, params)
+    return thin_months.relay_benchmarks(model.routed_bills, model.sources["dim_route"], model.params)
 
 
-def approx_rate_quantiles(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def approx_rate_quantiles(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """A price band of a low, a typical and a high rate for each route and class."""
-    return spread.rate_bands(FreightModel.open(spark, source_dir, params).routed_amounts)
+    return spread.rate_bands(FreightModel.open(spark, source, params).routed_amounts)
 
 
-def charge_outliers(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def charge_outliers(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The charges so far from their route's typical amount that they pull its average away."""
-    return spread.charge_outliers(FreightModel.open(spark, source_dir, params).routed_amounts)
+    return spread.charge_outliers(FreightModel.open(spark, source, params).routed_amounts)
 
 
-def clipped_benchmark_rates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def clipped_benchmark_rates(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Yearly route rates from which far-off charges are removed until none is left."""
-    return spread.clipped_rates(FreightModel.open(spark, source_dir, params).routed_amounts)
+    return spread.clipped_rates(FreightModel.open(spark, source, params).routed_amounts)
 
 
-def benchmark_backtest(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def benchmark_backtest(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How well a cell's average predicts an order that is left out of it, by sample size."""
-    return backtest.leave_one_out(FreightModel.open(spark, source_dir, params).bills)
+    return backtest.leave_one_out(FreightModel.open(spark, source, params).bills)
 
 
-def spot_premium(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def spot_premium(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """What buying on the spot market cost over contract rates on each route."""
-    return sourcing.spot_premium(FreightModel.open(spark, source_dir, params).route_month_benchmarks)
+    return sourcing.spot_premium(FreightModel.open(spark, source, params).route_month_benchmarks)
 
 
-def fleet_route_candidates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def fleet_route_candidates(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The routes on which the fleet is cheaper per order than outside carriers."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return sourcing.fleet_route_candidates(
         model.routed_fleet_orders, model.shipments, model.order_bills, model.sources["dim_route"]
     )
 
 
-def contract_rate_compliance(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def contract_rate_compliance(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Whether carriers billed contract orders within two percent of their agreed rate."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return sourcing.contract_rate_compliance(
         model.routed_shipments, model.truckload_charges, model.sources["contract_rates"], model.sources["carrier_master"]
     )

@@ -1,53 +1,53 @@
-"""The fitted models as queries over a folder of source tables."""
+"""The fitted models as queries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemark.estimation import bid_strength, cost_curves, forecast, outside_cost, price_index, rejections, segments
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
-from lanemark.sources.extracts import Extracts
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 from lanemark.sources.warehouse import Warehouse
 
 
-def route_month_effects(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def route_month_effects(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """A rate for every route and month, from a level per route and a price index per month."""
-    return price_index.route_month_effects(FreightModel.open(spark, source_dir, params).routed_amounts)
+    return price_index.route_month_effects(FreightModel.open(spark, source, params).routed_amounts)
 
 
-def route_rate_forecast(spark: SparkSession, source_dir: str, params: Params = DEFAULTS, months: int = 3) -> DataFrame:
+def route_rate_forecast(spark: SparkSession, source: Source, params: Params | None = None, months: int = 3) -> DataFrame:
     """Route rates for the last ``months`` before the as-of date, forecast from the months before those."""
-    benchmarks = FreightModel.open(spark, source_dir, params).route_month_benchmarks
-    return forecast.route_rate_forecast(benchmarks, params.month_start(months), months)
+    model = FreightModel.open(spark, source, params)
+    return forecast.route_rate_forecast(model.route_month_benchmarks, model.params.month_start(months), months)
 
 
-def fleet_cost_curves(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def fleet_cost_curves(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The fleet's fixed cost and cost per kilometre in each region and year."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return cost_curves.fleet_cost_curves(model.routed_fleet_orders, model.sources["dim_route"])
 
 
-def carrier_bid_strength(spark: SparkSession, source_dir: str) -> DataFrame:
+def carrier_bid_strength(spark: SparkSession, source: Source) -> DataFrame:
     """Carriers rated by how often they underbid each other in spot tenders."""
-    return bid_strength.carrier_bid_strength(FreightModel.open(spark, source_dir).spot_bids)
+    return bid_strength.carrier_bid_strength(FreightModel.open(spark, source).spot_bids)
 
 
-def route_segments(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def route_segments(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The fleet's routes in four segments of similar volume, tendering and results."""
-    return segments.with_segments(segments.route_profiles(FreightModel.open(spark, source_dir, params).balances))
+    return segments.with_segments(segments.route_profiles(FreightModel.open(spark, source, params).balances))
 
 
 def outside_cost_model(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """An estimated outside cost for every fleet order, tested on the outside orders of the as-of year."""
-    model = FreightModel.open(spark, source_dir, params)
-    return outside_cost.estimate_outside_costs(model, Warehouse(spark, target_dir), params.year_start)
+    model = FreightModel.open(spark, source, params)
+    return outside_cost.estimate_outside_costs(model, Warehouse(spark, target_dir), model.params.year_start)
 
 
 def tender_rejection_model(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """The chance of a refusal for each tender request since the start of the as-of year, learnt from earlier ones."""
-    return rejections.predict_rejections(Extracts(spark, source_dir), Warehouse(spark, target_dir), params.year_start)
+    model = FreightModel.open(spark, source, params)
+    return rejections.predict_rejections(model.sources, Warehouse(spark, target_dir), model.params.year_start)

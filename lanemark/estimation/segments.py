@@ -29,8 +29,10 @@ def with_segments(profiles: DataFrame, segments: int = 4, starts: int = 3, seed:
     """
     profiles = materialize(profiles)
     coordinates = [F.log("compared_orders"), *map(F.col, _SHARES)]
-    routes, *spreads = profiles.agg(F.count("*"), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in coordinates)).first()
-    if not routes:
+    routes, different, *spreads = profiles.agg(
+        F.count("*"), F.count_distinct(*coordinates), *(F.struct(F.avg(x), F.stddev_pop(x)) for x in coordinates)
+    ).first()
+    if different < 2:
         return profiles.withColumn("segment", F.lit(0))
 
     point = F.array(*(_standardised(x, *spread) for x, spread in zip(coordinates, spreads, strict=True)))
@@ -40,7 +42,7 @@ def with_segments(profiles: DataFrame, segments: int = 4, starts: int = 3, seed:
         .repartition(routes // _ROUTES_PER_TASK + 1, "route_key")
         .sortWithinPartitions("route_key")
     )
-    runs = (KMeans(k=segments, seed=seed + start, maxIter=300).fit(points) for start in range(starts))
+    runs = (KMeans(k=min(segments, different), seed=seed + start, maxIter=300).fit(points) for start in range(starts))
     best = min(runs, key=lambda run: run.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = [sorted(centres, reverse=True).index(centre) for centre in centres]

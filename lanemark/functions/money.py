@@ -24,28 +24,23 @@ def parse_amount(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("decimal(28,10)"))
 
 
-def to_eur(
-    stored_amount: Column,
-    currency: Column,
-    eur_rates: Iterable[tuple[str, Decimal]],
-    unknown_currency: Literal["null", "as_eur"],
+def eur_factor(
+    currency: Column, eur_rates: Iterable[tuple[str, Decimal]], unknown_currency: Literal["null", "as_eur"]
 ) -> Column:
-    """Convert a stored amount to EUR at face value.
+    """What a stored amount is multiplied by to give EUR at face value.
 
     Rate and unit are folded into one whole five-digit factor. The product then fits Spark's 38 digits with the
     amount's full scale, whereas two multiplications would silently drop decimals.
     """
-    factor = _factor("EUR", Decimal(1)) if unknown_currency == "as_eur" else F.lit(None)
-    for code, rate in eur_rates:
-        factor = F.when(currency == code, _factor(code, rate)).otherwise(factor)
-    return stored_amount * factor
+    known = [F.when(currency == code, _whole_factor(code, rate)) for code, rate in eur_rates]
+    return F.coalesce(*known, F.lit(STORED_UNIT if unknown_currency == "as_eur" else None)).cast("decimal(5,0)")
 
 
-def _factor(code: str, rate: Decimal) -> Column:
+def _whole_factor(code: str, rate: Decimal) -> int:
     factor = rate * STORED_UNIT
     if factor != int(factor) or not 0 < factor < 100_000:
         raise ValueError(f"the rate of {code} must lie between 0 and 10 and have at most four decimals: {rate}")
-    return F.lit(int(factor)).cast("decimal(5,0)")
+    return int(factor)
 
 
 def to_cents(amount: Column, result_type: str = CENTS) -> Column:

@@ -3,20 +3,42 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+_PREFIX_AND_MORE = re.compile(r"([^%_\\]+)_%")
+_WILDCARDS = {"%": ".*", "_": "."}
 
 
-def like_any(text: Column, patterns: Iterable[str]) -> Column:
-    return any_of(text.like(pattern) for pattern in patterns)
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(operator.or_, list(conditions) or [F.lit(False)])
 
 
 def any_null(columns: Iterable[str]) -> Column:
     return any_of(F.isnull(name) for name in columns)
+
+
+def like_any(text: Column, patterns: Iterable[str]) -> Column:
+    """Whether the text matches one of several SQL LIKE patterns.
+
+    Spark matches each pattern with an underscore by its own regular expression over the whole text. Prefix tests,
+    which also reach the Parquet scan, and a single search for all other patterns are several times faster.
+    """
+    prefixes, searches = [], []
+    for pattern in patterns:
+        if simple := _PREFIX_AND_MORE.fullmatch(pattern):
+            prefixes.append(simple[1])
+        else:
+            searches.append(_as_search(pattern))
+    conditions = [text.startswith(prefix) & (text != prefix) for prefix in prefixes]
+    return any_of([*conditions, text.rlike("(?s)" + "|".join(searches))] if searches else conditions)
+
+
+def _as_search(pattern: str) -> str:
+    parts = [_WILDCARDS.get(part) or re.escape(part[-1]) for part in re.findall(r"(?s)\\.|.", pattern)]
+    parts = parts[1:] if parts[:1] == [".*"] else [r"\A", *parts]
+    return "".join(parts[:-1] if parts[-1:] == [".*"] else [*parts, r"\z"])

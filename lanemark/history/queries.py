@@ -1,4 +1,4 @@
-"""The history analyses as queries over a folder of source tables."""
+"""The history analyses as queries."""
 
 from __future__ import annotations
 
@@ -7,56 +7,56 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemark.history import activity, carriers, states
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
-from lanemark.sources.extracts import Extracts
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 from lanemark.sources.warehouse import Warehouse
 
 
-def carrier_switch_matrix(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def carrier_switch_matrix(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How often fleet orders pass from one carrier to another, and after how long."""
-    return carriers.carrier_switch_matrix(FreightModel.open(spark, source_dir, params).timeline)
+    return carriers.carrier_switch_matrix(FreightModel.open(spark, source, params).timeline)
 
 
-def daily_carrier_holdings(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def daily_carrier_holdings(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Who held the unshipped fleet orders on each day from the first covered year up to the as-of date."""
-    model = FreightModel.open(spark, source_dir, params)
-    first_day, last_day = date(min(params.years), 1, 1), params.as_of_date - timedelta(days=1)
+    model = FreightModel.open(spark, source, params)
+    first_day, last_day = date(min(model.params.years), 1, 1), model.params.as_of_date - timedelta(days=1)
     return carriers.daily_carrier_holdings(model.timeline, model.fleet_orders, first_day, last_day)
 
 
-def takeover_notice(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def takeover_notice(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How shortly before shipping the fleet takes orders away from each outside carrier."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return carriers.takeover_notice(model.takeovers, model.fleet_orders)
 
 
-def amounts_per_carrier_window(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def amounts_per_carrier_window(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How an order's price moved during each period of its carrier history."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return states.amounts_per_carrier_window(model.timeline, model.amount_changes)
 
 
 def order_state_as_of(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, at: datetime | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Each fleet order's carrier, truck and price at the moment ``at``, by default the start of the as-of year."""
-    at = at or datetime(params.as_of_date.year, 1, 1)
-    return states.order_state_as_of(FreightModel.open(spark, source_dir, params).events, at, params)
+    model = FreightModel.open(spark, source, params)
+    return states.order_state_as_of(model.events, at or model.params.year_start, model.params)
 
 
-def approx_distinct_orders(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def approx_distinct_orders(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
     """Publish a summary of each day's log, and estimate from those how many orders each period worked on."""
-    daily = activity.daily_activity(Extracts(spark, source_dir)["transport_order_change_log"])
+    daily = activity.daily_activity(FreightModel.open(spark, source).sources["transport_order_change_log"])
     return activity.activity_by_period(Warehouse(spark, target_dir)["daily_log_activity"].replace(daily))
 
 
-def approx_busiest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_busiest_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that flood the change log in each month, with approximate counts."""
-    return activity.busiest_orders(Extracts(spark, source_dir)["transport_order_change_log"])
+    return activity.busiest_orders(FreightModel.open(spark, source).sources["transport_order_change_log"])
 
 
-def change_bursts(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def change_bursts(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Bursts of edits on one order in the whole history, a sign of replanning or of a looping interface."""
-    edits = activity.order_edits(Extracts(spark, source_dir)["change_header"])
-    return activity.edit_bursts(activity.edit_slots(edits, params), params)
+    model = FreightModel.open(spark, source, params)
+    slots = activity.edit_slots(activity.order_edits(model.sources["change_header"]), model.params)
+    return activity.edit_bursts(slots, model.params)

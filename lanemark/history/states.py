@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.functions.dates import epoch_seconds, moment
+from lanemark.functions.money import parse_amount
 from lanemark.operators.sequences import SLICE, scan, week_slice
 from lanemark.params import Params
-from lanemark.plans.changes import changed_amount
+from lanemark.plans.changes import amount_factor
 
 
-def order_state_as_of(events: DataFrame, at: datetime, params: Params) -> DataFrame:
+def order_state_as_of(events: DataFrame, at: date | datetime, params: Params) -> DataFrame:
     """The carrier, truck and price that each order had at a past moment, by the times at which changes were made."""
 
     def latest(field_name: str) -> Column:
@@ -27,7 +28,7 @@ def order_state_as_of(events: DataFrame, at: datetime, params: Params) -> DataFr
         .agg(
             latest("CARRIER_ID")["new_value"].alias("carrier_id"),
             latest("RESOURCE_ID")["new_value"].alias("resource_id"),
-            changed_amount(price["new_value"], price["old_currency"], params).alias("amount_eur"),
+            (parse_amount(price["new_value"]) * amount_factor(price["old_currency"], params)).alias("amount_eur"),
             F.count("*").alias("change_count"),
             F.max("change_timestamp").alias("last_change"),
         )

@@ -12,15 +12,15 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lanemark.params import DEFAULTS, Params
+from lanemark.params import Params
 from lanemark.plans import charges, rates
-from lanemark.plans.model import FreightModel
+from lanemark.plans.model import FreightModel, Source
 from lanemark.sources.keyed import IncrementalTable, PendingMerge
 from lanemark.sources.schemas import SCHEMAS
 from lanemark.sources.scratch import new_folder
-from lanemark.sources.tables import Batch, no_rows
-from lanemark.sources.warehouse import Warehouse
+from lanemark.sources.tables import Batch, Table, no_rows
 
 
 class Merge(ABC):
@@ -34,9 +34,9 @@ class Merge(ABC):
         self.folder = folder
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, params: Params = DEFAULTS, folder: str | None = None) -> Self:
-        """The merge over a folder of source tables; without ``folder``, a new one in the shared working space."""
-        return cls(FreightModel.open(spark, source_dir, params), folder or new_folder(spark, "merge"))
+    def open(cls, spark: SparkSession, source: Source, params: Params | None = None, folder: str | None = None) -> Self:
+        """The merge that is stored in ``folder``; without one, a new merge in the shared working space."""
+        return cls(FreightModel.open(spark, source, params), folder or new_folder(spark, "merge"))
 
     @abstractmethod
     def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
@@ -50,12 +50,17 @@ class Merge(ABC):
         """The model over one delivery; a delivered table that it does not mention is empty."""
         if unexpected := deliveries.keys() - set(self.delivered):
             raise ValueError(f"{type(self).__name__} takes {list(self.delivered)}, not {sorted(unexpected)}")
-        absent = {name: no_rows(self.spark, SCHEMAS[name]) for name in self.delivered if name not in deliveries}
-        return self.model.reading(**deliveries, **absent)
+        absent = set(self.delivered) - deliveries.keys()
+        empty = {name: no_rows(self.spark, StructType.fromDDL(SCHEMAS[name])) for name in absent}
+        return self.model.reading(**deliveries, **empty)
+
+    def model_from(self, **steps: DataFrame) -> FreightModel:
+        """The model that builds on just these steps, and not on stored ones that cover all keys."""
+        return FreightModel(self.model.sources, self.model.params, **steps)
 
     def prepared(self, step: str) -> DataFrame:
         """A step of the model over the complete tables, computed at its first use and stored beside the result."""
-        return Warehouse(self.spark, f"{self.folder}/prepared")[step].read_or_build(lambda: getattr(self.model, step))
+        return Table(self.spark, f"{self.folder}/prepared/{step}").read_or_build(lambda: getattr(self.model, step))
 
 
 class RecomputingMerge(Merge):
@@ -126,4 +131,4 @@ class EarlierCostMerge(RecomputingMerge):
         return with_positions_in_reach(delivery).timed_changes
 
     def derive(self, history: DataFrame) -> DataFrame:
-        return self.model.using(timed_changes=history, excluded_orders=self.prepared("excluded_orders")).earlier_costs
+        return self.model_from(timed_changes=history, excluded_orders=self.prepared("excluded_orders")).earlier_costs

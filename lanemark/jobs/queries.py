@@ -1,4 +1,4 @@
-"""The publishing jobs, from a folder of source tables to tables in ``target_dir``.
+"""The publishing jobs, from the source tables to tables in ``target_dir``.
 
 Each returns what it published. Without ``target_dir`` the tables go to a new folder in the shared working space.
 """
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lanemark.jobs import publish
 from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge
 from lanemark.jobs.refresh import control_totals, refresh
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 from lanemark.plans.rates import in_reading_order
 from lanemark.sources.deliveries import deliveries_at
 from lanemark.sources.schemas import SCHEMAS
@@ -25,68 +25,68 @@ _CHANGE_SOURCES = ("transport_orders", "change_header", "change_position")
 _TENDER_SOURCES = ("tendering_process", "tendering_steps", "tendering_requests", "tendering_responses", "carrier_master")
 
 
-def _checked_model(spark: SparkSession, source_dir: str, params: Params, tables: Iterable[str]) -> FreightModel:
-    model = FreightModel.open(spark, source_dir, params)
+def _checked_model(spark: SparkSession, source: Source, params: Params | None, tables: Iterable[str]) -> FreightModel:
+    model = FreightModel.open(spark, source, params)
     model.sources.check(tables)
     return model
 
 
 def benchmark_rates(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the average spot and non-spot rates per lane, ship month and stop count, divided by month."""
-    model = _checked_model(spark, source_dir, params, _RATE_SOURCES)
+    model = _checked_model(spark, source, params, _RATE_SOURCES)
     return in_reading_order(publish.benchmark_rates(model, Warehouse(spark, target_dir)))
 
 
 def route_month_benchmarks(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the rates per route and month as the CSV files that reporting tools load."""
-    model = _checked_model(spark, source_dir, params, (*_RATE_SOURCES, "dim_route"))
+    model = _checked_model(spark, source, params, (*_RATE_SOURCES, "dim_route"))
     return publish.route_month_benchmarks(model, Warehouse(spark, target_dir))
 
 
 def order_change_events(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the timed carrier, amount and resource changes of fleet orders, and quarantine unreadable ones."""
-    model = _checked_model(spark, source_dir, params, _CHANGE_SOURCES)
+    model = _checked_model(spark, source, params, _CHANGE_SOURCES)
     return publish.order_change_events(model, Warehouse(spark, target_dir))
 
 
 def earlier_assigned_cost(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish what the last outside carrier would have cost for each order that the fleet took over."""
-    model = _checked_model(spark, source_dir, params, _CHANGE_SOURCES + _TENDER_SOURCES)
+    model = _checked_model(spark, source, params, _CHANGE_SOURCES + _TENDER_SOURCES)
     return publish.earlier_assigned_cost(model, Warehouse(spark, target_dir))
 
 
 def fleet_order_fact(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish one row per fleet order with its own cost and its five alternative costs."""
-    return publish.fleet_order_fact(_checked_model(spark, source_dir, params, SCHEMAS), Warehouse(spark, target_dir))
+    return publish.fleet_order_fact(_checked_model(spark, source, params, SCHEMAS), Warehouse(spark, target_dir))
 
 
 def cost_balance(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish each fleet order's saving or loss against its most realistic alternative, and the rule dimension."""
-    return publish.cost_balance(_checked_model(spark, source_dir, params, SCHEMAS), Warehouse(spark, target_dir))
+    return publish.cost_balance(_checked_model(spark, source, params, SCHEMAS), Warehouse(spark, target_dir))
 
 
 def dim_calendar(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the calendar of all years in which the fleet shipped."""
-    model = _checked_model(spark, source_dir, params, ["transport_orders"])
+    model = _checked_model(spark, source, params, ["transport_orders"])
     return publish.dim_calendar(model, Warehouse(spark, target_dir))
 
 
 def reporting_model_refresh(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Refresh the reporting model in two sittings and return its control totals.
 
@@ -94,20 +94,20 @@ def reporting_model_refresh(
     target folder records, as after any other stop, and builds the rest.
     """
     warehouse = Warehouse(spark, target_dir)
-    refresh(FreightModel.open(spark, source_dir, params), warehouse, stop_after="earlier_assigned_cost")
-    refresh(FreightModel.open(spark, source_dir, params), warehouse)
+    refresh(FreightModel.open(spark, source, params), warehouse, stop_after="earlier_assigned_cost")
+    refresh(FreightModel.open(spark, source, params), warehouse)
     return control_totals(warehouse)
 
 
 def benchmark_rates_late_charge_merge(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Store the benchmark rates as of three months ago and bring them up to date, one month of postings at a time.
 
     The last delivery is offered twice, as a loader does that has missed the acknowledgement.
     """
-    merge = LateChargeMerge.open(spark, source_dir, params, target_dir)
-    cutoffs = [params.month_start(months_back) for months_back in (3, 2, 1)]
+    merge = LateChargeMerge.open(spark, source, params, target_dir)
+    cutoffs = [merge.model.params.month_start(months_back) for months_back in (3, 2, 1)]
     deliveries = list(enumerate(deliveries_at(merge.model.sources, "freight_order_charges", cutoffs)))
     for number, charges in (*deliveries, deliveries[-1]):
         merge.apply(Batch("postings", number), freight_order_charges=charges)
@@ -115,14 +115,14 @@ def benchmark_rates_late_charge_merge(
 
 
 def earlier_cost_incremental_merge(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Store the earlier assigned costs as of six months ago and bring them up to date in two loads of headers.
 
     The last load is first stopped just before it would be published, which leaves the table as it was, and then run.
     """
-    merge = EarlierCostMerge.open(spark, source_dir, params, target_dir)
-    cutoffs = [params.month_start(months_back) for months_back in (6, 2)]
+    merge = EarlierCostMerge.open(spark, source, params, target_dir)
+    cutoffs = [merge.model.params.month_start(months_back) for months_back in (6, 2)]
     initial, first_load, last_load = deliveries_at(merge.model.sources, "change_header", cutoffs)
     merge.apply(Batch("loads", 0), change_header=initial)
     merge.apply(Batch("loads", 1), change_header=first_load)

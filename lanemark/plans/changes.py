@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.functions.dates import parse_timestamp
-from lanemark.functions.money import parse_amount, to_eur
+from lanemark.functions.money import eur_factor, parse_amount
 from lanemark.functions.predicates import like_any
 from lanemark.operators.joins import skew_join
 from lanemark.params import Params
@@ -77,19 +77,18 @@ def is_fleet_resource_change(params: Params) -> Column:
     return (F.col("field_name") == "RESOURCE_ID") & names_fleet_truck
 
 
-def changed_amount(text: Column, currency: Column, params: Params) -> Column:
-    """An amount from a change document in EUR. Unlike on charges, an unknown currency is taken to be EUR."""
-    return to_eur(parse_amount(text), currency, params.eur_rates, unknown_currency="as_eur")
+def amount_factor(currency: Column, params: Params) -> Column:
+    """Turns an amount from a change document into EUR. Unlike on charges, an unknown currency is taken to be EUR."""
+    return eur_factor(currency, params.eur_rates, unknown_currency="as_eur")
 
 
 def net_amount_changes(events: DataFrame, params: Params) -> DataFrame:
-    """The new and the previous price of every amount change; null where the text is no number."""
+    """The amount changes, with their new and previous price in place of the raw position; null if it is no number."""
     currency = F.col("old_currency")
-    return events.where(F.col("field_name") == "NET_AMOUNT").select(
-        "order_id",
-        "change_number",
-        "change_timestamp",
-        changed_amount(F.col("new_value"), currency, params).alias("amount_eur"),
-        changed_amount(F.col("old_value"), currency, params).alias("previous_amount_eur"),
-        currency.alias("source_currency"),
-    )
+    factor = amount_factor(currency, params)
+    prices = {
+        "amount_eur": parse_amount(F.col("new_value")) * factor,
+        "previous_amount_eur": parse_amount(F.col("old_value")) * factor,
+        "source_currency": currency,
+    }
+    return events.where("field_name = 'NET_AMOUNT'").withColumns(prices).drop(*POSITION)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemark.functions.money import STORED_UNIT, to_eur
+from lanemark.functions.money import STORED_UNIT, eur_factor
 from lanemark.operators.joins import skew_join
 from lanemark.params import Params
-from lanemark.plans.scope import executed_by
+from lanemark.plans.scope import executed_by, with_route
 from lanemark.plans.tendering_type import per_rate_class
 
 ORDER_NUMBER = "freight_order_number"
@@ -33,7 +33,7 @@ def outside_shipments(orders: DataFrame, params: Params) -> DataFrame:
 def truckload_charges(freight_order_charges: DataFrame, params: Params) -> DataFrame:
     """The distinct full-truckload charge lines. One in an unknown currency stays, without an amount in EUR."""
     amount = F.col("charge_amount")
-    in_eur = to_eur(amount, F.col("document_currency"), params.eur_rates, unknown_currency="null")
+    in_eur = amount * eur_factor(F.col("document_currency"), params.eur_rates, unknown_currency="null")
     return (
         freight_order_charges.where(F.col("delivery_mode") == "FTL")
         .select(
@@ -58,8 +58,17 @@ def shipment_charges(shipments: DataFrame, charges: DataFrame) -> DataFrame:
 
 def classify_shipments(shipments: DataFrame, tendering_types: DataFrame) -> DataFrame:
     """Each shipment once per ``rate_class`` of its order."""
-    flags = tendering_types.select(F.col("order_id").alias(ORDER_NUMBER), "is_spot", "is_non_spot")
-    return per_rate_class(skew_join(shipments, flags, ORDER_NUMBER))
+    return per_rate_class(skew_join(shipments, _class_flags(tendering_types), ORDER_NUMBER))
+
+
+def _class_flags(tendering_types: DataFrame) -> DataFrame:
+    return tendering_types.select(F.col("order_id").alias(ORDER_NUMBER), "is_spot", "is_non_spot")
+
+
+def on_routes(shipments: DataFrame, dim_route: DataFrame) -> DataFrame:
+    """The shipments on regular routes, with ``route_key``, ``year_month`` and ``ship_year``."""
+    routed = with_route(shipments, dim_route, "inner")
+    return routed.withColumnRenamed("ship_month", "year_month").withColumn("ship_year", F.year("ship_date"))
 
 
 def order_bills(charges: DataFrame) -> DataFrame:
@@ -72,6 +81,14 @@ def order_bills(charges: DataFrame) -> DataFrame:
     )
 
 
+def shipment_bills(shipments: DataFrame, bills: DataFrame, tendering_types: DataFrame) -> DataFrame:
+    """Each shipment with its order's bill, once per ``rate_class``.
+
+    Bills and tendering types both come grouped by order number, so they meet first and without a shuffle.
+    """
+    return per_rate_class(skew_join(shipments, bills.join(_class_flags(tendering_types), ORDER_NUMBER), ORDER_NUMBER))
+
+
 def as_bills(charges: DataFrame) -> DataFrame:
     """Give single charges the two columns of :func:`order_bills`."""
     amount = F.col("target_amount_eur")

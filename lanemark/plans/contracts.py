@@ -47,9 +47,9 @@ def rank_1_rates(routed_orders: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def rank_1_carrier_cost(routed_orders: DataFrame, contracts: DataFrame) -> DataFrame:
+def rank_1_carrier_cost(routed_orders: DataFrame, rates: DataFrame) -> DataFrame:
     """The first-ranked carrier's contract and rate for every order that has one."""
-    priced = skew_join(routed_orders, rank_1_rates(routed_orders, contracts), ROUTE_DAY)
+    priced = skew_join(routed_orders, rates, ROUTE_DAY)
     return priced.select("order_key", "contract_key", "carrier_key", "rank_1_carrier_cost")
 
 

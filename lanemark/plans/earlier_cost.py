@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lanemark.functions.dates import epoch_seconds
 from lanemark.operators.joins import skew_join
 from lanemark.params import Params
+from lanemark.plans.changes import net_amount_changes
 
 COST = ("order_id", "earlier_assigned_cost", "earlier_assigned_carrier_id", "change_timestamp", "source_currency")
 
 
-def cost_candidates(takeovers: DataFrame, amounts: DataFrame) -> DataFrame:
+def cost_candidates(takeovers: DataFrame, changes: DataFrame, params: Params) -> DataFrame:
     """Per taken-over order with an amount change, two candidates for its cost, found in one pass.
 
     ``main`` is the last positive price set while the outside carrier held the order, null if there is none.
@@ -28,7 +29,7 @@ def cost_candidates(takeovers: DataFrame, amounts: DataFrame) -> DataFrame:
 
     latest, earliest = epoch_seconds(changed_at), -epoch_seconds(changed_at)
     return (
-        skew_join(amounts, takeovers, "order_id")
+        net_amount_changes(skew_join(changes, takeovers, "order_id"), params)
         .groupBy("order_id")
         .agg(
             F.max("earlier_carrier_id").alias("earlier_assigned_carrier_id"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanemark.functions.money import to_cents
 from lanemark.operators.joins import skew_join
+from lanemark.plans.contracts import ROUTE_DAY
 from lanemark.plans.rates import CELL, ROUNDED_RATES
 
 AVERAGES = ("avg_spot_rate_cost", "avg_non_spot_rate_cost")
@@ -28,29 +29,26 @@ def fleet_order_fact(
     earlier_costs: DataFrame,
     lowest_bids: DataFrame,
     benchmark_lookup: DataFrame,
-    rank_1_costs: DataFrame,
+    rank_1_rates: DataFrame,
 ) -> DataFrame:
     """Attach the alternative costs, in cents. The benchmark is looked up by all its columns besides the averages."""
     benchmark_key = [name for name in benchmark_lookup.columns if name not in AVERAGES]
-    fact = skew_join(routed_fleet_orders, benchmark_lookup, benchmark_key, "left")
-    fact = skew_join(fact, earlier_costs, "order_id", "left")
-    return (
-        fact.join(lowest_bids.select("order_key", "lowest_spot_bid"), "order_key", "left")
-        .join(rank_1_costs.select("order_key", "rank_1_carrier_cost"), "order_key", "left")
-        .select(
-            "order_key",
-            "order_id",
-            "route_key",
-            "ship_date",
-            "market_org",
-            "tender_type",
-            "service_request",
-            "total_distance_km",
-            "df_cost_corrected",
-            to_cents(F.col("earlier_assigned_cost")).alias("earlier_assigned_cost"),
-            "earlier_assigned_carrier_id",
-            "lowest_spot_bid",
-            *AVERAGES,
-            "rank_1_carrier_cost",
-        )
+    fact = skew_join(routed_fleet_orders, rank_1_rates, ROUTE_DAY, "left")
+    fact = fact.join(lowest_bids, "order_key", "left")
+    fact = skew_join(fact, benchmark_lookup, benchmark_key, "left")
+    return skew_join(fact, earlier_costs, "order_id", "left").select(
+        "order_key",
+        "order_id",
+        "route_key",
+        "ship_date",
+        "market_org",
+        "tender_type",
+        "service_request",
+        "total_distance_km",
+        "df_cost_corrected",
+        to_cents(F.col("earlier_assigned_cost")).alias("earlier_assigned_cost"),
+        "earlier_assigned_carrier_id",
+        "lowest_spot_bid",
+        *AVERAGES,
+        "rank_1_carrier_cost",
     )

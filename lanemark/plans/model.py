@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanemark.operators.joins import skew_join
 from lanemark.params import DEFAULTS, Params
 from lanemark.plans import (
     balance,
@@ -44,16 +45,27 @@ class FreightModel:
         vars(self).update(steps)
 
     @classmethod
-    def open(cls, spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> FreightModel:
-        return cls(Extracts(spark, source_dir), params)
+    def open(cls, spark: SparkSession, source: Source, params: Params | None = None) -> FreightModel:
+        """The model over a folder of source tables, or a given model; either with ``params`` if there are any."""
+        if isinstance(source, FreightModel):
+            return cls(source.sources, params, **source._given) if params else source
+        return cls(Extracts(spark, os.fspath(source)), params or DEFAULTS)
+
+    def with_params(self, **settings: object) -> FreightModel:
+        """This model with some parameters changed."""
+        return FreightModel(self.sources, replace(self.params, **settings), **self._given)
 
     def using(self, **steps: DataFrame) -> FreightModel:
         """This model with some steps given."""
         return FreightModel(self.sources, self.params, **(self._given | steps))
 
+    def deriving(self, *steps: str) -> FreightModel:
+        """This model with some steps derived again, even if they were given."""
+        return FreightModel(self.sources, self.params, **{name: self._given[name] for name in self._given.keys() - steps})
+
     def reading(self, **tables: DataFrame) -> FreightModel:
-        """This model with some source tables exchanged."""
-        return FreightModel(self.sources.replacing(**tables), self.params, **self._given)
+        """This model with some source tables exchanged. Given steps stem from the old ones and are not kept."""
+        return FreightModel(self.sources.replacing(**tables), self.params)
 
     # Orders
 
@@ -89,9 +101,7 @@ class FreightModel:
 
     @cached_property
     def routed_shipments(self) -> DataFrame:
-        """Classified shipments on regular routes, with ``route_key``, ``year_month`` and ``ship_year``."""
-        routed = scope.with_route(self.classified_shipments, self.sources["dim_route"], "inner")
-        return routed.withColumnRenamed("ship_month", "year_month").withColumn("ship_year", F.year("ship_date"))
+        return charges.on_routes(self.classified_shipments, self.sources["dim_route"])
 
     @cached_property
     def truckload_charges(self) -> DataFrame:
@@ -113,11 +123,11 @@ class FreightModel:
 
     @cached_property
     def bills(self) -> DataFrame:
-        return skew_join(self.classified_shipments, self.order_bills, charges.ORDER_NUMBER)
+        return charges.shipment_bills(self.shipments, self.order_bills, self.tendering_types)
 
     @cached_property
     def routed_bills(self) -> DataFrame:
-        return skew_join(self.routed_shipments, self.order_bills, charges.ORDER_NUMBER)
+        return charges.on_routes(self.bills, self.sources["dim_route"])
 
     @cached_property
     def benchmark_rates(self) -> DataFrame:
@@ -164,7 +174,9 @@ class FreightModel:
 
     @cached_property
     def lowest_bids(self) -> DataFrame:
-        return tenders.lowest_spot_bids(self.spot_bids)
+        return tenders.lowest_spot_bids(
+            self.sources["tendering_steps"], self.sources["tendering_requests"], self.sources["tendering_responses"]
+        )
 
     # Change history
 
@@ -213,7 +225,7 @@ class FreightModel:
 
     @cached_property
     def cost_candidates(self) -> DataFrame:
-        return earlier_cost.cost_candidates(self.takeovers, changes.net_amount_changes(self.timed_changes, self.params))
+        return earlier_cost.cost_candidates(self.takeovers, self.timed_changes, self.params)
 
     @cached_property
     def chosen_costs(self) -> DataFrame:
@@ -224,8 +236,8 @@ class FreightModel:
         return earlier_cost.earlier_assigned_cost(self.chosen_costs, self.excluded_orders, self.params)
 
     @cached_property
-    def rank_1_costs(self) -> DataFrame:
-        return contracts.rank_1_carrier_cost(self.routed_fleet_orders, self.sources["contract_rates"])
+    def rank_1_rates(self) -> DataFrame:
+        return contracts.rank_1_rates(self.routed_fleet_orders, self.sources["contract_rates"])
 
     @cached_property
     def benchmark_lookup(self) -> DataFrame:
@@ -236,7 +248,7 @@ class FreightModel:
     @cached_property
     def fact(self) -> DataFrame:
         return fact.fleet_order_fact(
-            self.routed_fleet_orders, self.earlier_costs, self.lowest_bids, self.benchmark_lookup, self.rank_1_costs
+            self.routed_fleet_orders, self.earlier_costs, self.lowest_bids, self.benchmark_lookup, self.rank_1_rates
         )
 
     @cached_property
@@ -247,3 +259,8 @@ class FreightModel:
     @cached_property
     def calendar(self) -> DataFrame:
         return calendar.fleet_calendar(self.fleet_orders)
+
+
+# What every query reads: a folder of source tables, or a model that was set up in another way, for instance on
+# catalog tables or on its own published steps.
+Source = str | os.PathLike | FreightModel

@@ -1,198 +1,198 @@
-"""The steps of the cost model as queries over a folder of source tables."""
+"""The steps of the cost model as queries."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans import balance, changes, earlier_cost, rates, scope, tendering_type, timeline
-from lanemark.plans.model import FreightModel
+from lanemark.params import Params
+from lanemark.plans import balance, changes, contracts, earlier_cost, rates, scope, tendering_type, timeline
+from lanemark.plans.model import FreightModel, Source
 
 
-def eligible_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def eligible_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The orders that the analysis covers, with all their columns."""
-    return FreightModel.open(spark, source_dir, params).orders
+    return FreightModel.open(spark, source, params).orders
 
 
-def fleet_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def fleet_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The covered orders that the own fleet carried."""
-    return FreightModel.open(spark, source_dir, params).fleet_orders
+    return FreightModel.open(spark, source, params).fleet_orders
 
 
-def non_fleet_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def non_fleet_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The covered orders that are known to have gone to outside carriers."""
-    return scope.executed_by(FreightModel.open(spark, source_dir, params).orders, "OUTSIDE")
+    return scope.executed_by(FreightModel.open(spark, source, params).orders, "OUTSIDE")
 
 
-def order_scope(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def order_scope(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Every covered order with who carried it, its ship month and its route."""
-    orders = FreightModel.open(spark, source_dir, params).routed_orders
+    orders = FreightModel.open(spark, source, params).routed_orders
     return orders.select("order_key", "order_id", "execution", "ship_month", "route_key")
 
 
-def tendering_changes(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def tendering_changes(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The tendering lines in each order's log, ranked from the newest."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return tendering_type.tendering_changes(model.orders, model.sources["transport_order_change_log"])
 
 
-def latest_tendering_type(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def latest_tendering_type(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Each order's newest tendering line, and whether that makes it spot or non-spot."""
-    return FreightModel.open(spark, source_dir, params).tendering_types
+    return FreightModel.open(spark, source, params).tendering_types
 
 
-def latest_spot_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def latest_spot_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The order numbers last tendered on the spot market."""
-    return latest_tendering_type(spark, source_dir, params).where("is_spot").select("order_id")
+    return latest_tendering_type(spark, source, params).where("is_spot").select("order_id")
 
 
-def latest_non_spot_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def latest_non_spot_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The order numbers last tendered under a contract."""
-    return latest_tendering_type(spark, source_dir, params).where("is_non_spot").select("order_id")
+    return latest_tendering_type(spark, source, params).where("is_non_spot").select("order_id")
 
 
-def base_freight_charges(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def base_freight_charges(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The distinct full-truckload charges of shipped outside orders, in EUR."""
-    return FreightModel.open(spark, source_dir, params).base_charges
+    return FreightModel.open(spark, source, params).base_charges
 
 
-def spot_rates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def spot_rates(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The spot average and its sample size per lane, month and stop count."""
-    return rates.class_rates(FreightModel.open(spark, source_dir, params).bills, "SPOT")
+    return rates.class_rates(FreightModel.open(spark, source, params).bills, "SPOT")
 
 
-def non_spot_rates(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def non_spot_rates(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The contract average and its sample size per lane, month and stop count."""
-    return rates.class_rates(FreightModel.open(spark, source_dir, params).bills, "NON_SPOT")
+    return rates.class_rates(FreightModel.open(spark, source, params).bills, "NON_SPOT")
 
 
-def benchmark_cell_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def benchmark_cell_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The orders behind each benchmark average as rows, with what each contributes."""
-    return rates.bills_per_order(FreightModel.open(spark, source_dir, params).bills, rates.CELL)
+    return rates.bills_per_order(FreightModel.open(spark, source, params).bills, rates.CELL)
 
 
-def awarded_tender_events(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def awarded_tender_events(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Which carrier was awarded which tender round of each fleet order."""
-    return FreightModel.open(spark, source_dir, params).awards
+    return FreightModel.open(spark, source, params).awards
 
 
-def last_external_tender(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def last_external_tender(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The last tender round of each fleet order that an outside carrier won."""
-    return FreightModel.open(spark, source_dir, params).award_sequences.select("order_id", "last_external_sequence")
+    return FreightModel.open(spark, source, params).award_sequences.select("order_id", "last_external_sequence")
 
 
-def first_fleet_after_external(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def first_fleet_after_external(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The first tender round that the fleet won after the last outside award."""
-    sequences = FreightModel.open(spark, source_dir, params).award_sequences
+    sequences = FreightModel.open(spark, source, params).award_sequences
     return sequences.where(F.isnotnull("first_internal_fleet_sequence"))
 
 
-def direct_fleet_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def direct_fleet_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The order numbers that were offered to a fleet desk directly."""
-    return FreightModel.open(spark, source_dir, params).direct_orders
+    return FreightModel.open(spark, source, params).direct_orders
 
 
-def tender_handovers(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def tender_handovers(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Orders awarded to the fleet after an outside carrier, and whether that carrier's price is too old to use."""
-    return FreightModel.open(spark, source_dir, params).handovers
+    return FreightModel.open(spark, source, params).handovers
 
 
-def excluded_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def excluded_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The order numbers whose outside award is too old to give an earlier cost."""
-    return FreightModel.open(spark, source_dir, params).excluded_orders
+    return FreightModel.open(spark, source, params).excluded_orders
 
 
-def unreadable_changes(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def unreadable_changes(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The changes of fleet orders that are set aside because their date or time cannot be read."""
-    return FreightModel.open(spark, source_dir, params).unreadable_changes
+    return FreightModel.open(spark, source, params).unreadable_changes
 
 
-def carrier_id_changes(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def carrier_id_changes(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The events in which a fleet order got another carrier."""
-    return FreightModel.open(spark, source_dir, params).events.where(changes.is_carrier_change())
+    return FreightModel.open(spark, source, params).events.where(changes.is_carrier_change())
 
 
-def resource_fleet_changes(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def resource_fleet_changes(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The events in which one of the fleet's trucks was put on an order."""
-    return FreightModel.open(spark, source_dir, params).events.where(changes.is_fleet_resource_change(params))
+    model = FreightModel.open(spark, source, params)
+    return model.events.where(changes.is_fleet_resource_change(model.params))
 
 
-def net_amount_changes(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def net_amount_changes(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The old and new price of every amount change, in EUR."""
-    return FreightModel.open(spark, source_dir, params).amount_changes
+    return FreightModel.open(spark, source, params).amount_changes
 
 
-def carrier_change_boundaries(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def carrier_change_boundaries(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The moments at which a new period of an order's carrier history begins."""
-    return FreightModel.open(spark, source_dir, params).boundaries.select(
+    return FreightModel.open(spark, source, params).boundaries.select(
         "order_id", F.col("start_timestamp").alias("boundary_timestamp")
     )
 
 
-def carrier_windows(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def carrier_windows(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The periods of each fleet order's history with the carrier in force."""
-    windows = FreightModel.open(spark, source_dir, params).timeline
+    windows = FreightModel.open(spark, source, params).timeline
     return windows.select(*timeline.PERIOD, "carrier_change_timestamp", "old_value", "carrier_id")
 
 
-def carrier_timeline(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def carrier_timeline(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The periods of each fleet order's history, flagged as blank, fleet or external."""
-    return FreightModel.open(spark, source_dir, params).timeline.select(*timeline.PERIOD, "carrier_id", *timeline.FLAGS)
+    return FreightModel.open(spark, source, params).timeline.select(*timeline.PERIOD, "carrier_id", *timeline.FLAGS)
 
 
-def last_carrier_status(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def last_carrier_status(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The last period in which each order had a carrier."""
-    custody = FreightModel.open(spark, source_dir, params).custody
+    custody = FreightModel.open(spark, source, params).custody
     return custody.where(F.isnotnull("final")).select("order_id", "final.*")
 
 
-def earlier_external_carrier(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def earlier_external_carrier(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The last period in which each order lay with an outside carrier."""
-    custody = FreightModel.open(spark, source_dir, params).custody
+    custody = FreightModel.open(spark, source, params).custody
     return custody.where(F.isnotnull("external")).select(
         "order_id", "external.start_timestamp", "external.end_timestamp", "external.carrier_id"
     )
 
 
-def fleet_takeovers(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def fleet_takeovers(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The orders that ended with the fleet after an outside carrier held them."""
-    return FreightModel.open(spark, source_dir, params).takeovers
+    return FreightModel.open(spark, source, params).takeovers
 
 
-def main_cost_match(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def main_cost_match(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The last price set while the outside carrier held a taken-over order."""
-    candidates = FreightModel.open(spark, source_dir, params).cost_candidates
+    candidates = FreightModel.open(spark, source, params).cost_candidates
     return earlier_cost.cost_from(candidates, F.col("main")).select(*earlier_cost.COST)
 
 
-def fallback_cost_match(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def fallback_cost_match(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The price that a taken-over order had before its first amount change."""
-    candidates = FreightModel.open(spark, source_dir, params).cost_candidates
+    candidates = FreightModel.open(spark, source, params).cost_candidates
     return earlier_cost.cost_from(candidates, F.col("fallback")).select(*earlier_cost.COST)
 
 
-def lowest_spot_bid(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def lowest_spot_bid(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The lowest valid spot bid of each covered order."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return model.lowest_bids.join(model.orders, "order_key", "left_semi")
 
 
-def rank_1_carrier_cost(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def rank_1_carrier_cost(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The contract rate of the carrier ranked first on each fleet order's route and ship date."""
-    return FreightModel.open(spark, source_dir, params).rank_1_costs
+    model = FreightModel.open(spark, source, params)
+    return contracts.rank_1_carrier_cost(model.routed_fleet_orders, model.rank_1_rates)
 
 
-def alternative_cost(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def alternative_cost(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Each fleet order's five possible alternative costs next to the one that the rules choose."""
     costs = (rule.cost_column for rule in balance.RULES)
-    balances = FreightModel.open(spark, source_dir, params).balances
+    balances = FreightModel.open(spark, source, params).balances
     return balances.select("order_key", "is_spot", *costs, "cost_balance_source_key", "alternative_cost")
 
 
-def route_month_cost_balance(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def route_month_cost_balance(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The cost balance against the coarser route and month benchmarks, which reach more orders."""
-    model = FreightModel.open(spark, source_dir, replace(params, benchmark_grain="route_month"))
+    model = FreightModel.open(spark, source, params).with_params(benchmark_grain="route_month").deriving("fact")
     return model.balances.select(*balance.BALANCE)

@@ -1,7 +1,8 @@
 """What the tendering history says about an order: who won its rounds and what the spot market offered.
 
 An order has rounds (``tendering_process``), a round has steps, a step sends requests, and requests get responses.
-Requests and responses may be delivered many times, so both lose their copies before they meet.
+Requests and responses may be delivered many times. Both are therefore aggregated to a bounded number of rows per
+request before they meet, which lets their join reuse the aggregates' shuffles without any risk of skew.
 """
 
 from __future__ import annotations
@@ -16,6 +17,11 @@ from lanemark.params import Params
 _ROUNDS_PER_SLICE = 65_536
 
 
+def each_request_once(requests: DataFrame, *columns: str) -> DataFrame:
+    """Rows that share a ``request_key`` are copies, so grouping by that key alone removes them."""
+    return requests.groupBy("request_key").agg(*(F.max(name).alias(name) for name in columns))
+
+
 def awarded_tender_events(
     fleet_orders: DataFrame,
     process: DataFrame,
@@ -25,16 +31,10 @@ def awarded_tender_events(
     carrier_master: DataFrame,
 ) -> DataFrame:
     """Which carrier was awarded which round of each order. An unknown carrier shows as null."""
-    awards = responses.where(F.col("award_status") == "AWARDED").select("request_key", "carrier_key").distinct()
-    for parent, key in (
-        (requests.select("request_key", "step_key").distinct(), "request_key"),
-        (steps.select("step_key", "tendering_key"), "step_key"),
-        (process.select("tendering_key", "order_key", "tender_sequence_number"), "tendering_key"),
-        (fleet_orders.select("order_key", "order_id"), "order_key"),
-    ):
-        awards = skew_join(awards, parent, key)
-    named = skew_join(awards, carrier_master.select("carrier_key", "carrier_id"), "carrier_key", "left")
-    return named.select("order_id", "carrier_id", "tender_sequence_number").distinct()
+    winners = skew_join(responses.where("award_status = 'AWARDED'"), carrier_master, "carrier_key", "left")
+    awards = each_request_once(requests, "step_key").join(winners.select("request_key", "carrier_id").distinct(), "request_key")
+    fleet_steps = skew_join(steps, skew_join(process, fleet_orders, "order_key"), "tendering_key")
+    return skew_join(awards, fleet_steps, "step_key").select("order_id", "carrier_id", "tender_sequence_number").distinct()
 
 
 def award_sequences(awards: DataFrame, params: Params) -> DataFrame:
@@ -77,11 +77,17 @@ def tender_handovers(sequences: DataFrame, direct_orders: DataFrame, params: Par
 
 def spot_bids(steps: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The distinct positive offers in spot steps that stood until the award, won or lost."""
-    offers = responses.where((F.col("bid_amount") > 0) & F.col("award_status").isin("AWARDED", "NOT_AWARDED"))
-    offers = offers.select("request_key", "carrier_key", "award_status", "bid_amount", "responded_at").distinct()
-    spot_steps = steps.where(F.col("step_type") == "SPOT").select("step_key")
-    spot_requests = skew_join(requests.select("request_key", "step_key", "order_key"), spot_steps, "step_key")
-    return skew_join(offers, spot_requests.distinct(), "request_key")
+    return skew_join(_valid_offers(responses), _spot_requests(steps, requests), "request_key")
+
+
+def _valid_offers(responses: DataFrame) -> DataFrame:
+    offers = responses.where("bid_amount > 0 AND award_status IN ('AWARDED', 'NOT_AWARDED')")
+    return offers.select("request_key", "carrier_key", "award_status", "bid_amount", "responded_at").distinct()
+
+
+def _spot_requests(steps: DataFrame, requests: DataFrame) -> DataFrame:
+    in_spot_steps = skew_join(requests, steps.where("step_type = 'SPOT'"), "step_key")
+    return each_request_once(in_spot_steps, "step_key", "order_key")
 
 
 def bid_rank() -> Column:
@@ -89,14 +95,18 @@ def bid_rank() -> Column:
     return F.struct("bid_amount", F.isnull("carrier_key").alias("is_anonymous"), "carrier_key")
 
 
-def lowest_spot_bids(bids: DataFrame) -> DataFrame:
+def lowest_spot_bids(steps: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per ``order_key``, the lowest spot bid of all its rounds, who made it, and the number of bids."""
+    per_request = _valid_offers(responses).groupBy("request_key").agg(
+        F.min("bid_amount").alias("lowest"), F.min(bid_rank()).alias("best"), F.count("*").alias("bids")
+    )
     return (
-        bids.where(F.isnotnull("order_key"))
+        _spot_requests(steps, requests.where(F.isnotnull("order_key")))
+        .join(per_request, "request_key")
         .groupBy("order_key")
         .agg(
-            F.min("bid_amount").alias("lowest_spot_bid"),
-            F.min(bid_rank())["carrier_key"].alias("carrier_key"),
-            F.count("*").alias("bid_count"),
+            F.min("lowest").alias("lowest_spot_bid"),
+            F.min("best")["carrier_key"].alias("carrier_key"),
+            F.sum("bids").alias("bid_count"),
         )
     )

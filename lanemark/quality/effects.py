@@ -74,11 +74,11 @@ def as_known_before(model: FreightModel, close: date) -> FreightModel:
 def cost_balance_restatement(model: FreightModel, close: date) -> DataFrame:
     """The orders shipped before ``close`` whose rule or balance has changed through data that arrived since."""
     # Late data does not reach these steps, so both versions share one computation of them.
-    model = model.using(
-        excluded_orders=materialize(model.excluded_orders),
-        lowest_bids=materialize(model.lowest_bids),
-        rank_1_costs=materialize(model.rank_1_costs),
-    )
+    shared = {
+        "excluded_orders": materialize(model.excluded_orders),
+        "lowest_bids": materialize(model.lowest_bids.select("order_key", "lowest_spot_bid")),
+        "rank_1_rates": model.rank_1_rates,
+    }
 
     def version(balances: DataFrame, name: str, *columns: str) -> DataFrame:
         return balances.where(F.col("ship_date") < close).select(
@@ -90,8 +90,8 @@ def cost_balance_restatement(model: FreightModel, close: date) -> DataFrame:
 
     old, new = F.col("old_balance"), F.col("new_balance")
     return (
-        version(model.balances, "new", "order_id", "ship_date")
-        .join(version(as_known_before(model, close).balances, "old"), "order_key")
+        version(model.using(**shared).balances, "new", "order_id", "ship_date")
+        .join(version(as_known_before(model, close).using(**shared).balances, "old"), "order_key")
         .where((F.col("old_source_key") != F.col("new_source_key")) | ~old.eqNullSafe(new))
         .select("order_key", "order_id", "ship_date", "old_source_key", "new_source_key", old, new)
         .withColumn("balance_change", (F.zeroifnull(new) - F.zeroifnull(old)).cast(CENTS))

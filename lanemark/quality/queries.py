@@ -1,4 +1,4 @@
-"""The data quality checks as queries over a folder of source tables."""
+"""The data quality checks as queries."""
 
 from __future__ import annotations
 
@@ -6,52 +6,52 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 from lanemark.quality import effects, inconsistencies, validation
-from lanemark.sources.extracts import Extracts
 from lanemark.sources.warehouse import Warehouse
 
 
-def source_validation(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+def source_validation(spark: SparkSession, source: Source, target_dir: str | None = None) -> DataFrame:
     """Check keys, references and times in the raw tables; publish the failing rows and the counts per check."""
-    return validation.validate_sources(Extracts(spark, source_dir), Warehouse(spark, target_dir))
+    return validation.validate_sources(FreightModel.open(spark, source).sources, Warehouse(spark, target_dir))
 
 
-def duplicate_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+def duplicate_charges(spark: SparkSession, source: Source) -> DataFrame:
     """Charges that were delivered or posted more than once."""
-    return inconsistencies.duplicate_charges(Extracts(spark, source_dir)["freight_order_charges"])
+    return inconsistencies.duplicate_charges(FreightModel.open(spark, source).sources["freight_order_charges"])
 
 
-def change_chain_breaks(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def change_chain_breaks(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The holes in the change history of fleet orders."""
-    return inconsistencies.change_chain_breaks(FreightModel.open(spark, source_dir, params).timed_changes)
+    return inconsistencies.change_chain_breaks(FreightModel.open(spark, source, params).timed_changes)
 
 
-def location_name_conflicts(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def location_name_conflicts(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The locations that orders spell in several ways."""
-    return inconsistencies.location_name_conflicts(FreightModel.open(spark, source_dir, params).orders)
+    return inconsistencies.location_name_conflicts(FreightModel.open(spark, source, params).orders)
 
 
-def tender_type_mismatches(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def tender_type_mismatches(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The fleet orders whose entered tender type contradicts their log."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return inconsistencies.tender_type_mismatches(model.fleet_orders, model.tendering_types)
 
 
-def currency_exposure(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def currency_exposure(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How many amounts rest on each currency, unknown ones included."""
-    model = FreightModel.open(spark, source_dir, params)
-    return effects.currency_exposure(model.base_charges, model.amount_changes, params)
+    model = FreightModel.open(spark, source, params)
+    return effects.currency_exposure(model.base_charges, model.amount_changes, model.params)
 
 
-def earlier_cost_attrition(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def earlier_cost_attrition(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Why each fleet order has an earlier assigned cost or has none."""
-    return effects.earlier_cost_attrition(FreightModel.open(spark, source_dir, params))
+    return effects.earlier_cost_attrition(FreightModel.open(spark, source, params))
 
 
 def cost_balance_restatement(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, close: date | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, close: date | None = None
 ) -> DataFrame:
     """What late data has changed in the period closed on ``close``, by default a month before the as-of month."""
-    return effects.cost_balance_restatement(FreightModel.open(spark, source_dir, params), close or params.month_start(1))
+    model = FreightModel.open(spark, source, params)
+    return effects.cost_balance_restatement(model, close or model.params.month_start(1))

@@ -1,125 +1,125 @@
-"""The reports as queries over a folder of source tables."""
+"""The reports as queries."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 from lanemark.reports import carriers, method, orders, overview, routes, trends
 from lanemark.sources.scratch import materialize
 from lanemark.sources.warehouse import Warehouse
 
 
-def kpi_overview(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def kpi_overview(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The executive totals: orders, fleet cost, alternative cost and balance."""
-    return overview.kpi_overview(FreightModel.open(spark, source_dir, params).balances)
+    return overview.kpi_overview(FreightModel.open(spark, source, params).balances)
 
 
-def regional_performance(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def regional_performance(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The operating regions ranked by their yearly balance."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return overview.regional_performance(model.balances, model.sources["dim_route"])
 
 
-def tender_mix(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def tender_mix(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The share of each comparison rule among spot and non-spot orders, per year."""
-    return overview.tender_mix(FreightModel.open(spark, source_dir, params).balances)
+    return overview.tender_mix(FreightModel.open(spark, source, params).balances)
 
 
 def balance_subtotals(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish the balance for every combination of report filters, so that any selection is a lookup."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     subtotals = overview.balance_subtotals(model.balances, model.sources["dim_route"])
     return Warehouse(spark, target_dir)["balance_subtotals"].replace(subtotals)
 
 
-def trend_monthly(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def trend_monthly(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The balance month by month, with changes and the year to date."""
-    return trends.trend_monthly(FreightModel.open(spark, source_dir, params).balances)
+    return trends.trend_monthly(FreightModel.open(spark, source, params).balances)
 
 
-def trend_weekly(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def trend_weekly(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The balance of each market by ISO week, with a four-week moving figure."""
-    return trends.trend_weekly(FreightModel.open(spark, source_dir, params).balances)
+    return trends.trend_weekly(FreightModel.open(spark, source, params).balances)
 
 
-def route_loss_streaks(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def route_loss_streaks(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Routes on which the fleet lost money for several months in a row."""
-    return trends.route_loss_streaks(FreightModel.open(spark, source_dir, params).balances)
+    return trends.route_loss_streaks(FreightModel.open(spark, source, params).balances)
 
 
-def route_profitability(spark: SparkSession, source_dir: str, params: Params = DEFAULTS, top: int = 10) -> DataFrame:
+def route_profitability(spark: SparkSession, source: Source, params: Params | None = None, top: int = 10) -> DataFrame:
     """The most and the least profitable routes."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return routes.route_profitability(model.balances, model.sources["dim_route"], top)
 
 
-def route_tooltips(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def route_tooltips(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Each route's volume, typical balance, main rule, worst order and recent months."""
-    return routes.route_tooltips(FreightModel.open(spark, source_dir, params).balances, params)
+    model = FreightModel.open(spark, source, params)
+    return routes.route_tooltips(model.balances, model.params)
 
 
 def drillthrough(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, selection: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, selection: str | None = None
 ) -> DataFrame:
     """Fleet orders with their route and carrier details: all, or those that meet the SQL condition ``selection``."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return routes.drillthrough(model.balances, model.sources["dim_route"], model.sources["carrier_master"], selection)
 
 
-def order_drillthrough(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def order_drillthrough(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The orders behind each region's least profitable route."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return routes.worst_route_drillthrough(model.balances, model.sources["dim_route"], model.sources["carrier_master"])
 
 
-def carrier_opportunity(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def carrier_opportunity(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """What was saved or lost by taking over each outside carrier's orders."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return carriers.carrier_opportunity(model.balances, model.sources["carrier_master"])
 
 
-def deviation_orders(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def deviation_orders(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The orders whose balance reaches ``params.deviation_threshold`` in either direction."""
-    return orders.deviation_orders(FreightModel.open(spark, source_dir, params).balances, params.deviation_threshold)
+    model = FreightModel.open(spark, source, params)
+    return orders.deviation_orders(model.balances, model.params.deviation_threshold)
 
 
-def loss_concentration(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def loss_concentration(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """All loss-making orders ranked, showing how few of them make up most of the loss."""
-    return orders.loss_concentration(FreightModel.open(spark, source_dir, params).balances)
+    return orders.loss_concentration(FreightModel.open(spark, source, params).balances)
 
 
 def balance_audit_sample(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, sample_size: int = 25, seed: int = 1
+    spark: SparkSession, source: Source, params: Params | None = None, sample_size: int = 25, seed: int = 1
 ) -> DataFrame:
     """A repeatable random sample of orders from every rule and year, for checking by hand."""
-    return orders.audit_sample(FreightModel.open(spark, source_dir, params).balances, sample_size, seed)
+    return orders.audit_sample(FreightModel.open(spark, source, params).balances, sample_size, seed)
 
 
-def cheapest_contract_baseline(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def cheapest_contract_baseline(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Each fleet order compared the traditional way, with the cheapest contract on its route."""
-    model = FreightModel.open(spark, source_dir, params)
-    return method.cheapest_contract_baseline(model.routed_fleet_orders, model.sources["contract_rates"], params)
+    model = FreightModel.open(spark, source, params)
+    return method.cheapest_contract_baseline(model.routed_fleet_orders, model.sources["contract_rates"], model.params)
 
 
-def baseline_overstatement(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def baseline_overstatement(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How far the cheapest-contract method overstates the fleet's losses on each route."""
-    balances = FreightModel.open(spark, source_dir, params).balances
-    return method.baseline_overstatement(balances, cheapest_contract_baseline(spark, source_dir, params))
+    model = FreightModel.open(spark, source, params)
+    return method.baseline_overstatement(model.balances, cheapest_contract_baseline(spark, model))
 
 
-def alternative_cost_agreement(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def alternative_cost_agreement(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How closely the five alternative costs agree with each other, to judge the order of the rules."""
-    return method.alternative_cost_agreement(FreightModel.open(spark, source_dir, params).fact)
+    return method.alternative_cost_agreement(FreightModel.open(spark, source, params).fact)
 
 
-def benchmark_coverage_gaps(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def benchmark_coverage_gaps(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Why no benchmark rate reached each order that has no comparison."""
-    model = FreightModel.open(spark, source_dir, replace(params, with_order_lists=False))
+    model = FreightModel.open(spark, source, params).with_params(with_order_lists=False)
     model = model.using(benchmark_rates=materialize(model.benchmark_rates))
     return method.benchmark_coverage_gaps(model.balances, model.fleet_orders, model.benchmark_rates)

@@ -31,7 +31,8 @@ class CsvLoad(NamedTuple):
 def read_csv(spark: SparkSession, path: str, schema: str) -> CsvLoad:
     """Read files against a declared schema, and set records that do not fit it aside as ``(file, record)``.
 
-    A byte order mark is skipped and empty text becomes null.
+    A byte order mark is skipped and empty text becomes null. Where a file has Windows line ends, Spark's parser turns
+    those inside values into line feeds too.
     """
     reader = spark.read.schema(f"{schema}, {_RAW} string").options(**READ_OPTIONS)
     records = reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW)

@@ -44,7 +44,7 @@ class Version:
         return [_partition_of(folder) for folder in self.folders]
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that it drops the joins and unions with it."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 

@@ -1,11 +1,13 @@
 """Plain DuckDB SQL that states what each query returns, for checking the Spark plans against.
 
 The statements lie in the ``sql`` folder of each package, one file per result. A file may use other results by name if
-its first line lists them as ``-- needs: a, b``. They favour being obvious over being fast.
+its first line lists them as ``-- needs: a, b``, or have a whole statement pasted in for ``{{name}}``. They favour being
+obvious over being fast.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _NEEDS = "-- needs:"
@@ -27,7 +29,7 @@ def statement(name: str) -> str:
         if text.startswith(_NEEDS):
             for needed in text.splitlines()[0].removeprefix(_NEEDS).split(","):
                 add(needed.strip())
-        steps[step] = text
+        steps[step] = re.sub(r"\{\{(\w+)}}", lambda pasted: statement(pasted[1]), text)
 
     add(name)
     definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())

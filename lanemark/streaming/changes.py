@@ -65,7 +65,7 @@ class TakeoverMerge(RecomputingMerge):
         return with_positions_in_reach(delivery).moments
 
     def derive(self, history: DataFrame) -> DataFrame:
-        return self.model.using(moments=timeline.combine_moments(history)).takeovers
+        return self.model_from(moments=timeline.combine_moments(history)).takeovers
 
 
 class ChangeBurstMerge(Merge):

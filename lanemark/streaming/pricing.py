@@ -34,7 +34,7 @@ class DeviationAlerts(Merge):
     """
 
     delivered = ("transport_orders",)
-    lookups = ("benchmark_rates", "earlier_costs", "lowest_bids", "rank_1_costs")
+    lookups = ("benchmark_lookup", "earlier_costs", "lowest_bids", "rank_1_rates")
 
     def __init__(self, model: FreightModel, folder: str):
         super().__init__(model, folder)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanemark.params import DEFAULTS, Params
+from lanemark.params import Params
+from lanemark.plans.model import Source
 from lanemark.streaming.changes import ChangeBurstMerge, ChangeEventMerge, TakeoverMerge
 from lanemark.streaming.pricing import DeviationAlerts, RouteBenchmarkMerge
 from lanemark.streaming.runner import backfill
@@ -16,49 +17,49 @@ from lanemark.streaming.tenders import TenderingTypeMerge, UnansweredRequestMerg
 
 
 def stream_tendering_type(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Keep each order's spot or non-spot class current as log lines arrive."""
-    return backfill(TenderingTypeMerge.open(spark, source_dir, params, target_dir))
+    return backfill(TenderingTypeMerge.open(spark, source, params, target_dir))
 
 
 def stream_unanswered_requests(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of tender requests not answered in time current as requests and responses arrive."""
-    return backfill(UnansweredRequestMerge.open(spark, source_dir, params, target_dir))
+    return backfill(UnansweredRequestMerge.open(spark, source, params, target_dir))
 
 
 def stream_route_benchmarks(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Keep the route and month benchmarks current as charges arrive."""
-    return backfill(RouteBenchmarkMerge.open(spark, source_dir, params, target_dir))
+    return backfill(RouteBenchmarkMerge.open(spark, source, params, target_dir))
 
 
 def stream_deviation_alerts(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Price fleet orders as they arrive and raise one alert for each significant deviation."""
-    return backfill(DeviationAlerts.open(spark, source_dir, params, target_dir))
+    return backfill(DeviationAlerts.open(spark, source, params, target_dir))
 
 
 def stream_change_events(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Assemble change events from headers and positions that arrive independently."""
-    return backfill(ChangeEventMerge.open(spark, source_dir, params, target_dir))
+    return backfill(ChangeEventMerge.open(spark, source, params, target_dir))
 
 
 def stream_fleet_takeovers(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Keep the list of orders taken over by the fleet current as change documents arrive."""
-    return backfill(TakeoverMerge.open(spark, source_dir, params, target_dir))
+    return backfill(TakeoverMerge.open(spark, source, params, target_dir))
 
 
 def stream_change_bursts(
-    spark: SparkSession, source_dir: str, params: Params = DEFAULTS, target_dir: str | None = None
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Detect bursts of edits on one order as change documents arrive."""
-    return backfill(ChangeBurstMerge.open(spark, source_dir, params, target_dir))
+    return backfill(ChangeBurstMerge.open(spark, source, params, target_dir))

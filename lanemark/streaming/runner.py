@@ -16,9 +16,8 @@ from lanemark.sources.tables import Batch
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``<inbox>/<table>/`` as a stream with the table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files or 100_000).parquet(
-        f"{inbox}/{table}"
-    )
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return spark.readStream.schema(SCHEMAS[table]).options(**limit).parquet(f"{inbox}/{table}")
 
 
 def start(merge: Merge, every: str | None = None, **streams: DataFrame) -> StreamingQuery:

@@ -1,34 +1,33 @@
-"""The tendering analyses as queries over a folder of source tables."""
+"""The tendering analyses as queries."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanemark.params import DEFAULTS, Params
-from lanemark.plans.model import FreightModel
-from lanemark.sources.extracts import Extracts
+from lanemark.params import Params
+from lanemark.plans.model import FreightModel, Source
 from lanemark.tendering import efficiency, switches
 
 
-def carrier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+def carrier_scorecard(spark: SparkSession, source: Source) -> DataFrame:
     """How often and how fast each invited carrier answers, refuses and wins."""
-    sources = Extracts(spark, source_dir)
+    sources = FreightModel.open(spark, source).sources
     return efficiency.carrier_scorecard(
         sources["tendering_steps"], sources["tendering_requests"], sources["tendering_responses"]
     )
 
 
-def unanswered_requests(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def unanswered_requests(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The tender requests that were not answered within ``params.answer_deadline_seconds``."""
-    sources = Extracts(spark, source_dir)
+    model = FreightModel.open(spark, source, params)
     return efficiency.unanswered_requests(
-        sources["tendering_requests"], sources["tendering_responses"], params.answer_deadline_seconds
+        model.sources["tendering_requests"], model.sources["tendering_responses"], model.params.answer_deadline_seconds
     )
 
 
-def tender_effort_by_route(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def tender_effort_by_route(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How many rounds and requests the orders of each route need."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return efficiency.tender_effort_by_route(
         model.routed_orders,
         model.sources["tendering_process"],
@@ -38,13 +37,13 @@ def tender_effort_by_route(spark: SparkSession, source_dir: str, params: Params
     )
 
 
-def award_premium(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def award_premium(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """The spot tenders that did not go to the lowest valid bid, and the money left on the table."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return efficiency.award_premium(model.spot_bids, model.orders)
 
 
-def tendering_type_switches(spark: SparkSession, source_dir: str, params: Params = DEFAULTS) -> DataFrame:
+def tendering_type_switches(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """How often orders move between contract and spot tendering, per month."""
-    model = FreightModel.open(spark, source_dir, params)
+    model = FreightModel.open(spark, source, params)
     return switches.tendering_type_switches(model.orders, model.sources["transport_order_change_log"])

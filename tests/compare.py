@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from lanemark import FreightModel, sql_specs
 from lanemark.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -25,10 +26,19 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(source_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path / '*.parquet' if path.is_dir() else path}')")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
+def rows_of_statement(name: str, model: FreightModel) -> list[Row]:
+    """What a named SQL statement gives on the model's source tables."""
+    with connect(model.sources.folder) as connection:
+        relation = connection.sql(sql_specs.statement(name))
+        row = Row(*relation.columns)
+        return [row(*values) for values in relation.fetchall()]
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sort_key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
