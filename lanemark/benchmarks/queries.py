@@ -62,6 +62,5 @@ def fleet_route_candidates(spark: SparkSession, source: Source, params: Params |
 def contract_rate_compliance(spark: SparkSession, source: Source, params: Params | None = None) -> DataFrame:
     """Whether carriers billed contract orders within two percent of their agreed rate."""
     model = FreightModel.open(spark, source, params)
-    return sourcing.contract_rate_compliance(
-        model.routed_shipments, model.truckload_charges, model.sources["contract_rates"], model.sources["carrier_master"]
-    )
+    contracts, carriers = model.sources["contract_rates"], model.sources["carrier_master"]
+    return sourcing.contract_rate_compliance(model.routed_shipments, model.truckload_charges, contracts, carriers)

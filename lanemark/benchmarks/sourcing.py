@@ -90,7 +90,8 @@ def contract_rate_compliance(
     difference = F.col("billed_eur") - rate
     # Compared with a 38-digit number, the allowance would be rounded to cents.
     is_within = F.abs(difference).cast(CENTS) <= rate * tolerance
-    status = F.when(rate.isNull(), "NO_CONTRACT").when(is_within, "WITHIN").when(difference > 0, "OVER").otherwise("UNDER")
+    side = F.when(difference > 0, "OVER").otherwise("UNDER")
+    status = F.when(rate.isNull(), "NO_CONTRACT").when(is_within, "WITHIN").otherwise(side)
     return skew_join(billed, agreed, (*carrier_route, "ship_date"), "left").select(
         *billed.columns,
         "contract.contract_key",

@@ -18,9 +18,10 @@ _BAND = {"p10_rate": 0.1, "p50_rate": 0.5, "p90_rate": 0.9}
 
 def rate_bands(routed_amounts: DataFrame, accuracy: int = 1000) -> DataFrame:
     """A low, typical and high amount per route and class, each off by at most ``1 / accuracy`` in rank."""
+    band = F.percentile_approx("amount", list(_BAND.values()), accuracy)
     return (
         routed_amounts.groupBy("route_key", "rate_class")
-        .agg(F.count("*").alias("charge_count"), F.percentile_approx("amount", list(_BAND.values()), accuracy).alias("band"))
+        .agg(F.count("*").alias("charge_count"), band.alias("band"))
         .withColumns({name: F.col("band")[place] for place, name in enumerate(_BAND)})
         .drop("band")
     )

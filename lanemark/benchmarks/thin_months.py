@@ -25,11 +25,12 @@ def _spread_over_later_months(rows: DataFrame, max_age: int) -> DataFrame:
 def carry_forward(route_month_benchmarks: DataFrame, params: Params, max_age: int = 3) -> DataFrame:
     """Fill months without a rate with the latest earlier one of the same class, up to the last full month."""
     observed = rates_by_class(route_month_benchmarks, ROUTE_MONTH)
+    observation = F.struct("rate", F.col("year_month").alias("source_month"), "age_months")
     return (
         _spread_over_later_months(observed, max_age)
         .where(F.col("month") < month_number(month_of(F.lit(params.as_of_date))))
         .groupBy(*SERIES, "month")
-        .agg(F.min_by(F.struct("rate", F.col("year_month").alias("source_month"), "age_months"), "age_months").alias("at"))
+        .agg(F.min_by(observation, "age_months").alias("at"))
         .select(*SERIES, month_text(F.col("month")).alias("year_month"), "at.*")
     )
 
@@ -77,7 +78,7 @@ def relay_benchmarks(routed_bills: DataFrame, dim_route: DataFrame, params: Para
         "route_key", F.col("source_location_id").alias("origin"), F.col("destination_location_id").alias("target")
     )
     routes = materialize(routes.where(F.col("origin") != F.col("target")).join(direct, "route_key", "left"))
-    legs = routes.where(F.isnotnull("direct_cost")).select("origin", "target", F.col("direct_cost").cast(TOTAL).alias("cost"))
+    legs = routes.select("origin", "target", F.col("direct_cost").cast(TOTAL).alias("cost")).dropna()
     return routes.join(cheapest_paths(legs), ["origin", "target"]).select(
         "route_key", "direct_cost", F.col("cost").alias("relay_cost"), F.col("hops").alias("legs")
     )

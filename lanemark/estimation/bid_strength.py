@@ -29,9 +29,10 @@ def carrier_bid_strength(spot_bids: DataFrame) -> DataFrame:
     )
     players = entries.groupBy("player").agg(F.sum("contests").alias("contests"), F.sum("wins").alias("wins"))
 
-    def fields(weight: int, *keys: str) -> DataFrame:
+    def bidders(weight: int, *keys: str) -> DataFrame:
         together = entries.groupBy(*keys).agg(F.collect_list("player").alias("ids")).where(F.size("ids") > 1)
-        return together.select("ids", F.array_repeat(F.lit(1), F.size("ids")).alias("values"), F.lit(weight).alias("weight"))
+        return together.select("ids", F.array_repeat(F.lit(1), F.size("ids")), F.lit(weight))
 
-    meetings = gram(fields(1, "step_key").unionByName(fields(-1, "step_key", "amount"))).where(F.col("i") != F.col("j"))
-    return bradley_terry(players, meetings.toDF("player", "rival", "contests")).withColumnRenamed("player", "carrier_key")
+    vectors = bidders(1, "step_key").union(bidders(-1, "step_key", "amount")).toDF("ids", "values", "weight")
+    meetings = gram(vectors).toDF("player", "rival", "contests").where(F.col("player") != F.col("rival"))
+    return bradley_terry(players, meetings).withColumnRenamed("player", "carrier_key")

@@ -21,7 +21,9 @@ _ORDINARY_ERROR = 0.15
 _HALF_LIFE_DAYS = 365
 
 
-def route_rate_forecast(route_month_benchmarks: DataFrame, start: date, months: int = 3, min_history: int = 3) -> DataFrame:
+def route_rate_forecast(
+    route_month_benchmarks: DataFrame, start: date, months: int = 3, min_history: int = 3
+) -> DataFrame:
     """Forecast each route and class for ``months`` months from ``start``, using only the months before it.
 
     Single routes are too thin to show a trend or a season, so these are fitted once for the whole market. A route

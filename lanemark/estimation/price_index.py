@@ -33,13 +33,16 @@ def route_month_effects(routed_amounts: DataFrame, penalty: float = 1.0) -> Data
     )
     fitted = F.from_json(F.lit(json.dumps(_month_effects(routes, penalty))), "map<string,map<string,double>>")
     effects = fitted[F.col("rate_class")]
-    own_effects = F.aggregate("months", F.lit(0.0), lambda total, month: total + month.charges * effects[month.year_month])
-    return routes.select(
+    own_effects = F.aggregate(
+        "months", F.lit(0.0), lambda total, month: total + month["charges"] * effects[month["year_month"]]
+    )
+    levels = routes.select(
         "rate_class",
         "route_key",
         F.map_from_arrays("months.year_month", "months.charges").alias("counts"),
         (F.col("route_mean") - own_effects / F.col("route_charges")).alias("level"),
-    ).select("*", F.explode(effects).alias("year_month", "effect")).select(
+    )
+    return levels.select("*", F.explode(effects).alias("year_month", "effect")).select(
         "rate_class",
         "route_key",
         "year_month",

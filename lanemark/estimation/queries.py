@@ -15,7 +15,9 @@ def route_month_effects(spark: SparkSession, source: Source, params: Params | No
     return price_index.route_month_effects(FreightModel.open(spark, source, params).routed_amounts)
 
 
-def route_rate_forecast(spark: SparkSession, source: Source, params: Params | None = None, months: int = 3) -> DataFrame:
+def route_rate_forecast(
+    spark: SparkSession, source: Source, params: Params | None = None, months: int = 3
+) -> DataFrame:
     """Route rates for the last ``months`` before the as-of date, forecast from the months before those."""
     model = FreightModel.open(spark, source, params)
     return forecast.route_rate_forecast(model.route_month_benchmarks, model.params.month_start(months), months)

@@ -80,12 +80,12 @@ def quality(predicted: DataFrame) -> DataFrame:
         F.count_if("rejected").alias("refused"), F.count_if(~F.col("rejected")).alias("others")
     )
     outscored = F.when(probability.isNotNull(), F.sum(others).over(Window.orderBy(probability)) - others / 2)
-    requests = F.sum(refused + others)
+    requests, comparisons = F.sum(refused + others), F.sum(refused).cast("double") * F.sum(others)
     return by_score.withColumn("outscored", outscored).agg(
         F.zeroifnull(requests).alias("held_out_requests"),
         ratio(F.sum(refused), requests).alias("rejected_share"),
         ratio(F.sum((refused + others) * probability), requests).alias("mean_probability"),
-        ratio(F.sum(refused * F.col("outscored")), F.sum(refused).cast("double") * F.sum(others)).alias("area_under_roc"),
+        ratio(F.sum(refused * F.col("outscored")), comparisons).alias("area_under_roc"),
     )
 
 

@@ -22,7 +22,9 @@ def load_dimensions(warehouse: Warehouse, route_files: str, carrier_files: str)
     warehouse["malformed_dimension_records"].replace(routes.malformed.unionByName(carriers.malformed))
     require_key(routes.rows, ["route_key"], "dim_route")
     require_key(carriers.rows, ["carrier_key"], "dim_carrier")
-    return dimension_members(warehouse["dim_route"].replace(routes.rows), warehouse["dim_carrier"].replace(carriers.rows))
+    return dimension_members(
+        warehouse["dim_route"].replace(routes.rows), warehouse["dim_carrier"].replace(carriers.rows)
+    )
 
 
 def dimension_members(routes: DataFrame, carriers: DataFrame) -> DataFrame:

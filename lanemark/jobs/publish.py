@@ -18,6 +18,11 @@ from lanemark.sources.tables import Batch
 from lanemark.sources.warehouse import Warehouse
 
 
+def shipment_bills(model: FreightModel, warehouse: Warehouse, batch: Batch | None = None) -> DataFrame:
+    """What the benchmarks of every grain are averaged from. Publishing it lets a refresh read the log only once."""
+    return warehouse["shipment_bills"].replace(model.bills, batch)
+
+
 def benchmark_rates(model: FreightModel, warehouse: Warehouse, batch: Batch | None = None) -> DataFrame:
     return warehouse["benchmark_rates"].replace(model.benchmark_rates, batch)
 

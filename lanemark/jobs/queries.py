@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from lanemark.jobs import publish
 from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge
 from lanemark.jobs.refresh import control_totals, refresh
+from lanemark.jobs.star_files import balance_star, export_star
 from lanemark.params import Params
 from lanemark.plans.model import FreightModel, Source
 from lanemark.plans.rates import in_reading_order
 from lanemark.sources.deliveries import deliveries_at
 from lanemark.sources.schemas import SCHEMAS
+from lanemark.sources.scratch import materialize
 from lanemark.sources.tables import Batch
 from lanemark.sources.warehouse import Warehouse
 
 _RATE_SOURCES = ("transport_orders", "transport_order_change_log", "freight_order_charges")
 _CHANGE_SOURCES = ("transport_orders", "change_header", "change_position")
-_TENDER_SOURCES = ("tendering_process", "tendering_steps", "tendering_requests", "tendering_responses", "carrier_master")
+_TENDER_SOURCES = ("tendering_process", "tendering_steps", "tendering_requests", "tendering_responses")
 
 
 def _checked_model(spark: SparkSession, source: Source, params: Params | None, tables: Iterable[str]) -> FreightModel:
@@ -59,7 +61,7 @@ def earlier_assigned_cost(
     spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
     """Publish what the last outside carrier would have cost for each order that the fleet took over."""
-    model = _checked_model(spark, source, params, _CHANGE_SOURCES + _TENDER_SOURCES)
+    model = _checked_model(spark, source, params, (*_CHANGE_SOURCES, *_TENDER_SOURCES, "carrier_master"))
     return publish.earlier_assigned_cost(model, Warehouse(spark, target_dir))
 
 
@@ -90,8 +92,8 @@ def reporting_model_refresh(
 ) -> DataFrame:
     """Refresh the reporting model in two sittings and return its control totals.
 
-    The first sitting ends with the two tables that read the long histories. The second knows of it only what the
-    target folder records, as after any other stop, and builds the rest.
+    The first sitting ends with the benchmark rates and the earlier costs, which read the long histories. The second
+    knows of it only what the target folder records, as after any other stop, and builds the rest.
     """
     warehouse = Warehouse(spark, target_dir)
     refresh(FreightModel.open(spark, source, params), warehouse, stop_after="earlier_assigned_cost")
@@ -99,6 +101,17 @@ def reporting_model_refresh(
     return control_totals(warehouse)
 
 
+def star_file_balance(
+    spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
+) -> DataFrame:
+    """Export the reporting model as CSV files and work out each order's labelled balance from those files alone."""
+    model = _checked_model(spark, source, params, SCHEMAS).with_params(benchmark_grain="route_month")
+    model = model.using(route_month_benchmarks=materialize(model.route_month_benchmarks))
+    balances = balance_star(spark, export_star(model, Warehouse(spark, target_dir).path("star")), model.params)
+    labels = ("year_month", "iso_week", "lane_city", "operating_region", "carrier_name", "cost_balance_source")
+    return balances.select("order_key", *labels, "is_fallback", "df_cost_corrected", "alternative_cost", "cost_balance")
+
+
 def benchmark_rates_late_charge_merge(
     spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:

@@ -40,6 +40,7 @@ CONTROL_COLUMNS = {
 }
 
 STEPS = (
+    Step("shipment_bills", publish.shipment_bills, "bills"),
     Step("benchmark_rates", publish.benchmark_rates, "benchmark_rates"),
     Step("earlier_assigned_cost", publish.earlier_assigned_cost, "earlier_costs"),
     Step("route_month_benchmarks", publish.route_month_benchmarks, "route_month_benchmarks"),

@@ -28,5 +28,6 @@ def require_key(rows: DataFrame, key: Sequence[str], what: str) -> int:
         .first()
     )
     if found["bad_keys"]:
-        raise DataError(f"{what}: {found['bad_keys']} keys are missing or repeated, such as {found['example'].asDict()}")
+        example = found["example"].asDict()
+        raise DataError(f"{what}: {found['bad_keys']} keys are missing or repeated, such as {example}")
     return found["keys"]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_EXTRA_KEY = "_key_is_null"
+_EXTRA_KEY = "_second_key"
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,6 +19,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     join a partitioning that no neighbouring step shares. A side that Spark measures as small is still broadcast.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    extra = F.isnull(keys[0])
+    # Nearly constant, so it adds next to nothing to a shuffle, but not a constant that the optimizer could remove.
+    extra = F.expr(f"hash(`{keys[0]}`) = 0")
     joined = left.withColumn(_EXTRA_KEY, extra).join(right.withColumn(_EXTRA_KEY, extra), [*keys, _EXTRA_KEY], how)
     return joined.drop(_EXTRA_KEY)

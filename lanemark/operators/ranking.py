@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanemark.operators.sequences import SLICE, scan, slice_evenly
 
+_SALTS = 1024
+
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
     """Per key, ``value_count`` and one column for each entry of ``fractions``. Null values are skipped.
@@ -44,3 +46,18 @@ def rank_descending(rows: DataFrame, value: str, row_key: str, rank: str) -> Dat
     opens_rank = (F.col("_place") == 1) | ~F.col(value).eqNullSafe(F.col("_above"))
     ranked = scan(placed, [], order, latest={rank: F.when(opens_rank, F.col("_place"))})
     return ranked.drop(SLICE, "_above", "_place")
+
+
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each key, with their ``place`` from 1. ``order`` must leave no ties.
+
+    Up to a limit on ``count``, Spark lets every task cut down its own rows before the shuffle. Beyond it a key is
+    first cut down in salted parts.
+    """
+    groups: list[Sequence[Column | str]] = [keys]
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        groups.insert(0, [*keys, F.pmod(F.hash(*rows.columns), F.lit(_SALTS))])
+    for group in groups:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        rows = rows.withColumn("place", place).where(F.col("place") <= count)
+    return rows

@@ -60,7 +60,8 @@ def _distributed_sums(meetings: DataFrame, ids: np.ndarray) -> RivalSums:
 
     def sums(strength: np.ndarray, step: np.ndarray) -> list[np.ndarray]:
         own = meetings.sparkSession.createDataFrame(pa.table({"player": ids, "strength": strength, "step": step}))
-        joined = skew_join(skew_join(meetings, own, "player"), own.toDF("rival", "rival_strength", "rival_step"), "rival")
+        theirs = own.toDF("rival", "rival_strength", "rival_step")
+        joined = skew_join(skew_join(meetings, own, "player"), theirs, "rival")
         totals = joined.groupBy("player").agg(*map(F.sum, terms)).toArrow().sort_by("player")
         return [column.to_numpy() for column in totals.columns[1:]]
 

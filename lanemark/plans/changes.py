@@ -41,9 +41,9 @@ def order_saves(orders: DataFrame, change_header: DataFrame) -> DataFrame:
 
 def tracked_positions(change_position: DataFrame) -> DataFrame:
     """Changes of tracked fields. Values with a hyphen are reversals or technical ids, and are left out like nulls."""
-    return change_position.where(
-        F.col("field_name").isin(*TRACKED_FIELDS) & ~F.col("old_value").contains("-") & ~F.col("new_value").contains("-")
-    ).select("change_number", *POSITION)
+    has_hyphen = F.col("old_value").contains("-") | F.col("new_value").contains("-")
+    tracked = change_position.where(F.col("field_name").isin(*TRACKED_FIELDS) & ~has_hyphen)
+    return tracked.select("change_number", *POSITION)
 
 
 def order_changes(orders: DataFrame, change_header: DataFrame, change_position: DataFrame) -> DataFrame:

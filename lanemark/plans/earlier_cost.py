@@ -52,7 +52,8 @@ def cost_from(candidates: DataFrame, choice: Column) -> DataFrame:
 
 def chosen_costs(candidates: DataFrame) -> DataFrame:
     """The main candidate, or else the fallback. The choice is final even if its cost proves unusable."""
-    return cost_from(candidates, F.coalesce("main", "fallback")).select(*COST, F.isnotnull("main").alias("is_main_match"))
+    chosen = cost_from(candidates, F.coalesce("main", "fallback"))
+    return chosen.select(*COST, F.isnotnull("main").alias("is_main_match"))
 
 
 def is_usable_cost(params: Params) -> Column:

@@ -61,7 +61,8 @@ class FreightModel:
 
     def deriving(self, *steps: str) -> FreightModel:
         """This model with some steps derived again, even if they were given."""
-        return FreightModel(self.sources, self.params, **{name: self._given[name] for name in self._given.keys() - steps})
+        kept = {name: rows for name, rows in self._given.items() if name not in steps}
+        return FreightModel(self.sources, self.params, **kept)
 
     def reading(self, **tables: DataFrame) -> FreightModel:
         """This model with some source tables exchanged. Given steps stem from the old ones and are not kept."""

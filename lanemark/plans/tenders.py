@@ -32,9 +32,11 @@ def awarded_tender_events(
 ) -> DataFrame:
     """Which carrier was awarded which round of each order. An unknown carrier shows as null."""
     winners = skew_join(responses.where("award_status = 'AWARDED'"), carrier_master, "carrier_key", "left")
-    awards = each_request_once(requests, "step_key").join(winners.select("request_key", "carrier_id").distinct(), "request_key")
+    winners = winners.select("request_key", "carrier_id").distinct()
+    awarded_steps = each_request_once(requests, "step_key").join(winners, "request_key")
     fleet_steps = skew_join(steps, skew_join(process, fleet_orders, "order_key"), "tendering_key")
-    return skew_join(awards, fleet_steps, "step_key").select("order_id", "carrier_id", "tender_sequence_number").distinct()
+    awards = skew_join(awarded_steps, fleet_steps, "step_key")
+    return awards.select("order_id", "carrier_id", "tender_sequence_number").distinct()
 
 
 def award_sequences(awards: DataFrame, params: Params) -> DataFrame:

@@ -16,6 +16,8 @@ from lanemark.sources.extracts import Extracts
 from lanemark.sources.schemas import SCHEMAS
 from lanemark.sources.warehouse import Warehouse
 
+_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class Check(NamedTuple):
     """The table that a check looks at, and how to find its failing rows among all the sources."""
@@ -67,7 +69,7 @@ def validate_sources(sources: Extracts, warehouse: Warehouse) -> DataFrame:
     sources.check(SCHEMAS.keys() - {"contract_rates"})
 
     def failures(name: str, check: Check) -> DataFrame:
-        record = F.to_json(F.struct(*sources[check.table].columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+        record = F.to_json(F.struct(*sources[check.table].columns), _JSON_OPTIONS)
         return check.failing_rows(sources).select(
             F.lit(name).alias("check_name"), F.lit(check.table).alias("source_table"), record.alias("record")
         )

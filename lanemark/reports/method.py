@@ -48,8 +48,9 @@ def alternative_cost_agreement(fact: DataFrame) -> DataFrame:
     rule_pairs = list(combinations(RULES, 2))
     pair = ("first_source", "second_source")
     keys = [(F.lit(a.key).alias("first_source"), F.lit(b.key).alias("second_source")) for a, b in rule_pairs]
+    cost_of = {rule: F.col(rule.cost_column).cast(CENTS) for rule in RULES}
     costs = [
-        F.struct(*key, F.col(a.cost_column).cast(CENTS).alias("first"), F.col(b.cost_column).cast(CENTS).alias("second"))
+        F.struct(*key, cost_of[a].alias("first"), cost_of[b].alias("second"))
         for key, (a, b) in zip(keys, rule_pairs, strict=True)
     ]
     first, second = F.col("first"), F.col("second")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.functions.money import ratio
+from lanemark.operators.ranking import first_rows
 from lanemark.operators.sequences import scan, slice_evenly
 from lanemark.reports import measures as m
-
-_SAMPLE_SALTS = 4096
+from lanemark.sources.scratch import materialize
 
 
 def deviation_orders(balances: DataFrame, threshold: Decimal) -> DataFrame:
@@ -56,23 +56,17 @@ def loss_concentration(balances: DataFrame) -> DataFrame:
 def audit_sample(balances: DataFrame, sample_size: int = 25, seed: int = 1) -> DataFrame:
     """A repeatable simple random sample of ``sample_size`` orders from every rule and ship year.
 
-    Each order draws a lot from its key and the seed alone, and the lowest lots win. A stratum is first thinned and
-    counted in many salted parts, so that only their winners meet in one task.
+    Each order draws a lot from its key and the seed alone, and the lowest lots win.
     """
-    stratum = ("cost_balance_source_key", "ship_year")
-    by_lot = ("lot", "order_key")
-    part, whole = Window.partitionBy(*stratum, "salt"), Window.partitionBy(*stratum)
-    finalists = (
-        balances.select("order_key", "order_id", "cost_balance_source_key", m.ship_year(), "cost_balance")
-        .withColumn("lot", F.xxhash64(F.lit(seed).cast("bigint"), "order_key"))
-        .withColumn("salt", F.pmod("lot", F.lit(_SAMPLE_SALTS)))
-        .withColumns({"place": F.row_number().over(part.orderBy(*by_lot)), "part_orders": F.count("*").over(part)})
-        .where(F.col("place") <= sample_size)
+    stratum = F.struct("cost_balance_source_key", m.ship_year())
+    orders = materialize(balances.select("order_key", "order_id", stratum.alias("stratum"), "cost_balance"))
+    lot = F.xxhash64(F.lit(seed).cast("bigint"), "order_key")
+    sizes = orders.groupBy("stratum").agg(
+        F.count("*").alias("stratum_orders"),
+        (F.count("*") / F.least(F.count("*"), F.lit(sample_size))).alias("sample_weight"),
     )
-    stratum_orders = F.sum(F.when(F.col("place") == 1, F.col("part_orders"))).over(whole)
     return (
-        finalists.withColumns({"stratum_orders": stratum_orders, "place": F.row_number().over(whole.orderBy(*by_lot))})
-        .where(F.col("place") <= sample_size)
-        .withColumn("sample_weight", F.col("stratum_orders") / F.least("stratum_orders", F.lit(sample_size)))
-        .drop("lot", "salt", "place", "part_orders")
+        first_rows(orders, ["stratum"], [lot, "order_key"], sample_size)
+        .join(sizes, "stratum")
+        .select("order_key", "order_id", "stratum.*", "cost_balance", "stratum_orders", "sample_weight")
     )

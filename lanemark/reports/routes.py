@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.functions.money import total_or_zero
 from lanemark.operators.joins import skew_join
-from lanemark.operators.ranking import exact_percentiles
+from lanemark.operators.ranking import exact_percentiles, first_rows
 from lanemark.params import Params
 from lanemark.plans.scope import with_route_attributes
 from lanemark.reports import measures as m
@@ -34,11 +34,8 @@ def route_profitability(balances: DataFrame, dim_route: DataFrame, top: int = 10
     )
     total = F.col("total_balance")
     extremity = F.when(F.col("side") == "BEST", -total).otherwise(total)
-    listed = (
-        per_route.withColumn("side", F.explode(F.lit(["BEST", "WORST"])))
-        .withColumn("side_rank", F.row_number().over(Window.partitionBy("side").orderBy(extremity, "route_key")))
-        .where(F.col("side_rank") <= top)
-    )
+    on_both_sides = per_route.withColumn("side", F.explode(F.lit(["BEST", "WORST"])))
+    listed = first_rows(on_both_sides, ["side"], [extremity, "route_key"], top).withColumnRenamed("place", "side_rank")
     return with_route_attributes(listed, dim_route, "lane_city", "operating_region").select(
         "side", "side_rank", "route_key", "lane_city", "operating_region", *per_route.columns[1:]
     )

@@ -48,11 +48,11 @@ class Extracts:
         problems = []
         for name in names:
             stored = self._given[name] if name in self._given else self.spark.read.parquet(self.path(name))
-            found = dict(stored.dtypes)
+            types = dict(stored.dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
-                declared = field.dataType.simpleString()
-                if found.get(field.name) != declared:
-                    problems.append(f"{name}.{field.name} should be {declared} but is {found.get(field.name, 'absent')}")
+                declared, found = field.dataType.simpleString(), types.get(field.name, "absent")
+                if found != declared:
+                    problems.append(f"{name}.{field.name} should be {declared} but is {found}")
         if problems:
             raise DataError("; ".join(problems))
 

@@ -97,7 +97,8 @@ class Table:
         if not paths:
             return no_rows(self.spark, schema)
         options = csv.READ_OPTIONS if self.file_format == "csv" else {}
-        return self.spark.read.load(paths, self.file_format, schema, basePath=self._data, **options).select(*schema.names)
+        rows = self.spark.read.load(paths, self.file_format, schema, basePath=self._data, **options)
+        return rows.select(*schema.names)
 
     def paths(self, version: Version, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a version's files, for tools that read them directly."""

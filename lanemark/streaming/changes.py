@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ class ChangeEventMerge(Merge):
     def __init__(self, model: FreightModel, folder: str):
         super().__init__(model, folder)
         self.events, self.quarantine, self._halves = (
-            Journal(self.spark, f"{folder}/{name}", F.col("change_number")) for name in ("result", "quarantine", "history")
+            Journal(self.spark, f"{folder}/{name}", F.col("change_number"))
+            for name in ("result", "quarantine", "history")
         )
 
     def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
@@ -80,7 +83,7 @@ class ChangeBurstMerge(Merge):
     def __init__(self, model: FreightModel, folder: str):
         super().__init__(model, folder)
         self._edits = Journal(self.spark, f"{folder}/edits", F.col("change_number"))
-        self.table = IncrementalTable(self.spark, folder, F.col("object_id"), lambda slots: edit_bursts(slots, model.params))
+        self.table = IncrementalTable(self.spark, folder, F.col("object_id"), partial(edit_bursts, params=model.params))
 
     def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
         if self._edits.table.has_applied(batch):

@@ -9,7 +9,7 @@ from lanemark.functions.dates import seconds_between
 from lanemark.functions.money import ratio
 from lanemark.operators.joins import skew_join
 from lanemark.operators.ranking import exact_percentiles
-from lanemark.plans.tenders import bid_rank
+from lanemark.plans.tenders import bid_rank, each_request_once
 from lanemark.sources.scratch import materialize
 
 REQUEST = ("request_key", "order_key", "carrier_internal_id", "sent_at")
@@ -64,14 +64,15 @@ def tender_effort_by_route(
 ) -> DataFrame:
     """Per route, the rounds and requests that its orders needed before a carrier was found."""
     awards = responses.where(F.col("award_status") == "AWARDED").select("request_key", F.lit(True).alias("is_awarded"))
-    effort = (F.sum("requests").alias("requests"), F.bool_or("is_awarded").alias("is_awarded"))
-    per_request = requests.groupBy("request_key").agg(F.max("step_key").alias("step_key"), F.lit(1).alias("requests"))
+    all_requests = F.sum("requests").alias("requests")
+    effort = (all_requests, F.bool_or("is_awarded").alias("is_awarded"))
+    per_request = each_request_once(requests, "step_key").withColumn("requests", F.lit(1))
     per_step = per_request.join(awards.distinct(), "request_key", "left").groupBy("step_key").agg(*effort)
     per_round = per_step.join(steps, "step_key").groupBy("tendering_key").agg(*effort)
     per_order = (
         process.join(per_round, "tendering_key", "left")
         .groupBy("order_key")
-        .agg(F.count("*").alias("rounds"), F.count_if("is_awarded").alias("awards"), F.sum("requests").alias("requests"))
+        .agg(F.count("*").alias("rounds"), F.count_if("is_awarded").alias("awards"), all_requests)
     )
     return (
         routed_orders.join(per_order, "order_key")
@@ -94,9 +95,10 @@ def award_premium(spot_bids: DataFrame, orders: DataFrame) -> DataFrame:
     tender = ("order_key", "step_key")
     bids = skew_join(spot_bids, orders, "order_key", "left_semi")
     bids = materialize(bids.select(*tender, "carrier_key", "award_status", "bid_amount"))
+    is_awarded = F.col("award_status") == "AWARDED"
     overpaid = (
         bids.groupBy(*tender)
-        .agg(F.min(F.when(F.col("award_status") == "AWARDED", bid_rank())).alias("won"), F.min(bid_rank()).alias("best"))
+        .agg(F.min(F.when(is_awarded, bid_rank())).alias("won"), F.min(bid_rank()).alias("best"))
         .select(
             *tender,
             F.col("won.carrier_key").alias("awarded_carrier_key"),

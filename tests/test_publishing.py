@@ -97,8 +97,8 @@ def test_a_wrong_source_schema_stops_the_refresh_before_it_writes(odd, warehouse
 
 def test_a_restarted_refresh_builds_only_what_is_missing(spark, odd, warehouse):
     tables = [step.table for step in STEPS]
-    assert refresh(odd, warehouse, stop_after="earlier_assigned_cost") == tables[:2]
-    assert refresh(odd, warehouse) == tables[2:]
+    assert refresh(odd, warehouse, stop_after="earlier_assigned_cost") == tables[:3]
+    assert refresh(odd, warehouse) == tables[3:]
     assert refresh(odd, warehouse) == []
     assert {warehouse[table].current().number for table in tables} == {1}
 
