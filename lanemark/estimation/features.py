@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_FEATURES = ("years", "season_sine", "season_cosine")
@@ -13,6 +14,7 @@ TIME_FEATURES = ("years", "season_sine", "season_cosine")
 _DAYS_PER_YEAR = 365.25
 # A mistyped year must not carry a trend over centuries.
 _MAX_TREND_YEARS = 10
+_ROWS_PER_TASK = 500_000
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
@@ -26,3 +28,11 @@ def time_features(day: Column, origin: date) -> dict[str, Column]:
     angle = years * 2 * math.pi
     trend = clamp(years, -_MAX_TREND_YEARS, _MAX_TREND_YEARS)
     return dict(zip(TIME_FEATURES, (trend, F.sin(angle), F.cos(angle)), strict=True))
+
+
+def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """The rows in partitions and an order that depend on nothing but their unique ``key``.
+
+    Iterative solvers draw starting points by position and amplify rounding noise, so this makes their fits repeatable.
+    """
+    return rows.repartition(row_count // _ROWS_PER_TASK + 1, *key).sortWithinPartitions(*key)

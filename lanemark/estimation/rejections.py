@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanemark.estimation.features import clamp
+from lanemark.estimation.features import clamp, in_fixed_layout
 from lanemark.functions.dates import moment
-from lanemark.functions.money import ratio
 from lanemark.operators.joins import skew_join
 from lanemark.sources.extracts import Extracts
 from lanemark.sources.scratch import materialize
@@ -49,19 +49,24 @@ def request_features(sources: Extracts) -> DataFrame:
     )
 
 
+def _label() -> Column:
+    return F.col("rejected").cast("double").alias("label")
+
+
 def fit(requests: DataFrame) -> PipelineModel:
     """A logistic regression with a standard normal prior on each coefficient.
 
     Requests that look alike are counted first, so the solver's passes do not grow with the number of requests.
     """
-    cases = requests.groupBy(*_FEATURES, F.col("rejected").cast("double").alias("label")).count()
+    cases = materialize(requests.groupBy(*_FEATURES, _label()).count())
+    case_count, request_count = cases.agg(F.count("*"), F.sum("count")).first()
     hasher = FeatureHasher(
         inputCols=list(_FEATURES), categoricalCols=list(_FEATURES), numFeatures=_HASH_SLOTS, outputCol="features"
     )
     regression = LogisticRegression(
-        family="binomial", weightCol="count", regParam=1 / requests.count(), standardization=False, tol=1e-5
+        family="binomial", weightCol="count", regParam=1 / request_count, standardization=False, tol=1e-5
     )
-    return Pipeline(stages=[hasher, regression]).fit(materialize(cases.sortWithinPartitions(*cases.columns)))
+    return Pipeline(stages=[hasher, regression]).fit(in_fixed_layout(cases, [*_FEATURES, "label"], case_count))
 
 
 def predict(model: PipelineModel, requests: DataFrame) -> DataFrame:
@@ -70,22 +75,16 @@ def predict(model: PipelineModel, requests: DataFrame) -> DataFrame:
     return model.transform(requests).select(*requests.columns, probability.alias("rejection_probability"))
 
 
-def quality(predicted: DataFrame) -> DataFrame:
-    """One row: the share rejected, the mean probability and the area under the ROC curve, ties counting half.
-
-    Probabilities have four decimals, so the window runs over at most 10,001 rows.
-    """
-    refused, others, probability = F.col("refused"), F.col("others"), F.col("rejection_probability")
-    by_score = predicted.groupBy(probability).agg(
-        F.count_if("rejected").alias("refused"), F.count_if(~F.col("rejected")).alias("others")
-    )
-    outscored = F.when(probability.isNotNull(), F.sum(others).over(Window.orderBy(probability)) - others / 2)
-    requests, comparisons = F.sum(refused + others), F.sum(refused).cast("double") * F.sum(others)
-    return by_score.withColumn("outscored", outscored).agg(
-        F.zeroifnull(requests).alias("held_out_requests"),
-        ratio(F.sum(refused), requests).alias("rejected_share"),
-        ratio(F.sum((refused + others) * probability), requests).alias("mean_probability"),
-        ratio(F.sum(refused * F.col("outscored")), comparisons).alias("area_under_roc"),
+def quality(scored: DataFrame) -> DataFrame:
+    """One row: the share rejected, the mean probability and the area under the ROC curve."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="rejection_probability", numBins=0)
+    area = evaluator.evaluate(scored.select("rejection_probability", _label()).dropna())
+    mean_probability, has_both_outcomes = F.avg("rejection_probability"), F.min("rejected") < F.max("rejected")
+    return scored.agg(
+        F.count("*").alias("held_out_requests"),
+        F.avg(_label()).alias("rejected_share"),
+        mean_probability.alias("mean_probability"),
+        F.when(has_both_outcomes & mean_probability.isNotNull(), area).alias("area_under_roc"),
     )
 
 

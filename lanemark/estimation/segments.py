@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanemark.estimation.features import in_fixed_layout
 from lanemark.reports import measures as m
 from lanemark.sources.scratch import materialize
 
 _SHARES = ("spot_share", "loss_share", "fallback_share")
-_ROUTES_PER_TASK = 200_000
 
 
 def route_profiles(balances: DataFrame, min_orders: int = 2) -> DataFrame:
@@ -36,12 +36,7 @@ def with_segments(profiles: DataFrame, segments: int = 4, starts: int = 3, seed:
         return profiles.withColumn("segment", F.lit(0))
 
     point = F.array(*(_standardised(x, *spread) for x, spread in zip(coordinates, spreads, strict=True)))
-    # The first centres are drawn by position, so the points get a layout that depends on nothing but their keys.
-    points = (
-        profiles.withColumn("features", array_to_vector(point))
-        .repartition(routes // _ROUTES_PER_TASK + 1, "route_key")
-        .sortWithinPartitions("route_key")
-    )
+    points = in_fixed_layout(profiles, ["route_key"], routes).withColumn("features", array_to_vector(point))
     runs = (KMeans(k=min(segments, different), seed=seed + start, maxIter=300).fit(points) for start in range(starts))
     best = min(runs, key=lambda run: run.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]

@@ -17,6 +17,8 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     relies on its partitioning. Joining an aggregate on its grouping key, or grouping by the join key afterwards,
     silently turns the splitting off. A second join key that follows from the first changes no result, but gives the
     join a partitioning that no neighbouring step shares. A side that Spark measures as small is still broadcast.
+
+    In a left, semi or anti join only the left side can be split, so the right one must have few rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Nearly constant, so it adds next to nothing to a shuffle, but not a constant that the optimizer could remove.

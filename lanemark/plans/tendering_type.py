@@ -54,8 +54,9 @@ def latest_tendering_type(orders: DataFrame, change_log: DataFrame) -> DataFrame
 
 
 def order_lines(orders: DataFrame, change_log: DataFrame) -> DataFrame:
-    """The distinct tendering lines of each order number."""
-    return with_order_id(tendering_lines(change_log), orders).select("order_id", *LINE).distinct()
+    """The distinct tendering lines of each order number. Copies of an order go first, or they would multiply lines."""
+    numbers = orders.select("order_node_key", "order_id").distinct()
+    return with_order_id(tendering_lines(change_log), numbers).select("order_id", *LINE).distinct()
 
 
 def tendering_changes(orders: DataFrame, change_log: DataFrame) -> DataFrame:

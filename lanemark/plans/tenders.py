@@ -79,7 +79,8 @@ def tender_handovers(sequences: DataFrame, direct_orders: DataFrame, params: Par
 
 def spot_bids(steps: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """The distinct positive offers in spot steps that stood until the award, won or lost."""
-    return skew_join(_valid_offers(responses), _spot_requests(steps, requests), "request_key")
+    spot_requests = _in_spot_steps(each_request_once(requests, "step_key", "order_key"), steps)
+    return skew_join(_valid_offers(responses), spot_requests, "request_key")
 
 
 def _valid_offers(responses: DataFrame) -> DataFrame:
@@ -87,9 +88,8 @@ def _valid_offers(responses: DataFrame) -> DataFrame:
     return offers.select("request_key", "carrier_key", "award_status", "bid_amount", "responded_at").distinct()
 
 
-def _spot_requests(steps: DataFrame, requests: DataFrame) -> DataFrame:
-    in_spot_steps = skew_join(requests, steps.where("step_type = 'SPOT'"), "step_key")
-    return each_request_once(in_spot_steps, "step_key", "order_key")
+def _in_spot_steps(requests: DataFrame, steps: DataFrame) -> DataFrame:
+    return skew_join(requests, steps.where("step_type = 'SPOT'").select("step_key"), "step_key")
 
 
 def bid_rank() -> Column:
@@ -102,9 +102,9 @@ def lowest_spot_bids(steps: DataFrame, requests: DataFrame, responses: DataFrame
     per_request = _valid_offers(responses).groupBy("request_key").agg(
         F.min("bid_amount").alias("lowest"), F.min(bid_rank()).alias("best"), F.count("*").alias("bids")
     )
+    with_order = each_request_once(requests.where(F.isnotnull("order_key")), "step_key", "order_key")
     return (
-        _spot_requests(steps, requests.where(F.isnotnull("order_key")))
-        .join(per_request, "request_key")
+        _in_spot_steps(with_order.join(per_request, "request_key"), steps)
         .groupBy("order_key")
         .agg(
             F.min("lowest").alias("lowest_spot_bid"),

@@ -1,8 +1,12 @@
-"""Keys, references and times of the raw tables."""
+"""Keys, references and times of the raw tables.
+
+Bad keys are found among distinct keys and stored first. Usually they are few, and Spark, which then knows their size,
+picks out the failing rows without shuffling any source table.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,55 +14,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.functions.dates import parse_timestamp
+from lanemark.functions.predicates import any_null
 from lanemark.operators.joins import skew_join
 from lanemark.plans.scope import LANE
 from lanemark.sources.extracts import Extracts
 from lanemark.sources.schemas import SCHEMAS
+from lanemark.sources.scratch import materialize
 from lanemark.sources.warehouse import Warehouse
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-class Check(NamedTuple):
-    """The table that a check looks at, and how to find its failing rows among all the sources."""
+class KeyCheck(NamedTuple):
+    """A row fails if its key is null or absent from the ``parent``; without a parent, if it is null or repeated."""
 
     table: str
-    failing_rows: Callable[[Extracts], DataFrame]
-
-
-def _reference(table: str, parent: str, **parent_column_of: str) -> Check:
-    """Fails rows whose reference is null or absent from the parent."""
-
-    def failing_rows(sources: Extracts) -> DataFrame:
-        keys = sources[parent].select(*(F.col(theirs).alias(ours) for ours, theirs in parent_column_of.items()))
-        return skew_join(sources[table], keys.distinct(), keys.columns, "left_anti")
-
-    return Check(table, failing_rows)
-
-
-def _without_own_number(sources: Extracts) -> DataFrame:
-    orders = sources["transport_orders"]
-    unique_numbers = orders.groupBy("order_id").count().where(F.col("count") == 1)
-    return skew_join(orders, unique_numbers, "order_id", "left_anti")
+    key: tuple[str, ...]
+    parent: str | None = None
+    parent_key: tuple[str, ...] | None = None
+
+    def bad_keys(self, sources: Extracts) -> DataFrame:
+        keys = sources[self.table].select(*self.key)
+        if self.parent is None:
+            return keys.groupBy(*self.key).count().where(F.col("count") > 1).drop("count")
+        known = sources[self.parent].select(*(self.parent_key or self.key)).toDF(*self.key)
+        return keys.distinct().join(known.distinct(), list(self.key), "left_anti")
+
+
+KEY_CHECKS = {
+    "log_order": KeyCheck("transport_order_change_log", ("parent_key",), "transport_orders", ("order_node_key",)),
+    "charge_order": KeyCheck("freight_order_charges", ("freight_order_number",), "transport_orders", ("order_id",)),
+    "process_order": KeyCheck("tendering_process", ("order_key",), "transport_orders"),
+    "step_process": KeyCheck("tendering_steps", ("tendering_key",), "tendering_process"),
+    "request_step": KeyCheck("tendering_requests", ("step_key",), "tendering_steps"),
+    "response_request": KeyCheck("tendering_responses", ("request_key",), "tendering_requests"),
+    "response_carrier": KeyCheck("tendering_responses", ("carrier_key",), "carrier_master"),
+    "position_header": KeyCheck("change_position", ("change_number",), "change_header"),
+    "order_number": KeyCheck("transport_orders", ("order_id",)),
+    "order_route": KeyCheck("transport_orders", LANE, "dim_route"),
+}
+TIME_CHECK = "header_time"
+CHECKED_TABLES = {name: check.table for name, check in KEY_CHECKS.items()} | {TIME_CHECK: "change_header"}
 
 
-def _without_readable_time(sources: Extracts) -> DataFrame:
-    return sources["change_header"].where(parse_timestamp("change_date", "change_time").isNull())
+def _under_check_names(parts: Iterable[tuple[str, DataFrame]]) -> DataFrame:
+    named = (rows.select(F.lit(name).alias("check_name"), "*") for name, rows in parts)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
 
 
-CHECKS = {
-    "log_order": _reference("transport_order_change_log", "transport_orders", parent_key="order_node_key"),
-    "charge_order": _reference("freight_order_charges", "transport_orders", freight_order_number="order_id"),
-    "process_order": _reference("tendering_process", "transport_orders", order_key="order_key"),
-    "step_process": _reference("tendering_steps", "tendering_process", tendering_key="tendering_key"),
-    "request_step": _reference("tendering_requests", "tendering_steps", step_key="step_key"),
-    "response_request": _reference("tendering_responses", "tendering_requests", request_key="request_key"),
-    "response_carrier": _reference("tendering_responses", "carrier_master", carrier_key="carrier_key"),
-    "position_header": _reference("change_position", "change_header", change_number="change_number"),
-    "order_number": Check("transport_orders", _without_own_number),
-    "order_route": _reference("transport_orders", "dim_route", **{name: name for name in LANE}),
-    "header_time": Check("change_header", _without_readable_time),
-}
+def failing_rows(sources: Extracts) -> dict[str, DataFrame]:
+    """The source rows that fail each check."""
+    bad_keys = materialize(_under_check_names((name, check.bad_keys(sources)) for name, check in KEY_CHECKS.items()))
+    failing = {TIME_CHECK: sources["change_header"].where(parse_timestamp("change_date", "change_time").isNull())}
+    for name, check in KEY_CHECKS.items():
+        own_keys = bad_keys.where(F.col("check_name") == name).select("check_name", *check.key)
+        marked = skew_join(sources[check.table], own_keys, check.key, "left")
+        failing[name] = marked.where(any_null(check.key) | F.isnotnull("check_name")).drop("check_name")
+    return failing
 
 
 def validate_sources(sources: Extracts, warehouse: Warehouse) -> DataFrame:
@@ -67,19 +79,15 @@ def validate_sources(sources: Extracts, warehouse: Warehouse) -> DataFrame:
     Returns the counts. A source with a missing or mistyped column stops the job before anything is written.
     """
     sources.check(SCHEMAS.keys() - {"contract_rates"})
-
-    def failures(name: str, check: Check) -> DataFrame:
-        record = F.to_json(F.struct(*sources[check.table].columns), _JSON_OPTIONS)
-        return check.failing_rows(sources).select(
-            F.lit(name).alias("check_name"), F.lit(check.table).alias("source_table"), record.alias("record")
+    record = F.to_json(F.struct("*"), _JSON_OPTIONS).alias("record")
+    quarantine = warehouse["source_quarantine"].replace(
+        _under_check_names(
+            (name, rows.select(F.lit(CHECKED_TABLES[name]).alias("source_table"), record))
+            for name, rows in failing_rows(sources).items()
         )
-
-    def size(name: str, check: Check) -> DataFrame:
-        return sources[check.table].agg(F.lit(name).alias("check_name"), F.count("*").alias("checked_rows"))
-
-    def for_all_checks(part: Callable[[str, Check], DataFrame]) -> DataFrame:
-        return reduce(DataFrame.unionByName, (part(name, check) for name, check in CHECKS.items()))
-
-    quarantine = warehouse["source_quarantine"].replace(for_all_checks(failures))
+    )
+    checked = _under_check_names(
+        (name, sources[table].agg(F.count("*").alias("checked_rows"))) for name, table in CHECKED_TABLES.items()
+    )
     failed = quarantine.groupBy("check_name").agg(F.count("*").alias("failed_rows"))
-    return warehouse["source_validation"].replace(for_all_checks(size).join(failed, "check_name", "left").fillna(0))
+    return warehouse["source_validation"].replace(checked.join(failed, "check_name", "left").fillna(0))

@@ -58,6 +58,8 @@ class Extracts:
 
     def fingerprint(self) -> str:
         """Text that changes when a source file is added, removed or rewritten. No file content is read."""
+        if self._given:
+            raise ValueError(f"{sorted(self._given)} were handed in, so changes cannot be seen; name the run instead")
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listing = files.load([self.path(name) for name in SCHEMAS])
         return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]

@@ -37,7 +37,7 @@ class ChangeEventMerge(Merge):
         delivery = self.model_of(deliveries)
         saves = changes.order_saves(delivery.fleet_orders, delivery.sources["change_header"])
         positions = changes.tracked_positions(delivery.sources["change_position"])
-        arrival = self._halves.receive(saves.unionByName(positions, allowMissingColumns=True))
+        arrival = self._halves.receive(saves.unionByName(positions, allowMissingColumns=True).distinct())
 
         # An event is one distinct save with one distinct position, so it is new exactly if one of the two is.
         halves, is_save = self._halves.with_novelty(arrival), F.isnotnull("order_id")

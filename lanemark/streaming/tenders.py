@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanemark.jobs.merges import RecomputingMerge
 from lanemark.plans.model import FreightModel
 from lanemark.plans.tendering_type import LINE, class_flags, newest_line
-from lanemark.tendering.efficiency import REQUEST, unanswered_requests
+from lanemark.tendering.efficiency import REQUEST, RESPONSE, unanswered_requests
 
 
 class TenderingTypeMerge(RecomputingMerge):
@@ -32,8 +32,8 @@ class UnansweredRequestMerge(RecomputingMerge):
 
     def history_rows(self, delivery: FreightModel) -> DataFrame:
         requests = delivery.sources["tendering_requests"].select(*REQUEST).dropna(subset="sent_at")
-        responses = delivery.sources["tendering_responses"].select("request_key", "responded_at").dropna()
-        return requests.unionByName(responses, allowMissingColumns=True)
+        responses = delivery.sources["tendering_responses"].select(*RESPONSE).dropna()
+        return requests.unionByName(responses, allowMissingColumns=True).distinct()
 
     def derive(self, history: DataFrame) -> DataFrame:
         responses = history.where(F.isnotnull("responded_at"))

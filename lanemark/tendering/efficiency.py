@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.functions.dates import seconds_between
@@ -13,39 +13,48 @@ from lanemark.plans.tenders import bid_rank, each_request_once
 from lanemark.sources.scratch import materialize
 
 REQUEST = ("request_key", "order_key", "carrier_internal_id", "sent_at")
+RESPONSE = ("request_key", "responded_at")
 
 
-def unanswered_requests(requests: DataFrame, responses: DataFrame, deadline_seconds: int) -> DataFrame:
-    """The sent requests without a response before the deadline, with the first response after it, if any.
+def request_outcomes(requests: DataFrame, responses: DataFrame, *measures: Column) -> DataFrame:
+    """Each request once, with its ``first_response`` and any further aggregates over its responses.
 
-    A response dated before its request answers nothing, so only the earliest one at or after it matters.
+    A response dated before its request is not the first. Responses shrink to one row per request before the outer
+    join, in which a request with very many of them could not be split.
     """
-    sent = requests.where(F.isnotnull("sent_at")).select(*REQUEST).distinct()
-    responded_at, first_response = F.col("responded_at"), F.col("first_late_response")
+    once = each_request_once(requests, *(name for name in requests.columns if name != "request_key"))
+    first_response = F.min(F.when(F.col("responded_at") >= F.col("sent_at"), F.col("responded_at")))
+    answers = skew_join(responses, once.select("request_key", "sent_at"), "request_key").groupBy("request_key")
+    return once.join(answers.agg(first_response.alias("first_response"), *measures), "request_key", "left")
+
+
+def _response_seconds() -> Column:
+    return seconds_between(F.col("sent_at"), F.col("first_response"))
+
+
+def unanswered_requests(requests: DataFrame, responses: DataFrame, deadline_seconds: int) -> DataFrame:
+    """The sent requests without a response before the deadline, with the first response after it, if any."""
     return (
-        skew_join(sent, responses.select("request_key", "responded_at"), "request_key", "left")
-        .groupBy(*REQUEST)
-        .agg(F.min(F.when(responded_at >= F.col("sent_at"), responded_at)).alias("first_late_response"))
-        .where(first_response.isNull() | (seconds_between(F.col("sent_at"), first_response) > deadline_seconds))
+        request_outcomes(requests.where(F.isnotnull("sent_at")).select(*REQUEST), responses.select(*RESPONSE))
+        .where(F.isnull("first_response") | (_response_seconds() > deadline_seconds))
+        .withColumnRenamed("first_response", "first_late_response")
     )
 
 
 def carrier_scorecard(steps: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Per invited carrier and kind of step: how often it answers, refuses and wins, and how fast it answers."""
-    group = ("carrier_internal_id", "step_type")
-    invitations = requests.select("request_key", "step_key", "carrier_internal_id", "sent_at").distinct()
-    invitations = skew_join(invitations, steps.select("step_key", "step_type"), "step_key", "left")
-    delay, status = seconds_between(F.col("sent_at"), F.col("responded_at")), F.col("award_status")
+    outcomes = request_outcomes(
+        requests,
+        responses,
+        (F.count("*") > 0).alias("answered"),
+        F.bool_or(F.col("award_status") == "REJECTED").alias("rejected"),
+        F.bool_or(F.col("award_status") == "AWARDED").alias("awarded"),
+    )
+    invitee = F.struct("carrier_internal_id", "step_type").alias("invitee")
     outcomes = materialize(
-        skew_join(invitations, responses.withColumn("is_answer", F.lit(True)), "request_key", "left")
-        .groupBy("request_key", *group)
-        .agg(
-            F.bool_or("is_answer").alias("answered"),
-            F.bool_or(status == "REJECTED").alias("rejected"),
-            F.bool_or(status == "AWARDED").alias("awarded"),
-            F.min(F.when(delay >= 0, delay)).alias("response_seconds"),
+        skew_join(outcomes, steps, "step_key", "left").select(
+            invitee, "answered", "rejected", "awarded", _response_seconds().alias("response_seconds")
         )
-        .select(F.struct(*group).alias("invitee"), "answered", "rejected", "awarded", "response_seconds")
     )
     counts = outcomes.groupBy("invitee").agg(
         F.count("*").alias("requests"),

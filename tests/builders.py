@@ -94,7 +94,8 @@ class Freight:
 
     def log(self, order: dict, text: str | None, **columns) -> dict:
         line = {"change_date": date(2025, 3, 2), "change_time": "08:00:00", "loaded_at": LOADED_AT} | columns
-        return self.add("transport_order_change_log", parent_key=order["order_node_key"], change_description=text, **line)
+        line |= {"parent_key": order["order_node_key"], "change_description": text}
+        return self.add("transport_order_change_log", **line)
 
     def charge(self, order: dict, amount: int | str | None, currency: str | None = "EUR", **columns) -> dict:
         """A charge of ``amount`` at face value."""

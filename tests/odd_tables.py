@@ -14,15 +14,23 @@ from itertools import permutations
 from tests.builders import CONTRACT, SPOT, Freight
 
 _PLACES = "ABCD"
-_CARRIERS = ("EXT_1", "EXT_2", "EXT_3", "EXT_3", "EXT-4", "DF_CARRIER_01", "DF_CARRIER_04", "INTERNAL_01", "", None)
-_HOLDERS = ("EXT_1", "EXT_2", "EXT_9", "DF_CARRIER_01", "DF_CARRIER_04", "DF_CARRIER_05", "INTERNALX", "INTERNAL", "", " ")
+_FLEET = ("DF_CARRIER_01", "DF_CARRIER_04")
+_CARRIERS = ("EXT_1", "EXT_2", "EXT_3", "EXT_3", "EXT-4", *_FLEET, "INTERNAL_01", "", None)
+_HOLDERS = ("EXT_1", "EXT_2", "EXT_9", *_FLEET, "DF_CARRIER_05", "INTERNALX", "INTERNAL", "", " ")
 _TRUCKS = ("x INTERNAL_FLEET_PATTERN_01", "internal fleet\npattern.03 y", "internal_fleet_pattern_04", "")
 _AMOUNTS = ("0.05", "0.1234565", " 0.09 ", "+.2", "1e0", "0.011", "0.005", "0", "", "n/a", "1,5", "3-", "0.07000000005")
 _CURRENCIES = ("EUR", "EUR", "EUR", "EUR", "PLN", "CHF", "GBP", "USD", "eur")
-_LINES = (SPOT, SPOT, CONTRACT, CONTRACT, f"é\n{CONTRACT} / {SPOT}", "TENDERING TYPE : SPOT-FORWARD 😀", SPOT[:-3], "note")
+_ODD_LINES = (f"é\n{CONTRACT} / {SPOT}", "TENDERING TYPE : SPOT-FORWARD 😀", SPOT[:-3], "note")
+_LINES = (SPOT, SPOT, CONTRACT, CONTRACT, *_ODD_LINES)
+_FIELDS = [("CARRIER_ID", _HOLDERS), ("NET_AMOUNT", _AMOUNTS)] * 2 + [("RESOURCE_ID", _TRUCKS)]
 _LABELS = ("East", "West", "West ", 'A, "B" → C', "", None)
 _GAPS = (0, 1, 59, 60, 61, 299, 300, 301, 1799, 1800, 86_400, 604_800, 3_000_000)
-_BAD_TIMES = ({"change_date": "2025-02-30"}, {"change_time": "24:00:00"}, {"change_time": "8:00:00"}, {"change_date": ""})
+_BAD_TIMES = (
+    {"change_date": "2025-02-30"},
+    {"change_time": "24:00:00"},
+    {"change_time": "8:00:00"},
+    {"change_date": ""},
+)
 
 # Columns that are never null, and tables whose first column is unique.
 _FILLED = {
@@ -66,7 +74,8 @@ def _add_routes(freight: Freight, dice: random.Random, carriers: list[int]) -> N
         for _ in range(dice.randrange(9)):
             terms = {"valid_from": dice.choice(days), "valid_to": dice.choice((*days, None, None, None))}
             rate = dice.choice((0, 900, 1000, 1000, 1200))
-            freight.contract(route, rate, carrier_key=dice.choice(carriers[:4]), carrier_rank=dice.randint(1, 2), **terms)
+            terms |= {"carrier_key": dice.choice(carriers[:4]), "carrier_rank": dice.randint(1, 2)}
+            freight.contract(route, rate, **terms)
 
 
 def _add_order(freight: Freight, dice: random.Random, number: int) -> dict:
@@ -97,7 +106,8 @@ def _arrival(dice: random.Random) -> datetime:
 
 def _add_log_and_charges(freight: Freight, dice: random.Random, order: dict) -> None:
     for _ in range(dice.randint(1, 4)):
-        day, time = order["ship_date"] - timedelta(days=dice.randrange(2)), dice.choice(("08:00:00", "9:00", "10:00:00"))
+        day = order["ship_date"] - timedelta(days=dice.randrange(2))
+        time = dice.choice(("08:00:00", "9:00", "10:00:00"))
         freight.log(order, dice.choice(_LINES), change_date=day, change_time=time, loaded_at=_arrival(dice))
     for _ in range(dice.choice((0, 1, 1, 1, 2, 4))):
         amount = dice.choice((0, -1000, 980, 1000, 1000, "1000.01", 1020, "1020.01", 1100, 1250, 11000))
@@ -109,7 +119,7 @@ def _add_changes(freight: Freight, dice: random.Random, order: dict, changes: in
     # New Year 2026 is a Thursday, on which the weeks begin into which histories are cut.
     when = datetime(2026, 1, 1) - timedelta(seconds=dice.choice(_GAPS))
     for _ in range(changes):
-        field, values = dice.choice([("CARRIER_ID", _HOLDERS), ("NET_AMOUNT", _AMOUNTS)] * 2 + [("RESOURCE_ID", _TRUCKS)])
+        field, values = dice.choice(_FIELDS)
         header = {"loaded_at": _arrival(dice)}
         if dice.random() < 0.08:
             header |= dice.choice((*_BAD_TIMES, {"object_class": "INVOICE"}, {"change_number": dice.randrange(30)}))

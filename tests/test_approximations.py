@@ -96,8 +96,7 @@ def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(model):
 
 
 def test_every_part_of_a_stratum_has_the_same_chance(spark):
-    orders = spark.range(100_000).selectExpr(
-        "id AS order_key", "'O' AS order_id", "1 AS cost_balance_source_key", "current_date AS ship_date", "0 AS cost_balance"
-    )
+    one_stratum = ("1 AS cost_balance_source_key", "DATE '2025-01-01' AS ship_date")
+    orders = spark.range(100_000).selectExpr("id AS order_key", "'O' AS order_id", "0 AS cost_balance", *one_stratum)
     tenths = Counter(row.order_key // 10_000 for row in audit_sample(orders, sample_size=5000).collect())
     assert len(tenths) == 10 and all(420 < count < 580 for count in tenths.values())

@@ -35,7 +35,8 @@ def priced(model_of):
 
 
 def outcomes(model):
-    return {name: (row.cost_balance_source_key, row.cost_balance) for name, row in by(model.balances, "order_id").items()}
+    orders = by(model.balances, "order_id")
+    return {name: (order.cost_balance_source_key, order.cost_balance) for name, order in orders.items()}
 
 
 def test_the_first_rule_with_a_value_gives_the_balance(priced):

@@ -27,7 +27,8 @@ def test_refresh_then_report_from_the_published_tables(spark, source, tmp_path,
     target, scope = str(tmp_path / "published"), ["--source", source, "--markets", "MARKET_09", "--years", "2025"]
     main(["refresh", *scope, "--target", target])
     assert "cost_balance|1|100.00" in capsys.readouterr().out.replace(" ", "")
-    main(["query", "deviation_orders", *scope, "--published", target, "--target", target, "--deviation-threshold", "100"])
+    folders = ["--published", target, "--target", target]
+    main(["query", "deviation_orders", *scope, *folders, "--deviation-threshold", "100"])
     [order] = Warehouse(spark, target)["deviation_orders"].read().collect()
     assert (order.order_id, order.cost_balance, order.direction) == ("own", Decimal(100), "SAVING")
 

@@ -9,7 +9,8 @@ from lanemark.jobs.dimensions import load_dimensions
 from lanemark.operators.checks import DataError
 from tests.compare import assert_same_rows
 
-NAMES = ["Müller, Söhne", 'The "Fast" One', "back\\slash\\", '\\"', "two\nlines", "old\r\nbreak", " padded ", " ", "#1", "null"]
+WITH_WHITE_SPACE = ["two\nlines", "old\r\nbreak", " padded ", " "]
+NAMES = ["Müller, Söhne", 'The "Fast" One', "back\\slash\\", '\\"', *WITH_WHITE_SPACE, "#1", "null"]
 
 
 @pytest.fixture

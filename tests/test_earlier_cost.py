@@ -37,7 +37,7 @@ def test_hyphens_nulls_and_foreign_objects_give_no_events(model_of):
     freight.assign(order, at("10:00:00"), "set aside", change_time="24:00:00")
     model = model_of(freight)
     assert [event.new_value for event in model.events.collect()] == ["kept"]
-    assert [(row.new_value, row.change_time) for row in model.unreadable_changes.collect()] == [("set aside", "24:00:00")]
+    assert model.unreadable_changes.select("new_value", "change_time").collect() == [("set aside", "24:00:00")]
 
 
 def test_fleet_trucks_make_boundaries_and_prove_shared_carriers(model_of):
@@ -58,11 +58,13 @@ def test_fleet_trucks_make_boundaries_and_prove_shared_carriers(model_of):
     windows = model_of(freight).timeline.orderBy("start_timestamp").collect()
 
     def history(order_id):
-        return [(row.start_timestamp, row.carrier_id, row.is_internal_fleet) for row in windows if row.order_id == order_id]
+        own = (window for window in windows if window.order_id == order_id)
+        return [(window.start_timestamp, window.carrier_id, window.is_internal_fleet) for window in own]
 
     assert history("an hour before") == [(trucks["an hour before"], None, 0), (assigned, "DF_CARRIER_04", 0)]
     assert history("after 60 seconds") == [(assigned, "DF_CARRIER_04", 1)]
-    for name, proven in {"after 61 seconds": 1, "after 300 seconds": 1, "after 301 seconds": 0, "after months": 0}.items():
+    proven_from_the_start = {"after 61 seconds": 1, "after 300 seconds": 1, "after 301 seconds": 0, "after months": 0}
+    for name, proven in proven_from_the_start.items():
         assert history(name) == [(assigned, "DF_CARRIER_04", proven), (trucks[name], "DF_CARRIER_04", 1)]
     assert not any(row.is_valid_external_carrier for row in windows)
 

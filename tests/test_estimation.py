@@ -7,10 +7,9 @@ from itertools import permutations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from lanemark import FreightModel, Warehouse
-from lanemark.estimation import forecast, queries, segments
+from lanemark import Warehouse
+from lanemark.estimation import queries, segments
 from lanemark.estimation.outside_cost import CostModel, order_features
 from tests.builders import CONTRACT, SPOT, Freight, at, by, frame
 from tests.compare import assert_same_frames, assert_same_rows, rows_of_statement
@@ -58,14 +57,16 @@ def test_bid_strengths_explain_the_wins_in_all_contests(spark, model):
 
 def test_outside_costs_are_close_on_held_out_orders(spark, sample, tmp_path):
     priced = by(queries.outside_cost_model(spark, sample, target_dir=str(tmp_path)), "order_key")
-    errors = [abs(row.predicted_cost / float(row.actual_cost) - 1) for row in priced.values() if row.order_role == "TEST"]
+    held_out = [order for order in priced.values() if order.order_role == "TEST"]
+    errors = [abs(order.predicted_cost / float(order.actual_cost) - 1) for order in held_out]
     assert len(errors) >= 100 and np.median(errors) <= 0.1
 
     report = Warehouse(spark, str(tmp_path))["outside_cost_error"].read().first()
     assert report.held_out_orders == len(errors)
     assert report.median_relative_error == pytest.approx(np.median(errors), abs=0.002)
     again = CostModel.load(spark, report.model_folder).predict(order_features(sample, date(2026, 1, 1)))
-    assert all(row.predicted_cost == priced[row.order_key].predicted_cost for row in again.collect() if row.order_key in priced)
+    reloaded_costs = dict(again.select("order_key", "predicted_cost").collect())
+    assert all(reloaded_costs[key] == order.predicted_cost for key, order in priced.items())
 
 
 def test_every_held_out_and_fleet_order_gets_a_cost(spark, odd):
@@ -88,9 +89,13 @@ def test_held_out_charges_do_not_reach_the_cost_model(spark, model_of):
     freight = Freight()
     freight.outside_order("held out", SPOT, 9000, ship_date=date(2026, 1, 1))
     freight.fleet_order("far off", ship_date=date(9999, 1, 1), total_distance_km=2**31 - 1, source_location_id=None)
-    assert [row.predicted_cost for row in queries.outside_cost_model(spark, model_of(freight)).collect()] == [None, None]
+
+    def costs():
+        return [order.predicted_cost for order in queries.outside_cost_model(spark, model_of(freight)).collect()]
+
+    assert costs() == [None, None]
     freight.outside_order("training", CONTRACT, 1200)
-    assert [row.predicted_cost for row in queries.outside_cost_model(spark, model_of(freight)).collect()] == [1200, 1200]
+    assert costs() == [1200, 1200]
 
 
 def test_refusals_are_ranked_and_calibrated_on_later_requests(spark, sample, tmp_path):
@@ -100,7 +105,8 @@ def test_refusals_are_ranked_and_calibrated_on_later_requests(spark, sample, tmp
     area = (np.sign(np.subtract.outer(refused, others)).mean() + 1) / 2
     assert area >= 0.78
     assert np.mean([*refused, *others]) == pytest.approx(len(refused) / len(rows), abs=0.03)
-    assert Warehouse(spark, str(tmp_path))["tender_rejection_quality"].read().first().area_under_roc == pytest.approx(area)
+    report = Warehouse(spark, str(tmp_path))["tender_rejection_quality"].read().first()
+    assert report.area_under_roc == pytest.approx(area)
     shuffled = sample.reading(tendering_requests=sample.sources["tendering_requests"].repartition(3))
     assert_same_frames(queries.tender_rejection_model(spark, shuffled), scored)
 
@@ -114,9 +120,11 @@ def test_every_later_request_gets_a_probability(spark, model_of):
     orphan = freight.request({}, None, sent_at=at("09:00:00", "2026-02-01"))
     freight.request({}, sent_at=None)
     expected = [(refused["request_key"], True), (orphan["request_key"], False)]
-    assert_same_rows(queries.tender_rejection_model(spark, model_of(freight)).collect(), [(*row, None) for row in expected])
+    untrained = queries.tender_rejection_model(spark, model_of(freight))
+    assert_same_rows(untrained.collect(), [(*row, None) for row in expected])
     freight.respond(freight.request({}), "rejected")
-    assert_same_rows(queries.tender_rejection_model(spark, model_of(freight)).collect(), [(*row, 0.0) for row in expected])
+    never_refused = queries.tender_rejection_model(spark, model_of(freight))
+    assert_same_rows(never_refused.collect(), [(*row, 0.0) for row in expected])
 
 
 def test_segments_are_tight_stable_and_repeatable(spark, sample):
@@ -147,7 +155,7 @@ def test_routes_that_look_alike_share_one_segment(spark):
 
 
 def test_the_forecast_beats_the_last_rate(spark, data_dir):
-    checked = queries.route_rate_forecast(spark, FreightModel.open(spark, data_dir / "sf0.1")).dropna().collect()
+    checked = queries.route_rate_forecast(spark, data_dir / "sf0.1").dropna().collect()
     forecast_error = sum(abs(row.forecast_rate - float(row.actual_rate)) for row in checked)
     assert len(checked) >= 300
     assert forecast_error <= 0.9 * float(sum(abs(row.last_rate - row.actual_rate) for row in checked))
@@ -161,7 +169,7 @@ def test_the_forecast_shrugs_off_typos_and_does_not_see_its_own_months(spark, mo
     freight.outside_order("too short a series", CONTRACT, 900)
 
     def coming_months():
-        return sorted(forecast.route_rate_forecast(model_of(freight).route_month_benchmarks, date(2026, 4, 1)).collect())
+        return sorted(queries.route_rate_forecast(spark, model_of(freight)).collect())
 
     blind = coming_months()
     freight.outside_order("future", SPOT, 7000, ship_date=date(2026, 5, 1))

@@ -48,8 +48,9 @@ def test_only_exactly_written_and_possible_times_are_read(spark):
 
 def test_amounts_are_read_strictly(spark):
     numbers = {" 5 ": "5", "+.5": "0.5", "5.": "5", "1e3": "1000", "0.00000000005": "1e-10", "9" * 18: "9" * 18}
-    rejected = ["", " ", "n/a", "1,000", "5d", "0x10", "NaN", "\t5", "٥", "1e", ".", "1" + "0" * 18, "1e99999999999", None]
-    found = evaluate(spark, money.parse_amount(F.col("text")), "text string", [(text,) for text in [*numbers, *rejected]])
+    rejected = ["", " ", "n/a", "1,000", "5d", "0x10", "NaN", "\t5", "٥", "1e", ".", str(10**18), "1e99999999999", None]
+    texts = [(text,) for text in [*numbers, *rejected]]
+    found = evaluate(spark, money.parse_amount(F.col("text")), "text string", texts)
     assert found == [*map(Decimal, numbers.values()), *[None] * len(rejected)]
 
 

@@ -16,7 +16,8 @@ def test_an_orders_windows_leave_no_gaps_and_hand_their_price_on(spark, model):
     for window, following in pairwise(windows):
         assert window.is_blank_carrier + window.is_internal_fleet + window.is_valid_external_carrier <= 1
         if window.order_id == following.order_id:
-            assert (window.end_timestamp, window.closing_amount) == (following.start_timestamp, following.opening_amount)
+            assert window.end_timestamp == following.start_timestamp
+            assert window.closing_amount == following.opening_amount
         else:
             assert window.end_timestamp is None
 
@@ -27,8 +28,8 @@ def test_takeovers_follow_the_outside_period(model):
 
 def test_attrition_keeps_exactly_the_orders_with_an_earlier_cost(spark, model):
     matched = earlier_cost_attrition(spark, model).where("outcome IN ('MAIN_MATCH', 'FALLBACK_MATCH')").collect()
-    costs = by(model.earlier_costs, "order_id")
-    assert {row.order_id: row.chosen_cost for row in matched} == {key: costs[key].earlier_assigned_cost for key in costs}
+    costs = dict(model.earlier_costs.select("order_id", "earlier_assigned_cost").collect())
+    assert {order.order_id: order.chosen_cost for order in matched} == costs
     assert costs.keys().isdisjoint(by(model.excluded_orders, "order_id"))
 
 

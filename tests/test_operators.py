@@ -15,7 +15,7 @@ from lanemark.operators.clipping import clipped_means
 from lanemark.operators.gram import gram
 from lanemark.operators.joins import skew_join
 from lanemark.operators.paths import cheapest_paths
-from lanemark.operators.ranking import exact_percentiles, rank_descending
+from lanemark.operators.ranking import exact_percentiles, first_rows, rank_descending
 from lanemark.operators.ratings import bradley_terry
 from lanemark.operators.sequences import SLICE, last_then_first, scan, slice_evenly
 from tests.builders import by, frame
@@ -65,7 +65,10 @@ def test_scan_equals_a_window_over_the_whole_key(sequence, slice_length):
 @pytest.mark.parametrize("slice_length", [1, 9, 1000])
 def test_last_then_first(sequence, slice_length):
     marked = sequence.selectExpr(
-        "key", f"place div {slice_length} AS {SLICE}", "if(value = 0, place, NULL) AS zero", "if(value > 3, place, NULL) AS high"
+        "key",
+        f"place div {slice_length} AS {SLICE}",
+        "if(value = 0, place, NULL) AS zero",
+        "if(value > 3, place, NULL) AS high",
     )
     rows, expected = marked.collect(), []
     for key in {row.key for row in rows}:
@@ -94,6 +97,14 @@ def test_ties_share_a_rank(sequence):
     assert all(row.rank == 1 + sum(other.value > row.value for other in ranked) for row in ranked)
 
 
+@pytest.mark.parametrize("limit_within_tasks", [2, 1000])
+def test_first_rows(sequence, settings, limit_within_tasks):
+    settings({"spark.sql.optimizer.windowGroupLimitThreshold": limit_within_tasks})
+    rows = sequence.withColumnRenamed("place", "number")
+    expected = rows.withColumn("place", F.rank().over(Window.partitionBy("key").orderBy("value", "number")))
+    assert_same_frames(first_rows(rows, ["key"], ["value", "number"], 3), expected.where("place <= 3"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_equals_a_plain_join(spark, sequence, how):
     labels = frame(spark, "key string, label int", [("hot", 1), ("hot", 2), ("a", None), (None, 4), ("absent", 5)])

@@ -4,7 +4,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lanemark import FreightModel, Warehouse
@@ -16,7 +15,7 @@ from lanemark.reports.queries import kpi_overview
 from lanemark.sources.scratch import materialize
 from lanemark.sources.tables import Table
 from tests.builders import SPOT, Freight, by, frame
-from tests.compare import assert_same_frames, rows_of_statement
+from tests.compare import assert_same_frames, assert_same_rows, rows_of_statement
 
 
 @pytest.fixture
@@ -27,8 +26,8 @@ def warehouse(spark, tmp_path):
 def test_a_write_that_fails_leaves_the_previous_table(spark, warehouse):
     table = warehouse["numbers"]
     table.replace(spark.range(3))
-    with pytest.raises(PySparkException):
-        table.replace(spark.range(100).withColumn("id", F.when(F.col("id") < 90, F.col("id")).otherwise(F.raise_error("lost"))))
+    with pytest.raises(Exception, match="task failed"):
+        table.replace(spark.range(100).selectExpr("if(id < 90, id, raise_error('task failed')) AS id"))
     assert table.read().count() == 3
 
 
@@ -58,8 +57,9 @@ def test_rates_are_divided_by_month_read_in_order_and_replaced_by_a_second_run(s
     assert keys == sorted(keys)
     queries.benchmark_rates(spark, odd.with_params(as_of_date=date(2026, 1, 1)), target_dir=warehouse.folder)
     remaining = [row for row in first if row.ship_month < "2026-01"]
-    assert warehouse["benchmark_rates"].read().count() == len(remaining)
-    assert set(warehouse["benchmark_rates"].current().partitions) == {f"ship_month={row.ship_month}" for row in remaining}
+    table = warehouse["benchmark_rates"]
+    assert table.read().count() == len(remaining)
+    assert set(table.current().partitions) == {f"ship_month={row.ship_month}" for row in remaining}
 
 
 def test_route_benchmarks_are_csv_files_with_a_header(spark, odd, warehouse):
@@ -76,8 +76,8 @@ def test_unreadable_changes_are_set_aside_and_counted(spark, odd, warehouse):
 
 
 def test_validation_quarantines_each_failing_row_under_its_check(spark, odd, warehouse):
-    summary = source_validation(spark, odd, warehouse.folder).where("failed_rows > 0").select("check_name", "failed_rows")
-    assert dict(warehouse["source_quarantine"].read().groupBy("check_name").count().collect()) == dict(summary.collect())
+    failed = source_validation(spark, odd, warehouse.folder).where("failed_rows > 0").drop("checked_rows")
+    assert_same_rows(warehouse["source_quarantine"].read().groupBy("check_name").count().collect(), failed.collect())
 
 
 @pytest.mark.parametrize("lookup", ["earlier_costs", "lowest_bids", "benchmark_lookup", "rank_1_rates"])
@@ -102,8 +102,9 @@ def test_a_restarted_refresh_builds_only_what_is_missing(spark, odd, warehouse):
     assert refresh(odd, warehouse) == []
     assert {warehouse[table].current().number for table in tables} == {1}
 
-    rules = warehouse["dim_cost_balance_source"].read().select("cost_balance_source_key", "rule_priority", "is_fallback")
-    assert sorted(rules.collect()) == [(key, 99 if key == 6 else key, key >= 3) for key in range(1, 7)]
+    rules = warehouse["dim_cost_balance_source"].read()
+    priorities = rules.select("cost_balance_source_key", "rule_priority", "is_fallback").collect()
+    assert sorted(priorities) == [(key, 99 if key == 6 else key, key >= 3) for key in range(1, 7)]
     report = kpi_overview(spark, published_model(odd, warehouse))
     assert all("/published/fleet_order_fact/" in file for file in report.inputFiles())
     assert_same_frames(report, kpi_overview(spark, odd))
@@ -118,3 +119,10 @@ def test_new_source_files_or_settings_start_a_new_run(spark, tmp_path, warehouse
     refresh(model, warehouse)
     assert by(control_totals(warehouse), "table_name")["benchmark_rates"].control_total == 2
     assert refresh(model.with_params(years=(2025,)), warehouse, stop_after="benchmark_rates") == ["benchmark_rates"]
+
+
+def test_a_refresh_from_handed_in_tables_needs_a_run_id(odd, warehouse):
+    model = odd.reading(dim_route=odd.sources["dim_route"])
+    with pytest.raises(ValueError, match="name the run"):
+        refresh(model, warehouse)
+    assert refresh(model, warehouse, "june close", stop_after="shipment_bills") == ["shipment_bills"]
