@@ -19,6 +19,9 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Hundreds of small plans each run once, so quick compilation pays more than fast code.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows any result that wrongly depends on the zone.
             "spark.sql.session.timeZone": "Europe/Warsaw",

@@ -118,7 +118,8 @@ def test_new_source_files_or_settings_start_a_new_run(spark, tmp_path, warehouse
     model = FreightModel.open(spark, freight.write(tmp_path))
     refresh(model, warehouse)
     assert by(control_totals(warehouse), "table_name")["benchmark_rates"].control_total == 2
-    assert refresh(model.with_params(years=(2025,)), warehouse, stop_after="benchmark_rates") == ["benchmark_rates"]
+    rebuilt = refresh(model.with_params(years=(2025,)), warehouse, stop_after="benchmark_rates")
+    assert rebuilt == ["shipment_bills", "benchmark_rates"]
 
 
 def test_a_refresh_from_handed_in_tables_needs_a_run_id(odd, warehouse):
