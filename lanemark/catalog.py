@@ -25,13 +25,16 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
 
 # The merge that keeps a query's result current, under that query's name.
 MERGES: dict[str, type[Merge]] = {
-    "benchmark_rates": LateChargeMerge,
-    "earlier_assigned_cost": EarlierCostMerge,
-    "route_month_benchmarks": RouteBenchmarkMerge,
-    "deviation_orders": DeviationAlerts,
-    "latest_tendering_type": TenderingTypeMerge,
-    "unanswered_requests": UnansweredRequestMerge,
-    "order_change_events": ChangeEventMerge,
-    "fleet_takeovers": TakeoverMerge,
-    "change_bursts": ChangeBurstMerge,
+    merge.name: merge
+    for merge in (
+        LateChargeMerge,
+        EarlierCostMerge,
+        RouteBenchmarkMerge,
+        DeviationAlerts,
+        TenderingTypeMerge,
+        UnansweredRequestMerge,
+        ChangeEventMerge,
+        TakeoverMerge,
+        ChangeBurstMerge,
+    )
 }

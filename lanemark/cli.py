@@ -53,7 +53,8 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _follow(options: argparse.Namespace) -> None:
-    merge = MERGES[options.name](_model(options), options.target)
+    model = _model(options)
+    merge = MERGES[options.name].open(model.spark, model, target_dir=options.target)
     follow_inbox(merge, options.inbox, options.every, options.max_files).awaitTermination()
 
 
@@ -105,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("follow", parents=on_model, help="keep a result current from arriving files")
     command.add_argument("name", choices=MERGES)
     command.add_argument("--inbox", required=True, help="folder with one subfolder of Parquet files per streamed table")
-    command.add_argument("--target", required=True, help="folder of this result, its state and its progress")
+    command.add_argument("--target", required=True, help="the result, its state and its progress go to live/NAME here")
     command.add_argument("--every", metavar="'5 minutes'", help="keep running; by default stop when caught up")
     command.add_argument("--max-files", type=int, help="most files of a table in one batch")
     command.set_defaults(run=_follow)

@@ -19,13 +19,15 @@ from lanemark.plans import charges, rates
 from lanemark.plans.model import FreightModel, Source
 from lanemark.sources.keyed import IncrementalTable, PendingMerge
 from lanemark.sources.schemas import SCHEMAS
-from lanemark.sources.scratch import new_folder
 from lanemark.sources.tables import Batch, Table, no_rows
+from lanemark.sources.warehouse import Warehouse
 
 
 class Merge(ABC):
     """A result stored in its own ``folder``, and the way deliveries of the ``delivered`` source tables enter it."""
 
+    # The query whose result is kept current.
+    name: ClassVar[str]
     delivered: ClassVar[tuple[str, ...]]
 
     def __init__(self, model: FreightModel, folder: str):
@@ -34,9 +36,11 @@ class Merge(ABC):
         self.folder = folder
 
     @classmethod
-    def open(cls, spark: SparkSession, source: Source, params: Params | None = None, folder: str | None = None) -> Self:
-        """The merge that is stored in ``folder``; without one, a new merge in the shared working space."""
-        return cls(FreightModel.open(spark, source, params), folder or new_folder(spark, "merge"))
+    def open(
+        cls, spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
+    ) -> Self:
+        """The merge in ``<target_dir>/live/<name>``; without a target, a new one in the shared working space."""
+        return cls(FreightModel.open(spark, source, params), Warehouse(spark, target_dir).path(f"live/{cls.name}"))
 
     @abstractmethod
     def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
@@ -106,6 +110,7 @@ class LateChargeMerge(RecomputingMerge):
     Only the cells that get a charge are recomputed, and only their ship months are rewritten.
     """
 
+    name = "benchmark_rates"
     delivered = ("freight_order_charges",)
     key = rates.CELL
     partition_by = "ship_month"
@@ -124,6 +129,7 @@ class EarlierCostMerge(RecomputingMerge):
     recomputed from all its changes.
     """
 
+    name = "earlier_assigned_cost"
     delivered = ("change_header",)
     key = ("order_id",)
 

@@ -19,6 +19,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: s
     join a partitioning that no neighbouring step shares. A side that Spark measures as small is still broadcast.
 
     In a left, semi or anti join only the left side can be split, so the right one must have few rows per key.
+    Spark measures skew in compressed bytes, which hides identical rows; remove copies before the join.
     """
     keys = [on] if isinstance(on, str) else list(on)
     # Nearly constant, so it adds next to nothing to a shuffle, but not a constant that the optimizer could remove.

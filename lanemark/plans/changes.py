@@ -1,6 +1,7 @@
 """Change documents of fleet orders as timed carrier, amount and resource changes.
 
 Each save of an order writes one header (which order, when) and one position per changed field (old and new value).
+Both lose their copies before any join, so that copies neither multiply each other nor crowd one task.
 """
 
 from __future__ import annotations
@@ -36,24 +37,23 @@ def order_saves(orders: DataFrame, change_header: DataFrame) -> DataFrame:
         "change_timestamp",
         *(F.when(is_unreadable, F.col(name)).alias(name) for name in ("change_date", "change_time")),
     )
-    return skew_join(saves, orders.select("order_key", "order_id"), "order_key").drop("order_key")
+    return skew_join(saves.distinct(), orders.select("order_key", "order_id"), "order_key").drop("order_key")
 
 
 def tracked_positions(change_position: DataFrame) -> DataFrame:
     """Changes of tracked fields. Values with a hyphen are reversals or technical ids, and are left out like nulls."""
     has_hyphen = F.col("old_value").contains("-") | F.col("new_value").contains("-")
     tracked = change_position.where(F.col("field_name").isin(*TRACKED_FIELDS) & ~has_hyphen)
-    return tracked.select("change_number", *POSITION)
+    return tracked.select("change_number", *POSITION).distinct()
 
 
 def order_changes(orders: DataFrame, change_header: DataFrame, change_position: DataFrame) -> DataFrame:
     """Every tracked change of the given orders, with or without a readable time.
 
-    Repeated headers are removed first, so copies on the two sides cannot multiply. Repeated positions stay: the
-    carrier timeline and the earlier cost only take maxima and need not pay for removing them.
+    A row can still repeat, where one save touched several orders that share a number. The carrier timeline and the
+    earlier cost only take maxima and need not pay for removing it.
     """
-    saves = order_saves(orders, change_header).distinct()
-    return skew_join(saves, tracked_positions(change_position), "change_number")
+    return skew_join(order_saves(orders, change_header), tracked_positions(change_position), "change_number")
 
 
 def timed_changes(changes: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def tendering_lines(change_log: DataFrame) -> DataFrame:
 
 def with_order_id(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Keep the lines of the given orders and name their order; orders sharing a number pool their lines."""
-    return skew_join(lines, orders.select(F.col("order_node_key").alias("parent_key"), "order_id"), "parent_key")
+    numbers = orders.select(F.col("order_node_key").alias("parent_key"), "order_id").distinct()
+    return skew_join(lines, numbers, "parent_key")
 
 
 def newest_line(lines: DataFrame, key: str) -> DataFrame:
@@ -54,9 +55,8 @@ def latest_tendering_type(orders: DataFrame, change_log: DataFrame) -> DataFrame
 
 
 def order_lines(orders: DataFrame, change_log: DataFrame) -> DataFrame:
-    """The distinct tendering lines of each order number. Copies of an order go first, or they would multiply lines."""
-    numbers = orders.select("order_node_key", "order_id").distinct()
-    return with_order_id(tendering_lines(change_log), numbers).select("order_id", *LINE).distinct()
+    """The distinct tendering lines of each order number."""
+    return with_order_id(tendering_lines(change_log).distinct(), orders).select("order_id", *LINE).distinct()
 
 
 def tendering_changes(orders: DataFrame, change_log: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ class ChangeEventMerge(Merge):
     Changes with an unreadable time go to ``quarantine`` instead.
     """
 
+    name = "order_change_events"
     delivered = ("change_header", "change_position")
 
     def __init__(self, model: FreightModel, folder: str):
@@ -37,7 +38,7 @@ class ChangeEventMerge(Merge):
         delivery = self.model_of(deliveries)
         saves = changes.order_saves(delivery.fleet_orders, delivery.sources["change_header"])
         positions = changes.tracked_positions(delivery.sources["change_position"])
-        arrival = self._halves.receive(saves.unionByName(positions, allowMissingColumns=True).distinct())
+        arrival = self._halves.receive(saves.unionByName(positions, allowMissingColumns=True))
 
         # An event is one distinct save with one distinct position, so it is new exactly if one of the two is.
         halves, is_save = self._halves.with_novelty(arrival), F.isnotnull("order_id")
@@ -61,6 +62,7 @@ class TakeoverMerge(RecomputingMerge):
     A late change can add a takeover, alter it or undo it. Of a delivery, one row per order and second is kept.
     """
 
+    name = "fleet_takeovers"
     delivered = ("change_header",)
     key = ("order_id",)
 
@@ -78,6 +80,7 @@ class ChangeBurstMerge(Merge):
     an order that an interface keeps editing does not make each batch dearer than the last.
     """
 
+    name = "change_bursts"
     delivered = ("change_header",)
 
     def __init__(self, model: FreightModel, folder: str):

@@ -16,6 +16,7 @@ from lanemark.sources.tables import Batch
 class RouteBenchmarkMerge(RecomputingMerge):
     """The rates per route and month from deliveries of charges. A repeated charge counts once."""
 
+    name = "route_month_benchmarks"
     delivered = ("freight_order_charges",)
     key = rates.ROUTE_MONTH
     partition_by = "year_month"
@@ -33,6 +34,7 @@ class DeviationAlerts(Merge):
     An alert is never changed, and an order that is delivered again raises no second one.
     """
 
+    name = "deviation_orders"
     delivered = ("transport_orders",)
     lookups = ("benchmark_lookup", "earlier_costs", "lowest_bids", "rank_1_rates")
 

@@ -14,6 +14,7 @@ from lanemark.tendering.efficiency import REQUEST, RESPONSE, unanswered_requests
 class TenderingTypeMerge(RecomputingMerge):
     """Each order's newest tendering line from deliveries of the log. Of a delivery, one line per order is kept."""
 
+    name = "latest_tendering_type"
     delivered = ("transport_order_change_log",)
     key = ("order_id",)
 
@@ -27,6 +28,7 @@ class TenderingTypeMerge(RecomputingMerge):
 class UnansweredRequestMerge(RecomputingMerge):
     """The requests not answered in time, from deliveries of requests and responses in any order."""
 
+    name = "unanswered_requests"
     delivered = ("tendering_requests", "tendering_responses")
     key = ("request_key",)
 

@@ -24,8 +24,12 @@ def request_outcomes(requests: DataFrame, responses: DataFrame, *measures: Colum
     """
     once = each_request_once(requests, *(name for name in requests.columns if name != "request_key"))
     first_response = F.min(F.when(F.col("responded_at") >= F.col("sent_at"), F.col("responded_at")))
-    answers = skew_join(responses, once.select("request_key", "sent_at"), "request_key").groupBy("request_key")
-    return once.join(answers.agg(first_response.alias("first_response"), *measures), "request_key", "left")
+    answers = (
+        skew_join(responses.distinct(), once.select("request_key", "sent_at"), "request_key")
+        .groupBy("request_key")
+        .agg(first_response.alias("first_response"), *measures)
+    )
+    return once.join(answers, "request_key", "left")
 
 
 def _response_seconds() -> Column:
@@ -45,7 +49,7 @@ def carrier_scorecard(steps: DataFrame, requests: DataFrame, responses: DataFram
     """Per invited carrier and kind of step: how often it answers, refuses and wins, and how fast it answers."""
     outcomes = request_outcomes(
         requests,
-        responses,
+        responses.select(*RESPONSE, "award_status"),
         (F.count("*") > 0).alias("answered"),
         F.bool_or(F.col("award_status") == "REJECTED").alias("rejected"),
         F.bool_or(F.col("award_status") == "AWARDED").alias("awarded"),

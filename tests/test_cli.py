@@ -36,7 +36,7 @@ def test_refresh_then_report_from_the_published_tables(spark, source, tmp_path,
 def test_follow_catches_up_with_the_inbox(spark, source, tmp_path):
     (inbox := tmp_path / "inbox" / "transport_order_change_log").mkdir(parents=True)
     shutil.copy(f"{source}/transport_order_change_log.parquet", inbox)
-    folders = ["--source", source, "--inbox", str(inbox.parent), "--target", target := str(tmp_path / "types")]
+    folders = ["--source", source, "--inbox", str(inbox.parent), "--target", target := str(tmp_path / "published")]
     main(["follow", "latest_tendering_type", *folders, "--markets", "MARKET_09"])
-    [order] = MERGES["latest_tendering_type"].open(spark, source, folder=target).read().collect()
+    [order] = MERGES["latest_tendering_type"].open(spark, source, target_dir=target).read().collect()
     assert (order.order_id, order.is_non_spot) == ("outside", True)

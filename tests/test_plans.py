@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanemark import FreightModel, Params
+from lanemark.catalog import QUERIES
 from lanemark.operators.joins import skew_join
 from lanemark.operators.sequences import scan, slice_evenly
 from lanemark.plans import timeline
@@ -94,3 +95,14 @@ def test_only_the_ends_of_slices_meet_in_one_task(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.shuffle.partitions": 32})
     sliced = slice_evenly(spark.range(50_000).selectExpr("xxhash64(id) AS place"), [], ["place"])
     assert largest_task_share(scan(sliced, [], ["place"], previous={"before": "place"})) < 0.3
+
+
+@pytest.mark.parametrize("name", ["alternative_cost", "net_amount_changes", "tendering_changes", "unanswered_requests"])
+def test_tables_with_copies_are_aggregated_before_their_first_shuffle(spark, raw, plan_of, settings, name):
+    # Only the carriers, whose number does not grow, are small enough to be broadcast.
+    settings(NOTHING_IS_SMALL)
+    model = raw.reading(carrier_master=F.broadcast(raw.sources["carrier_master"]))
+    stages = plan_of(QUERIES[name](spark, model)).split("Exchange hashpartitioning")
+    with_copies = re.compile(r"(change_log|charges|requests|responses|change_header|change_position)\.parquet")
+    readers = [stage[: found.start()] for stage in stages if (found := with_copies.search(stage))]
+    assert readers and all("Aggregate" in stage for stage in readers)

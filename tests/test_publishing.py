@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from lanemark.jobs.refresh import STEPS, control_totals, published_model, refres
 from lanemark.operators.checks import DataError
 from lanemark.quality.queries import source_validation
 from lanemark.reports.queries import kpi_overview
-from lanemark.sources.scratch import materialize
+from lanemark.sources.scratch import materialize, new_folder
 from lanemark.sources.tables import Table
 from tests.builders import SPOT, Freight, by, frame
 from tests.compare import assert_same_frames, assert_same_rows, rows_of_statement
@@ -51,6 +52,12 @@ def test_steps_are_stored_in_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", applicationId="on a cluster", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
 def test_rates_are_divided_by_month_read_in_order_and_replaced_by_a_second_run(spark, odd, warehouse):
     first = queries.benchmark_rates(spark, odd, target_dir=warehouse.folder).collect()
     keys = [(row.source_location_id or "~", row.destination_location_id or "~", row.ship_month) for row in first]
