@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,11 @@ class Folder:
     def _at(self, name: str):
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
@@ -31,10 +39,13 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file; fails if it exists."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
@@ -49,3 +60,12 @@ class Folder:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._at("."))
         self._fs.deleteOnExit(self._at("."))
+
+    @contextmanager
+    def created_for_a_while(self) -> Iterator[Folder]:
+        """Create this folder, which must be new, and remove it again when the ``with`` block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._fs.delete(self._at("."), True)

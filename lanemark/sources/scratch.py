@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemark.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[tuple[str, str | None], str] = {}
 
 
@@ -39,3 +44,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """A folder for the intermediate tables of one job."""
+
+    path: str
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, but the copy lasts only as long as the workspace."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, compression="zstd")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Workspace]:
+    """Working space for a job of many large steps, given back when the ``with`` block ends.
+
+    Inside the block Spark also drops each step's shuffle files once its result is written, so the job needs the disk
+    of its largest step and not that of all steps together. Pass the final result through :func:`materialize`.
+    """
+    with _early_shuffle_cleanup(spark), Folder(spark, new_folder(spark, "job")).created_for_a_while() as folder:
+        yield Workspace(folder.path)
+
+
+@contextmanager
+def _early_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Only the job that turns the setting on turns it off, so jobs that overlap leave it as it was."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
