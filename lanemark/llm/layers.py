@@ -24,6 +24,8 @@ _BASE64 = "[A-Za-z0-9+/_-]"
 # Invisible characters, and the full-width and mathematical forms of ASCII.
 _DISGUISED = "[\u00ad\u200b-\u200d\u2060\ufeff\u3000\uff01-\uff5e\U0001d400-\U0001d7ff]"
 _URL = rf"%[C-Fc-f]{_HEX}(?:%[89ABab]{_HEX}){{1,3}}|%{_HEX}{{2}}"
+# Next to an escape a plus sign may be a space, as in form data. Elsewhere it is more likely part of base64.
+_FORM_SPACE = rf"(?<!\+)\++(?=%{_HEX}{{2}})|(?<=%{_HEX}{{2}})\++"
 _UNICODE = (
     rf"\\u{_HEX}{{4}}|\\U00(?:0{_HEX}|10){_HEX}{{4}}|\\u\{{{_HEX}{{1,5}}\}}|\\x{_HEX}{{2}}|\\[\\/\"']"
     rf"|&#[0-9]{{1,7}};|&#[xX]{_HEX}{{1,6}};|&(?:amp|quot|apos|equals|colon);|{_DISGUISED}"
@@ -132,8 +134,8 @@ def _to_text(data: bytes) -> str:
 def _inner_layers(layer: Layer, budget: Callable[[], int]) -> Iterator[Layer]:
     if re.search(_URL, layer.text):
         yield _rewritten(layer, "url", _URL, _from_url)
-        if "+" in layer.text:
-            yield _rewritten(layer, "form", rf"{_URL}|\+", _from_url)
+        if re.search(_FORM_SPACE, layer.text):
+            yield _rewritten(layer, "form", f"{_URL}|{_FORM_SPACE}", _from_url)
     if re.search(_UNICODE, layer.text):
         yield _rewritten(layer, "unicode", _UNICODE, _from_unicode)
     yield from _base64_layers(layer)
