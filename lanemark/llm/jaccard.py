@@ -39,7 +39,7 @@ _SHINGLES_PER_GROUP = 1 << 19
 _PAIRS_PER_GROUP = 1 << 20
 _CELLS_AT_ONCE = 1 << 22
 
-_SETS = """block long, row long, doc_id long, size long,
+_SETS = """block long, row long, doc_id long, text_hash long, size long,
     fingerprint binary, family long, prefix array<long>, segments array<binary>"""
 _OVERLAPS = "low long, high long, lows int, nodes array<long>, sizes array<long>, copies array<long>, overlaps binary"
 
@@ -64,7 +64,8 @@ def jaccard_components(
     Texts of any length are compared whole, and further columns are ignored. The keyword arguments only divide the work.
     """
     with workspace(docs.sparkSession) as work:
-        blocks = Blocks.store(docs.select(doc_id(), F.col("text").cast("string")), work, block_bytes)
+        rows = docs.select(doc_id(), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+        blocks = Blocks.store(rows, work, block_bytes)
         linked = _self_join(blocks, words, percent, fragments, tile_seats, work)
         return materialize(linked.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links"))
 
@@ -78,7 +79,10 @@ def drop_near_duplicates(
     tile_seats: int = 512,
     block_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Of each component of :func:`jaccard_components` exactly one row, one with the smallest id, with all its columns."""
+    """Exactly one row of each component of :func:`jaccard_components`, with all its columns.
+
+    The smallest id stays. Among rows that share it the hash of the text decides, so the order of the input does not.
+    """
     carried = docs.toDF(*(name if name == "text" else f"column_{place}" for place, name in enumerate(docs.columns)))
     names = carried.columns
     ids = F.col(names[docs.columns.index("doc_id")]).cast("long")
@@ -87,7 +91,7 @@ def drop_near_duplicates(
         return block.filter(~np.isin(block["row"].to_numpy(), dropped["row"].to_numpy())).select(names)
 
     with workspace(docs.sparkSession) as work:
-        blocks = Blocks.store(carried.withColumn("doc_id", ids), work, block_bytes)
+        blocks = Blocks.store(carried.withColumns({"doc_id": ids, "text_hash": F.xxhash64("text")}), work, block_bytes)
         linked = _self_join(blocks, words, percent, fragments, tile_seats, work)
         dropped = linked.where(F.col("row") != F.col("first_row")).select("block", "row")
         return materialize(blocks.map_with(dropped, without, carried.schema.toNullable().toDDL())).toDF(*docs.columns)
@@ -102,7 +106,7 @@ def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_se
     sets = work.store(blocks.map_with(counts, describe, _SETS))
 
     # Documents with the same set are one node, which goes by the row of the first of them.
-    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "row"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "row"))
     nodes = sets.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "family", "size")
     nodes = nodes.agg(first.alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix"))
     nodes = work.store(_with_tiles(nodes.withColumn("node", F.col("first.row")), tile_seats))
@@ -153,8 +157,7 @@ def _describe_sets(
         described[row] = _describe(shingles[own], counts[own], needed[row], fragments)
     return {
         "block": np.full(len(block), block_number(block)),
-        "row": block["row"],
-        "doc_id": block["doc_id"],
+        **{name: block[name] for name in ("row", "doc_id", "text_hash")},
         "size": sizes,
         **dict(zip(("fingerprint", "family", "prefix", "segments"), zip(*described))),
     }
