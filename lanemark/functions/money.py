@@ -17,11 +17,13 @@ TOTAL = "decimal(38,2)"
 
 # The exponent's length is bounded because Spark raises on absurd ones even in try_cast.
 _NUMBER = r"^ *\+?(\d++\.?\d*+|\.\d++)([eE][+-]?0*\d{1,4})? *\z"
+_ZERO = r"^ *\+?(0++\.?0*+|\.0++)[eE][+-]?\d++ *\z"
+_MAX_FACTOR_DECIMALS = 4
 
 
 def parse_amount(text: Column) -> Column:
     """Read unsigned decimal text, rounded half up to ten decimals. Null for anything else or over 18 whole digits."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("decimal(28,10)"))
+    return F.when(text.rlike(_ZERO), "0").when(text.rlike(_NUMBER), text).try_cast("decimal(28,10)")
 
 
 def eur_factor(
@@ -29,18 +31,21 @@ def eur_factor(
 ) -> Column:
     """What a stored amount is multiplied by to give EUR at face value.
 
-    Rate and unit are folded into one whole five-digit factor. The product then fits Spark's 38 digits with the
-    amount's full scale, whereas two multiplications would silently drop decimals.
+    Rate and unit are folded into one factor with five whole digits and as many decimals as the rates need. The product
+    then fits Spark's 38 digits with its full scale, whereas two multiplications would silently drop decimals.
     """
-    known = [F.when(currency == code, _whole_factor(code, rate)) for code, rate in eur_rates]
-    return F.coalesce(*known, F.lit(STORED_UNIT if unknown_currency == "as_eur" else None)).cast("decimal(5,0)")
-
-
-def _whole_factor(code: str, rate: Decimal) -> int:
-    factor = rate * STORED_UNIT
-    if factor != int(factor) or not 0 < factor < 100_000:
-        raise ValueError(f"the rate of {code} must lie between 0 and 10 and have at most four decimals: {rate}")
-    return int(factor)
+    factors = [(code, _factor(code, rate)) for code, rate in eur_rates]
+    known = [F.when(currency == code, f"{factor:f}") for code, factor in factors]
+    unknown = F.lit(str(STORED_UNIT) if unknown_currency == "as_eur" else None)
+    decimals = max([0, *(-factor.as_tuple().exponent for _, factor in factors)])
+    return F.coalesce(*(factor.cast(f"decimal({5 + decimals},{decimals})") for factor in (*known, unknown)))
+
+
+def _factor(code: str, rate: Decimal) -> Decimal:
+    factor = Decimal(rate * STORED_UNIT).normalize()
+    if not 0 < factor < 100_000 or -factor.as_tuple().exponent > _MAX_FACTOR_DECIMALS:
+        raise ValueError(f"the rate of {code} must lie between 0 and 10 and have at most eight decimals: {rate}")
+    return factor
 
 
 def to_cents(amount: Column, result_type: str = CENTS) -> Column:

@@ -33,7 +33,7 @@ class Params:
         "%internal_fleet_pattern_03%",
     )
 
-    # EUR per unit of each known currency, with at most four decimals.
+    # EUR per unit of each known currency, with at most eight decimals.
     eur_rates: tuple[tuple[str, Decimal], ...] = (
         ("EUR", Decimal("1")),
         ("PLN", Decimal("0.22")),

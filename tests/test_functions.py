@@ -48,6 +48,7 @@ def test_only_exactly_written_and_possible_times_are_read(spark):
 
 def test_amounts_are_read_strictly(spark):
     numbers = {" 5 ": "5", "+.5": "0.5", "5.": "5", "1e3": "1000", "0.00000000005": "1e-10", "9" * 18: "9" * 18}
+    numbers |= {"0e50": "0", " 0.00E99999 ": "0"}
     rejected = ["", " ", "n/a", "1,000", "5d", "0x10", "NaN", "\t5", "٥", "1e", ".", str(10**18), "1e99999999999", None]
     texts = [(text,) for text in [*numbers, *rejected]]
     found = evaluate(spark, money.parse_amount(F.col("text")), "text string", texts)
@@ -62,9 +63,15 @@ def test_conversion_keeps_every_digit(spark, unknown_currency, unknown):
     assert found == [Decimal("27160.49358264"), unknown, unknown]
 
 
+def test_fine_exchange_rates_keep_every_digit(spark):
+    factor = money.eur_factor(F.col("currency"), [("HUF", Decimal("0.00254")), ("IDR", Decimal("0.00005731"))], "as_eur")
+    found = evaluate(spark, money.parse_amount(F.lit("12.3456789012")) * factor, "currency string", [("HUF",), ("IDR",)])
+    assert found == [Decimal("313.58024409048"), Decimal("7.07530857827772")]
+
+
 def test_a_rate_that_cannot_be_applied_exactly_is_refused(spark):
     with pytest.raises(ValueError, match="HUF"):
-        money.eur_factor(F.col("currency"), [("HUF", Decimal("0.00255"))], "null")
+        money.eur_factor(F.col("currency"), [("HUF", Decimal("0.002550001"))], "null")
 
 
 def test_means_are_rounded_once_and_halves_away_from_zero(spark):
