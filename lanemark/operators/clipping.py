@@ -3,79 +3,77 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
+from fractions import Fraction
 from functools import reduce
+from itertools import count
+from math import isqrt
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lanemark.operators.joins import skew_join
 from lanemark.sources.scratch import materialize
 
-# A value exactly on the limit stays. This margin keeps floating-point noise from deciding that.
-_MARGIN = 1 + 1e-12
+# A value is split into two halves of this many digits, whose products can be summed within Spark's 38 digits.
+_HALF_DIGITS = 11
+_HALF = 10**_HALF_DIGITS
+_UNITS = f"decimal({2 * _HALF_DIGITS},0)"
 
 
-def clipped_means(
-    rows: DataFrame, keys: Sequence[str], value: str, deviations: float, max_values_in_task: int = 100_000
-) -> DataFrame:
+def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, deviations: float) -> DataFrame:
     """Per group: ``value_count``, ``kept_count``, ``rounds``, ``raw_mean`` and ``clipped_mean``.
 
-    A round removes all values more than ``deviations`` population standard deviations from the mean of those left.
-    Groups of at most ``max_values_in_task`` values run all their rounds in a single pass. Larger ones are never
-    gathered: each of their rounds is a distributed aggregate, and between rounds only the range of surviving values
-    is stored. Keys and values must not be null.
+    A round removes all values strictly more than ``deviations`` population standard deviations from the mean of those
+    left. That is decided in whole numbers, so a value exactly on the limit stays at any magnitude. No group is ever
+    gathered: a round is one distributed aggregate over the groups that still change, and what survives it is a range.
+    ``value`` must be a decimal of at most 22 digits. Neither it nor a key may be null.
     """
-    values = materialize(rows.select(*keys, F.col(value).cast("double").alias("value")))
-    groups = materialize(
-        _describe(values, keys).withColumns({"value_count": F.col("kept_count"), "raw_mean": F.col("clipped_mean")})
-    )
-    is_small = F.col("value_count") <= max_values_in_task
-    limit = deviations * _MARGIN
-
-    small = skew_join(values, groups.where(is_small), keys, "left_semi").groupBy(*keys)
-    outcomes = [small.agg(_clip(F.sort_array(F.collect_list("value")), limit).alias("end")).select(*keys, "end.*")]
-
-    active, rounds = groups.where(~is_small), 0
-    while not active.isEmpty():
-        mean, reach = F.col("clipped_mean"), F.col("deviation") * limit
-        is_settled = (F.col("least") >= mean - reach) & (F.col("greatest") <= mean + reach)
-        is_settled |= F.col("least") == F.col("greatest")
-        outcomes.append(active.where(is_settled).select(*keys, "kept_count", F.lit(rounds).alias("rounds"), mean))
-        ranges = active.where(~is_settled).select(
-            *keys, F.greatest("least", mean - reach).alias("low"), F.least("greatest", mean + reach).alias("high")
-        )
-        survivors = skew_join(values, ranges, keys).where(F.col("value").between(F.col("low"), F.col("high")))
-        active, rounds = materialize(_describe(survivors, keys)), rounds + 1
-
-    ends = reduce(DataFrame.unionByName, outcomes)
-    return (
-        groups.select(*keys, "value_count", "raw_mean")
-        .join(ends, list(keys))
-        .select(*keys, "value_count", "kept_count", "rounds", "raw_mean", "clipped_mean")
+    kind = rows.schema[value].dataType
+    if getattr(kind, "precision", 38) > 2 * _HALF_DIGITS or deviations < 1:
+        raise ValueError(f"{value} must be a decimal of at most {2 * _HALF_DIGITS} digits, and deviations at least 1")
+    unit = 10**kind.scale
+    values = materialize(rows.select(*keys, (F.col(value) * unit).cast(_UNITS).alias("units")))
+
+    survivors, states = values, []
+    for rounds in count():
+        progress = Observation()
+        groups = _describe(survivors, keys, Fraction(str(deviations))).withColumn("rounds", F.lit(rounds))
+        states.append(materialize(groups.observe(progress, F.count("range").alias("changing"))))
+        if not progress.get["changing"]:
+            break
+        ranges = states[-1].where(F.isnotnull("range")).select(*keys, "range.*")
+        survivors = skew_join(values, ranges, keys).where(F.col("units").between(F.col("low"), F.col("high")))
+
+    mean = F.col("total").cast("double") / F.col("size") / unit
+    return reduce(DataFrame.union, states).groupBy(*keys).agg(
+        F.max("size").alias("value_count"),
+        F.min("size").alias("kept_count"),
+        F.max("rounds").alias("rounds"),
+        F.min_by(mean, "rounds").alias("raw_mean"),
+        F.max_by(mean, "rounds").alias("clipped_mean"),
     )
 
 
-def _describe(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys).agg(
-        F.count("*").alias("kept_count"),
-        F.avg("value").alias("clipped_mean"),
-        F.stddev_pop("value").alias("deviation"),
-        F.min("value").alias("least"),
-        F.max("value").alias("greatest"),
-    )
+def _describe(values: DataFrame, keys: Sequence[str], deviations: Fraction) -> DataFrame:
+    """Each group's ``size`` and ``total``, and the ``range`` that the next round keeps; null if it would keep all."""
+    units, half = F.col("units"), f"decimal({_HALF_DIGITS},0)"
+    upper, lower = F.expr(f"units div {_HALF}").cast(half), (units % _HALF).cast(half)
+    products = (F.sum((a * b).cast("decimal(38,0)")) for a, b in ((upper, upper), (upper, lower), (lower, lower)))
+    size, total = F.count("*"), F.sum(units.cast("decimal(38,0)"))
+    kept = _kept_range(deviations, F.min(units), F.max(units), size, total, *products)
+    return values.groupBy(*keys).agg(size.alias("size"), total.alias("total"), kept.alias("range"))
+
 
+def _kept_range(deviations: Fraction, *aggregates: Column) -> Column:
+    """A value x stays if ``(n·x − Σx)² ≤ deviations² · (n·Σx² − (Σx)²)``. Only Python's integers can hold that."""
 
-def _clip(values: Column, limit: float) -> Column:
-    @F.pandas_udf("kept_count bigint, rounds int, clipped_mean double")
-    def clip(groups: pd.Series) -> pd.DataFrame:
-        ends = []
-        for kept in groups:
-            rounds = 0
-            while not (is_near := np.abs(kept - kept.mean()) <= limit * kept.std()).all():
-                kept, rounds = kept[is_near], rounds + 1
-            ends.append((len(kept), rounds, kept.mean()))
-        return pd.DataFrame(ends, columns=["kept_count", "rounds", "clipped_mean"])
+    @F.udf(f"low {_UNITS}, high {_UNITS}", useArrow=True)
+    def kept_range(*numbers):
+        least, greatest, size, total, uppers, mixed, lowers = map(int, numbers)
+        squares = uppers * _HALF**2 + 2 * mixed * _HALF + lowers
+        reach = isqrt(deviations.numerator**2 * (size * squares - total**2)) // deviations.denominator
+        low, high = max(least, -((reach - total) // size)), min(greatest, (total + reach) // size)
+        return None if (low, high) == (least, greatest) else {"low": Decimal(low), "high": Decimal(high)}
 
-    return clip(values)
+    return kept_range(*aggregates)
