@@ -2,95 +2,75 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanemark.operators.checks import DataError
 from lanemark.operators.joins import skew_join
 from lanemark.sources.scratch import materialize
 
-_TOLERANCE = 1e-9
+# The application holds a few dozen numbers per player, which comes to some hundred megabytes for this many.
+MAX_PLAYERS = 1_000_000
 
-# Takes each player's strength and a trial step; returns the three sums of ``_terms`` over each player's rivals.
-RivalSums = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+_DIRECTIONS = 8
+_TOLERANCE = 1e-13
+_MAX_PASSES = 1000
 
 
-def bradley_terry(players: DataFrame, meetings: DataFrame, max_local_meetings: int = 2_000_000) -> DataFrame:
+def bradley_terry(players: DataFrame, meetings: DataFrame) -> DataFrame:
     """Add ``strength`` to ``players`` (``player``, ``wins``), given ``meetings`` (``player``, ``rival``, ``contests``).
 
     ``meetings`` lists every pair both ways. Each player is given one more win and one more loss against a rival of
     strength 1, which makes the solution finite and unique.
 
-    Like the coefficients of a regression, the strengths are one vector in the application. The meetings join it there
-    only if a count shows them to be few; otherwise each pass of the solver is a distributed aggregate.
+    The meetings never leave Spark: each pass of the solver is one aggregate over them. Like the coefficients of a
+    regression, the strengths are a vector in the application, so more than ``MAX_PLAYERS`` raise :class:`DataError`.
     """
-    meetings = materialize(meetings)
-    known = players.toArrow().sort_by("player")
-    ids = known["player"].to_numpy()
-    sums = _local_sums(meetings, ids) if meetings.count() <= max_local_meetings else _distributed_sums(meetings, ids)
-    strength = _newton(sums, known["wins"].to_numpy())
+    known = players.limit(MAX_PLAYERS + 1).toArrow().sort_by("player")
+    if len(known) > MAX_PLAYERS:
+        raise DataError(f"more than {MAX_PLAYERS} players cannot be rated against each other")
+    ids, wins = known["player"].to_numpy(), known["wins"].to_numpy()
+    strength = _solve(materialize(meetings), ids, wins) if len(ids) else np.ones(0)
     return players.sparkSession.createDataFrame(known.append_column("strength", pa.array(strength)))
 
 
-def _terms(contests, strength, rival_strength, rival_step):
-    """Expected wins against a rival, their variance, and that times the rival's step; for arrays and Columns alike."""
-    both = strength + rival_strength
-    expected = contests * strength / both
-    variance = expected * rival_strength / both
-    return expected, variance, variance * rival_step
-
-
-def _local_sums(meetings: DataFrame, ids: np.ndarray) -> RivalSums:
-    table = meetings.toArrow().sort_by([("player", "ascending"), ("rival", "ascending")])
-    player, rival = (np.searchsorted(ids, table[name].to_numpy()) for name in ("player", "rival"))
-    contests = table["contests"].to_numpy()
-
-    def sums(strength: np.ndarray, step: np.ndarray) -> list[np.ndarray]:
-        terms = _terms(contests, strength[player], strength[rival], step[rival])
-        return [np.bincount(player, term, len(ids)) for term in terms]
-
-    return sums
-
-
-def _distributed_sums(meetings: DataFrame, ids: np.ndarray) -> RivalSums:
-    terms = _terms(*map(F.col, ("contests", "strength", "rival_strength", "rival_step")))
+def _solve(meetings: DataFrame, ids: np.ndarray, wins: np.ndarray) -> np.ndarray:
+    """Newton's method on the log strengths, exact within the span of a few directions and player by player outside it.
 
-    def sums(strength: np.ndarray, step: np.ndarray) -> list[np.ndarray]:
-        own = meetings.sparkSession.createDataFrame(pa.table({"player": ids, "strength": strength, "step": step}))
-        theirs = own.toDF("rival", "rival_strength", "rival_step")
-        joined = skew_join(skew_join(meetings, own, "player"), theirs, "rival")
-        totals = joined.groupBy("player").agg(*map(F.sum, terms)).toArrow().sort_by("player")
-        return [column.to_numpy() for column in totals.columns[1:]]
-
-    return sums
-
-
-def _newton(sums: RivalSums, wins: np.ndarray) -> np.ndarray:
-    """Newton's method on the logarithms of the strengths, damped so that it converges from any start."""
-    strength, reach = np.ones(len(wins)), np.inf
-    while reach > _TOLERANCE:
-        step = _newton_step(sums, wins, strength)
-        reach = 2 * np.abs(step).max(initial=0)
-        strength = strength * np.exp(step * np.log1p(reach) / max(reach, _TOLERANCE))
-    return strength
-
-
-def _newton_step(sums: RivalSums, wins: np.ndarray, strength: np.ndarray) -> np.ndarray:
-    """Found by preconditioned conjugate gradients, which need sums over rivals but never the matrix of all pairs."""
-    step = np.zeros(len(wins))
-    expected, variance, _ = sums(strength, step)
-    added_expected, added_variance, _ = _terms(2, strength, 1, 0)
-    curvature = variance + added_variance
-    residual = wins + 1 - expected - added_expected
-    direction = residual / curvature
-    error = first_error = residual @ direction
-    while error > first_error * _TOLERANCE:
-        response = curvature * direction - sums(strength, direction)[2]
-        length = error / (direction @ response)
-        step, residual = step + length * direction, residual - length * response
-        error, last_error = residual @ (residual / curvature), error
-        direction = residual / curvature + error / last_error * direction
-    return step
+    The directions are the common scale and the last steps, which is where a plain iteration would creep. The step is
+    damped so that it converges from any start.
+    """
+    strength, directions = np.ones(len(ids)), np.zeros((len(ids), _DIRECTIONS))
+    directions[:, 0] = 1
+    for number in range(_MAX_PASSES):
+        expected, variance, coupling = _rival_sums(meetings, ids, strength, directions)
+        residual = wins + 1 - expected - 2 * strength / (strength + 1)
+        if (np.abs(residual) <= _TOLERANCE * (wins + 1000)).all():
+            return strength
+        curvature = variance + 2 * strength / (strength + 1) ** 2
+        responses = curvature[:, None] * directions - coupling
+        within = np.linalg.pinv(directions.T @ responses, 1e-13, hermitian=True)
+        step = (residual - responses @ (within @ (directions.T @ residual))) / curvature
+        step += directions @ (within @ (directions.T @ residual - responses.T @ step))
+        reach = 2 * np.abs(step).max()
+        strength = strength * np.exp(step * np.log1p(reach) / reach)
+        directions[:, 1 + number % (_DIRECTIONS - 1)] = step / np.sqrt(curvature @ step**2)
+    raise ArithmeticError(f"the strengths have not converged after {_MAX_PASSES} passes")
+
+
+def _rival_sums(
+    meetings: DataFrame, ids: np.ndarray, strength: np.ndarray, directions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Over each player's rivals: the expected wins, their variance, and that weighted by each direction."""
+    names = [f"direction_{number}" for number in range(_DIRECTIONS)]
+    theirs = pa.table({"rival": ids, "rival_strength": strength, **dict(zip(names, directions.T))})
+    theirs = meetings.sparkSession.createDataFrame(theirs)
+    own = theirs.selectExpr("rival AS player", "rival_strength AS strength")
+    expected = "contests * strength / (strength + rival_strength)"
+    variance = f"{expected} * rival_strength / (strength + rival_strength)"
+    sums = (F.expr(f"sum({term})") for term in (expected, variance, *(f"{variance} * {name}" for name in names)))
+    totals = skew_join(skew_join(meetings, own, "player"), theirs, "rival").groupBy("player").agg(*sums)
+    columns = [column.to_numpy() for column in totals.toArrow().sort_by("player").columns[1:]]
+    return columns[0], columns[1], np.column_stack(columns[2:])
