@@ -79,6 +79,6 @@ def relay_benchmarks(routed_bills: DataFrame, dim_route: DataFrame, params: Para
     )
     routes = materialize(routes.where(F.col("origin") != F.col("target")).join(direct, "route_key", "left"))
     legs = routes.select("origin", "target", F.col("direct_cost").cast(TOTAL).alias("cost")).dropna()
-    return routes.join(cheapest_paths(legs), ["origin", "target"]).select(
+    return routes.join(cheapest_paths(legs, routes), ["origin", "target"]).select(
         "route_key", "direct_cost", F.col("cost").alias("relay_cost"), F.col("hops").alias("legs")
     )

@@ -2,33 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from lanemark.operators.joins import skew_join
 from lanemark.sources.scratch import materialize
 
-_HOPS_PER_ROUND = 3
+_PATH = ("origin", "target", "cost", "hops")
 
 
-def cheapest_paths(edges: DataFrame) -> DataFrame:
-    """From edges ``(origin, target, cost)`` to the least ``cost`` of every connected pair and its fewest ``hops``.
+def cheapest_paths(edges: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The least ``cost`` and its fewest ``hops`` for the ``wanted`` pairs that edges ``(origin, target, cost)`` connect.
 
-    Bellman-Ford from all origins at once: only paths that have just improved are extended, until none does. Every few
-    hops the paths are written to the shared folder, so a lost executor costs one round at most.
+    Bellman-Ford from all wanted origins at once: only paths that have just improved are extended, until none does. Once
+    an origin has reached all its wanted targets, it keeps no other path that costs as much as the dearest of them. The
+    paths are written to the shared folder after every hop, so a lost executor costs one hop at most.
     """
     cost_type = edges.schema["cost"].dataType
     onward = edges.select(F.col("origin").alias("via"), "target", F.col("cost").alias("onward_cost"))
-    paths, hops = edges.select("origin", "target", "cost", F.lit(1).alias("hops")), 1
-    while not (frontier := paths.where(F.col("hops") == hops)).isEmpty():
-        for _ in range(_HOPS_PER_ROUND):
-            hops += 1
-            frontier = (
-                skew_join(frontier.withColumnRenamed("target", "via"), onward, "via")
-                .groupBy("origin", "target")
-                .agg(F.min(F.col("cost") + F.col("onward_cost")).cast(cost_type).alias("cost"))
-            )
-            paths = paths.unionByName(frontier.withColumn("hops", F.lit(hops)))
-        best = paths.groupBy("origin", "target").agg(F.min(F.struct("cost", "hops")).alias("best"))
-        paths = materialize(best.select("origin", "target", "best.*"))
-    return paths
+    goals = wanted.select("origin", "target", F.lit(True).alias("is_wanted"))
+    paths = edges.withColumn("hops", F.lit(1)).select(*_PATH)
+    for hops in count(1):
+        progress, is_new = Observation(), F.col("hops") == hops
+        kept = materialize(_worth_keeping(paths, goals).observe(progress, F.count_if(is_new).alias("improved")))
+        if not progress.get["improved"]:
+            return kept.where("is_wanted").select(*_PATH)
+        longer = skew_join(kept.where(is_new).withColumnRenamed("target", "via"), onward, "via")
+        cost = (F.col("cost") + F.col("onward_cost")).cast(cost_type)
+        paths = kept.select(*_PATH).union(longer.select("origin", "target", cost, F.col("hops") + 1))
+
+
+def _worth_keeping(paths: DataFrame, goals: DataFrame) -> DataFrame:
+    cost, is_wanted, origin = F.col("cost"), F.col("is_wanted"), Window.partitionBy("origin")
+    best = F.min(F.when(cost.isNotNull(), F.struct("cost", "hops")))
+    pairs = paths.unionByName(goals, allowMissingColumns=True).groupBy("origin", "target")
+    pairs = pairs.agg(best.alias("best"), (F.count("is_wanted") > 0).alias("is_wanted"))
+    is_searching = F.bool_or(is_wanted & cost.isNull()).over(origin)
+    may_help = is_searching | (cost < F.max(F.when(is_wanted, cost)).over(origin))
+    pairs = pairs.select("origin", "target", "best.*", "is_wanted").withColumn("may_help", may_help)
+    return pairs.where(cost.isNotNull() & (is_wanted | F.col("may_help"))).drop("may_help")

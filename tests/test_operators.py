@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 from itertools import product
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lanemark.operators import paths, ratings
 from lanemark.operators.checks import DataError, require_key
 from lanemark.operators.clipping import clipped_means
 from lanemark.operators.gram import gram
@@ -18,6 +20,7 @@ from lanemark.operators.paths import cheapest_paths
 from lanemark.operators.ranking import exact_percentiles, first_rows, rank_descending
 from lanemark.operators.ratings import bradley_terry
 from lanemark.operators.sequences import SLICE, last_then_first, scan, slice_evenly
+from lanemark.sources.scratch import materialize
 from tests.builders import by, frame
 from tests.compare import assert_same_frames, assert_same_rows
 
@@ -117,8 +120,7 @@ def test_require_key(sequence):
         require_key(sequence, ["key"], "keys")
 
 
-@pytest.mark.parametrize("max_values_in_task", [0, 30, 1000])
-def test_clipping_gives_the_same_in_one_task_and_distributed(spark, max_values_in_task):
+def test_clipping_equals_exact_arithmetic_at_any_magnitude(spark):
     dice = random.Random(3)
     groups = {
         "tailed": [dice.randint(90, 110) for _ in range(80)] + [-400, 150, 300, 5000],
@@ -126,6 +128,9 @@ def test_clipping_gives_the_same_in_one_task_and_distributed(spark, max_values_i
         "single": [4],
         "on the limit": [0] * 25 + [29] * 4,
     }
+    for base, gap in product([1000, -123_456_789, 10**18 - 2, 2 - 10**18], [Fraction(1, 10), Fraction(-7, 10_000)]):
+        groups[f"on the limit at {base} {gap}"] = [base] * 25 + [base + gap] * 4
+        groups[f"beyond it at {base} {gap}"] = [base] * 26 + [base + gap] * 4
     expected = []
     for name, values in groups.items():
         kept, rounds = values, 0
@@ -136,8 +141,9 @@ def test_clipping_gives_the_same_in_one_task_and_distributed(spark, max_values_i
                 break
             kept, rounds = near, rounds + 1
         expected.append((name, len(values), len(kept), rounds, float(sum(values) / len(values)), float(mean)))
-    rows = frame(spark, "key string, value double", [(key, float(value)) for key in groups for value in groups[key]])
-    assert_same_rows(clipped_means(rows, ["key"], "value", 2.5, max_values_in_task).collect(), expected)
+    rows = [(key, Decimal(int(value * 10_000)).scaleb(-4)) for key in groups for value in groups[key]]
+    clipped = clipped_means(frame(spark, "key string, value decimal(22,4)", rows), ["key"], "value", 2.5)
+    assert_same_rows(clipped.collect(), expected)
 
 
 @pytest.mark.parametrize("tile", [3, 1024])
@@ -160,18 +166,32 @@ def test_cheapest_paths_have_any_length_and_the_fewest_hops(spark):
             detour = tuple(map(sum, zip(best[origin, via], best[via, target], strict=True)))
             best[origin, target] = min(detour, best.get((origin, target), detour))
     edges = frame(spark, "origin int, target int, cost bigint", [(*edge, cost) for edge, cost in costs.items()])
-    assert_same_rows(cheapest_paths(edges).collect(), [(*ends, *path) for ends, path in best.items()])
+    wanted = frame(spark, "origin int, target int", list(product(nodes, repeat=2)))
+    assert_same_rows(cheapest_paths(edges, wanted).collect(), [(*ends, *path) for ends, path in best.items()])
 
 
-@pytest.mark.parametrize("max_local_meetings", [0, 1000])
-def test_strengths_solve_the_rating_equations(spark, max_local_meetings):
+def test_paths_that_cannot_help_a_wanted_pair_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(paths, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    ring = spark.range(200).selectExpr("id AS origin", "(id + 1) % 200 AS target", "5L AS cost")
+    found = cheapest_paths(ring, ring.selectExpr("origin", "(origin + 3) % 200 AS target"))
+    assert found.groupBy("cost", "hops").count().collect() == [(15, 3, 200)]
+    assert [step.count() for step in stored] == [200, 400, 600, 600]
+
+
+def test_too_many_players_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(ratings, "MAX_PLAYERS", 2)
+    with pytest.raises(DataError, match="more than 2 players"):
+        bradley_terry(spark.range(3).selectExpr("id AS player", "id AS wins"), spark.range(0))
+
+
+def test_strengths_solve_the_rating_equations(spark):
     victories = Counter({(1, 2): 30, (2, 1): 9, (2, 7): 4, (1, 7): 2, (8, 9): 1})
     contests = victories + Counter({(loser, winner): count for (winner, loser), count in victories.items()})
     wins = {player: sum(count for pair, count in victories.items() if pair[0] == player) for player, _ in contests}
     rated = bradley_terry(
         frame(spark, "player bigint, wins bigint", list(wins.items())),
         frame(spark, "player bigint, rival bigint, contests double", [(*pair, n) for pair, n in contests.items()]),
-        max_local_meetings,
     )
     strength = {player: row.strength for player, row in by(rated, "player").items()}
     assert strength.keys() == wins.keys()
