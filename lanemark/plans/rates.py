@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lanemark.functions.money import mean_in_cents, ratio
 from lanemark.functions.predicates import any_null
+from lanemark.operators.sequences import SLICE, slice_evenly
 from lanemark.plans.charges import ORDER_NUMBER
 from lanemark.plans.scope import LANE
 
@@ -46,8 +47,17 @@ def _class_mean(rate_class: str, divide: Callable[[Column, Column], Column]) ->
     return divide(F.sum(_of_class(rate_class, "billed_eur")), F.sum(_of_class(rate_class, "charge_count")))
 
 
-def _order_list(order_number: Column) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(order_number)), ", ")
+def _listed_in_pieces(per_order: DataFrame) -> DataFrame:
+    """Sum the bills of each cell and class within ranges of order numbers, and spell out each range's numbers."""
+    numbers = F.array_join(F.sort_array(F.collect_list(ORDER_NUMBER)), ", ")
+    return (
+        slice_evenly(per_order, [], [ORDER_NUMBER])
+        .groupBy(*CELL, "rate_class", SLICE)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("billed_eur", "charge_count", "orders")),
+            F.struct(F.min(ORDER_NUMBER).alias("first"), numbers.alias("numbers")).alias("piece"),
+        )
+    )
 
 
 def has_rate() -> Column:
@@ -74,23 +84,23 @@ def benchmark_rates(bills: DataFrame, with_order_lists: bool = True) -> DataFram
     A cell with a missing attribute cannot be said to be the same cell for both classes and gets one row per class.
     ``rounded_*_rate`` hold the averages in cents, rounded from the exact sums; orders are compared with those.
 
-    The order lists are the one value that grows with a cell. Spark does not compute them for readers that do not
-    select them; ``with_order_lists=False`` leaves them out of a stored table too, and :func:`bills_per_order` gives
-    the same information as rows.
+    The order lists are the one value that grows with a cell. They are sorted in pieces, spread over all tasks, and
+    only the finished pieces meet. ``with_order_lists=False`` leaves them out, and :func:`bills_per_order` gives the
+    same information as rows.
     """
     measures = []
     for rate_class, word in CLASSES.items():
-        order_number = _of_class(rate_class, ORDER_NUMBER)
-        is_present = F.count(order_number) > 0
         measures.append(_class_mean(rate_class, ratio).alias(f"avg_{word}_rate_cost"))
-        measures.append(F.when(is_present, F.count(order_number)).alias(f"{word}_order_count"))
+        measures.append(F.sum(_of_class(rate_class, "orders")).alias(f"{word}_order_count"))
         if with_order_lists:
-            measures.append(F.when(is_present, _order_list(order_number)).alias(f"{word}_order_list"))
+            pieces = F.sort_array(F.collect_list(_of_class(rate_class, "piece")))["numbers"]
+            measures.append(F.when(F.size(pieces) > 0, F.array_join(pieces, ", ")).alias(f"{word}_order_list"))
         measures.append(_class_mean(rate_class, mean_in_cents).alias(f"rounded_{word}_rate"))
 
     key_parts = (*LANE, "ship_month", "unloading_stop_count")
+    per_order = bills_per_order(bills, CELL).withColumn("orders", F.lit(1))
     return (
-        bills_per_order(bills, CELL)
+        (_listed_in_pieces(per_order) if with_order_lists else per_order)
         .withColumn("lone_class", F.when(any_null(CELL), F.col("rate_class")))
         .groupBy(*CELL, "lone_class")
         .agg(*measures)

@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from lanemark.plans import rates
 from lanemark.plans.rates import in_reading_order
 from tests.builders import CONTRACT, SPOT, Freight, at, by
 
@@ -103,3 +104,19 @@ def test_route_rates_pool_charges_and_not_means(model_of):
 
 def test_order_lists_can_be_left_out(odd):
     assert "spot_order_list" not in odd.with_params(with_order_lists=False).benchmark_rates.columns
+
+
+def test_a_cell_with_a_third_of_all_orders_is_listed_from_sorted_pieces(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    bills = spark.range(30_000).selectExpr(
+        *(f"if(id % 3 = 0, 'hot', string(id % 100)) AS {name}" for name in rates.CELL),
+        "'SPOT' AS rate_class",
+        "string(id) AS freight_order_number",
+        "1BD AS billed_eur",
+        "1L AS charge_count",
+    )
+    pieces = rates._listed_in_pieces(bills.selectExpr("*", "1 AS orders")).where("ship_month = 'hot'").collect()
+    assert max(piece.orders for piece in pieces) < 2500
+    [cell] = rates.benchmark_rates(bills).where("ship_month = 'hot'").collect()
+    assert cell.spot_order_list == ", ".join(sorted(map(str, range(0, 30_000, 3))))
+    assert (cell.spot_order_count, cell.non_spot_order_count, cell.non_spot_order_list) == (10_000, None, None)
