@@ -53,7 +53,11 @@ def order_changes(orders: DataFrame, change_header: DataFrame, change_position:
     A row can still repeat, where one save touched several orders that share a number. The carrier timeline and the
     earlier cost only take maxima and need not pay for removing it.
     """
-    return skew_join(order_saves(orders, change_header), tracked_positions(change_position), "change_number")
+    return paired(order_saves(orders, change_header), tracked_positions(change_position))
+
+
+def paired(saves: DataFrame, positions: DataFrame) -> DataFrame:
+    return skew_join(saves, positions, "change_number")
 
 
 def timed_changes(changes: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Contracted rates in force on a route and day.
 
 Contracts are matched with each distinct route and day, not with each order, so the work of the range join does not
-grow with the traffic on a route.
+grow with the traffic on a route, and no route is a hot key in it.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ def contracts_in_force(rows: DataFrame, contracts: DataFrame, on: Sequence[str]
     """For each distinct ``on`` and ``ship_date`` among the rows, the contracts with a positive rate valid that day."""
     day = F.col("ship_date")
     days = rows.select(*on, day).distinct()
-    return skew_join(days, contracts.where(F.col("rate_eur") > 0), on).where(
+    return days.join(contracts.where(F.col("rate_eur") > 0), list(on)).where(
         (F.col("valid_from") <= day) & (F.isnull("valid_to") | (day < F.col("valid_to")))
     )
 

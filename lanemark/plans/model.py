@@ -25,13 +25,18 @@ from lanemark.plans import (
     timeline,
 )
 from lanemark.sources.extracts import Extracts
+from lanemark.sources.scratch import materialize
+
+# If one of these is given, the change documents are paired once at most.
+_CHANGE_STEPS = {"changes", "timed_changes", "moments", "boundaries", "timeline", "custody", "takeovers"}
 
 
 class FreightModel:
     """Every step from the source tables to the cost balance as a lazy DataFrame.
 
-    Reading an attribute only declares a plan; nothing runs until an action does. A step can be given instead of
-    derived, usually as a stored table, and all later steps then build on it.
+    Reading an attribute only declares a plan, except that what a step would compute several times is stored first: the
+    fleet's changes for the earlier cost, and its orders for the fact. A step can be given instead of derived, usually as
+    a stored table, and all later steps then build on it.
     """
 
     def __init__(self, sources: Extracts, params: Params = DEFAULTS, **steps: DataFrame):
@@ -179,6 +184,14 @@ class FreightModel:
             self.sources["tendering_steps"], self.sources["tendering_requests"], self.sources["tendering_responses"]
         )
 
+    @cached_property
+    def fleet_bids(self) -> DataFrame:
+        """The lowest bids of at least the fleet's orders."""
+        if "lowest_bids" in self._given:
+            return self.lowest_bids
+        tables = (self.sources[f"tendering_{name}"] for name in ("steps", "requests", "responses"))
+        return tenders.lowest_spot_bids(*tables, orders=self.fleet_orders)
+
     # Change history
 
     @cached_property
@@ -226,7 +239,8 @@ class FreightModel:
 
     @cached_property
     def cost_candidates(self) -> DataFrame:
-        return earlier_cost.cost_candidates(self.takeovers, self.timed_changes, self.params)
+        model = self if self._given.keys() & _CHANGE_STEPS else self.using(timed_changes=materialize(self.timed_changes))
+        return earlier_cost.cost_candidates(model.takeovers, model.timed_changes, self.params)
 
     @cached_property
     def chosen_costs(self) -> DataFrame:
@@ -244,12 +258,14 @@ class FreightModel:
     def benchmark_lookup(self) -> DataFrame:
         if self.params.benchmark_grain == "route_month":
             return fact.route_month_lookup(self.route_month_benchmarks)
-        return fact.cell_lookup(self.benchmark_rates)
+        return fact.cell_lookup(self.with_params(with_order_lists=False).benchmark_rates)
 
     @cached_property
     def fact(self) -> DataFrame:
+        orders = materialize(self.routed_fleet_orders)
+        model = self.using(fleet_orders=orders.drop("route_key"), routed_fleet_orders=orders)
         return fact.fleet_order_fact(
-            self.routed_fleet_orders, self.earlier_costs, self.lowest_bids, self.benchmark_lookup, self.rank_1_rates
+            orders, model.earlier_costs, model.fleet_bids, model.benchmark_lookup, model.rank_1_rates
         )
 
     @cached_property

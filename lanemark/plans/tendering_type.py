@@ -33,8 +33,11 @@ def tendering_lines(change_log: DataFrame) -> DataFrame:
 
 def with_order_id(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Keep the lines of the given orders and name their order; orders sharing a number pool their lines."""
-    numbers = orders.select(F.col("order_node_key").alias("parent_key"), "order_id").distinct()
-    return skew_join(lines, numbers, "parent_key")
+    return skew_join(lines, _order_numbers(orders).distinct(), "parent_key")
+
+
+def _order_numbers(orders: DataFrame) -> DataFrame:
+    return orders.select(F.col("order_node_key").alias("parent_key"), "order_id")
 
 
 def newest_line(lines: DataFrame, key: str) -> DataFrame:
@@ -48,9 +51,10 @@ def newest_line(lines: DataFrame, key: str) -> DataFrame:
 def latest_tendering_type(orders: DataFrame, change_log: DataFrame) -> DataFrame:
     """One row per order number: its newest tendering line and that line's class flags.
 
-    The log is the largest source, so it shrinks to one line per order inside the tasks that read it.
+    The log is the largest source, so it shrinks to one line per order inside the tasks that read it. Orders that
+    share a key then cannot multiply lines, and need not be made distinct.
     """
-    candidates = with_order_id(newest_line(tendering_lines(change_log), "parent_key"), orders)
+    candidates = skew_join(newest_line(tendering_lines(change_log), "parent_key"), _order_numbers(orders), "parent_key")
     return newest_line(candidates, "order_id").withColumns(class_flags())
 
 

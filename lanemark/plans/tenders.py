@@ -97,14 +97,19 @@ def bid_rank() -> Column:
     return F.struct("bid_amount", F.isnull("carrier_key").alias("is_anonymous"), "carrier_key")
 
 
-def lowest_spot_bids(steps: DataFrame, requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Per ``order_key``, the lowest spot bid of all its rounds, who made it, and the number of bids."""
+def lowest_spot_bids(
+    steps: DataFrame, requests: DataFrame, responses: DataFrame, orders: DataFrame | None = None
+) -> DataFrame:
+    """Per ``order_key``, of all or the given orders: the lowest spot bid, who made it, and the number of bids."""
     per_request = _valid_offers(responses).groupBy("request_key").agg(
         F.min("bid_amount").alias("lowest"), F.min(bid_rank()).alias("best"), F.count("*").alias("bids")
     )
     with_order = each_request_once(requests.where(F.isnotnull("order_key")), "step_key", "order_key")
+    answered = with_order.join(per_request, "request_key")
+    if orders is not None:
+        answered = skew_join(answered, orders.select("order_key"), "order_key")
     return (
-        _in_spot_steps(with_order.join(per_request, "request_key"), steps)
+        _in_spot_steps(answered, steps)
         .groupBy("order_key")
         .agg(
             F.min("lowest").alias("lowest_spot_bid"),

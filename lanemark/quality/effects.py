@@ -76,7 +76,7 @@ def cost_balance_restatement(model: FreightModel, close: date) -> DataFrame:
     # Late data does not reach these steps, so both versions share one computation of them.
     shared = {
         "excluded_orders": materialize(model.excluded_orders),
-        "lowest_bids": materialize(model.lowest_bids.select("order_key", "lowest_spot_bid")),
+        "fleet_bids": materialize(model.fleet_bids.select("order_key", "lowest_spot_bid")),
         "rank_1_rates": model.rank_1_rates,
     }
 

@@ -1,6 +1,7 @@
 """The physical plans have the shapes on which the jobs depend at scale."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from lanemark.catalog import QUERIES
 from lanemark.operators.joins import skew_join
 from lanemark.operators.sequences import scan, slice_evenly
 from lanemark.plans import timeline
+from lanemark.sources.scratch import materialize
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -40,6 +42,19 @@ def test_the_whole_model_needs_no_broadcast_nested_loop_single_task_or_python(ra
     assert not re.findall("Broadcast|Cartesian|SinglePartition|Python|collect_list|collect_set", plan_of(raw.balances))
 
 
+def test_the_whole_model_keeps_its_scans_and_shuffles_down(raw, plan_of, settings, monkeypatch):
+    settings(NOTHING_IS_SMALL)
+    stored = []
+    monkeypatch.setattr("lanemark.plans.model.materialize", lambda rows: stored.append(rows) or materialize(rows))
+    executed = ""
+    for rows in (raw.balances, *stored):
+        rows.collect()
+        executed += plan_of(rows).split("== Initial Plan ==")[0]
+    scans = Counter(re.findall(r"/(\w+)\.parquet", executed))
+    assert (scans["change_header"], scans["change_position"], scans["transport_order_change_log"]) == (1, 1, 1)
+    assert scans["transport_orders"] <= 4 and executed.count("- Exchange ") <= 62
+
+
 def test_filters_and_column_choices_reach_the_scans(raw, plan_of):
     orders, log = (
         next(line for line in plan_of(raw.tendering_types).splitlines() if f"{table}.parquet" in line)
