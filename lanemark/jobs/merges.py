@@ -1,70 +1,161 @@
 """Merge late deliveries into stored results without recomputing them whole.
 
-The first batch creates the result. Tables that a merge does not receive in batches are taken as complete, and what it
-needs of them is prepared once, at the first batch.
+A merge receives some source tables in batches and takes the others as fixed. Its *state* is the result with all that
+is needed to update it, and holds for one *basis*: the parameters and the fixed tables as they are when the merge is
+opened. Every delivered row is also kept as it came. When a merge is opened on another basis, such as a later as-of date
+or new orders, it builds a new state from those rows before it goes on, so its result is never stale.
 """
 
 from __future__ import annotations
 
+import hashlib
+import logging
 from abc import ABC, abstractmethod
-from functools import cached_property
-from typing import ClassVar, Self
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
+from functools import partial, reduce
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanemark.params import Params
-from lanemark.plans import charges, rates
+from lanemark.plans import changes, charges, rates
 from lanemark.plans.model import FreightModel, Source
-from lanemark.sources.keyed import IncrementalTable, PendingMerge
+from lanemark.sources.keyed import IncrementalTable, Journal, Lookup, PendingMerge
 from lanemark.sources.schemas import SCHEMAS
-from lanemark.sources.tables import Batch, Table, no_rows
+from lanemark.sources.tables import Batch, expire_own_writes, no_rows
 from lanemark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# Deliveries are kept in groups of this many, and only the files within a group are ever compacted.
+_BATCHES_PER_GROUP = 256
+
+
+class Prepared(NamedTuple):
+    """What a merge needs of the fixed tables: rows that are stored once, in blocks of the column ``key``."""
+
+    key: str
+    rows: Callable[[FreightModel], DataFrame]
+    digits: int | None = None
+
+
+def side_by_side(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Several tables or streams as one, with a struct column for each."""
+    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in tables.items())
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
+
+
+def apart(rows: DataFrame, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Undo :func:`side_by_side`."""
+    return {name: rows.where(F.isnotnull(name)).select(f"{name}.*") for name in names}
+
 
 class Merge(ABC):
-    """A result stored in its own ``folder``, and the way deliveries of the ``delivered`` source tables enter it."""
+    """A result stored in its own ``folder``, and the way deliveries of the ``delivered`` source tables enter it.
+
+    With ``keep_versions``, the files that this process wrote are removed once so many later versions do without them.
+    """
 
     # The query whose result is kept current.
     name: ClassVar[str]
     delivered: ClassVar[tuple[str, ...]]
+    fixed: ClassVar[tuple[str, ...]] = ()
+    prepared: ClassVar[Mapping[str, Prepared]] = {}
 
-    def __init__(self, model: FreightModel, folder: str):
+    def __init__(self, model: FreightModel, folder: str, keep_versions: int | None = None):
         self.spark = model.spark
         self.model = model
         self.folder = folder
+        self.keep_versions = keep_versions
+        self._received = Journal(self.spark, f"{folder}/received", F.col("group"), "group")
+        self._basis: str | None = None
+        self._is_prepared = False
 
     @classmethod
     def open(
-        cls, spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
+        cls,
+        spark: SparkSession,
+        source: Source,
+        params: Params | None = None,
+        target_dir: str | None = None,
+        keep_versions: int | None = None,
     ) -> Self:
         """The merge in ``<target_dir>/live/<name>``; without a target, a new one in the shared working space."""
-        return cls(FreightModel.open(spark, source, params), Warehouse(spark, target_dir).path(f"live/{cls.name}"))
+        folder = Warehouse(spark, target_dir).path(f"live/{cls.name}")
+        return cls(FreightModel.open(spark, source, params), folder, keep_versions)
 
     @abstractmethod
-    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
-        """Merge rows given by table name. Repeating them changes nothing, under the same batch or under another."""
+    def merge(self, batch: Batch, delivery: FreightModel) -> None:
+        """Bring a delivery into the state exactly once. Rows that it repeats from other batches change nothing."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last applied batch."""
 
-    def model_of(self, deliveries: dict[str, DataFrame]) -> FreightModel:
-        """The model over one delivery; a delivered table that it does not mention is empty."""
-        if unexpected := deliveries.keys() - set(self.delivered):
-            raise ValueError(f"{type(self).__name__} takes {list(self.delivered)}, not {sorted(unexpected)}")
-        absent = set(self.delivered) - deliveries.keys()
-        empty = {name: no_rows(self.spark, StructType.fromDDL(SCHEMAS[name])) for name in absent}
-        return self.model.reading(**deliveries, **empty)
+    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
+        """Merge rows given by table name. Repeating them changes nothing, under the same batch or under another."""
+        rows = side_by_side(self._all_tables(deliveries))
+        self.prepare()
+        if self._received.table.has_applied(batch):
+            return
+        earlier = self._received.table.current()
+        group = -(-earlier.number // _BATCHES_PER_GROUP) if earlier else 0
+        staged = self._received.stage(rows.withColumn("group", F.lit(group)))
+        self.merge(batch, self._model_of(self._received.read(staged)))
+        self._received.append(replace(staged, label=self._basis), batch)
+        if self.keep_versions:
+            expire_own_writes(self.spark, self.folder, self.keep_versions)
+
+    def prepare(self) -> None:
+        """Store the lookups of this basis and, if the last batch was merged on another, merge all rows again."""
+        if self._is_prepared:
+            return
+        settings = f"{self.model.sources.version(self.fixed)} {self.model.params!r}"
+        self._basis = basis = hashlib.sha256(settings.encode()).hexdigest()[:16]
+        for name, prepared in self.prepared.items():
+            self.lookup(name).build(partial(prepared.rows, self.model))
+        received = self._received.table.current()
+        if received and received.label != basis:
+            log.info("the parameters or fixed tables of %s have changed, so it is built again", self.name)
+            self.merge(Batch("all received", received.number), self._model_of(self._received.read(received)))
+            self._received.table.publish(replace(received, folders=[], label=basis), replacing=())
+        self._is_prepared = True
+
+    def path(self, name: str) -> str:
+        """A table of the state. A merge that only reads sees the last complete state, whatever its own parameters."""
+        if self._basis:
+            return f"{self.folder}/state/{self._basis}/{name}"
+        if received := self._received.table.current():
+            return f"{self.folder}/state/{received.label}/{name}"
+        raise FileNotFoundError(f"no batch has been merged in {self.folder}")
+
+    def lookup(self, name: str) -> Lookup:
+        key, _, digits = self.prepared[name]
+        digits = self.model.params.key_block_digits if digits is None else digits
+        return Lookup(self.spark, self.path(name), F.col(key), digits=digits)
+
+    def journal(self, name: str, key: str) -> Journal:
+        return Journal(self.spark, self.path(name), F.col(key), digits=self.model.params.key_block_digits)
 
     def model_from(self, **steps: DataFrame) -> FreightModel:
         """The model that builds on just these steps, and not on stored ones that cover all keys."""
         return FreightModel(self.model.sources, self.model.params, **steps)
 
-    def prepared(self, step: str) -> DataFrame:
-        """A step of the model over the complete tables, computed at its first use and stored beside the result."""
-        return Table(self.spark, f"{self.folder}/prepared/{step}").read_or_build(lambda: getattr(self.model, step))
+    def _model_of(self, received: DataFrame) -> FreightModel:
+        return self.model.reading(**apart(received, self.delivered))
+
+    def _all_tables(self, deliveries: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The delivered tables with their declared columns; one that is not mentioned is empty."""
+        if unexpected := deliveries.keys() - set(self.delivered):
+            raise ValueError(f"{type(self).__name__} takes {list(self.delivered)}, not {sorted(unexpected)}")
+        schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in self.delivered}
+        return {
+            name: deliveries[name].select(schema.names).to(schema) if name in deliveries else no_rows(self.spark, schema)
+            for name, schema in schemas.items()
+        }
 
 
 class RecomputingMerge(Merge):
@@ -81,48 +172,73 @@ class RecomputingMerge(Merge):
     def derive(self, history: DataFrame) -> DataFrame:
         """The result rows of the keys in ``history``, which holds all their remembered rows and may repeat some."""
 
-    @cached_property
     def table(self) -> IncrementalTable:
         key = F.col(*self.key) if len(self.key) == 1 else F.struct(*self.key)
-        return IncrementalTable(self.spark, self.folder, key, self.derive, self.partition_by)
+        digits = self.model.params.key_block_digits
+        return IncrementalTable(self.spark, self.path(self.name), key, self.derive, self.partition_by, digits)
 
-    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
-        self.table.merge(self.history_rows(self.model_of(deliveries)), batch)
+    def merge(self, batch: Batch, delivery: FreightModel) -> None:
+        self.table().merge(self.history_rows(delivery), batch)
 
     def dry_run(self, **deliveries: DataFrame) -> PendingMerge:
         """Do all the work of a merge and stop short of publishing it."""
-        return self.table.prepare(self.history_rows(self.model_of(deliveries)))
+        self.prepare()
+        return self.table().prepare(self.history_rows(self.model.reading(**self._all_tables(deliveries))))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table().read()
+
 
+class ChargeMerge(RecomputingMerge):
+    """A merge of charges, each of which is remembered with the prepared ``shipments`` of its order."""
+
+    delivered = ("freight_order_charges",)
 
-def with_positions_in_reach(delivery: FreightModel) -> FreightModel:
-    """Narrow ``change_position`` to the numbers that the delivered headers span, so that its scan skips old files."""
-    first, last = delivery.sources["change_header"].agg(F.min("change_number"), F.max("change_number")).first()
-    positions = delivery.sources["change_position"].where(F.col("change_number").between(first, last))
-    return delivery.reading(change_position=positions)
+    def history_rows(self, delivery: FreightModel) -> DataFrame:
+        shipments = self.lookup("shipments").blocks_of(delivery.sources["freight_order_charges"], charges.ORDER_NUMBER)
+        return charges.shipment_charges(shipments, delivery.truckload_charges)
 
 
-class LateChargeMerge(RecomputingMerge):
+class LateChargeMerge(ChargeMerge):
     """Benchmark rates from deliveries of charges.
 
     Only the cells that get a charge are recomputed, and only their ship months are rewritten.
     """
 
     name = "benchmark_rates"
-    delivered = ("freight_order_charges",)
+    fixed = ("transport_orders", "transport_order_change_log")
+    prepared = {"shipments": Prepared(charges.ORDER_NUMBER, lambda model: model.classified_shipments)}
     key = rates.CELL
     partition_by = "ship_month"
 
-    def history_rows(self, delivery: FreightModel) -> DataFrame:
-        return charges.shipment_charges(self.prepared("classified_shipments"), delivery.truckload_charges)
-
     def derive(self, history: DataFrame) -> DataFrame:
         return rates.benchmark_rates(charges.as_bills(history.distinct()), self.model.params.with_order_lists)
 
 
-class EarlierCostMerge(RecomputingMerge):
+FLEET_ORDERS = Prepared("order_key", lambda model: model.fleet_orders.select("order_key", "order_id"))
+
+
+class HeaderMerge(RecomputingMerge):
+    """A merge of change headers by order, which finds their orders and positions in the fixed tables."""
+
+    delivered = ("change_header",)
+    fixed = ("transport_orders", "change_position")
+    prepared = {
+        "fleet_orders": FLEET_ORDERS,
+        "positions": Prepared("change_number", lambda model: changes.tracked_positions(model.sources["change_position"])),
+    }
+    key = ("order_id",)
+
+    def with_changes(self, delivery: FreightModel) -> FreightModel:
+        """The model over the delivered headers' changes. A late header adds just its own block to what is read."""
+        headers = delivery.sources["change_header"]
+        of_orders = changes.order_headers(headers)
+        saves = changes.order_saves(self.lookup("fleet_orders").blocks_of(of_orders, "object_id"), headers)
+        positions = self.lookup("positions").blocks_of(of_orders, "change_number")
+        return delivery.using(changes=changes.paired(saves, positions))
+
+
+class EarlierCostMerge(HeaderMerge):
     """Earlier assigned costs from deliveries of change headers.
 
     A change can be older than those already seen and alter an order's whole timeline, so each touched order is
@@ -130,11 +246,12 @@ class EarlierCostMerge(RecomputingMerge):
     """
 
     name = "earlier_assigned_cost"
-    delivered = ("change_header",)
-    key = ("order_id",)
+    fixed = (*HeaderMerge.fixed, *(name for name in SCHEMAS if name.startswith("tendering_")), "carrier_master")
+    prepared = {**HeaderMerge.prepared, "excluded_orders": Prepared("order_id", lambda model: model.excluded_orders)}
 
     def history_rows(self, delivery: FreightModel) -> DataFrame:
-        return with_positions_in_reach(delivery).timed_changes
+        return self.with_changes(delivery).timed_changes
 
     def derive(self, history: DataFrame) -> DataFrame:
-        return self.model_from(timed_changes=history, excluded_orders=self.prepared("excluded_orders")).earlier_costs
+        excluded = self.lookup("excluded_orders").blocks_of(history, "order_id")
+        return self.model_from(timed_changes=history, excluded_orders=excluded).earlier_costs

@@ -6,11 +6,12 @@ Each returns what it published. Without ``target_dir`` the tables go to a new fo
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lanemark.jobs import publish
-from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge
+from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge, Merge
 from lanemark.jobs.refresh import control_totals, refresh
 from lanemark.jobs.star_files import balance_star, export_star
 from lanemark.params import Params
@@ -33,6 +34,11 @@ def _checked_model(spark: SparkSession, source: Source, params: Params | None, t
     return model
 
 
+def _series_name(merge: Merge, cutoffs: Iterable[date]) -> str:
+    """Batches cut from other files or at other days are other batches, so a second run merges what has come since."""
+    return " ".join([merge.model.sources.version(merge.delivered), *map(str, cutoffs)])
+
+
 def benchmark_rates(
     spark: SparkSession, source: Source, params: Params | None = None, target_dir: str | None = None
 ) -> DataFrame:
@@ -122,8 +128,9 @@ def benchmark_rates_late_charge_merge(
     merge = LateChargeMerge.open(spark, source, params, target_dir)
     cutoffs = [merge.model.params.month_start(months_back) for months_back in (3, 2, 1)]
     deliveries = list(enumerate(deliveries_at(merge.model.sources, "freight_order_charges", cutoffs)))
+    postings = _series_name(merge, cutoffs)
     for number, charges in (*deliveries, deliveries[-1]):
-        merge.apply(Batch("postings", number), freight_order_charges=charges)
+        merge.apply(Batch(postings, number), freight_order_charges=charges)
     return in_reading_order(merge.read())
 
 
@@ -137,8 +144,9 @@ def earlier_cost_incremental_merge(
     merge = EarlierCostMerge.open(spark, source, params, target_dir)
     cutoffs = [merge.model.params.month_start(months_back) for months_back in (6, 2)]
     initial, first_load, last_load = deliveries_at(merge.model.sources, "change_header", cutoffs)
-    merge.apply(Batch("loads", 0), change_header=initial)
-    merge.apply(Batch("loads", 1), change_header=first_load)
+    loads = _series_name(merge, cutoffs)
+    merge.apply(Batch(loads, 0), change_header=initial)
+    merge.apply(Batch(loads, 1), change_header=first_load)
     merge.dry_run(change_header=last_load)
-    merge.apply(Batch("loads", 2), change_header=last_load)
+    merge.apply(Batch(loads, 2), change_header=last_load)
     return merge.read()

@@ -63,6 +63,8 @@ class Params:
     benchmark_grain: Literal["lane_month_stops", "route_month"] = "lane_month_stops"
     # Whether the benchmark table spells out the order numbers behind each average.
     with_order_lists: bool = True
+    # Merges store keys that differ only in this many last characters together, and read and rewrite them together.
+    key_block_digits: int = 6
 
     def __post_init__(self) -> None:
         if not self.markets or not self.years:
@@ -71,6 +73,8 @@ class Params:
             raise ValueError("time tolerances must not be negative")
         if self.deviation_threshold <= 0 or self.burst_gap_seconds <= 0:
             raise ValueError("deviation_threshold and burst_gap_seconds must be positive")
+        if self.key_block_digits < 0:
+            raise ValueError("key_block_digits must not be negative")
         if self.missing_fleet_cost not in ("zero", "null"):
             raise ValueError(f"unknown missing_fleet_cost: {self.missing_fleet_cost!r}")
         if self.benchmark_grain not in ("lane_month_stops", "route_month"):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,10 +56,19 @@ class Extracts:
         if problems:
             raise DataError("; ".join(problems))
 
-    def fingerprint(self) -> str:
-        """Text that changes when a source file is added, removed or rewritten. No file content is read."""
-        if self._given:
-            raise ValueError(f"{sorted(self._given)} were handed in, so changes cannot be seen; name the run instead")
+    def fingerprint(self, names: Collection[str] = SCHEMAS) -> str:
+        """Text that changes when a file of these tables is added, removed or rewritten. No file content is read."""
+        if given := sorted(self._given.keys() & set(names)):
+            raise ValueError(f"{given} were handed in, so changes cannot be seen; name the run instead")
         files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listing = files.load([self.path(name) for name in SCHEMAS])
-        return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        return _digest(files.load([self.path(name) for name in names]).drop("content"))
+
+    def version(self, names: Collection[str]) -> str:
+        """Like :meth:`fingerprint`, but a table that was handed in is known by its content, which takes one scan."""
+        in_files = [name for name in names if name not in self._given]
+        versions = [_digest(self._given[name]) for name in names if name in self._given]
+        return " ".join([self.fingerprint(in_files), *versions] if in_files else versions)
+
+
+def _digest(rows: DataFrame) -> str:
+    return str(rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])

@@ -54,6 +54,10 @@ class Folder:
         if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.path}/{new_name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a file or folder that the caller has made."""
+        self._fs.delete(self._at(name), True)
+
     def create_temporary(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists("."):
@@ -68,4 +72,4 @@ class Folder:
         try:
             yield self
         finally:
-            self._fs.delete(self._at("."), True)
+            self.remove(".")

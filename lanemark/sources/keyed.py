@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 from lanemark.operators.joins import skew_join
 from lanemark.sources.tables import Batch, Table, Version
 
+BLOCK_DIGITS = 6
+
 _KEY = "_merge_key"
 _BLOCK = "key_block"
 _BLOCKS = 4096
-_DIGITS_WITHIN_BLOCK = 6
 _MAX_FOLDERS_PER_PARTITION = 16
 
 
-def key_block(key: Column) -> Column:
-    """One of a fixed number of blocks, the same for keys that differ only in their last six characters.
+def key_block(key: Column, digits: int) -> Column:
+    """One of a fixed number of blocks, the same for keys that differ only in their last ``digits`` characters.
 
     Order numbers and keys are issued in sequence and a batch mostly concerns recent ones, so it touches few blocks.
     A plain hash would scatter even a small batch over all of them.
     """
     text = key.cast("string")
-    return F.pmod(F.hash(F.left(text, F.length(text) - _DIGITS_WITHIN_BLOCK)), F.lit(_BLOCKS))
+    return F.pmod(F.hash(F.left(text, F.length(text) - digits)), F.lit(_BLOCKS))
 
 
 class KeyedTable:
@@ -35,10 +36,13 @@ class KeyedTable:
     ``partition_by`` must follow from the key. Without it the table is divided by :func:`key_block`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Column, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Column, partition_by: str | None = None, digits: int = BLOCK_DIGITS
+    ):
         self.key = key
         self.table = Table(spark, path, partition_by or _BLOCK)
-        self._block = {} if partition_by else {_BLOCK: key_block(key)}
+        self._digits = digits
+        self._block = {} if partition_by else {_BLOCK: key_block(key, digits)}
 
     def read(self, version: Version | None = None, partitions: Collection[str] | None = None) -> DataFrame:
         return self.table.read(version, partitions).drop(_BLOCK)
@@ -52,6 +56,22 @@ class KeyedTable:
         return skew_join(rows.withColumn(_KEY, self.key), keys, _KEY, how).drop(_KEY)
 
 
+class Lookup(KeyedTable):
+    """A keyed table that is written once, so that each batch reads only the blocks of its own keys."""
+
+    def build(self, rows: Callable[[], DataFrame]) -> None:
+        if self.table.current() is None:
+            self.table.publish(self.stage(rows()))
+
+    def blocks_of(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows in the blocks that column ``key`` of ``rows`` points to. The number of blocks is fixed."""
+        version = self.table.current()
+        if len(version.folders) <= 1:
+            return self.read(version)
+        blocks = rows.select(key_block(F.col(key), self._digits)).distinct().collect()
+        return self.read(version, {f"{_BLOCK}={block}" for (block,) in blocks})
+
+
 class Arrival(NamedTuple):
     """The ``rows`` of a batch, written but not yet visible, and the ``earlier`` rows in the same partitions."""
 
@@ -105,9 +125,10 @@ class IncrementalTable:
         key: Column,
         derive: Callable[[DataFrame], DataFrame],
         partition_by: str | None = None,
+        digits: int = BLOCK_DIGITS,
     ):
-        self.history = Journal(spark, f"{folder}/history", key, partition_by)
-        self.result = KeyedTable(spark, f"{folder}/result", key, partition_by)
+        self.history = Journal(spark, f"{folder}/history", key, partition_by, digits)
+        self.result = KeyedTable(spark, f"{folder}/result", key, partition_by, digits)
         self._derive = derive
 
     def read(self) -> DataFrame:

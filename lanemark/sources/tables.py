@@ -2,8 +2,8 @@
 
 Spark's overwrite mode deletes the old files before the new ones are complete. Here every write goes to a new folder,
 ``<table>/data/write_id=<id>/``, and a small numbered file under ``<table>/versions/`` lists the folders that make up
-the table. A job that dies at any point leaves the previous version readable. Nothing is ever deleted, and a table has
-one writer at a time.
+the table. A job that dies at any point leaves the previous version readable. Nothing is deleted unless
+:func:`expire_own_writes` is called, and a table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from lanemark.sources import csv
 from lanemark.sources.files import Folder
 
+# By table, the data folders that this process has written and published and that still exist.
+_own_writes: dict[str, set[str]] = {}
+
 
 class Batch(NamedTuple):
     """Names a delivery of input, so that it is applied once. A stream uses one name and rising numbers."""
@@ -31,12 +34,16 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """A set of data folders with their schema. Number 0 is data that has been written but not published."""
+    """A set of data folders with their schema. Number 0 is data that has been written but not published.
+
+    ``label`` is for the writer to note what the version stands for. Later versions keep it until they set another.
+    """
 
     schema: dict
     folders: list[str]
     number: int = 0
     batches: dict[str, int] = field(default_factory=dict)
+    label: str | None = None
 
     @property
     def partitions(self) -> list[str]:
@@ -49,6 +56,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
@@ -72,6 +83,7 @@ class Table:
         self.file_format = file_format
         self._folder = Folder(spark, path)
         self._data = f"{self._folder.path}/data"
+        self._staged_writes: set[str] = set()
 
     def current(self) -> Version | None:
         """The version that readers see, if any. Numbers have no gaps, so the last is found without listing them all."""
@@ -81,7 +93,10 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else None
+        return self._version(number) if number else None
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def has_applied(self, batch: Batch) -> bool:
         current = self.current()
@@ -108,6 +123,7 @@ class Table:
     def stage(self, rows: DataFrame) -> Version:
         """Write rows where readers do not see them yet. The result can be read, checked and published."""
         write = f"write_id={uuid.uuid4()}"
+        self._staged_writes.add(write)
         options = csv.WRITE_OPTIONS if self.file_format == "csv" else {}
         if self.partition_by is None:
             rows.write.save(f"{self._data}/{write}", self.file_format, **options)
@@ -115,8 +131,7 @@ class Table:
         # Rebalancing gives small partitions one file each and spreads large ones over many tasks.
         writer = rows.hint("rebalance", self.partition_by).write
         writer.save(f"{self._data}/{write}", self.file_format, partitionBy=self.partition_by, **options)
-        written = [name for name in self._folder.names_in(f"data/{write}") if name.startswith(f"{self.partition_by}=")]
-        return Version(rows.schema.jsonValue(), [f"{write}/{name}" for name in written])
+        return Version(rows.schema.jsonValue(), self._partition_folders(write))
 
     def publish(self, staged: Version, batch: Batch | None = None, replacing: Collection[str] | None = None) -> None:
         """Make staged rows visible and record ``batch`` as applied, both in one step.
@@ -129,10 +144,12 @@ class Table:
         if replacing is not None:
             folders = [folder for folder in before.folders if _partition_of(folder) not in replacing] + folders
             batches = before.batches | batches
-        after = Version(staged.schema, folders, before.number + 1, batches)
+        after = Version(staged.schema, folders, before.number + 1, batches, staged.label or before.label)
         pending = f"versions/pending-{uuid.uuid4()}"
         self._folder.write_text(pending, json.dumps(asdict(after)))
         self._folder.rename(pending, _version_file(after.number))
+        own = (folder for folder in staged.folders if _write_of(folder) in self._staged_writes)
+        _own_writes.setdefault(self._folder.path, set()).update(own)
 
     def replace(
         self, rows: DataFrame, batch: Batch | None = None, check: Callable[[DataFrame], object] | None = None
@@ -145,14 +162,40 @@ class Table:
         self.publish(staged, batch)
         return stored
 
-    def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table's rows, after publishing ``build()`` if there is no version yet."""
-        current = self.current()
-        return self.read(current) if current else self.replace(build())
-
-    def unused_paths(self) -> list[str]:
-        """Write folders of which the current version uses nothing, for a retention policy to remove."""
-        current = self.current()
-        used = {folder.partition("/")[0] for folder in current.folders} if current else set()
-        written = self._folder.names_in("data") if self._folder.exists("data") else []
-        return [f"{self._data}/{name}" for name in written if name not in used]
+    def unused_paths(self, keep_versions: int = 1) -> list[str]:
+        """The writes, and the partitions within other writes, that none of the last ``keep_versions`` versions uses."""
+        used = self._used_folders(keep_versions)
+        partly_used = set(map(_write_of, used)) - used
+        folders = [
+            folder
+            for write in (self._folder.names_in("data") if self._folder.exists("data") else [])
+            for folder in (self._partition_folders(write) if write in partly_used else [write])
+        ]
+        return [f"{self._data}/{folder}" for folder in folders if folder not in used]
+
+    def _partition_folders(self, write: str) -> list[str]:
+        return [f"{write}/{name}" for name in self._folder.names_in(f"data/{write}") if "=" in name]
+
+    def _used_folders(self, keep_versions: int) -> set[str]:
+        if keep_versions < 1:
+            raise ValueError("at least the current version must be kept")
+        last = current.number if (current := self.current()) else 0
+        kept = map(self._version, range(max(last - keep_versions, 0) + 1, last + 1))
+        return {folder for version in kept for folder in version.folders}
+
+    def expire(self, keep_versions: int) -> None:
+        """Remove the folders that this process wrote and that none of the last ``keep_versions`` versions uses."""
+        own = _own_writes.get(self._folder.path, set())
+        superseded = own - self._used_folders(keep_versions)
+        own -= superseded
+        for folder in superseded | (set(map(_write_of, superseded)) - set(map(_write_of, own))):
+            self._folder.remove(f"data/{folder}")
+
+
+def expire_own_writes(spark: SparkSession, folder: str, keep_versions: int) -> None:
+    """Apply :meth:`Table.expire` to all tables under ``folder``.
+
+    What earlier runs wrote is never removed; :meth:`Table.unused_paths` lists it for the owner of the storage.
+    """
+    for path in [path for path in list(_own_writes) if path.startswith(f"{folder}/")]:
+        Table(spark, path).expire(keep_versions)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.history.activity import edit_bursts, edit_slots, order_edits
-from lanemark.jobs.merges import Merge, RecomputingMerge, with_positions_in_reach
-from lanemark.operators.joins import skew_join
+from lanemark.jobs.merges import FLEET_ORDERS, HeaderMerge, Merge
 from lanemark.plans import changes, timeline
 from lanemark.plans.model import FreightModel
 from lanemark.sources.keyed import IncrementalTable, Journal
@@ -24,50 +23,48 @@ class ChangeEventMerge(Merge):
 
     name = "order_change_events"
     delivered = ("change_header", "change_position")
+    fixed = ("transport_orders",)
+    prepared = {"fleet_orders": FLEET_ORDERS}
 
-    def __init__(self, model: FreightModel, folder: str):
-        super().__init__(model, folder)
-        self.events, self.quarantine, self._halves = (
-            Journal(self.spark, f"{folder}/{name}", F.col("change_number"))
-            for name in ("result", "quarantine", "history")
-        )
+    @property
+    def quarantine(self) -> Journal:
+        return self.journal("quarantine", "change_number")
 
-    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
-        if self._halves.table.has_applied(batch):
+    def merge(self, batch: Batch, delivery: FreightModel) -> None:
+        history, events = self.journal("history", "change_number"), self.journal("events", "change_number")
+        if history.table.has_applied(batch):
             return
-        delivery = self.model_of(deliveries)
-        saves = changes.order_saves(delivery.fleet_orders, delivery.sources["change_header"])
+        headers = delivery.sources["change_header"]
+        orders = self.lookup("fleet_orders").blocks_of(changes.order_headers(headers), "object_id")
+        saves = changes.order_saves(orders, headers)
         positions = changes.tracked_positions(delivery.sources["change_position"])
-        arrival = self._halves.receive(saves.unionByName(positions, allowMissingColumns=True))
+        arrival = history.receive(saves.unionByName(positions, allowMissingColumns=True))
 
         # An event is one distinct save with one distinct position, so it is new exactly if one of the two is.
-        halves, is_save = self._halves.with_novelty(arrival), F.isnotnull("order_id")
-        paired = skew_join(
+        halves, is_save = history.with_novelty(arrival), F.isnotnull("order_id")
+        paired = changes.paired(
             halves.where(is_save).select(*saves.columns, F.col("is_new").alias("is_new_save")),
             halves.where(~is_save).select(*positions.columns, "is_new"),
-            "change_number",
         ).where(F.col("is_new_save") | F.col("is_new"))
 
-        self.events.append(self.events.stage(changes.timed_changes(paired)), batch)
-        self.quarantine.append(self.quarantine.stage(changes.unreadable_changes(paired)), batch)
-        self._halves.append(arrival.staged, batch)
+        for journal, select in ((events, changes.timed_changes), (self.quarantine, changes.unreadable_changes)):
+            journal.append(journal.stage(select(paired)), batch)
+        history.append(arrival.staged, batch)
 
     def read(self) -> DataFrame:
-        return self.events.read()
+        return self.journal("events", "change_number").read()
 
 
-class TakeoverMerge(RecomputingMerge):
+class TakeoverMerge(HeaderMerge):
     """The orders taken over by the fleet, from deliveries of change headers.
 
     A late change can add a takeover, alter it or undo it. Of a delivery, one row per order and second is kept.
     """
 
     name = "fleet_takeovers"
-    delivered = ("change_header",)
-    key = ("order_id",)
 
     def history_rows(self, delivery: FreightModel) -> DataFrame:
-        return with_positions_in_reach(delivery).moments
+        return self.with_changes(delivery).moments
 
     def derive(self, history: DataFrame) -> DataFrame:
         return self.model_from(moments=timeline.combine_moments(history)).takeovers
@@ -83,18 +80,18 @@ class ChangeBurstMerge(Merge):
     name = "change_bursts"
     delivered = ("change_header",)
 
-    def __init__(self, model: FreightModel, folder: str):
-        super().__init__(model, folder)
-        self._edits = Journal(self.spark, f"{folder}/edits", F.col("change_number"))
-        self.table = IncrementalTable(self.spark, folder, F.col("object_id"), partial(edit_bursts, params=model.params))
+    def table(self) -> IncrementalTable:
+        derive, digits = partial(edit_bursts, params=self.model.params), self.model.params.key_block_digits
+        return IncrementalTable(self.spark, self.path(self.name), F.col("object_id"), derive, digits=digits)
 
-    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
-        if self._edits.table.has_applied(batch):
+    def merge(self, batch: Batch, delivery: FreightModel) -> None:
+        edits = self.journal("edits", "change_number")
+        if edits.table.has_applied(batch):
             return
-        arrival = self._edits.receive(order_edits(self.model_of(deliveries).sources["change_header"]))
+        arrival = edits.receive(order_edits(delivery.sources["change_header"]))
         unseen = arrival.rows.join(arrival.earlier, arrival.rows.columns, "left_anti")
-        self.table.merge(edit_slots(unseen, self.model.params), batch)
-        self._edits.append(arrival.staged, batch)
+        self.table().merge(edit_slots(unseen, self.model.params), batch)
+        edits.append(arrival.staged, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table().read()

@@ -3,27 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lanemark.jobs.merges import Merge, RecomputingMerge
+from lanemark.jobs.merges import ChargeMerge, Merge, Prepared
 from lanemark.plans import charges, rates
 from lanemark.plans.model import FreightModel
 from lanemark.reports.orders import deviation_orders
-from lanemark.sources.keyed import Journal
+from lanemark.sources.schemas import SCHEMAS
 from lanemark.sources.tables import Batch
 
 
-class RouteBenchmarkMerge(RecomputingMerge):
+class RouteBenchmarkMerge(ChargeMerge):
     """The rates per route and month from deliveries of charges. A repeated charge counts once."""
 
     name = "route_month_benchmarks"
-    delivered = ("freight_order_charges",)
+    fixed = ("transport_orders", "transport_order_change_log", "dim_route")
+    prepared = {"shipments": Prepared(charges.ORDER_NUMBER, lambda model: model.routed_shipments)}
     key = rates.ROUTE_MONTH
     partition_by = "year_month"
 
-    def history_rows(self, delivery: FreightModel) -> DataFrame:
-        return charges.shipment_charges(self.prepared("routed_shipments"), delivery.truckload_charges)
-
     def derive(self, history: DataFrame) -> DataFrame:
         return rates.route_month_benchmarks(charges.as_bills(history.distinct()))
 
@@ -31,26 +28,30 @@ class RouteBenchmarkMerge(RecomputingMerge):
 class DeviationAlerts(Merge):
     """Prices arriving fleet orders against stored alternative costs and appends an alert for each large deviation.
 
-    An alert is never changed, and an order that is delivered again raises no second one.
+    Contract rates are found for each batch's own routes and days, so they also reach orders that the fixed tables do
+    not know yet. No batch changes an alert, and an order that is delivered again raises no second one.
     """
 
     name = "deviation_orders"
     delivered = ("transport_orders",)
-    lookups = ("benchmark_lookup", "earlier_costs", "lowest_bids", "rank_1_rates")
-
-    def __init__(self, model: FreightModel, folder: str):
-        super().__init__(model, folder)
-        self.alerts = Journal(self.spark, f"{folder}/result", F.col("order_key"))
-
-    def apply(self, batch: Batch, **deliveries: DataFrame) -> None:
-        if self.alerts.table.has_applied(batch):
+    fixed = tuple(SCHEMAS)
+    prepared = {
+        "benchmark_lookup": Prepared("ship_month", lambda model: model.benchmark_lookup, digits=0),
+        "earlier_costs": Prepared("order_id", lambda model: model.earlier_costs),
+        "fleet_bids": Prepared("order_key", lambda model: model.lowest_bids.select("order_key", "lowest_spot_bid")),
+    }
+
+    def merge(self, batch: Batch, delivery: FreightModel) -> None:
+        journal = self.journal("alerts", "order_key")
+        if journal.table.has_applied(batch):
             return
-        priced = self.model_of(deliveries).using(**{step: self.prepared(step) for step in self.lookups})
-        alerts = deviation_orders(priced.balances, priced.params.deviation_threshold)
-        staged, raised, earlier = self.alerts.receive(alerts.dropDuplicates(["order_key"]))
-        if not self.alerts.by_key(earlier, raised, "left_semi").isEmpty():
-            staged = self.alerts.stage(self.alerts.by_key(raised, earlier, "left_anti"))
-        self.alerts.append(staged, batch)
+        orders = delivery.fleet_orders
+        lookups = {step: self.lookup(step).blocks_of(orders, lookup.key) for step, lookup in self.prepared.items()}
+        alerts = deviation_orders(delivery.using(**lookups).balances, delivery.params.deviation_threshold)
+        staged, raised, earlier = journal.receive(alerts.dropDuplicates(["order_key"]))
+        if not journal.by_key(earlier, raised, "left_semi").isEmpty():
+            staged = journal.stage(journal.by_key(raised, earlier, "left_anti"))
+        journal.append(staged, batch)
 
     def read(self) -> DataFrame:
-        return self.alerts.read()
+        return self.journal("alerts", "order_key").read()

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanemark.jobs.merges import Merge
+from lanemark.jobs.merges import Merge, apart, side_by_side
 from lanemark.sources.deliveries import even_deliveries
 from lanemark.sources.schemas import SCHEMAS
 from lanemark.sources.tables import Batch
@@ -25,18 +22,17 @@ def start(merge: Merge, every: str | None = None, **streams: DataFrame) -> Strea
 
     The query runs at the interval ``every``, such as ``"5 minutes"``, or else until it has caught up. Its progress
     is saved in the merge's folder. A micro-batch that is run again after a failure keeps its number, by which the
-    merge recognises it.
+    merge recognises it. The merge's lookups are stored, or renewed, before the stream starts.
     """
     if streams.keys() != set(merge.delivered):
         raise ValueError(f"{type(merge).__name__} needs streams of {list(merge.delivered)}")
 
     def apply(rows: DataFrame, number: int) -> None:
-        deliveries = {table: rows.where(F.isnotnull(table)).select(f"{table}.*") for table in merge.delivered}
-        merge.apply(Batch("stream", number), **deliveries)
+        merge.apply(Batch("stream", number), **apart(rows, merge.delivered))
 
+    merge.prepare()
     # Several streams share one query, so that one checkpoint holds a consistent position in all of them.
-    wrapped = (streams[table].select(F.struct("*").alias(table)) for table in merge.delivered)
-    together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), wrapped)
+    together = side_by_side({table: streams[table] for table in merge.delivered})
     writer = together.writeStream.foreachBatch(apply).option("checkpointLocation", f"{merge.folder}/progress")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -47,7 +43,7 @@ def follow_inbox(merge: Merge, inbox: str, every: str | None = None, max_files:
 
 
 def backfill(merge: Merge, deliveries: int = 3) -> DataFrame:
-    """Stream the complete source tables through a new merge in their order of arrival, and return its result.
+    """Stream the complete source tables through a merge in their order of arrival, and return its result.
 
     The rows pass through ``<folder>/inbox``, where live deliveries can follow them. The stream is stopped after each
     delivery and restarted from its saved progress for the next, as it is when a scheduler runs it.

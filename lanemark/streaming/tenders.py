@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemark.jobs.merges import RecomputingMerge
+from lanemark.jobs.merges import Prepared, RecomputingMerge
 from lanemark.plans.model import FreightModel
 from lanemark.plans.tendering_type import LINE, class_flags, newest_line
 from lanemark.tendering.efficiency import REQUEST, RESPONSE, unanswered_requests
@@ -16,10 +16,13 @@ class TenderingTypeMerge(RecomputingMerge):
 
     name = "latest_tendering_type"
     delivered = ("transport_order_change_log",)
+    fixed = ("transport_orders",)
+    prepared = {"orders": Prepared("order_node_key", lambda model: model.orders.select("order_node_key", "order_id"))}
     key = ("order_id",)
 
     def history_rows(self, delivery: FreightModel) -> DataFrame:
-        return delivery.tendering_types.select("order_id", *LINE)
+        orders = self.lookup("orders").blocks_of(delivery.sources["transport_order_change_log"], "parent_key")
+        return delivery.using(orders=orders).tendering_types.select("order_id", *LINE)
 
     def derive(self, history: DataFrame) -> DataFrame:
         return newest_line(history, "order_id").withColumns(class_flags())

@@ -7,16 +7,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lanemark import Params
 from lanemark.catalog import MERGES
+from lanemark.jobs import queries as jobs
 from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge
 from lanemark.plans.rates import ROUNDED_RATES
+from lanemark.sources import tables
 from lanemark.sources.deliveries import even_deliveries
 from lanemark.sources.keyed import Journal
 from lanemark.sources.tables import Batch, Table
-from lanemark.streaming.changes import ChangeBurstMerge, ChangeEventMerge
+from lanemark.streaming.changes import ChangeBurstMerge, ChangeEventMerge, TakeoverMerge
+from lanemark.streaming.pricing import DeviationAlerts, RouteBenchmarkMerge
 from lanemark.streaming.runner import follow_inbox
 from lanemark.streaming.tenders import UnansweredRequestMerge
-from tests.builders import SPOT, Freight, at
+from tests.builders import SPOT, Freight, at, frame
 from tests.compare import assert_same_frames, assert_same_rows, rows_of_statement
 
 LATE = at("00:00:00", "2025-09-01")
@@ -154,3 +158,117 @@ def test_deliveries_hold_every_row_once(odd):
     first, second, third = even_deliveries(odd.sources, "tendering_responses", 3)
     assert not any(part.isEmpty() for part in (first, second, third))
     assert_same_frames(first.union(second).union(third), odd.sources["tendering_responses"])
+
+
+@pytest.fixture
+def run_twice(spark, tmp_path):
+    """Runs a job on the tables as they are built so far, always from the same source folder into the same target."""
+
+    def run(job, freight, **settings):
+        return job(spark, freight.write(tmp_path / "source"), Params(**settings), str(tmp_path / "target"))
+
+    return run
+
+
+def test_a_second_run_merges_new_charges_and_follows_other_markets(run_twice):
+    def rates(**settings):
+        merged = run_twice(jobs.benchmark_rates_late_charge_merge, freight, **settings)
+        return merged.select("avg_spot_rate_cost", "spot_order_list").collect()
+
+    freight = Freight()
+    order = freight.outside_order("O1", SPOT, 100)
+    freight.outside_order("O2", SPOT, 300, market_org="MARKET_02")
+    assert rates() == [(200, "O1, O2")]
+    freight.charge(order, 800)
+    assert rates() == [(400, "O1, O2")]
+    assert rates(markets=("MARKET_01",)) == [(450, "O1")]
+
+
+def test_a_second_run_merges_new_changes(run_twice):
+    freight = Freight()
+    order = freight.taken_over("O1")
+    freight.price(order, at("10:10:00"), "0", "0.05")
+    assert run_twice(jobs.earlier_cost_incremental_merge, freight).first().earlier_assigned_cost == 500
+    freight.price(order, at("10:20:00"), "0", "0.07")
+    assert run_twice(jobs.earlier_cost_incremental_merge, freight).first().earlier_assigned_cost == 700
+
+
+def test_rows_without_a_match_count_once_the_date_moves_or_their_order_is_known(model_of, tmp_path, monkeypatch):
+    def opened(as_of_month):
+        return RouteBenchmarkMerge(model.with_params(as_of_date=date(2025, as_of_month, 1)), str(tmp_path))
+
+    def months(merge):
+        return sorted(row.year_month for row in merge.read().collect())
+
+    freight = Freight()
+    freight.route()
+    for month in (1, 2):
+        freight.outside_order(f"O{month}", SPOT, 100, ship_date=date(2025, month, 1))
+    freight.charge({"order_id": "O3"}, 100)
+    model = model_of(freight)
+    opened(2).apply(Batch("all"), freight_order_charges=model.sources["freight_order_charges"])
+
+    fail_publication(monkeypatch, 3)
+    with pytest.raises(OSError, match="stopped"):
+        opened(6).prepare()
+    assert months(opened(6)) == ["2025-01"]
+    opened(6).prepare()
+    assert months(opened(6)) == ["2025-01", "2025-02"]
+
+    freight.outside_order("O3", SPOT, ship_date=date(2025, 3, 1))
+    model = model_of(freight)
+    opened(6).prepare()
+    assert months(opened(6)) == ["2025-01", "2025-02", "2025-03"]
+
+
+def test_a_new_order_on_a_new_day_is_priced_by_its_contract(model_of, tmp_path):
+    freight = Freight()
+    freight.contract(freight.route(), 2000)
+    alerts = DeviationAlerts(model_of(freight), str(tmp_path))
+    alerts.apply(Batch("orders", 0))
+    freight.fleet_order("new", ship_date=date(2026, 8, 1))
+    alerts.apply(Batch("orders", 1), transport_orders=model_of(freight).sources["transport_orders"])
+    assert alerts.read().select("order_id", "cost_balance").collect() == [("new", 1000)]
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_blocks(model_of, tmp_path):
+    freight = Freight()
+    for number in range(100, 160):
+        freight.taken_over(f"O{number}")
+    merge = TakeoverMerge(model_of(freight).with_params(key_block_digits=1), str(tmp_path))
+    headers = merge.model.sources["change_header"]
+    merge.apply(Batch("all"), change_header=headers)
+    before = set(merge.read().inputFiles())
+
+    # The newest header and a very late one: their numbers span all nineteen blocks of positions.
+    batch = headers.where("change_number IN (2, 180)")
+    read = merge.with_changes(merge.model.reading(change_header=batch)).changes.inputFiles()
+    assert [sum(f"/{name}/" in file for file in read) for name in ("positions", "fleet_orders")] == [2, 2]
+    assert len(read) == 5
+    merge.apply(Batch("two"), change_header=batch)
+    assert (len(before), len(before & set(merge.read().inputFiles())), merge.read().count()) == (6, 4, 60)
+
+
+def test_retention_removes_only_what_this_process_wrote_and_no_kept_version_uses(spark, tmp_path, monkeypatch):
+    def rewrite(*months):
+        rows = frame(spark, "month int, value int", [(month, 0) for month in months])
+        table.publish(staged := table.stage(rows), replacing=set(staged.partitions))
+        return table.paths(staged)
+
+    table = Table(spark, str(tmp_path / "table"), partition_by="month")
+    [of_an_earlier_run] = rewrite(1)
+    monkeypatch.setattr(tables, "_own_writes", {})
+    superseded, still_current = rewrite(1, 2)
+    [previous], [current] = rewrite(1), rewrite(1)
+    assert set(table.unused_paths(keep_versions=2)) == {of_an_earlier_run.removesuffix("/month=1"), superseded}
+    tables.expire_own_writes(spark, str(tmp_path), keep_versions=2)
+    assert {str(path) for path in tmp_path.rglob("month=*")} == {of_an_earlier_run, still_current, previous, current}
+
+
+def test_a_merge_can_keep_its_storage_from_growing(model_of, tmp_path):
+    freight = Freight()
+    freight.request({})
+    merge = UnansweredRequestMerge(model_of(freight), str(tmp_path), keep_versions=1)
+    for number in range(3):
+        merge.apply(Batch("requests", number), tendering_requests=merge.model.sources["tendering_requests"])
+    assert (merge.read().count(), merge.table().result.table.unused_paths()) == (1, [])
