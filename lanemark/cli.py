@@ -1,19 +1,22 @@
-"""Refresh the reporting model, run a query, or keep a result current from arriving files."""
+"""Refresh the reporting model, run a query, balance CSV files, or keep a result current from arriving files."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from lanemark.catalog import MERGES, QUERIES
 from lanemark.jobs.refresh import control_totals, published_model, refresh
+from lanemark.jobs.star_files import LAYOUTS, balance_star
 from lanemark.params import Params
 from lanemark.plans.model import FreightModel
+from lanemark.reports.selection import selected
 from lanemark.session import get_session
 from lanemark.sources.warehouse import Warehouse
 from lanemark.streaming.runner import follow_inbox
@@ -43,6 +46,10 @@ def _query(options: argparse.Namespace) -> None:
     model, query = _model(options), QUERIES[options.name]
     if options.published:
         model = published_model(model, Warehouse(model.spark, options.published))
+    if options.where:
+        if query.__module__ != "lanemark.reports.queries":
+            raise SystemExit(f"--where filters reports, and {options.name} is none")
+        model = selected(model, options.where)
     if "target_dir" in inspect.signature(query).parameters:
         result = query(model.spark, model, target_dir=options.target)
     elif options.target:
@@ -52,15 +59,26 @@ def _query(options: argparse.Namespace) -> None:
     result.show(options.show, truncate=40)
 
 
+def _balance_files(options: argparse.Namespace) -> None:
+    spark, paths = get_session(), {name: path for name in LAYOUTS if (path := getattr(options, name))}
+    result = balance_star(spark, paths, _params(options), options.single_line)
+    if options.target:
+        result = Warehouse(spark, options.target)["star_file_balance"].replace(result)
+    result.show(options.show, truncate=40)
+
+
 def _follow(options: argparse.Namespace) -> None:
     model = _model(options)
-    merge = MERGES[options.name].open(model.spark, model, target_dir=options.target)
+    merge = MERGES[options.name].open(model.spark, model, None, options.target, options.keep_versions)
     follow_inbox(merge, options.inbox, options.every, options.max_files).awaitTermination()
 
 
 def _model(options: argparse.Namespace) -> FreightModel:
-    params = Params(**{field.name: getattr(options, field.name) for field in fields(Params) if field.name in options})
-    return FreightModel.open(get_session(), options.source, params)
+    return FreightModel.open(get_session(), options.source, _params(options))
+
+
+def _params(options: argparse.Namespace) -> Params:
+    return Params(**{field.name: getattr(options, field.name) for field in fields(Params) if field.name in options})
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -71,23 +89,49 @@ def _years(text: str) -> tuple[int, ...]:
     return tuple(map(int, _names(text)))
 
 
-def _model_options() -> argparse.ArgumentParser:
-    model = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
-    model.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
-    model.add_argument("--markets", type=_names, metavar="A,B")
-    model.add_argument("--years", type=_years, metavar="2025,2026", help="years in which the orders were created")
-    model.add_argument("--excluded-document-types", type=_names, metavar="A,B")
-    model.add_argument("--as-of-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help="benchmarks end before it")
-    model.add_argument("--deviation-threshold", type=Decimal, metavar="EUR")
-    model.add_argument("--benchmark-grain", choices=("lane_month_stops", "route_month"))
-    model.add_argument("--missing-fleet-cost", choices=("zero", "null"))
-    model.add_argument("--no-order-lists", dest="with_order_lists", action="store_false")
-    return model
+def _day(text: str) -> date:
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+def _eur_rates(text: str) -> tuple[tuple[str, Decimal], ...]:
+    rates = {"EUR": "1"} | dict(entry.split("=") for entry in _names(text))
+    try:
+        return tuple((code, Decimal(rate)) for code, rate in rates.items())
+    except InvalidOperation as error:
+        raise argparse.ArgumentTypeError(f"a rate in {text} is no number") from error
+
+
+def _settings() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(add_help=False, argument_default=argparse.SUPPRESS)
+    scope = parser.add_argument_group("scope and rules")
+    scope.add_argument("--markets", type=_names, metavar="A,B")
+    scope.add_argument("--years", type=_years, metavar="2025,2026", help="years in which the orders were created")
+    scope.add_argument("--document-categories", type=_names, metavar="A,B")
+    scope.add_argument("--excluded-document-types", type=_names, metavar="A,B")
+    scope.add_argument("--as-of-date", type=_day, metavar="YYYY-MM-DD|today", help="benchmarks end before it")
+    scope.add_argument("--eur-rates", type=_eur_rates, metavar="PLN=0.22,HUF=0.00254", help="EUR per unit")
+    scope.add_argument("--deviation-threshold", type=Decimal, metavar="EUR")
+    scope.add_argument("--benchmark-grain", choices=("lane_month_stops", "route_month"))
+    scope.add_argument("--missing-fleet-cost", choices=("zero", "null"))
+    scope.add_argument("--no-order-lists", dest="with_order_lists", action="store_false")
+    fleet = parser.add_argument_group("the own fleet", "Patterns are those of SQL's LIKE.")
+    for name, meaning in {
+        "dedicated-carriers": "carrier ids that drive for the fleet only",
+        "shared-carriers": "carrier ids that count as fleet when a fleet truck is assigned",
+        "fleet-desks": "who is invited when an order is offered to the fleet directly",
+        "fleet-mode-patterns": "transport modes of fleet orders",
+        "fleet-carrier-patterns": "carrier codes of fleet orders",
+        "fleet-resource-patterns": "the fleet's trucks, in lower case",
+    }.items():
+        fleet.add_argument(f"--{name}", type=_names, metavar="A,B", help=meaning)
+    return parser
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lanemark", description=__doc__)
-    commands, on_model = parser.add_subparsers(required=True), [_model_options()]
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
+    commands, on_model = parser.add_subparsers(required=True), [source, _settings()]
 
     commands.add_parser("list", help="name and describe all queries").set_defaults(run=_list)
 
@@ -99,15 +143,27 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("query", parents=on_model, help="run one query")
     command.add_argument("name", choices=QUERIES, metavar="NAME")
     command.add_argument("--published", help="build on the tables that a refresh published in this folder")
+    command.add_argument("--where", metavar="SQL", help="report only on the orders that meet this condition")
     command.add_argument("--target", help="publish the whole result in this folder")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.set_defaults(run=_query)
 
+    command = commands.add_parser("balance-files", parents=[_settings()], help="balance orders given as CSV files")
+    for name in LAYOUTS:
+        columns = ", ".join(column.split()[0] for column in re.split(r",\s", LAYOUTS[name]))
+        command.add_argument(f"--{name}", required=name in ("orders", "benchmarks"), metavar="CSV", help=columns)
+    command.add_argument("--single-line", type=_names, default=(), metavar="orders", help="parts that can be split")
+    command.add_argument("--target", help="publish the whole result in this folder")
+    command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+    command.set_defaults(run=_balance_files)
+
     command = commands.add_parser("follow", parents=on_model, help="keep a result current from arriving files")
     command.add_argument("name", choices=MERGES)
     command.add_argument("--inbox", required=True, help="folder with one subfolder of Parquet files per streamed table")
     command.add_argument("--target", required=True, help="the result, its state and its progress go to live/NAME here")
     command.add_argument("--every", metavar="'5 minutes'", help="keep running; by default stop when caught up")
     command.add_argument("--max-files", type=int, help="most files of a table in one batch")
+    command.add_argument("--keep-versions", type=int, metavar="N", help="remove this run's files that are older")
+    command.add_argument("--key-block-digits", type=int, default=argparse.SUPPRESS, help="a block holds 10^N keys")
     command.set_defaults(run=_follow)
     return parser

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.operators.checks import require_key
+from lanemark.plans.scope import LANE
 from lanemark.sources.csv import read_csv
 from lanemark.sources.schemas import SCHEMAS
 from lanemark.sources.warehouse import Warehouse
@@ -15,10 +16,10 @@ def load_dimensions(warehouse: Warehouse, route_files: str, carrier_files: str)
     """Publish ``dim_route`` and ``dim_carrier`` and return the members of both.
 
     Records that do not fit the schema go to ``malformed_dimension_records``. If a key is missing or repeated in
-    either dimension, neither is published.
+    either dimension, neither is published. Files kept for a reporting tool may lack the source system's ids.
     """
-    routes = read_csv(warehouse.spark, route_files, SCHEMAS["dim_route"])
-    carriers = read_csv(warehouse.spark, carrier_files, SCHEMAS["carrier_master"])
+    routes = read_csv(warehouse.spark, route_files, SCHEMAS["dim_route"], optional=LANE)
+    carriers = read_csv(warehouse.spark, carrier_files, SCHEMAS["carrier_master"], optional=["carrier_id"])
     warehouse["malformed_dimension_records"].replace(routes.malformed.unionByName(carriers.malformed))
     require_key(routes.rows, ["route_key"], "dim_route")
     require_key(carriers.rows, ["carrier_key"], "dim_carrier")

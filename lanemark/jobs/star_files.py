@@ -6,7 +6,7 @@ made elsewhere can therefore be balanced by the same rules.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,17 +77,25 @@ def export_star(model: FreightModel, folder: str) -> dict[str, list[str]]:
     return paths
 
 
-def read_part(spark: SparkSession, name: str, path: str | list[str]) -> DataFrame:
+def read_part(spark: SparkSession, name: str, path: str | list[str], single_line: bool = False) -> DataFrame:
     """One part of the star. A malformed record, or a key that is missing or repeated, stops the job."""
-    rows = spark.read.schema(LAYOUTS[name]).options(**READ_OPTIONS).csv(path)
+    rows = spark.read.schema(LAYOUTS[name]).options(**READ_OPTIONS).csv(path, multiLine=not single_line)
     if name in _KEYS:
         require_key(rows, _KEYS[name], name)
     return rows
 
 
-def balance_star(spark: SparkSession, paths: Mapping[str, str | list[str]], params: Params) -> DataFrame:
-    """Each order's balance against its route and month, with the attributes of all four dimensions."""
-    parts = {name: read_part(spark, name, paths[name]) for name in LAYOUTS}
+def balance_star(
+    spark: SparkSession, paths: Mapping[str, str | list[str]], params: Params, single_line: Collection[str] = ()
+) -> DataFrame:
+    """Each of the ``orders`` balanced against its ``benchmarks``, with the attributes of all other parts in ``paths``.
+
+    A file whose values may hold line feeds has to be read by one task. Name the parts that have none in
+    ``single_line``, and many tasks share each of their files.
+    """
+    if unknown := {*paths, *single_line} - LAYOUTS.keys():
+        raise ValueError(f"the star has no parts named {sorted(unknown)}")
+    parts = {name: read_part(spark, name, path, name in single_line) for name, path in paths.items()}
 
     def with_part(rows: DataFrame, name: str) -> DataFrame:
         return skew_join(rows, parts[name].drop("is_fallback"), _KEYS[name], "left")
@@ -95,5 +103,6 @@ def balance_star(spark: SparkSession, paths: Mapping[str, str | list[str]], para
     orders = parts["orders"].withColumns({"calendar_date": F.col("ship_date"), "year_month": month_of("ship_date")})
     balances = with_balance(with_part(orders, "benchmarks"), params)
     for dimension in ("routes", "carriers", "rules", "calendar"):
-        balances = with_part(balances, dimension)
+        if dimension in parts:
+            balances = with_part(balances, dimension)
     return balances.drop("calendar_date")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lanemark.sources.scratch import materialize
 
@@ -28,17 +30,22 @@ class CsvLoad(NamedTuple):
     malformed: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> CsvLoad:
+def read_csv(spark: SparkSession, path: str, schema: str, optional: Collection[str] = ()) -> CsvLoad:
     """Read files against a declared schema, and set records that do not fit it aside as ``(file, record)``.
 
+    The ``optional`` columns are null if the header does not name them.
+
     A byte order mark is skipped and empty text becomes null. Where a file has Windows line ends, Spark's parser turns
     those inside values into line feeds too.
     """
-    reader = spark.read.schema(f"{schema}, {_RAW} string").options(**READ_OPTIONS)
+    declared = StructType.fromDDL(schema)
+    absent = set(optional) - set(spark.read.options(**READ_OPTIONS).csv(path).columns if optional else ())
+    present = StructType([field for field in declared if field.name not in absent])
+    reader = spark.read.schema(present.add(_RAW, "string")).options(**READ_OPTIONS)
     records = reader.csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=_RAW)
     # Spark judges a record only by the columns that a query asks for, so all are parsed once, before any is picked.
     records = materialize(records.withColumn("_file", F.col("_metadata.file_path")))
     return CsvLoad(
-        rows=records.where(F.isnull(_RAW)).drop(_RAW, "_file"),
+        rows=records.where(F.isnull(_RAW)).to(declared),
         malformed=records.where(F.isnotnull(_RAW)).select(F.col("_file").alias("file"), F.col(_RAW).alias("record")),
     )

@@ -1,12 +1,15 @@
 import shutil
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from lanemark import Warehouse
 from lanemark.catalog import MERGES, QUERIES
 from lanemark.cli import main
-from tests.builders import CONTRACT, Freight
+from lanemark.jobs.star_files import LAYOUTS
+from tests.builders import CONTRACT, Freight, at
 
 
 @pytest.fixture
@@ -40,3 +43,55 @@ def test_follow_catches_up_with_the_inbox(spark, source, tmp_path):
     main(["follow", "latest_tendering_type", *folders, "--markets", "MARKET_09"])
     [order] = MERGES["latest_tendering_type"].open(spark, source, target_dir=target).read().collect()
     assert (order.order_id, order.is_non_spot) == ("outside", True)
+
+
+def published(spark, tmp_path, *arguments):
+    """The rows that a query publishes."""
+    main(["query", *arguments, "--target", str(tmp_path / "published")])
+    return Warehouse(spark, str(tmp_path / "published"))[arguments[0]].read().collect()
+
+
+def test_the_as_of_date_can_move_with_the_calendar_and_rates_can_be_set(spark, tmp_path):
+    freight = Freight()
+    for days in (-2, 2):
+        freight.charge(freight.order(f"in {days} days", ship_date=date.today() + timedelta(days)), 100_000, "HUF")
+    settings = ["--source", freight.write(tmp_path / "source"), "--as-of-date", "today", "--eur-rates", "HUF=0.00254"]
+    [charge] = published(spark, tmp_path, "base_freight_charges", *settings)
+    assert (charge.freight_order_number, charge.target_amount_eur) == ("in -2 days", 254)
+
+
+def test_the_fleet_can_be_named(spark, tmp_path):
+    freight = Freight()
+    order = freight.order("O", transport_mode="OWN ROAD")
+    freight.assign(order, at("10:00:00"), "EXT_1")
+    freight.assign(order, at("11:00:00"), "OUR_TRUCKS")
+    fleet = ["--fleet-mode-patterns", "OWN %", "--dedicated-carriers", "OUR_TRUCKS"]
+    [takeover] = published(spark, tmp_path, "fleet_takeovers", "--source", freight.write(tmp_path / "source"), *fleet)
+    assert takeover.final_carrier_id == "OUR_TRUCKS"
+
+
+def test_any_report_takes_a_filter(spark, tmp_path):
+    freight = Freight()
+    for destination, region in (("B", "East"), ("C", "West")):
+        freight.contract(freight.route("A", destination, operating_region=region), 1200)
+        for month in (3, 4):
+            freight.fleet_order(f"{region} {month}", destination_location_id=destination, ship_date=date(2025, month, 1))
+    where = ["--source", freight.write(tmp_path / "source"), "--where", "operating_region = 'East' AND ship_month > '2025-03'"]
+    assert [row[:4] for row in published(spark, tmp_path, "trend_monthly", *where)] == [("2025-04", 1, 1, 200)]
+    assert len(published(spark, tmp_path, "cheapest_contract_baseline", *where)) == 1
+    with pytest.raises(SystemExit, match="filters reports"):
+        main(["query", "order_scope", *where])
+
+
+def test_files_made_elsewhere_are_balanced(spark, tmp_path):
+    records = {
+        "orders": "1,O1,7,3,2026-01-01,MARKET_01,Spot,,500,1000.00,,,",
+        "benchmarks": "7,2026-01,1250.50,1100.00,4,9",
+        "carriers": "3,Made-up Haulage,External Carrier",
+    }
+    for name, record in records.items():
+        (tmp_path / name).write_text(f"{','.join(StructType.fromDDL(LAYOUTS[name]).names)}\n{record}")
+    files = [f"--{name}={tmp_path / name}" for name in records]
+    main(["balance-files", *files, "--single-line", "orders", "--target", str(tmp_path)])
+    [order] = Warehouse(spark, str(tmp_path))["star_file_balance"].read().collect()
+    assert (order.cost_balance, order.carrier_name) == (Decimal("250.50"), "Made-up Haulage")

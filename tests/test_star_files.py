@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from lanemark import Params
-from lanemark.jobs.star_files import LAYOUTS, balance_star
+from lanemark.jobs.star_files import LAYOUTS, balance_star, read_part
 from lanemark.operators.checks import DataError
 
 RECORDS = {
@@ -44,3 +44,11 @@ def test_orders_are_balanced_and_labelled_from_the_files(balance):
 def test_two_benchmarks_for_one_route_and_month_stop_the_job(balance):
     with pytest.raises(DataError, match="benchmarks"):
         balance(benchmarks=RECORDS["benchmarks"] * 2)
+
+
+def test_a_large_file_without_line_feeds_in_its_values_is_read_by_many_tasks(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "10k"})
+    header = ",".join(StructType.fromDDL(LAYOUTS["orders"]).names)
+    (path := tmp_path / "orders.csv").write_text("\n".join([header, *RECORDS["orders"] * 500]))
+    orders = read_part(spark, "orders", str(path), single_line=True)
+    assert orders.count() == 1500 and orders.selectExpr("spark_partition_id()").distinct().count() > 5
