@@ -20,7 +20,7 @@ UNOPENED = "unopened"
 
 
 class Rule(NamedTuple):
-    """A match of ``pattern`` is a secret if its group ``value``, where it has one, is at least ``shortest`` long."""
+    """The secret is a match of ``pattern``, or its group ``value`` if it has one, of at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -53,8 +53,9 @@ def find_secrets(text: str, budget: int = DECODING_BUDGET) -> list[Finding]:
             continue
         for rule in RULES:
             for match in re.finditer(rule.pattern, layer.text, re.ASCII):
-                if len(match[match.lastgroup or 0]) >= rule.shortest:
-                    found.setdefault((rule.kind, *layer.origin(*match.span())), layer.encodings())
+                start, end = match.span(match.lastgroup or 0)
+                if end - start >= rule.shortest:
+                    found.setdefault((rule.kind, *layer.origin(start, end)), layer.encodings())
     findings = [Finding(*span, encodings) for span, encodings in found.items()]
     return sorted(findings, key=lambda finding: (finding.start, _PLACE_OF_KIND[finding.kind], finding.end))
 

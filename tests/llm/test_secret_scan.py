@@ -40,13 +40,13 @@ def spans(text, **options):
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('🙂 API_Key" : "madeupmadeup"', [("assign", 2, 26)]),
+        ('🙂 API_Key" : "madeupmadeup"', [("assign", 14, 26)]),
         ("password=madeupmadeu", []),
         ("token=token = madeupmadeup", []),
         ("to\N{KELVIN SIGN}en=madeupmadeup", []),
         (f"{KEY[:17]} {KEY[:18]}", [("access", 18, 36)]),
         (f"{'a' * 15} {'a' * 16} {'A' * 16}", [("hex", 16, 32)]),
-        (f"secret={'0' * 16}", [("assign", 0, 23), ("hex", 7, 23)]),
+        (f"secret={'0' * 16}", [("assign", 7, 23), ("hex", 7, 23)]),
     ],
 )
 def test_the_rules_on_plain_text(text, expected):
@@ -66,8 +66,7 @@ def test_any_nesting_is_unwrapped_and_mapped_into_the_wrapped_span(inner, outerm
 @pytest.mark.parametrize(
     ("wrapped", "kind", "encodings"),
     [
-        (quote(quote("token = 'madeupmadeup")), "assign", ["url", "url"]),
-        (quote_plus("token = 'madeupmadeup"), "assign", ["form"]),
+        (KEY.replace("A", "%2541"), "access", ["url", "url"]),
         (KEY.replace("K", "\\u004b").replace("P", "&#80;"), "access", ["unicode"]),
         (KEY.replace("K", "\N{FULLWIDTH LATIN CAPITAL LETTER K}\N{ZERO WIDTH SPACE}"), "access", ["unicode"]),
         ("path/" + base64.urlsafe_b64encode(KEY.encode()).decode().rstrip("="), "access", ["base64"]),
@@ -79,6 +78,13 @@ def test_spans_point_to_the_original_characters(wrapped, kind, encodings):
     assert find_secrets(f"é %C3%A9 &#33; {wrapped} %21") == [(kind, 15, 15 + len(wrapped), encodings)]
 
 
+@pytest.mark.parametrize(("escape", "encoding"), [(quote, "url"), (quote_plus, "form")])
+def test_a_value_is_found_where_only_its_assignment_is_escaped(escape, encoding):
+    text = escape("token = 'madeupmadeup'")
+    [(kind, start, end, encodings)] = find_secrets(text)
+    assert (kind, text[start:end], encodings) == ("assign", "madeupmadeup", [encoding])
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     monkeypatch.setattr(layers, "_decompress", lambda kind, data, start, limit: (data, len(data)))
     text = base64.b64encode(gzip.compress(b"", mtime=0)).decode()
@@ -102,14 +108,14 @@ def test_odd_rows_are_scanned_and_only_secrets_are_redacted(spark):
     assert [row.doc_id for row in scanned if row.secrets] == [60] and len(scanned) == len(odd_rows()) + 1
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert_same_rows(redacted.select("doc_id", "text").collect(), [*odd_rows(), (60, "[SECRET] and é [SECRET].")])
+    assert_same_rows(redacted.select("doc_id", "text").collect(), [*odd_rows(), (60, "secret=[SECRET] and é [SECRET].")])
     assert scan_secrets(docs.limit(0)).collect() == redact_secrets(docs.limit(0)).collect() == []
 
 
 def test_the_query_counts_plain_secrets_and_lists_all(spark, tmp_path):
     rows = [(1, None), (2, f"%41{KEY[1:]} secret={'0' * 16}")]
     frame(spark, "doc_id long, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
-    plain = "assign:25:48,hex:32:48"
+    plain = "assign:32:48,hex:32:48"
     assert by(secret_findings(spark, str(tmp_path)), "doc_id") == {
         1: (1, 0, 0, 0, sha256(b"").hexdigest(), ""),
         2: (2, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"access:0:24,{plain}"),
