@@ -26,6 +26,7 @@ UNDETERMINED = "und"
 
 # The n-gram length under which whole words are filed.
 _WORDS = 0
+_LONGEST_WORD = 48
 # The log10 frequency assumed for a feature that a language lacks.
 _UNSEEN = -7.0
 
@@ -99,7 +100,7 @@ def fit_language_model(
 
     At most ``docs_per_language`` ids of each language are read, those with the smallest hash. The model holds at most
     ``max_entries`` frequencies, which bounds what is collected and broadcast: every language keeps an equal number of
-    its most frequent words, and of its n-grams of each length. The words that it leaves out are scored by backoff.
+    its most frequent words of up to 48 letters, and of its n-grams of each length. All other words are scored by backoff.
     """
     labelled = docs.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), text_or_empty())
     labelled = labelled.where(F.isnotnull("lang"))
@@ -167,6 +168,7 @@ def _count_features(words: DataFrame, longest_ngram: int) -> DataFrame:
     by_length = F.array(F.array("word"), F.regexp_extract_all("word", F.lit("(?s)(.)")), *longer)
     features = words.select("lang", "count", F.posexplode(by_length).alias("length", "features"))
     features = features.select("lang", "length", F.explode("features").alias("feature"), "count")
+    features = features.where(F.length("feature") <= _LONGEST_WORD)
     return features.groupBy("lang", "length", "feature").agg(F.sum("count").alias("count"))
 
 
