@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 from lanemark import FreightModel, sql_specs
-from lanemark.sources.schemas import SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -22,12 +21,11 @@ def _spark_type(duckdb_type: str) -> str:
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the source tables as views."""
+    """An in-process DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(source_dir, f"{name}.parquet")
+    for path in Path(source_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
