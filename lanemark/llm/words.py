@@ -13,6 +13,8 @@ from xxhash import xxh3_64_intdigest
 
 from lanemark.llm.arrays import GOLDEN, binary_array, flat_bytes, list_array, mix, offsets_of
 
+_LONGEST_KEPT_WORD = 40
+
 
 @dataclass(frozen=True)
 class Words:
@@ -77,8 +79,8 @@ def longer_ngrams(ngrams: np.ndarray, words: np.ndarray, length: int) -> np.ndar
 class TokenCache:
     """Turns words into token ids, asking ``encode`` only about words that it has not kept from an earlier batch.
 
-    ``encode`` returns each word's ids as the bytes of 32-bit integers. Beyond ``capacity`` words the later half is
-    forgotten; frequent words come early and so stay.
+    ``encode`` returns each word's ids as the bytes of 32-bit integers. Only short words are kept, and beyond
+    ``capacity`` of them the later half is forgotten; frequent words come early and so stay.
     """
 
     def __init__(self, encode: Callable[[Sequence[bytes]], Sequence[bytes]], capacity: int = 600_000):
@@ -92,6 +94,7 @@ class TokenCache:
         encoded = np.fromiter(map(self._known.get, spelled), object, len(spelled))
         new = np.flatnonzero(np.equal(encoded, None))
         encoded[new] = np.fromiter(self._encode(spelled[new]), object, len(new))
+        new = new[pc.binary_length(words.vocabulary).to_numpy()[new] <= _LONGEST_KEPT_WORD]
         self._known.update(zip(spelled[new], encoded[new]))
         if len(self._known) > self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
