@@ -104,7 +104,8 @@ def unwrap(text: str, budget: int) -> Iterator[tuple[Layer, bool]]:
     """The text and all layers within it, until decoding gives nothing new, each with whether it could be opened.
 
     A layer is skipped if the same content has come from the same span before, which ends cycles and merges decodings
-    that commute. Once the layers add up to ``budget`` characters, further ones are reported as not opened.
+    that commute. A layer that would take them beyond ``budget`` characters is reported as not opened. Trying it costs
+    half of what is left, so that many such layers together take no longer than two.
     """
     worklist = deque([Layer(text)])
     seen = {(xxh3_128_digest(_to_bytes(text)), (0, len(text)))}
@@ -117,6 +118,7 @@ def unwrap(text: str, budget: int) -> Iterator[tuple[Layer, bool]]:
                 continue
             seen.add(identity)
             if len(inner.text) > budget:
+                budget //= 2
                 yield inner, False
             else:
                 budget -= len(inner.text)
