@@ -98,20 +98,18 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null label or without a letter teach nothing.
 
-    At most ``docs_per_language`` ids of each language are read, those with the smallest hash. The model holds at most
+    At most ``docs_per_language`` distinct rows of each language are used, drawn by their hash. The model holds at most
     ``max_entries`` frequencies, which bounds what is collected and broadcast: every language keeps an equal number of
     its most frequent words of up to 48 letters, and of its n-grams of each length. All other words are scored by backoff.
     """
-    labelled = docs.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("draw"), text_or_empty())
-    labelled = labelled.where(F.isnotnull("lang"))
-    drawn = first_rows(labelled.select("lang", "draw"), ["lang"], ["draw"], docs_per_language)
+    labelled = docs.select("doc_id", F.col("lang").cast("string"), text_or_empty()).where(F.isnotnull("lang"))
     with workspace(docs.sparkSession) as work:
-        last_drawn = work.store(drawn.groupBy("lang").agg(F.max("draw").alias("last")).coalesce(1))
-        sample = skew_join(labelled, last_drawn, "lang").where(F.col("draw") <= F.col("last"))
-        words = map_slices(sample.select("lang", "text"), "text", _count_words, "lang string, word string, count long")
+        sizes = work.store(labelled.groupBy("lang").agg(F.approx_count_distinct("doc_id").alias("ids")).coalesce(1))
+        sample = _sample(labelled, sizes, docs_per_language)
+        words = map_slices(sample, "text", _count_words, "lang string, word string, count long")
         words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
         features = work.store(_count_features(words, longest_ngram))
-        per_table = max_entries // (max(last_drawn.count(), 1) * (longest_ngram + 1))
+        per_table = max_entries // (max(sizes.count(), 1) * (longest_ngram + 1))
         entries = _most_frequent(features, per_table).toArrow()
     tables = {
         length: _frequencies(entries.filter(pc.field("length") == length))
@@ -131,6 +129,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return annotate(docs, text_or_empty(), lambda: shared.value.predict, "lang_pred string, score double, n_words long")
 
 
+def _sample(labelled: DataFrame, sizes: DataFrame, per_language: int) -> DataFrame:
+    """Each language's rows with the smallest hashes. Only about twice as many as that pass on to be ranked."""
+    drawn = skew_join(labelled, sizes, "lang").withColumn("draw", F.xxhash64("doc_id", "text"))
+    drawn = drawn.where((F.col("draw") / 2.0**64 + 0.5) * F.col("ids") <= 2 * per_language + 30)
+    return first_rows(drawn.select("lang", "draw", "text").distinct(), ["lang"], ["draw"], per_language)
+
+
 def _letter_words(texts: pa.Array) -> Words:
     """Lower-case runs of letters with their combining marks."""
     between_words = r"^\p{M}\P{L}*|[^\p{L}\p{M}]\P{L}*"
