@@ -27,6 +27,10 @@ from lanemark.llm.words import TokenCache, Words, id_column, id_type
 
 SPACE = "▁"
 
+# A text grows several times over on its way to ids and back. These two keep a worker at about 200 MB.
+_SLICE_BYTES = 1 << 20
+_CACHED_WORDS = 300_000
+
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
     """The ordinary pieces of a model, which stand for themselves in a text, with their scores."""
@@ -124,30 +128,35 @@ class PieceEncoder:
 _encoder_of = lru_cache(1)(PieceEncoder)
 
 
-def encode_pieces(docs: DataFrame, model_file: str | Path, *, framed: bool = True, raw: bool = False) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_file: str | Path, *, framed: bool = True, raw: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Add ``ids`` and ``n_tokens`` for the whole ``text`` of every row, without a shuffle.
 
     The model must be of merge type with byte fallback. With ``framed`` the ids start with the begin id and close with
     the end id; a null or empty text has no others. With ``raw`` they are one binary value of little-endian 32-bit
-    integers instead of an array.
+    integers instead of an array. ``round_trip`` also adds what :func:`decode_pieces` would, in the same pass, which
+    saves a second Python worker per task.
     """
     model_proto = Path(model_file).read_bytes()
     model = SentencePieceProcessor(model_proto=model_proto)
     if not model.is_byte(model.piece_to_id("<0x00>")):
         raise ValueError("only models with byte fallback can be encoded")
-    start = partial(_start_encoding, model_proto, framed, raw)
-    return annotate(docs, text_or_empty(), start, f"ids {id_type(raw)}, n_tokens long")
+    start = partial(_start_encoding, model_proto, framed, raw, round_trip)
+    ddl = f"ids {id_type(raw)}, n_tokens long" + (", decoded string" if round_trip else "")
+    return annotate(docs, text_or_empty(), start, ddl, _SLICE_BYTES)
 
 
-def _start_encoding(model_proto: bytes, framed: bool, raw: bool) -> Callable[[pa.Array], Columns]:
+def _start_encoding(model_proto: bytes, framed: bool, raw: bool, round_trip: bool) -> Callable[[pa.Array], Columns]:
     encoder = _encoder_of(model_proto)
-    cache = TokenCache(encoder.encode_words)
+    cache, decode = TokenCache(encoder.encode_words, _CACHED_WORDS), _start_decoding(model_proto)
 
     def encode(texts: pa.Array) -> Columns:
         ids, offsets = cache.ids(encoder.words(texts))
         if framed:
             ids, offsets = encoder.framed(ids, offsets)
-        return {"ids": id_column(ids, offsets, raw), "n_tokens": np.diff(offsets)}
+        column = id_column(ids, offsets, raw)
+        return {"ids": column, "n_tokens": np.diff(offsets), **(decode(column) if round_trip else {})}
 
     return encode
 

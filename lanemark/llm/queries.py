@@ -10,7 +10,7 @@ from lanemark.llm.decontamination import find_contamination
 from lanemark.llm.jaccard import jaccard_components
 from lanemark.llm.language import fit_language_model, identify_languages
 from lanemark.llm.likelihood import Lattice, score_documents
-from lanemark.llm.pieces import decode_pieces, encode_pieces
+from lanemark.llm.pieces import encode_pieces
 from lanemark.llm.repeats import remove_repeats
 from lanemark.llm.search import quantize, top_k
 from lanemark.llm.secret_scan import RULES, scan_secrets
@@ -103,7 +103,7 @@ def shingle_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    rows = decode_pieces(encode_pieces(_documents(spark, corpus_dir), model, raw=True), model)
+    rows = encode_pieces(_documents(spark, corpus_dir), model, raw=True, round_trip=True)
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return rows.select("doc_id", "n_tokens", *digests)
 

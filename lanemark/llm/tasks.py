@@ -109,7 +109,9 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], d
     return rows.groupBy(key).applyInArrow(over_group, ddl)
 
 
-def annotate(rows: DataFrame, value: Column, start: Callable[[], Callable[[pa.Array], Columns]], ddl: str) -> DataFrame:
+def annotate(
+    rows: DataFrame, value: Column, start: Callable[[], Callable[[pa.Array], Columns]], ddl: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``ddl``, computed from ``value``. Columns of the same name are replaced.
 
     Each task calls ``start`` once and passes its slices to the function that it returns. Only ``value`` travels to
@@ -121,7 +123,7 @@ def annotate(rows: DataFrame, value: Column, start: Callable[[], Callable[[pa.Ar
         work = None
         for column in columns:
             work = work or start()
-            for part in slices(column):
+            for part in slices(column, size):
                 yield to_batch(work(column[part]), schema).to_struct_array()
 
     ship_library(rows.sparkSession)
