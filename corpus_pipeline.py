@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lanemark.llm.decontamination import drop_contaminated
 from lanemark.llm.jaccard import drop_near_duplicates
 from lanemark.llm.language import fit_language_model, identify_languages
-from lanemark.llm.pieces import decode_pieces, encode_pieces
+from lanemark.llm.pieces import encode_pieces
 from lanemark.llm.queries import PIECE_MODEL, read_table
 from lanemark.llm.secret_scan import redact_secrets
 from lanemark.llm.tasks import text_or_empty, tokenizer_file
@@ -44,14 +44,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace plain and encoded credentials with a marker, and count ``n_chars`` anew. Every row stays."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace plain and encoded credentials with a marker and count ``n_chars`` anew. Other rows stay as they are."""
+    redacted = redact_secrets(docs.select("text", F.struct("*").alias("document")))
+    document, text = F.col("document"), F.col("text")
+    n_chars = F.when(text != document["text"], F.length(text)).otherwise(document["n_chars"])
+    return redacted.select(document.withField("text", text).withField("n_chars", n_chars).alias("new")).select("new.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document its ``ids`` with begin and end, and whether they decode to its text. A null text is empty."""
-    model = tokenizer_file(PIECE_MODEL)
-    rows = decode_pieces(encode_pieces(docs, model), model)
+    rows = encode_pieces(docs, tokenizer_file(PIECE_MODEL), round_trip=True)
     return rows.select("doc_id", "n_tokens", "ids", (F.col("decoded") == text_or_empty()).alias("is_lossless"))
 
 
