@@ -48,7 +48,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, folder)
     tokens = corpus_pipeline.tokenize(spark, docs, folder).collect()
     expected = {doc_id: content for doc_id, content, _ in rows[:4]} | {40: f"{text(6)} password=[SECRET]"}
     assert {row.doc_id: library.decode(row.ids) for row in tokens if row.is_lossless} == expected
-    assert all(row.n_chars == len(row.text) for row in docs.collect())
+    assert {row.doc_id: row.n_chars for row in docs.collect() if row.n_chars} == {40: len(expected[40])}
 
 
 def test_a_corpus_without_labels_keeps_all_documents_with_letters(spark, folder):
