@@ -7,8 +7,10 @@ executor can thus leave a stray file behind, but never one that a reader is told
 from __future__ import annotations
 
 import json
+import string
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby, pairwise
 from pathlib import Path
 
@@ -18,7 +20,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from lanemark.llm.arrays import flat_bytes, offsets_of
 from lanemark.llm.bit_packing import Documents, TokenFile, bits_for, write_token_file
@@ -36,22 +38,30 @@ class TextEncoder:
     """Encodes whole texts with a tokenizer of the tokenizers library, without adding special tokens.
 
     A plain byte-level tokenizer always starts a new token at a space or line feed that follows anything but white
-    space. Its texts are cut there, so that the library sees each distinct word once. Any other gets the texts uncut.
+    space, and at punctuation that follows a letter. Its texts are cut there, so that the library sees each distinct
+    word once. Any other tokenizer gets the texts uncut.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache = TokenCache(self._encode_words) if self._is_plain_byte_level() else None
-
-    def _is_plain_byte_level(self) -> bool:
-        splitter, added = self._tokenizer.pre_tokenizer, self._tokenizer.get_added_tokens_decoder().values()
+        added = list(self._tokenizer.get_added_tokens_decoder().values())
+        self._cache = TokenCache(self._encode_words) if self._is_plain_byte_level(added) else None
+        # Whether a word starts between two bytes. No cut may fall inside an added token.
+        punctuation = set(string.punctuation).difference(*(token.content for token in added))
+        self._cuts = np.zeros((256, 256), bool)
+        self._cuts[ord("!") :, list(b" \n")] = True
+        self._cuts[np.ix_(list(map(ord, string.ascii_letters)), list(map(ord, punctuation)))] = True
+
+    def _is_plain_byte_level(self, added: Sequence[AddedToken]) -> bool:
+        splitter = self._tokenizer.pre_tokenizer
         settings = json.loads(splitter.__getstate__()) if splitter is not None else {}
         return (
             settings.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
             and self._tokenizer.normalizer is None
-            and not any(token.lstrip or token.rstrip or any(map(str.isspace, token.content)) for token in added)
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and not any(character.isspace() for token in added for character in token.content)
         )
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +70,11 @@ class TextEncoder:
             rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.array([token for row in rows for token in row], np.int32), offsets_of(list(map(len, rows)))
         data, offsets = flat_bytes(texts)
-        starts_word = (data == ord(" ")) | (data == ord("\n"))
-        starts_word[1:] &= data[:-1] > ord(" ")
+        starts_word = np.zeros(len(data), bool)
+        starts_word[1:] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         # Every white space character beyond ASCII has one of these as its last byte but one.
-        starts_word[2:] &= (data[1:-1] < 0x80) | ~np.isin(data[:-2], [0x80, 0x81, 0x9A, 0xA0, 0xC2], kind="sort")
+        before = np.flatnonzero(starts_word[2:] & (data[1:-1] >= 0x80))
+        starts_word[before + 2] = ~np.isin(data[before], [0x80, 0x81, 0x9A, 0xA0, 0xC2])
         return self._cache.ids(Words.cut(data, offsets, starts_word))
 
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
@@ -77,6 +88,12 @@ class TextEncoder:
         return encoded
 
 
+# A Python worker serves many tasks, and keeps the words that it has encoded from one to the next.
+@lru_cache(1)
+def _encoder_of(definition: str) -> TextEncoder:
+    return TextEncoder(definition)
+
+
 def write_tokens(
     docs: DataFrame, tokenizer_file: str | Path, target_dir: str, *, end_id: int, ids_per_file: int = 1 << 26
 ) -> DataFrame:
@@ -98,10 +115,9 @@ def write_tokens(
     uri, schema = folder.uri, arrow_schema(_FILES)
 
     def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Documents]]:
-        encoder, written = None, 0
+        written = 0
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            encoder = encoder or TextEncoder(definition)
-            ids, offsets = encoder.encode(rows["text"])
+            ids, offsets = _encoder_of(definition).encode(rows["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             yield written // ids_per_file, Documents(pa.concat_arrays([rows["doc_id"]]), ids, offsets)
             written += len(ids)

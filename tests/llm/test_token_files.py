@@ -17,7 +17,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, odd_rows
 
 WHITE_SPACE = [character for character in map(chr, range(0x3001)) if character.isspace()]
-PARTS = st.sampled_from([" ", " ", "\n", "a", "é", "'s", "7", "<|endoftext|>"]) | st.sampled_from(WHITE_SPACE)
+PARTS = st.sampled_from([" ", " ", "\n", "a", "é", "'s", "7", ".", "|", "<|endoftext|>"]) | st.sampled_from(WHITE_SPACE)
 
 
 @pytest.fixture(scope="module")
