@@ -152,10 +152,8 @@ class Merge(ABC):
         if unexpected := deliveries.keys() - set(self.delivered):
             raise ValueError(f"{type(self).__name__} takes {list(self.delivered)}, not {sorted(unexpected)}")
         schemas = {name: StructType.fromDDL(SCHEMAS[name]) for name in self.delivered}
-        return {
-            name: deliveries[name].select(schema.names).to(schema) if name in deliveries else no_rows(self.spark, schema)
-            for name, schema in schemas.items()
-        }
+        empty = {name: no_rows(self.spark, schemas[name]) for name in schemas.keys() - deliveries.keys()}
+        return {name: (empty | deliveries)[name].select(schema.names).to(schema) for name, schema in schemas.items()}
 
 
 class RecomputingMerge(Merge):
@@ -216,6 +214,7 @@ class LateChargeMerge(ChargeMerge):
 
 
 FLEET_ORDERS = Prepared("order_key", lambda model: model.fleet_orders.select("order_key", "order_id"))
+POSITIONS = Prepared("change_number", lambda model: changes.tracked_positions(model.sources["change_position"]))
 
 
 class HeaderMerge(RecomputingMerge):
@@ -223,10 +222,7 @@ class HeaderMerge(RecomputingMerge):
 
     delivered = ("change_header",)
     fixed = ("transport_orders", "change_position")
-    prepared = {
-        "fleet_orders": FLEET_ORDERS,
-        "positions": Prepared("change_number", lambda model: changes.tracked_positions(model.sources["change_position"])),
-    }
+    prepared = {"fleet_orders": FLEET_ORDERS, "positions": POSITIONS}
     key = ("order_id",)
 
     def with_changes(self, delivery: FreightModel) -> FreightModel:

@@ -14,7 +14,7 @@ _PATH = ("origin", "target", "cost", "hops")
 
 
 def cheapest_paths(edges: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The least ``cost`` and its fewest ``hops`` for the ``wanted`` pairs that edges ``(origin, target, cost)`` connect.
+    """Over edges ``(origin, target, cost)``, the least ``cost`` and its fewest ``hops`` for each ``wanted`` pair.
 
     Bellman-Ford from all wanted origins at once: only paths that have just improved are extended, until none does. Once
     an origin has reached all its wanted targets, it keeps no other path that costs as much as the dearest of them. The

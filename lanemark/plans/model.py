@@ -35,8 +35,8 @@ class FreightModel:
     """Every step from the source tables to the cost balance as a lazy DataFrame.
 
     Reading an attribute only declares a plan, except that what a step would compute several times is stored first: the
-    fleet's changes for the earlier cost, and its orders for the fact. A step can be given instead of derived, usually as
-    a stored table, and all later steps then build on it.
+    fleet's changes for the earlier cost, and its orders for the fact. A step can be given instead of derived, usually
+    as a stored table, and all later steps then build on it.
     """
 
     def __init__(self, sources: Extracts, params: Params = DEFAULTS, **steps: DataFrame):
@@ -239,7 +239,9 @@ class FreightModel:
 
     @cached_property
     def cost_candidates(self) -> DataFrame:
-        model = self if self._given.keys() & _CHANGE_STEPS else self.using(timed_changes=materialize(self.timed_changes))
+        model = self
+        if not self._given.keys() & _CHANGE_STEPS:
+            model = self.using(timed_changes=materialize(self.timed_changes))
         return earlier_cost.cost_candidates(model.takeovers, model.timed_changes, self.params)
 
     @cached_property

@@ -75,8 +75,9 @@ def test_any_report_takes_a_filter(spark, tmp_path):
     for destination, region in (("B", "East"), ("C", "West")):
         freight.contract(freight.route("A", destination, operating_region=region), 1200)
         for month in (3, 4):
-            freight.fleet_order(f"{region} {month}", destination_location_id=destination, ship_date=date(2025, month, 1))
-    where = ["--source", freight.write(tmp_path / "source"), "--where", "operating_region = 'East' AND ship_month > '2025-03'"]
+            freight.fleet_order(region, destination_location_id=destination, ship_date=date(2025, month, 1))
+    condition = "operating_region = 'East' AND ship_month > '2025-03'"
+    where = ["--source", freight.write(tmp_path / "source"), "--where", condition]
     assert [row[:4] for row in published(spark, tmp_path, "trend_monthly", *where)] == [("2025-04", 1, 1, 200)]
     assert len(published(spark, tmp_path, "cheapest_contract_baseline", *where)) == 1
     with pytest.raises(SystemExit, match="filters reports"):

@@ -59,7 +59,8 @@ def test_a_repeated_or_missing_key_stops_the_load(load, tmp_path, keys):
 
 def test_files_without_the_ids_of_the_source_system_are_loaded(spark, empty, tmp_path):
     route_columns = [name for name in empty.sources["dim_route"].columns if not name.endswith("location_id")]
-    (routes := tmp_path / "routes.csv").write_text(f"{','.join(route_columns)}\n1,A-B,DE,PL,A,B,DE-PL,540,East,A to B")
-    (carriers := tmp_path / "carriers.csv").write_text("carrier_key,carrier_name,carrier_type\n2,Haul,Fleet", "utf-8-sig")
+    routes, carriers = tmp_path / "routes.csv", tmp_path / "carriers.csv"
+    routes.write_text(f"{','.join(route_columns)}\n1,A-B,DE,PL,A,B,DE-PL,540,East,A to B")
+    carriers.write_text("carrier_key,carrier_name,carrier_type\n2,Haul,Fleet", "utf-8-sig")
     members = load_dimensions(Warehouse(spark, str(tmp_path / "published")), str(routes), str(carriers)).collect()
     assert_same_rows(members, [("ROUTE", 1, "A-B", "A to B", "East", 540), ("CARRIER", 2, None, "Haul", "Fleet", None)])

@@ -64,8 +64,9 @@ def test_conversion_keeps_every_digit(spark, unknown_currency, unknown):
 
 
 def test_fine_exchange_rates_keep_every_digit(spark):
-    factor = money.eur_factor(F.col("currency"), [("HUF", Decimal("0.00254")), ("IDR", Decimal("0.00005731"))], "as_eur")
-    found = evaluate(spark, money.parse_amount(F.lit("12.3456789012")) * factor, "currency string", [("HUF",), ("IDR",)])
+    rates = [("HUF", Decimal("0.00254")), ("IDR", Decimal("0.00005731"))]
+    in_eur = money.parse_amount(F.lit("12.3456789012")) * money.eur_factor(F.col("currency"), rates, "as_eur")
+    found = evaluate(spark, in_eur, "currency string", [("HUF",), ("IDR",)])
     assert found == [Decimal("313.58024409048"), Decimal("7.07530857827772")]
 
 

@@ -67,8 +67,9 @@ def route_profitability(tables):
 
 @case
 def trend_monthly(tables):
-    for balance, shipped in [(10, "2024-12-31"), (None, "2025-01-01"), (7, "2025-02-01"), (-4, "2025-12-01"), (9, None)]:
+    for balance, shipped in [(10, "2024-12-31"), (None, "2025-01-01"), (7, "2025-02-01"), (-4, "2025-12-01")]:
         tables.fact(balance, shipped=shipped)
+    tables.fact(9, shipped=None)
     return [
         ("2024-12", 1, 1, "10", None, None, "10"),
         ("2025-01", 1, 0, "0", "-10", None, "0"),
@@ -145,12 +146,16 @@ def route_tooltips(tables):
         tables.fact(balance, 1, shipped)
     for route in (1, 1, 1, 1, 2, None):
         tables.fact(None, route)
-    return [(1, 8, day("2026-07-01"), 0.5, 2, 1, ["-3", "0", "0", "0", "0", "-3"]), (2, 1, None, None, None, 6, ["0"] * 6)]
+    return [
+        (1, 8, day("2026-07-01"), 0.5, 2, 1, ["-3", "0", "0", "0", "0", "-3"]),
+        (2, 1, None, None, None, 6, ["0"] * 6),
+    ]
 
 
 @case
 def route_loss_streaks(tables):
-    months = {"2024-11": [-1], "2024-12": [-7, 2], "2025-01": [-5], "2025-02": [3, -3], "2025-03": [-1], "2025-05": [-1]}
+    months = {"2024-11": [-1], "2024-12": [-7, 2], "2025-01": [-5], "2025-02": [3, -3]}
+    months |= {"2025-03": [-1], "2025-05": [-1]}
     for month, balances in months.items():
         for balance in balances:
             tables.fact(balance, 1, f"{month}-15")
@@ -163,7 +168,12 @@ def route_loss_streaks(tables):
 def loss_concentration(tables):
     for balance in (-5, -80, 0, -5, -10, 3, None):
         tables.fact(balance)
-    return [(2, "80", 1, "80", 0.8, "A"), (5, "10", 2, "90", 0.9, "B"), (1, "5", 3, "95", 0.95, "B"), (4, "5", 4, "100", 1, "C")]
+    return [
+        (2, "80", 1, "80", 0.8, "A"),
+        (5, "10", 2, "90", 0.9, "B"),
+        (1, "5", 3, "95", 0.95, "B"),
+        (4, "5", 4, "100", 1, "C"),
+    ]
 
 
 @case
@@ -254,7 +264,8 @@ def rolling_route_benchmarks(tables):
 @case
 def charge_outliers(tables):
     tables.route()
-    groups = {2023: [100, 101, 102, 9000], 2024: [100] * 4 + [9000], 2025: [49, 50, 90, 90, 95, 105, 110, 110, 150, 151]}
+    groups = {2023: [100, 101, 102, 9000], 2024: [100] * 4 + [9000]}
+    groups[2025] = [49, 50, 90, 90, 95, 105, 110, 110, 150, 151]
     for year, amounts in groups.items():
         for amount in amounts:
             tables.shipment(SPOT, f"{year}-06-01", amount)
@@ -274,7 +285,8 @@ def clipped_benchmark_rates(tables):
 @case
 def spot_premium(tables):
     tables.route()
-    for month, spot, contract in [(1, [120, 140], 100), (2, [230], 200), (3, [90], 100), (4, [100], 100), (5, [900], 0)]:
+    months = [([120, 140], 100), ([230], 200), ([90], 100), ([100], 100), ([900], 0)]
+    for month, (spot, contract) in enumerate(months, 1):
         tables.shipment(CONTRACT, f"2025-0{month}-01", contract)
         for amount in spot:
             tables.shipment(SPOT, f"2025-0{month}-01", amount)
@@ -302,9 +314,10 @@ def contract_rate_compliance(tables):
         tables.shipment(CONTRACT, "2025-03-10", amount, number=amount)
     tables.shipment(CONTRACT, "2025-04-01", 1, 2, number="expired")
     tables.shipment(SPOT, "2025-03-10", 1)
+    contract = amendment["contract_key"], "1000"
     return [
         *(
-            (amount, 1, SHIP_DATE, "EXT_1", amount, amendment["contract_key"], "1000", str(Decimal(amount) - 1000), status)
+            (amount, 1, SHIP_DATE, "EXT_1", amount, *contract, str(Decimal(amount) - 1000), status)
             for amount, status in billed.items()
         ),
         ("expired", 1, day("2025-04-01"), "EXT_1", "3", None, None, None, "NO_CONTRACT"),
@@ -316,8 +329,9 @@ def carrier_scorecard(tables):
     step = tables.tender_step(tables.order("O"))
     both, prompt, too_early, _ = (tables.request(step) for _ in range(4))
     tables.add("tendering_requests", **both)
-    for request, status, time in [(both, "REJECTED", "08:00:05"), (both, "AWARDED", "09:00:00"), (prompt, None, "08:00:00")]:
-        tables.respond(request, status, when=at(time))
+    tables.respond(both, "REJECTED", when=at("08:00:05"))
+    tables.respond(both, "AWARDED", when=at("09:00:00"))
+    tables.respond(prompt, None, when=at("08:00:00"))
     tables.respond(too_early, "awarded", when=at("07:59:59"))
     tables.request({}, None)
     return [("EXT_1", "SPOT", 4, 3, 1, 1, 0.25, 2.5), (None, None, 1, 0, 0, 0, 0, None)]
@@ -380,7 +394,8 @@ def daily_carrier_holdings(tables):
         tables.assign(order, datetime.fromisoformat(f"2025-03-{moment}"), carrier)
     tables.taken_over("shipped next day", ship_date=day("2025-03-06"))
     tables.taken_over("never shipped", ship_date=None)
-    held = [(5, "EXTERNAL", 1), (6, "EXTERNAL", 1), (6, "FLEET", 1), (7, "BLANK", 0), (8, "UNPROVEN", 1), (9, "UNPROVEN", 1)]
+    held = [(5, "EXTERNAL", 1), (6, "EXTERNAL", 1), (6, "FLEET", 1), (7, "BLANK", 0)]
+    held += [(8, "UNPROVEN", 1), (9, "UNPROVEN", 1)]
     return [(date(2025, 3, number), holder, 1, carriers) for number, holder, carriers in held]
 
 
@@ -432,7 +447,8 @@ def change_chain_breaks(tables):
 
 @case
 def location_name_conflicts(tables):
-    tables.order("round trip", destination_location_id="A", source_location_name="aton", destination_location_name="aton")
+    both_ends = {"source_location_name": "aton", "destination_location_name": "aton"}
+    tables.order("round trip", destination_location_id="A", **both_ends)
     for name in ("Aton", "Aton", "Aton ", None):
         tables.order("O", source_location_name=name)
     return [("A", "Aton", 2, 3, "Aton", True), ("A", "aton", 2, 3, "Aton", False), ("A", "Aton ", 1, 3, "Aton", False)]
@@ -498,6 +514,10 @@ def as_written(value):
     return f"{value.normalize():f}" if isinstance(value, Decimal) else value
 
 
+def as_typed(value, field):
+    return float(value) if field.dataType == DoubleType() and value is not None else value
+
+
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("cases")
@@ -509,10 +529,9 @@ def outcomes(request, spark, tmp_path_factory):
             columns = StructType.fromDDL(FACT).names
             model = model.using(fact=frame(spark, FACT, [tuple(map(row.get, columns)) for row in tables.facts]))
         result = QUERIES[name](spark, model)
-        doubles = [field.dataType == DoubleType() for field in result.schema]
         assert_same_rows(
             [as_written(list(row)) for row in result.collect()],
-            [[float(x) if is_double and x is not None else x for x, is_double in zip(row, doubles)] for row in expected],
+            [[as_typed(*pair) for pair in zip(row, result.schema, strict=True)] for row in expected],
         )
 
     return run_side_by_side(check, selected_cases(request, "name"))
