@@ -9,24 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemark.llm.arrays import binary_array, flat_bytes, runs
-from lanemark.llm.tasks import SLICE_BYTES, Columns, arrow_schema, map_groups, map_slices, to_batch
+from lanemark.llm.tasks import SLICE_BYTES, Columns, arrow_schema, map_slices, to_batch
 from lanemark.sources.scratch import Workspace
 
-KEYS_PER_BUCKET = 2_000_000
-
-_ANSWERS = "block long, bucket long, counts binary"
-_INT_MAX = np.iinfo(np.int32).max
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -79,70 +70,3 @@ def _pack(rows: pa.RecordBatch) -> Columns:
 
 def _unpack(content: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-
-
-@dataclass(frozen=True)
-class Census:
-    """Counts 64-bit hashes over all blocks and tells each block the counts of its own.
-
-    A hash travels as its bucket and 32 further bits. The number of buckets grows with the corpus, so about one hash in
-    two thousand is confused with another at any size. A count can thus be too high, but never too low, and every block
-    gets the same count for the same hash. However frequent a hash is, its bucket gets one entry per block.
-    """
-
-    buckets: int
-
-    @classmethod
-    def sized_for(cls, expected_hashes: int, keys_per_bucket: int = KEYS_PER_BUCKET) -> Census:
-        return cls(expected_hashes // keys_per_bucket + 1)
-
-    def take(self, blocks: Blocks, hashes_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-        """The answers for :meth:`Blocks.map_with`: only counts, in the order in which the block asked."""
-
-        def ask(block: pa.RecordBatch) -> Columns:
-            keys, counts = np.unique(self._keys(hashes_of(block)), return_counts=True)
-            offsets = runs(keys >> 32)
-            return {
-                "block": np.full(len(offsets) - 1, block_number(block)),
-                "bucket": keys[offsets[:-1]] >> 32,
-                "keys": binary_array(keys.astype(np.uint32), 4 * offsets),
-                "counts": _compressed(counts, offsets),
-            }
-
-        questions = blocks.map(ask, f"{_ANSWERS}, keys binary")
-        return map_groups(questions, "bucket", _count_bucket, _ANSWERS)
-
-    def counts(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The corpus count of each of the ``hashes`` that a block asked about, given its ``answers``."""
-        _, place = np.unique(self._keys(hashes), return_inverse=True)
-        return _decompressed(answers.sort_by("bucket")["counts"])[place]
-
-    def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % np.uint64(self.buckets << 32)).view(np.int64)
-
-
-def _compressed(counts: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """Nearly all counts are small. With their bytes sorted by significance they shrink to a few bits each."""
-    digits = np.minimum(counts, _INT_MAX).astype("<i4").view(np.uint8).reshape(-1, 4)
-    compress = zstandard.ZstdCompressor(level=1).compress
-    return [compress(digits[start:end].T.tobytes()) for start, end in pairwise(offsets)]
-
-
-def _decompressed(rows: pa.ChunkedArray) -> np.ndarray:
-    parts = map(zstandard.ZstdDecompressor().decompress, rows.to_numpy())
-    return np.frombuffer(b"".join(np.frombuffer(part, np.uint8).reshape(4, -1).T.tobytes() for part in parts), "<i4")
-
-
-def _count_bucket(questions: pa.Table) -> Columns:
-    data, offsets = flat_bytes(questions["keys"])
-    keys = data.view(np.uint32)
-    order = np.argsort(keys)
-    equal = runs(keys[order])
-    sums = np.add.reduceat(_decompressed(questions["counts"])[order], equal[:-1], dtype=np.int64)
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(sums, np.diff(equal))
-    return {
-        "block": questions["block"].to_numpy(),
-        "bucket": questions["bucket"].to_numpy(),
-        "counts": _compressed(totals, offsets // 4),
-    }

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from lanemark.llm.arrays import flat_values, list_array, offsets_of, owners, runs
-from lanemark.llm.blocks import Blocks, Census, block_number
+from lanemark.llm.blocks import Blocks, block_number
+from lanemark.llm.census import Census
 from lanemark.llm.components import connected_components
 from lanemark.llm.tasks import SLICE_BYTES, Columns, doc_id, map_groups
 from lanemark.llm.words import Words, longer_ngrams
@@ -101,7 +102,7 @@ def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_se
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent between 1 and 100")
     census = Census.sized_for(blocks.text_bytes // _BYTES_PER_SHINGLE)
-    counts = work.store(census.take(blocks, lambda block: _shingle_sets(block["text"], words)[0]))
+    counts = census.take(blocks, lambda block: _shingle_sets(block["text"], words)[0], work)
     describe = partial(_describe_sets, census=census, words=words, percent=percent, fragments=fragments)
     sets = work.store(blocks.map_with(counts, describe, _SETS))
 

@@ -32,16 +32,18 @@ from lanemark.llm.arrays import (
     whole,
     words_at,
 )
-from lanemark.llm.blocks import Blocks, Census, block_number
+from lanemark.llm.blocks import Blocks, block_number
+from lanemark.llm.census import Census
 from lanemark.llm.suffix_array import permuted_common_prefixes, suffix_array
 from lanemark.llm.tasks import SLICE_BYTES, Columns, doc_id, map_groups
-from lanemark.sources.scratch import materialize, workspace
+from lanemark.operators.joins import skew_join
+from lanemark.sources.scratch import Workspace, materialize, workspace
 
 _NEVER = np.iinfo(np.int64).max
 _STRIDE = 1 << 16
 
 # A row is a piece with its ``starts`` in the block or, without ``piece``, spans of the block that are known repeats.
-_PIECES = "block long, anchor long, piece binary, doc_id long, starts array<int>, ends array<int>"
+_PIECES = "block long, anchor long, is_crowded boolean, piece binary, doc_id long, starts array<int>, ends array<int>"
 _SPANS = "block long, starts array<int>, ends array<int>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -73,18 +75,25 @@ def remove_repeats(
     with workspace(docs.sparkSession) as work:
         blocks = Blocks.store(docs.select(doc_id(), text), work, block_bytes)
         census = Census.sized_for(2 * blocks.text_bytes // (length - _anchor_width(length) + 2))
-        counts = work.store(census.take(blocks, lambda block: _cut(*flat_bytes(block["text"]), length).anchors))
+        counts = census.take(blocks, lambda block: _cut(*flat_bytes(block["text"]), length).anchors, work)
         select = partial(_shared_pieces, census=census, length=length, crowded=crowded)
-        found = work.store(blocks.map_with(counts, select, _PIECES))
-
-        pieces = found.where(F.isnotnull("piece"))
-        shards = (pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) // shard_bytes + 1
-        sharded = pieces.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "piece", "doc_id", "block", "starts")
-        spans = work.store(map_groups(sharded, "shard", partial(_search_shard, length=length), _SPANS))
-        spans = spans.unionByName(found.where(F.isnull("piece")).select(spans.columns))
+        spans = _repeated_spans(work.store(blocks.map_with(counts, select, _PIECES)), length, shard_bytes, work)
         return materialize(blocks.map_with(spans, _remove_spans, _RESULT))
 
 
+def _repeated_spans(found: DataFrame, length: int, shard_bytes: int, work: Workspace) -> DataFrame:
+    """Search the pieces in shards. A crowded window may come from every block, and only its earliest holder is sent."""
+    crowded = found.where("is_crowded")
+    crowded = work.store(skew_join(crowded, crowded.groupBy("piece").agg(F.min("doc_id").alias("first")), "piece"))
+    later = crowded.where("doc_id > first").withColumn("ends", F.transform("starts", lambda start: start + length))
+    pieces = found.where("piece IS NOT NULL AND NOT is_crowded").unionByName(crowded.where("doc_id = first").drop("first"))
+
+    shards = (pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) // shard_bytes + 1
+    sharded = pieces.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "piece", "doc_id", "block", "starts")
+    spans = work.store(map_groups(sharded, "shard", partial(_search_shard, length=length), _SPANS))
+    return spans.union(later.select(spans.columns)).union(found.where(F.isnull("piece")).select(spans.columns))
+
+
 class _Pieces(NamedTuple):
     starts: np.ndarray
     windows: np.ndarray
@@ -159,8 +168,7 @@ def _equal_pieces(data: np.ndarray, left: _Pieces, right: _Pieces, length: int)
 def _shared_pieces(block: pa.RecordBatch, answers: pa.Table, census: Census, length: int, crowded: int) -> Columns:
     """What a block sends to the shards: each distinct piece whose anchor repeats, once, for its earliest document.
 
-    The same piece in a later document of the block is a repeat whatever the shard finds, and is reported at once. A
-    passage with any number of copies therefore reaches a shard once per block.
+    The same piece in a later document of the block is a repeat whatever the shard finds, and is reported at once.
     """
     data, offsets = flat_bytes(block["text"])
     pieces = _cut(data, offsets, length)
@@ -172,7 +180,7 @@ def _shared_pieces(block: pa.RecordBatch, answers: pa.Table, census: Census, len
     doc_ids = block["doc_id"].fill_null(_NEVER).to_numpy()[np.searchsorted(offsets, pieces.starts, side="right") - 1]
     first, last = (_hashes(words_at(data), at, length) for at in (pieces.starts, pieces.starts + pieces.windows - 1))
     order = np.lexsort((doc_ids, first * GOLDEN + last + pieces.windows.view(np.uint64)))
-    pieces, doc_ids = pieces.at(order), doc_ids[order]
+    pieces, doc_ids, is_crowded = pieces.at(order), doc_ids[order], order >= len(order) - len(singles.starts)
     is_new = np.ones(len(order), bool)
     is_new[1:] = ~_equal_pieces(data, pieces.at(np.s_[1:]), pieces.at(np.s_[:-1]), length)
     kind = np.cumsum(is_new) - 1
@@ -187,6 +195,7 @@ def _shared_pieces(block: pa.RecordBatch, answers: pa.Table, census: Census, len
     return {
         "block": np.full(len(order) + 1, block_number(block)),
         "anchor": np.append(sent.anchors.view(np.int64), 0),
+        "is_crowded": np.append(is_crowded[is_new][order], False),
         "piece": pa.concat_arrays([binary_array(content, offsets_of(sent.windows + length - 1)), pa.nulls(1, "binary")]),
         "doc_id": np.append(doc_ids[is_new][order], 0),
         "starts": pa.concat_arrays([starts, pa.array([known_starts], starts.type)]),
