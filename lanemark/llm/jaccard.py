@@ -2,11 +2,12 @@
 
 1. Shingles are 64-bit hashes. Their global order is cut into equal *fragments*, and every set is cut along with it.
 2. Shingles are counted over the corpus. Two sets can only link if they share one of their rarest few, their *prefix*.
-   A set whose prefix is unique to it is done, and so are all but one of the documents with the same set.
-3. The other sets are dealt into *tiles* of bounded size, similar sets together. Two tiles *meet* with those of their
-   sets that have a prefix shingle in the other tile. Pairs of documents are never rows.
+   A set whose prefix is unique to it is done. Sets of one size that differ only in unique shingles overlap every other
+   set alike and become one *node*, as do exact copies and the pages of a template that has an id filled in.
+3. The nodes are dealt into *tiles* of bounded size, similar ones together. Two tiles *meet* with those of their nodes
+   that have a prefix shingle in the other tile. Pairs of documents are never rows.
 4. For every meeting, each fragment counts its partial overlaps by itself, wherever Spark sends it.
-5. The partial overlaps are summed per pair. A meeting returns each set's number of links and one edge that keeps it
+5. The partial overlaps are summed per pair. A meeting returns each node's number of links and one edge that keeps it
    connected, and the components are found from those edges.
 """
 
@@ -41,7 +42,7 @@ _PAIRS_PER_GROUP = 1 << 20
 _CELLS_AT_ONCE = 1 << 22
 
 _SETS = """block long, row long, doc_id long, text_hash long, size long,
-    fingerprint binary, family long, prefix array<long>, segments array<binary>"""
+    fingerprint binary, shared long, family long, prefix array<long>, segments array<binary>"""
 _OVERLAPS = "low long, high long, lows int, nodes array<long>, sizes array<long>, copies array<long>, overlaps binary"
 
 
@@ -106,9 +107,9 @@ def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_se
     describe = partial(_describe_sets, census=census, words=words, percent=percent, fragments=fragments)
     sets = work.store(blocks.map_with(counts, describe, _SETS))
 
-    # Documents with the same set are one node, which goes by the row of the first of them.
+    # A node goes by the row of its first document.
     first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "row"))
-    nodes = sets.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "family", "size")
+    nodes = sets.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "family", "size", "shared")
     nodes = nodes.agg(first.alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix"))
     nodes = work.store(_with_tiles(nodes.withColumn("node", F.col("first.row")), tile_seats))
 
@@ -118,15 +119,25 @@ def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_se
 
     rooted = nodes.join(connected_components(links, work), "node", "left")
     rooted = rooted.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    among_themselves = _is_link(F.col("shared"), 2 * F.col("size"), percent)
+    n_links = F.zeroifnull("links") + F.when(among_themselves, F.col("copies") - 1).otherwise(0)
     rooted = rooted.select("fingerprint", "first", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
+    rooted = rooted.where(F.col("n_links") > 0)
     rooted = skew_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
-    rooted = rooted.withColumns({"component_id": F.col("first.doc_id"), "first_row": F.col("first.row")})
 
-    alone = sets.where(F.isnull("fingerprint"))
-    alone = alone.withColumns({"component_id": F.col("doc_id"), "first_row": F.col("row"), "n_links": F.lit(0)})
-    columns = ["block", "row", "doc_id", "size", "component_id", "first_row", "n_links"]
-    return skew_join(sets, rooted, "fingerprint").select(columns).union(alone.select(columns))
+    placed = skew_join(sets.where(F.isnotnull("fingerprint")), rooted, "fingerprint", "left")
+    placed = placed.unionByName(sets.where(F.isnull("fingerprint")), allowMissingColumns=True)
+    return placed.select(
+        *("block", "row", "doc_id", "size"),
+        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        F.coalesce("first.row", "row").alias("first_row"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
+def _is_link(overlap, both_sizes, percent: int):
+    """For arrays and Columns alike."""
+    return 100 * overlap >= percent * (both_sizes - overlap)
 
 
 def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +163,7 @@ def _describe_sets(
     sizes = np.diff(offsets)
     # A link needs this many common shingles, so one of them is among the rarest but that many less one.
     needed = -(-sizes * percent // 100)
-    described = [(None,) * 4] * len(block)
+    described = [(None,) * 5] * len(block)
     for row in np.flatnonzero(np.diff(offsets_of(counts > 1)[offsets]) >= np.maximum(needed, 1)):
         own = slice(offsets[row], offsets[row + 1])
         described[row] = _describe(shingles[own], counts[own], needed[row], fragments)
@@ -160,24 +171,24 @@ def _describe_sets(
         "block": np.full(len(block), block_number(block)),
         **{name: block[name] for name in ("row", "doc_id", "text_hash")},
         "size": sizes,
-        **dict(zip(("fingerprint", "family", "prefix", "segments"), zip(*described))),
+        **dict(zip(("fingerprint", "shared", "family", "prefix", "segments"), zip(*described))),
     }
 
 
 def _describe(shingles: np.ndarray, counts: np.ndarray, needed: int, fragments: int) -> tuple:
-    """A set's fingerprint, family, prefix and segment in each fragment. Shingles that no other set has are left out.
+    """The fingerprint, number, family, prefix and segment per fragment of those shingles that other sets have too.
 
     The family is the first shingle of about the set's median frequency. Edits are rarer than that and boilerplate is
     more frequent, so most variants of one text agree on it.
     """
-    fingerprint = xxh3_128_digest(shingles)
-    shingles, counts = shingles[counts > 1], counts[counts > 1]
+    size, shingles, counts = len(shingles), shingles[counts > 1], counts[counts > 1]
     by_rarity = np.argsort(counts, kind="stable")
     median = counts[by_rarity[len(counts) // 2]]
     family = shingles.view(np.int64)[((counts >= median // 2) & (counts // 2 <= median)).argmax()]
     prefix = shingles.view(np.int64)[by_rarity[: len(shingles) - needed + 1]]
     cuts = np.searchsorted((shingles >> 32) * np.uint64(fragments) >> 32, np.arange(fragments + 1, dtype=np.uint64))
-    return fingerprint, int(family), prefix, [shingles[start:end].tobytes() for start, end in pairwise(cuts)]
+    segments = [shingles[start:end].tobytes() for start, end in pairwise(cuts)]
+    return xxh3_128_digest(shingles, seed=size), len(shingles), int(family), prefix, segments
 
 
 def _with_tiles(nodes: DataFrame, tile_seats: int) -> DataFrame:
@@ -281,7 +292,7 @@ def _sum_overlaps(partial_overlaps: pa.Table, percent: int) -> Columns:
         for part in map(decompress, parts):
             overlaps += np.frombuffer(part, f"u{len(part) // both.size}").reshape(both.shape)
         linked = np.zeros((end - start, end - start), bool)
-        linked[rows, columns] = 100 * overlaps >= percent * (both - overlaps)
+        linked[rows, columns] = _is_link(overlaps, both, percent)
         linked |= linked.T
         np.fill_diagonal(linked, False)
         others[own], links[own] = nodes[own][_heads(linked)], linked @ copies[own]

@@ -29,7 +29,7 @@ def brute_force(rows, length, percent):
 
 
 def families():
-    """Chains of edits, a crowd of variants, many exact copies, and documents that share only boilerplate."""
+    """Chains of edits, a crowd of variants, many exact copies, filled-in templates, and shared boilerplate."""
     draw, texts = Random(1), []
     for seed, size in enumerate([3, 6, 30, 80, 80, 200, 3000], 1):
         words = prose(seed, size)
@@ -39,6 +39,9 @@ def families():
             texts.append(words)
     crowd = prose(20, 90)
     texts += [[word for word in crowd if draw.random() > 0.015] for _ in range(60)] + [crowd] * 60
+    for seed, size, blanks in [(40, 100, 1), (41, 40, 3), (42, 40, 7), (43, 40, 3)]:
+        texts += [[*prose(seed, size), *[f"id{seed}-{page}"] * blanks] for page in range(4)]
+    texts += [prose(43, 40)]
     texts += [prose(30, 50) + prose(100 + seed, draw.randint(1, 12)) for seed in range(30)]
     return list(zip(draw.sample(range(100, 1000), len(texts)), map(" ".join, texts))) + odd_rows() + [(None, "Twice")]
 
@@ -52,6 +55,13 @@ def test_any_division_of_the_work_equals_brute_force(spark, words, percent, divi
     assert_same_rows(found.collect(), brute_force(families(), words, percent))
 
 
+def test_a_template_with_a_third_of_all_rows_is_counted_without_comparing_its_pages(spark):
+    template = " ".join(prose(1, 60))
+    text = F.when(F.col("id") % 3 == 0, F.concat(F.lit(f"{template} "), "id")).otherwise(F.col("id").cast("string"))
+    found = jaccard_components(spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert found.where("n_links > 0").groupBy("component_id", "n_links").count().collect() == [(0, 19_999, 20_000)]
+
+
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = prose(1, 12)
     rows = [(1, " ".join(words)), (2, " ".join(words[:11])), (3, " ".join(words[2:]))]
