@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import accumulate
 from math import exp, inf, log, log1p, log10
 from pathlib import Path
 
@@ -94,13 +95,10 @@ def score_documents(docs: DataFrame, lattice: Lattice, *, frequent_words: int =
         lexicon = lexicon.withColumns({"known": F.sign("count"), "log_count": F.log10(F.col("count") + 1)})
 
         ends = docs.where(~F.col("held_out")).count()
-        totals = lexicon.agg(F.sum("count"), F.count_if(F.col("count") > 0), F.sum("occurrences")).first()
-        words, distinct_words, occurrences = (total or 0 for total in totals)
+        words, distinct_words = lexicon.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
         tokens, vocabulary = words + ends, distinct_words + (ends > 0)
 
-        is_short = F.octet_length("word") <= _LONGEST_FREQUENT_WORD
-        frequent = lexicon.where(is_short & (F.col("occurrences") > occurrences // frequent_words))
-        head = spark.sparkContext.broadcast(frequent.select("word", *_TERMS).toArrow())
+        head = spark.sparkContext.broadcast(_most_frequent(lexicon, frequent_words).select("word", *_TERMS).toArrow())
         ddl = f"doc_id long, held_out boolean, n_words long, others array<string>, {' double, '.join(_TERMS)} double"
         begun = map_slices(docs, "text", lambda rows: _sum_frequent(rows, head.value), ddl)
         sums = _add_others(work.store(begun.withColumn("row", F.monotonically_increasing_id())), lexicon)
@@ -134,6 +132,15 @@ def _start_summing(lattice: Lattice) -> Callable[[pa.Array], Columns]:
     return lambda words: {"log_lattice": [lattice.log10_probability(SPACE + word) for word in words.to_pylist()]}
 
 
+def _most_frequent(lexicon: DataFrame, most: int) -> DataFrame:
+    """At most so many short words. The cut is found on a histogram with sixteen steps per doubling of the frequency."""
+    short = lexicon.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
+    step = F.floor(16 * F.log2("occurrences"))
+    histogram = sorted(short.groupBy(step).count().collect(), reverse=True)
+    sizes = accumulate(words for _, words in histogram)
+    return short.where(step > next((level for (level, _), size in zip(histogram, sizes) if size > most), -1))
+
+
 def _sum_frequent(docs: pa.RecordBatch, frequent: pa.Table) -> Columns:
     """Per document, the sums over its frequent words, and its other words."""
     words = _words(docs["text"])
