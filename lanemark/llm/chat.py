@@ -64,11 +64,12 @@ def render_turn(role: Column, text: Column) -> Column:
 
 
 def format_chats(turns: DataFrame, *, trained_role: str = "assistant", turns_per_part: int | None = 256) -> DataFrame:
-    """Format rows of ``conv_id, turn, role, text`` into ``conv_id, part, formatted, loss_spans``.
+    """Format rows of ``conv_id, turn, role, text`` into ``conv_id, part, formatted, loss_spans, is_whole``.
 
     ``loss_spans`` cover the texts of ``trained_role``, in code points of ``formatted`` with the end excluded. So that
     no task gathers an endless conversation, each range of ``turns_per_part`` turn numbers is a row of its own, and the
-    conversation is its parts in order. Pass ``None`` for one row per conversation.
+    conversation is its parts in order; ``is_whole`` marks those known to have no other part. Pass ``None`` for one row
+    per conversation.
 
     A null role or text is empty, and rows without ``conv_id`` form one conversation. Rows without a turn number come
     last. Rows with the same number, repeated ones too, are all kept, ordered by role and then text. Texts are never
@@ -77,18 +78,22 @@ def format_chats(turns: DataFrame, *, trained_role: str = "assistant", turns_per
     place = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     turns = turns.select("conv_id", place.alias("place"), text_or_empty("role"), text_or_empty("text"))
     part = F.expr(f"place div {turns_per_part:d}") if turns_per_part else F.lit(0).cast("long")
-    turns = turns.withColumn("part", part).repartition("conv_id", "part")
-    turns = turns.withColumn("rendered", render_turn(F.col("role"), F.col("text")))
+    turns = turns.withColumn("part", part)
+    # A constant would be optimized out of the join's keys, and the join could then not reuse the parts' shuffle.
+    continued = turns.where(F.col("part") != 0).select("conv_id", (F.col("part") * 0).alias("part")).distinct()
+    turns = turns.repartition("conv_id", "part").withColumn("rendered", render_turn(F.col("role"), F.col("text")))
 
     in_order = Window.partitionBy("conv_id", "part").orderBy("place", "role", "text")
     length = F.length("rendered")
     turns = turns.withColumn("end", F.sum(length).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     text_start, text_end = F.col("end") - length + F.instr("rendered", "\n"), F.col("end") - len(END)
     span = F.when(F.col("role") == trained_role, F.struct(text_start.alias("start"), text_end.alias("end")))
-    return turns.groupBy("conv_id", "part").agg(
+    parts = turns.groupBy("conv_id", "part").agg(
         joined_in_order(F.col("rendered"), F.col("end")).alias("formatted"),
         F.sort_array(F.collect_list(span)).alias("loss_spans"),
     )
+    parts = parts.join(continued.withColumn("is_whole", F.lit(False)), ["conv_id", "part"], "left")
+    return parts.withColumn("is_whole", F.isnull("is_whole") & F.isnotnull("conv_id") & (F.col("part") == 0))
 
 
 def joined_in_order(text: Column, order: Column) -> Column:

@@ -67,15 +67,21 @@ def document_likelihoods(spark: SparkSession, corpus_dir: str, tokenizer_dir: st
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Per conversation, the turns and the text under the loss mask as read back from its formatted parts."""
-    formatted = F.col("formatted")
+    formatted, is_whole = F.col("formatted"), F.col("is_whole")
+
+    def digest(text: Column) -> Column:
+        """Only the texts of conversations in several parts are shuffled again."""
+        joined = joined_in_order(F.when(~is_whole, text), F.col("part"))
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(joined, 256))
+
     parts = format_chats(turns).withColumn("turns", parse_turns(formatted))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = parts.withColumns({"lines": F.array_join(lines, ""), "loss": masked_text(formatted, F.col("loss_spans"))})
     return parts.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
-        F.sha2(joined_in_order(F.col("lines"), F.col("part")), 256).alias("turns_sha256"),
+        digest(F.col("lines")).alias("turns_sha256"),
         F.sum(F.length("loss")).alias("loss_chars"),
-        F.sha2(joined_in_order(F.col("loss"), F.col("part")), 256).alias("loss_sha256"),
+        digest(F.col("loss")).alias("loss_sha256"),
         F.sum(F.length(formatted)).alias("formatted_chars"),
     )
 

@@ -71,9 +71,11 @@ def test_digests_cover_all_parts_of_a_conversation(spark, rows):
     assert_same_rows(chat_digests(documents(spark, rows, TURNS)).drop("formatted_chars").collect(), expected)
 
 
-def test_a_long_conversation_is_formatted_in_parts_with_one_shuffle_and_no_python(spark, capsys):
-    chats = format_chats(spark.range(1000).selectExpr("id % 1 AS conv_id", "id AS turn", "'user' AS role", "'' AS text"))
+def test_a_long_conversation_is_formatted_in_parts_and_without_python(spark, capsys):
+    turns = spark.range(1000).selectExpr("least(id, 1) AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
+    chats = format_chats(turns)
     chats.explain()
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
-    assert chats.count() == 4
+    # One shuffle moves the texts, and one the ids of the long conversations.
+    assert plan.count("Exchange hashpartitioning") == 2 and "Python" not in plan and "Arrow" not in plan
+    assert sorted(chats.select("conv_id", "is_whole").collect()) == [(0, True), *[(1, False)] * 4]
