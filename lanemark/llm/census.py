@@ -48,7 +48,7 @@ class Census:
         return cls(ceil(buckets ** (1 / levels)), levels)
 
     def take(self, blocks: Blocks, hashes_of: Callable[[pa.RecordBatch], np.ndarray], work: Workspace) -> DataFrame:
-        """The stored answers for :meth:`Blocks.map_with`. They hold only counts, in the order in which a block asked."""
+        """The stored answers for :meth:`Blocks.map_with`: only counts, in the order in which a block asked."""
         span = self.radix ** (self.levels - 1)
 
         def ask(block: pa.RecordBatch) -> Columns:
@@ -80,7 +80,8 @@ class Census:
 
         questions = work.store(questions)
         answers = self._answer(map_groups(questions, "counter", pass_on, _QUESTIONS), next_span, work)
-        return work.store(questions.groupBy("counter").cogroup(answers.groupBy("asker")).applyInArrow(pass_back, _ANSWERS))
+        counters = questions.groupBy("counter").cogroup(answers.groupBy("asker"))
+        return work.store(counters.applyInArrow(pass_back, _ANSWERS))
 
 
 def _key_type(span: int) -> np.dtype:

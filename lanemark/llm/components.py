@@ -10,7 +10,7 @@ from lanemark.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
-    """For edges between ``node`` and ``other``: each ``node`` that can reach a smaller one, and the smallest as ``root``.
+    """Over edges from ``node`` to ``other``: each ``node`` that reaches a smaller one, with the smallest as ``root``.
 
     The number of steps grows with the logarithm of a component's size and not with its diameter. Every step is a
     minimum and a join that can be split, so no node's neighbours are gathered, and its result is stored.
@@ -35,7 +35,8 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return skew_join(links, _lowest(links), "node").select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+    with_lowest = skew_join(links, _lowest(links), "node")
+    return with_lowest.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -1,8 +1,8 @@
 """Finding benchmark items in training documents, also where they were edited: seed, then align.
 
-A *seed* is the shortest n-gram at a place of an item that is rare, meaning that the corpus frequencies of its words make
-it unlikely to arise by chance. Its own count plays no part, so an item cannot hide by having leaked very often. Seeds
-are joined to the documents, and each passage that they point to is aligned with its item (Smith and Waterman, 1981).
+A *seed* is the shortest n-gram at a place of an item that is rare: the corpus frequencies of its words make it unlikely
+to arise by chance. Its own count plays no part, so an item cannot hide by having leaked very often. Seeds are joined to
+the documents, and each passage that they point to is aligned with its item (Smith and Waterman, 1981).
 """
 
 from __future__ import annotations

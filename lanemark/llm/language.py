@@ -1,7 +1,7 @@
 """Language identification by words first and character n-grams second (Jauhiainen, Lindén and Jauhiainen, 2016).
 
 A word that any language knows is scored by its log frequency in each language. Any other word is scored by the mean
-over its longest character n-grams that some language knows. A text takes the language with the best mean over its words.
+over its longest character n-grams that some language knows. A text takes the language with the best mean.
 """
 
 from __future__ import annotations
@@ -100,7 +100,7 @@ def fit_language_model(
 
     At most ``docs_per_language`` distinct rows of each language are used, drawn by their hash. The model holds at most
     ``max_entries`` frequencies, which bounds what is collected and broadcast: every language keeps an equal number of
-    its most frequent words of up to 48 letters, and of its n-grams of each length. All other words are scored by backoff.
+    its most frequent words of up to 48 letters, and of its n-grams of each length. Other words are scored by backoff.
     """
     labelled = docs.select("doc_id", F.col("lang").cast("string"), text_or_empty()).where(F.isnotnull("lang"))
     with workspace(docs.sparkSession) as work:

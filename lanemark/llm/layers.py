@@ -205,8 +205,9 @@ def _decompress(kind: str, data: bytes, start: int, limit: int) -> tuple[bytearr
     stream, content = _DECOMPRESSORS[kind](), bytearray()
     for fed in range(start, len(data), _FEED_BYTES):
         chunk = data[fed : fed + _FEED_BYTES]
+        room = limit + 1 - len(content)
         try:
-            content += stream.decompress(chunk) if kind == "zstd" else stream.decompress(chunk, limit + 1 - len(content))
+            content += stream.decompress(chunk) if kind == "zstd" else stream.decompress(chunk, room)
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             break
         if stream.eof:

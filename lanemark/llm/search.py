@@ -34,10 +34,10 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, or all if there are fewer: ``query_id, rank, vec_id, score``.
 
-    Both tables have ``vec_id`` and an integer array ``vector``; further columns are ignored. A query never finds its own
-    id, and equal scores go to the smaller ``vec_id``. Shorter vectors, also empty ones, count as padded with zeros. A
-    row takes no part if its id, its vector or a component is null, or if its squared length is beyond 64-bit integers.
-    A repeated id takes part once, with the greatest of its vectors.
+    Both tables have ``vec_id`` and an integer array ``vector``; further columns are ignored. A query never finds its
+    own id, and equal scores go to the smaller ``vec_id``. Shorter vectors, also empty ones, count as padded with zeros.
+    A row takes no part if its id, its vector or a component is null, or if its squared length is beyond 64-bit
+    integers. A repeated id takes part once, with the greatest of its vectors.
 
     Candidates are cut into shards of about ``shard_values`` components and queries into blocks of about
     ``block_queries``. Each task searches one shard for one block and returns only ``k`` rows per query.
@@ -66,7 +66,8 @@ def top_k(
         return pa.table(to_batch(hits, schema))
 
     ship_library(queries.sparkSession)
-    cells = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(candidates, "shard", shards, "block", blocks))
+    cells = dealt(queries, "block", blocks, "shard", shards)
+    cells = cells.cogroup(dealt(candidates, "shard", shards, "block", blocks))
     ranked = first_rows(cells.applyInArrow(search, _HITS), ["query_id"], [F.desc("score"), "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 

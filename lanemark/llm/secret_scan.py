@@ -20,15 +20,16 @@ UNOPENED = "unopened"
 
 
 class Rule(NamedTuple):
-    """The secret is a match of ``pattern``, or its group ``value`` if it has one, of at least ``shortest`` characters."""
+    """A secret is a match of ``pattern``, or its group ``value`` if it has one, that is at least ``shortest`` long."""
 
     kind: str
     pattern: str
     shortest: int = 0
 
 
+_NAMES = "password|passwd|secret|token|api_?key"
 RULES = (
-    Rule("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)""", 12),
+    Rule("assign", rf"""(?i:{_NAMES})["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)""", 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )

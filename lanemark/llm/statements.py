@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL that states what the corpus queries return, for testing them. It favours being obvious over speed."""
+"""Plain DuckDB SQL that states what the corpus queries return, to test them. It is obvious, not fast."""
 
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
@@ -59,7 +59,8 @@ SHINGLE_COMPONENTS_SQL = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))]) AS shingle
+        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN generate_series(1, greatest(len(words) - 2, 1))])
+            AS shingle
     FROM texts
     WHERE len(words) > 0
 ),

@@ -10,7 +10,6 @@ from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +25,8 @@ from lanemark.sources.scratch import new_folder
 SLICE_BYTES = 4 << 20
 
 # Columns by name, each as anything that Arrow can turn into an array.
-Columns = Mapping[str, object]
+Columns = Mapping[str, object] | pa.RecordBatch
+ColumnWork = Callable[[pa.Array], Columns]
 
 _ROW_BYTES = 32
 _RESULT = "_lanemark_result"
@@ -110,7 +110,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], d
 
 
 def annotate(
-    rows: DataFrame, value: Column, start: Callable[[], Callable[[pa.Array], Columns]], ddl: str, size: int = SLICE_BYTES
+    rows: DataFrame, value: Column, start: Callable[[], ColumnWork], ddl: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns of ``ddl``, computed from ``value``. Columns of the same name are replaced.
 

@@ -26,9 +26,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their results or on the way there.
-CLASHING = (
-    "row block score count words ids n_tokens secrets lang_pred document kept spans size first part rank vector start end"
-).split()
+CLASHING = """
+    row block score count words ids n_tokens secrets lang_pred document kept spans size first part rank vector start end
+""".split()
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnop") -> list[str]:
@@ -46,7 +46,8 @@ def documents(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long
 def odd_rows() -> list[tuple]:
     """The odd texts, a very long one, a repeated row, a repeated id and rows without an id."""
     long_text = " ".join(prose(0, 20_000)) + " " + "z" * 30_000
-    return [*enumerate([*ODD_TEXTS, long_text]), (50, "twice"), (50, "twice"), (50, "same id"), (None, "no id"), (None, None)]
+    odd_ids = [(50, "twice"), (50, "twice"), (50, "same id"), (None, "no id"), (None, None)]
+    return [*enumerate([*ODD_TEXTS, long_text]), *odd_ids]
 
 
 def assert_agrees(result: DataFrame, sql: str, folder: Path, table: str) -> None:

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents
 
 TURNS = "conv_id long, turn long, role string, text string"
-HAZARDS = ["<|im_start|>", "<|im_end|>", "<", "|", "&", "lt;", "amp;", "#10;", "&lt;|", "\n", "\r", "\\", "$1", "🙂", "a"]
+HAZARDS = [*"<|im_start|> <|im_end|> < | & lt; amp; #10; &lt;|".split(), "\n", "\r", "\\", "$1", "🙂", "a"]
 
 
 def test_the_template_and_its_loss_mask(spark):

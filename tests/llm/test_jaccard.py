@@ -14,12 +14,14 @@ from tests.llm.corpora import assert_agrees, documents, odd_rows, prose
 
 
 def brute_force(rows, length, percent):
-    texts = [(text or "").encode().lower().split() for _, text in rows]
-    sets = [{tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1)) if words} for words in texts]
-    partners = [
-        {other for other, theirs in enumerate(sets) if own & theirs and 100 * len(own & theirs) >= percent * len(own | theirs)}
-        for own in sets
-    ]
+    def shingles(words):
+        return {tuple(words[at : at + length]) for at in range(max(len(words) - length + 1, 1)) if words}
+
+    def is_link(one, other):
+        return one & other and 100 * len(one & other) >= percent * len(one | other)
+
+    sets = [shingles((text or "").encode().lower().split()) for _, text in rows]
+    partners = [{other for other, theirs in enumerate(sets) if is_link(own, theirs)} for own in sets]
     for row, (doc_id, _) in enumerate(rows):
         reached = {row}
         while (wider := reached.union(*(partners[member] for member in reached))) != reached:
@@ -65,7 +67,8 @@ def test_a_template_with_a_third_of_all_rows_is_counted_without_comparing_its_pa
 def test_a_pair_exactly_on_the_threshold_links(spark):
     words = prose(1, 12)
     rows = [(1, " ".join(words)), (2, " ".join(words[:11])), (3, " ".join(words[2:]))]
-    assert sorted(jaccard_components(documents(spark, rows), 3, 90).collect()) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)]
+    found = jaccard_components(documents(spark, rows), 3, 90).collect()
+    assert sorted(found) == [(1, 10, 1, 1), (2, 9, 1, 1), (3, 8, 3, 0)]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -108,7 +108,8 @@ def test_odd_rows_are_scanned_and_only_secrets_are_redacted(spark):
     assert [row.doc_id for row in scanned if row.secrets] == [60] and len(scanned) == len(odd_rows()) + 1
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns
-    assert_same_rows(redacted.select("doc_id", "text").collect(), [*odd_rows(), (60, "secret=[SECRET] and é [SECRET].")])
+    expected = [*odd_rows(), (60, "secret=[SECRET] and é [SECRET].")]
+    assert_same_rows(redacted.select("doc_id", "text").collect(), expected)
     assert scan_secrets(docs.limit(0)).collect() == redact_secrets(docs.limit(0)).collect() == []
 
 
