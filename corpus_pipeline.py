@@ -34,7 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents connected by 80 percent of their five-word shingles, repeated rows too, keep the smallest id once."""
+    """Of documents linked by 80 percent of their five-word shingles, repeated rows too, keep the smallest id once."""
     return drop_near_duplicates(docs, words=5, percent=80)
 
 
