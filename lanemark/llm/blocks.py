@@ -18,21 +18,23 @@ from pyspark.sql import functions as F
 from lanemark.llm.tasks import SLICE_BYTES, Columns, arrow_schema, map_slices, to_batch
 from lanemark.sources.scratch import Workspace
 
+_BLOCKS = "block long, text_bytes long, content binary"
+
 
 @dataclass(frozen=True)
 class Blocks:
     """Stored blocks. Each row in them has got a unique number ``row``; a block goes by that of its first row."""
 
     stored: DataFrame
-    text_bytes: int
 
     @classmethod
     def store(cls, rows: DataFrame, work: Workspace, block_bytes: int = SLICE_BYTES) -> Blocks:
         """Pack ``rows`` into blocks with about ``block_bytes`` in column ``text``, without a shuffle."""
         numbered = rows.withColumn("row", F.monotonically_increasing_id())
-        ddl = "block long, text_bytes long, content binary"
-        stored = work.store(map_slices(numbered, "text", _pack, ddl, block_bytes))
-        return cls(stored, stored.agg(F.sum("text_bytes")).first()[0] or 0)
+        return cls(work.store(map_slices(numbered, "text", _pack, _BLOCKS, block_bytes)))
+
+    def text_bytes(self) -> int:
+        return self.stored.agg(F.sum("text_bytes")).first()[0] or 0
 
     def map(self, work: Callable[[pa.RecordBatch], Columns], ddl: str) -> DataFrame:
         """The rows that ``work`` makes of each block."""
@@ -54,6 +56,10 @@ class Blocks:
 
         return self.stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(over_block, ddl)
 
+    def edited(self, answers: DataFrame, edit: Callable[..., pa.RecordBatch], work: Workspace) -> Blocks:
+        """Store anew what ``edit`` makes of each block and its answers. It may change any column but ``row``."""
+        return Blocks(work.store(self.map_with(answers, lambda *both: _pack(edit(*both)), _BLOCKS)))
+
 
 def block_number(block: pa.RecordBatch) -> int:
     return block["row"][0].as_py()

@@ -102,7 +102,7 @@ def drop_near_duplicates(
 def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_seats: int, work: Workspace) -> DataFrame:
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent between 1 and 100")
-    census = Census.sized_for(blocks.text_bytes // _BYTES_PER_SHINGLE)
+    census = Census.sized_for(blocks.text_bytes() // _BYTES_PER_SHINGLE)
     counts = census.take(blocks, lambda block: _shingle_sets(block["text"], words)[0], work)
     describe = partial(_describe_sets, census=census, words=words, percent=percent, fragments=fragments)
     sets = work.store(blocks.map_with(counts, describe, _SETS))

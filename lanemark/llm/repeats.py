@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +46,7 @@ _STRIDE = 1 << 16
 # A row is a piece with its ``starts`` in the block or, without ``piece``, spans of the block that are known repeats.
 _PIECES = "block long, anchor long, is_crowded boolean, piece binary, doc_id long, starts array<int>, ends array<int>"
 _SPANS = "block long, starts array<int>, ends array<int>"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, n_bytes long, is_copy boolean, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeats(
@@ -73,12 +74,36 @@ def remove_repeats(
         raise ValueError("length must be positive")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     with workspace(docs.sparkSession) as work:
-        blocks = Blocks.store(docs.select(doc_id(), text), work, block_bytes)
-        census = Census.sized_for(2 * blocks.text_bytes // (length - _anchor_width(length) + 2))
+        blocks = _blocks_without_copies(docs.select(doc_id(), text), length, block_bytes, work)
+        census = Census.sized_for(2 * blocks.text_bytes() // (length - _anchor_width(length) + 2))
         counts = census.take(blocks, lambda block: _cut(*flat_bytes(block["text"]), length).anchors, work)
         select = partial(_shared_pieces, census=census, length=length, crowded=crowded)
         spans = _repeated_spans(work.store(blocks.map_with(counts, select, _PIECES)), length, shard_bytes, work)
-        return materialize(blocks.map_with(spans, _remove_spans, _RESULT))
+        cut = blocks.map_with(spans, _remove_spans, _RESULT)
+        everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end")))
+        spans = F.when(F.col("is_copy"), everything).otherwise(F.col("spans"))
+        return materialize(cut.withColumn("spans", spans).drop("is_copy"))
+
+
+def _blocks_without_copies(docs: DataFrame, length: int, block_bytes: int, work: Workspace) -> Blocks:
+    """Empty and mark the texts that an earlier document has in full, so that each text is indexed only once."""
+    n_bytes = F.length("text").cast("long")
+    docs = docs.withColumns({"n_bytes": n_bytes, "digest": F.when(n_bytes >= length, F.unhex(F.sha2("text", 256)))})
+
+    def listed(block: pa.RecordBatch) -> Columns:
+        return block.append_column("block", pa.repeat(block_number(block), len(block)))
+
+    def emptied(block: pa.RecordBatch, copies: pa.Table) -> pa.RecordBatch:
+        is_copy = pc.is_in(block["row"], whole(copies["row"]))
+        text = pc.if_else(is_copy, b"", block["text"])
+        return block.drop_columns(["text", "digest"]).append_column("text", text).append_column("is_copy", is_copy)
+
+    with workspace(docs.sparkSession) as briefly:
+        blocks = Blocks.store(docs, briefly, block_bytes)
+        rows = briefly.store(blocks.map(listed, "block long, row long, doc_id long, digest binary"))
+        rows = skew_join(rows, rows.groupBy("digest").agg(F.min("doc_id").alias("first")), "digest")
+        copies = rows.where(F.coalesce("doc_id", F.lit(_NEVER)) > F.col("first"))
+        return blocks.edited(copies.select("block", "row"), emptied, work)
 
 
 def _repeated_spans(found: DataFrame, length: int, shard_bytes: int, work: Workspace) -> DataFrame:
@@ -260,8 +285,7 @@ def _remove_spans(block: pa.RecordBatch, spans: pa.Table) -> Columns:
     by_text = np.searchsorted(starts, offsets)
     origins = offsets[owners(by_text)]
     return {
-        "doc_id": block["doc_id"],
-        "n_bytes": np.diff(offsets),
+        **{name: block[name] for name in ("doc_id", "n_bytes", "is_copy")},
         "spans": list_array(pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"]), by_text),
         "kept": binary_array(data[~is_removed], offsets - offsets_of(ends - starts)[by_text]),
     }
