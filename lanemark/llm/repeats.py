@@ -1,8 +1,8 @@
 """Exact substring deduplication with sharded suffix arrays.
 
-A *window* is a stretch of ``length`` bytes within a document, and its *anchor* is the smallest hash among its substrings
-of a little over half that length. Equal windows have equal anchors, and neighbouring windows mostly do. A *piece* is a
-run of windows with one anchor. Sharding the pieces by anchor thus brings all copies of a window into one suffix array,
+A *window* is a stretch of ``length`` bytes within a document. Its *anchor* is the smallest hash among its substrings of
+a little over half that length. Equal windows have equal anchors, and neighbouring windows mostly do. A *piece* is a run
+of windows with one anchor. Sharding the pieces by anchor thus brings all copies of a window into one suffix array,
 wherever in the corpus they are, and a piece whose anchor occurs only once need not be sent at all.
 """
 
@@ -60,8 +60,8 @@ def remove_repeats(
     """Remove every byte that is covered by a string of ``length`` bytes which a document with a smaller id also has.
 
     Returns a row for each input row: ``doc_id``, ``n_bytes`` of its UTF-8 text, the maximal removed ``spans`` (byte
-    offsets, end excluded) and the ``kept`` bytes. A span may cut through a character, so ``kept`` is binary. Strings are
-    judged on the input, and never reach across documents.
+    offsets, end excluded) and the ``kept`` bytes. A span may cut through a character, so ``kept`` is binary. Strings
+    are judged on the input, and never reach across documents.
 
     A null text is empty. Repeats within a document, or between rows with the same id, stay. A null id comes after all
     others. A text of any length is processed whole, and further columns are ignored.
@@ -107,16 +107,28 @@ def _blocks_without_copies(docs: DataFrame, length: int, block_bytes: int, work:
 
 
 def _repeated_spans(found: DataFrame, length: int, shard_bytes: int, work: Workspace) -> DataFrame:
-    """Search the pieces in shards. A crowded window may come from every block, and only its earliest holder is sent."""
-    crowded = found.where("is_crowded")
-    crowded = work.store(skew_join(crowded, crowded.groupBy("piece").agg(F.min("doc_id").alias("first")), "piece"))
-    later = crowded.where("doc_id > first").withColumn("ends", F.transform("starts", lambda start: start + length))
-    pieces = found.where("piece IS NOT NULL AND NOT is_crowded").unionByName(crowded.where("doc_id = first").drop("first"))
-
+    """Search the pieces in shards. Those of a crowded anchor go window by window, each by its own hash."""
+    crowded, later_pieces = _earliest_and_later(found.where("is_crowded"), work)
+    windows = crowded.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("piece") - length)))
+    window = F.substring("piece", F.col("shift") + 1, length)
+    starts = F.transform("starts", lambda start: start + F.col("shift"))
+    windows = windows.withColumns({"piece": window, "anchor": F.xxhash64(window), "starts": starts}).drop("shift")
+    windows, later_windows = _earliest_and_later(windows, work)
+
+    pieces = found.where("piece IS NOT NULL AND NOT is_crowded").unionByName(windows)
     shards = (pieces.agg(F.sum(F.length("piece"))).first()[0] or 0) // shard_bytes + 1
     sharded = pieces.select(F.pmod("anchor", F.lit(shards)).alias("shard"), "piece", "doc_id", "block", "starts")
     spans = work.store(map_groups(sharded, "shard", partial(_search_shard, length=length), _SPANS))
-    return spans.union(later.select(spans.columns)).union(found.where(F.isnull("piece")).select(spans.columns))
+    for known in (found.where(F.isnull("piece")), later_pieces, later_windows):
+        spans = spans.union(known.select(spans.columns))
+    return spans
+
+
+def _earliest_and_later(pieces: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The same bytes may come from every block. Only their earliest document needs a search; in others they repeat."""
+    pieces = work.store(skew_join(pieces, pieces.groupBy("piece").agg(F.min("doc_id").alias("first")), "piece"))
+    ends = F.transform("starts", lambda start: start + F.length("piece"))
+    return pieces.where("doc_id = first").drop("first"), pieces.where("doc_id > first").withColumn("ends", ends)
 
 
 class _Pieces(NamedTuple):
@@ -183,48 +195,51 @@ def _padded_bytes(data: np.ndarray, pieces: _Pieces, length: int) -> Iterator[tu
         yield rows[pieces.starts[part]], np.arange(2 * length) < pieces.windows[part, None] + length - 1
 
 
-def _equal_pieces(data: np.ndarray, left: _Pieces, right: _Pieces, length: int) -> np.ndarray:
-    equal = (left.anchors == right.anchors) & (left.windows == right.windows)
-    pairs = zip(_padded_bytes(data, left.at(equal), length), _padded_bytes(data, right.at(equal), length))
-    equal[np.flatnonzero(equal)] = np.concatenate([~((a != b) & mask).any(axis=1) for (a, mask), (b, _) in pairs])
-    return equal
+def _group_equal(data: np.ndarray, pieces: _Pieces, doc_ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal pieces together, earliest document first, and the offsets of those groups.
+
+    Hashes only bring likely copies next to each other; their bytes decide.
+    """
+    first, last = (_hashes(words_at(data), at, length) for at in (pieces.starts, pieces.starts + pieces.windows - 1))
+    order = np.lexsort((doc_ids, first * GOLDEN + last + pieces.windows.view(np.uint64)))
+    alike = np.flatnonzero((np.diff(pieces.anchors[order]) == 0) & (np.diff(pieces.windows[order]) == 0))
+    pairs = zip(*(_padded_bytes(data, pieces.at(order[places]), length) for places in (alike, alike + 1)))
+    is_edge = np.ones(len(order) + 1, bool)
+    is_edge[alike + 1] = np.concatenate([((one != other) & mask).any(axis=1) for (one, mask), (other, _) in pairs])
+    return order, np.flatnonzero(is_edge)
 
 
 def _shared_pieces(block: pa.RecordBatch, answers: pa.Table, census: Census, length: int, crowded: int) -> Columns:
     """What a block sends to the shards: each distinct piece whose anchor repeats, once, for its earliest document.
 
-    The same piece in a later document of the block is a repeat whatever the shard finds, and is reported at once.
+    The same piece in a later document of the block is a repeat whatever the shard finds. A last row lists those.
     """
     data, offsets = flat_bytes(block["text"])
     pieces = _cut(data, offsets, length)
-    counts = census.counts(pieces.anchors, answers)
-    singles = ranges(pieces.starts[counts > crowded], pieces.windows[counts > crowded])
-    singles = _Pieces(singles, np.ones_like(singles), mix(_hashes(words_at(data), singles, length)))
-    pieces = _Pieces(*map(np.concatenate, zip(pieces.at((counts > 1) & (counts <= crowded)), singles)))
+    ends, counts = pieces.starts + pieces.windows + length - 1, census.counts(pieces.anchors, answers)
+    doc_ids = block["doc_id"].fill_null(_NEVER).to_numpy()[owners(np.searchsorted(pieces.starts, offsets))]
 
-    doc_ids = block["doc_id"].fill_null(_NEVER).to_numpy()[np.searchsorted(offsets, pieces.starts, side="right") - 1]
-    first, last = (_hashes(words_at(data), at, length) for at in (pieces.starts, pieces.starts + pieces.windows - 1))
-    order = np.lexsort((doc_ids, first * GOLDEN + last + pieces.windows.view(np.uint64)))
-    pieces, doc_ids, is_crowded = pieces.at(order), doc_ids[order], order >= len(order) - len(singles.starts)
-    is_new = np.ones(len(order), bool)
-    is_new[1:] = ~_equal_pieces(data, pieces.at(np.s_[1:]), pieces.at(np.s_[:-1]), length)
-    kind = np.cumsum(is_new) - 1
-    is_later = doc_ids > doc_ids[is_new][kind]
+    shared = np.flatnonzero(counts > 1)
+    order, groups = _group_equal(data, pieces.at(shared), doc_ids[shared], length)
+    shared = shared[order]
+    leaders = shared[groups[:-1]]
+    is_later = doc_ids[shared] > doc_ids[leaders][owners(groups)]
+    known_starts, known_ends = _merged(pieces.starts[shared[is_later]], ends[shared[is_later]])
 
     # In the order of the text, neighbouring pieces overlap and are stored in a fraction of the space.
-    order = np.argsort(pieces.starts[is_new])
-    sent, repeats = pieces.at(is_new).at(order), pieces.at(is_later)
-    starts = list_array(pieces.starts[~is_later], runs(kind[~is_later])).take(order)
-    content = np.concatenate([rows[mask] for rows, mask in _padded_bytes(data, sent, length)])
-    known_starts, known_ends = _merged(repeats.starts, repeats.starts + repeats.windows + length - 1)
+    in_text_order = np.argsort(leaders)
+    sent = leaders[in_text_order]
+    starts = list_array(pieces.starts[shared[~is_later]], offsets_of(~is_later)[groups]).take(in_text_order)
+    content = np.concatenate([rows[mask] for rows, mask in _padded_bytes(data, pieces.at(sent), length)])
+    content = binary_array(content, offsets_of(ends[sent] - pieces.starts[sent]))
     return {
-        "block": np.full(len(order) + 1, block_number(block)),
-        "anchor": np.append(sent.anchors.view(np.int64), 0),
-        "is_crowded": np.append(is_crowded[is_new][order], False),
-        "piece": pa.concat_arrays([binary_array(content, offsets_of(sent.windows + length - 1)), pa.nulls(1, "binary")]),
-        "doc_id": np.append(doc_ids[is_new][order], 0),
+        "block": np.full(len(sent) + 1, block_number(block)),
+        "anchor": np.append(pieces.anchors[sent].view(np.int64), 0),
+        "is_crowded": np.append(counts[sent] > crowded, False),
+        "piece": pa.concat_arrays([content, pa.nulls(1, "binary")]),
+        "doc_id": np.append(doc_ids[sent], 0),
         "starts": pa.concat_arrays([starts, pa.array([known_starts], starts.type)]),
-        "ends": list_array(known_ends, np.append(np.zeros(len(order) + 1, np.int64), len(known_ends))),
+        "ends": list_array(known_ends, np.append(np.zeros(len(sent) + 1, np.int64), len(known_ends))),
     }
 
 
