@@ -23,13 +23,12 @@ from sentencepiece import SentencePieceProcessor
 
 from lanemark.llm.arrays import flat_bytes, flat_values
 from lanemark.llm.tasks import Columns, annotate, text_or_empty
-from lanemark.llm.words import TokenCache, Words, id_column, id_type
+from lanemark.llm.words import TokenCache, Words, by_byte_pair, id_column, id_type
 
 SPACE = "▁"
 
-# A text grows several times over on its way to ids and back. These two keep a worker at about 200 MB.
+# A text grows several times over on its way to ids and back.
 _SLICE_BYTES = 1 << 20
-_CACHED_WORDS = 300_000
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
@@ -47,7 +46,7 @@ def are_merge_ranks(scores: dict[str, float]) -> bool:
 class PieceEncoder:
     """Encodes as the sentencepiece library does, which is used only to read the model and to normalize texts."""
 
-    def __init__(self, model_proto: bytes):
+    def __init__(self, model_proto: bytes, cached_words: int = 300_000):
         self._model = SentencePieceProcessor(model_proto=model_proto)
         self._scores = piece_scores(self._model)
         if not are_merge_ranks(self._scores) or sum(score == 0 for score in self._scores.values()) > 1:
@@ -65,7 +64,11 @@ class PieceEncoder:
             self._automaton.add_word(piece, (piece, len(piece) - 1))
         self._automaton.make_automaton()
         self._compatible = lru_cache(1 << 17)(lambda left, right: self._merge(left + right) == [left, right])
-        self._keeps_words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in reachable)
+        # Whether a piece or a character can reach from one byte to the next.
+        self._joined = np.zeros((256, 256), bool)
+        self._joined[:, 0x80:0xC0] = True
+        self._joined[*zip(*{pair for piece in reachable for pair in pairwise(piece.encode())})] = True
+        self._cache = TokenCache(self._encode_words, cached_words)
 
     def _merge(self, text: str) -> list[str]:
         """Plain merging, for strings of at most two pieces: join the best-scored neighbours, leftmost first."""
@@ -104,20 +107,15 @@ class PieceEncoder:
     def _fallback(self, character: str) -> bytes:
         return array("i", [self._model.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]).tobytes()
 
-    def encode_words(self, words: Sequence[bytes]) -> list[bytes]:
+    def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         known = self._ids.get
         return [b"".join([known(part) or self._fallback(part) for part in self.split(word.decode())]) for word in words]
 
-    def words(self, texts: pa.Array) -> Words:
-        """Normalize the texts, and cut them before each run of spaces if no piece of the model reaches over that."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and offsets of the texts. They are cut wherever no piece reaches over; equal parts split once."""
         normalized = [self._model.normalize(text) for text in texts.to_pylist()]
         data, offsets = flat_bytes(pa.array(normalized, pa.large_string()))
-        starts_word = np.zeros(len(data), bool)
-        if self._keeps_words_apart:
-            first, second, third = SPACE.encode()
-            starts_word[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-            starts_word[3:] &= ~starts_word[:-3]
-        return Words.cut(data, offsets, starts_word)
+        return self._cache.ids(Words.cut(data, offsets, by_byte_pair(~self._joined, data)))
 
     def framed(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put the begin id before each text's ids and the end id after them."""
@@ -125,6 +123,7 @@ class PieceEncoder:
         return np.insert(ids, np.repeat(offsets, 2)[1:-1], marks), offsets + 2 * np.arange(len(offsets))
 
 
+# A Python worker serves many tasks, and keeps the words that it has encoded from one to the next.
 _encoder_of = lru_cache(1)(PieceEncoder)
 
 
@@ -148,11 +147,10 @@ def encode_pieces(
 
 
 def _start_encoding(model_proto: bytes, framed: bool, raw: bool, round_trip: bool) -> Callable[[pa.Array], Columns]:
-    encoder = _encoder_of(model_proto)
-    cache, decode = TokenCache(encoder.encode_words, _CACHED_WORDS), _start_decoding(model_proto)
+    encoder, decode = _encoder_of(model_proto), _start_decoding(model_proto)
 
     def encode(texts: pa.Array) -> Columns:
-        ids, offsets = cache.ids(encoder.words(texts))
+        ids, offsets = encoder.encode(texts)
         if framed:
             ids, offsets = encoder.framed(ids, offsets)
         column = id_column(ids, offsets, raw)

@@ -71,6 +71,11 @@ class Words:
         return Words(parts.vocabulary, *self.expand(parts.codes, parts.offsets))
 
 
+def by_byte_pair(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """For each byte, the entry of a 256 by 256 table under the byte before it and itself."""
+    return table.take(np.roll(data, 1).astype(np.uint16) << 8 | data)
+
+
 def longer_ngrams(ngrams: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
     """From the hashes of the n-grams one word shorter, those of the ``length`` words that start at each place."""
     return mix(ngrams[:-1] * GOLDEN + words[length - 1 :])

@@ -10,7 +10,6 @@ from sentencepiece import SentencePieceProcessor
 from lanemark.llm.pieces import PieceEncoder, decode_pieces, encode_pieces, piece_scores
 from lanemark.llm.queries import PIECE_MODEL, piece_round_trips, read_table
 from lanemark.llm.tasks import tokenizer_file
-from lanemark.llm.words import TokenCache
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, odd_rows
@@ -23,11 +22,10 @@ def library():
 
 @pytest.fixture(scope="module")
 def encode():
-    encoder = PieceEncoder(tokenizer_file(PIECE_MODEL).read_bytes())
-    cache = TokenCache(encoder.encode_words, capacity=500)
+    encoder = PieceEncoder(tokenizer_file(PIECE_MODEL).read_bytes(), cached_words=500)
 
     def ids_of(texts):
-        ids, offsets = cache.ids(encoder.words(pa.array(texts)))
+        ids, offsets = encoder.encode(pa.array(texts))
         return [row.tolist() for row in np.split(ids, offsets[1:-1])]
 
     return ids_of
