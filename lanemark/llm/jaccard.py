@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from lanemark.llm.arrays import flat_values, list_array, offsets_of, owners, runs
+from lanemark.llm.arrays import binary_array, flat_values, list_array, offsets_of, owners, runs
 from lanemark.llm.blocks import Blocks, block_number
 from lanemark.llm.census import Census
 from lanemark.llm.components import connected_components
@@ -42,7 +42,7 @@ _PAIRS_PER_GROUP = 1 << 20
 _CELLS_AT_ONCE = 1 << 22
 
 _SETS = """block long, row long, doc_id long, text_hash long, size long,
-    fingerprint binary, shared long, family long, prefix array<long>, segments array<binary>"""
+    fingerprint binary, shared long, family long, prefix array<long>"""
 _OVERLAPS = "low long, high long, lows int, nodes array<long>, sizes array<long>, copies array<long>, overlaps binary"
 
 
@@ -104,17 +104,19 @@ def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_se
         raise ValueError("words must be positive, and percent between 1 and 100")
     census = Census.sized_for(blocks.text_bytes() // _BYTES_PER_SHINGLE)
     counts = census.take(blocks, lambda block: _shingle_sets(block["text"], words)[0], work)
-    describe = partial(_describe_sets, census=census, words=words, percent=percent, fragments=fragments)
+    describe = partial(_describe_sets, census=census, words=words, percent=percent)
     sets = work.store(blocks.map_with(counts, describe, _SETS))
 
     # A node goes by the row of its first document.
-    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "row"))
+    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "row", "block"))
     nodes = sets.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "family", "size", "shared")
     nodes = nodes.agg(first.alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix"))
     nodes = work.store(_with_tiles(nodes.withColumn("node", F.col("first.row")), tile_seats))
 
     seats = work.store(_meetings(nodes))
-    segments = sets.where(F.isnotnull("fingerprint")).select(F.col("row").alias("node"), "segments")
+    seated = nodes.join(seats.select("node").distinct(), "node").select("first.block", "node")
+    cut = partial(_cut_sets, words=words, fragments=fragments)
+    segments = blocks.map_with(seated, cut, "node long, segments array<binary>")
     links = work.store(_link(seats, segments, percent, fragments))
 
     rooted = nodes.join(connected_components(links, work), "node", "left")
@@ -155,28 +157,26 @@ def _shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[distinct[:-1]], np.searchsorted(distinct, offsets_of(counts))
 
 
-def _describe_sets(
-    block: pa.RecordBatch, answers: pa.Table, census: Census, words: int, percent: int, fragments: int
-) -> Columns:
+def _describe_sets(block: pa.RecordBatch, answers: pa.Table, census: Census, words: int, percent: int) -> Columns:
     shingles, offsets = _shingle_sets(block["text"], words)
     counts = census.counts(shingles, answers)
     sizes = np.diff(offsets)
     # A link needs this many common shingles, so one of them is among the rarest but that many less one.
     needed = -(-sizes * percent // 100)
-    described = [(None,) * 5] * len(block)
+    described = [(None,) * 4] * len(block)
     for row in np.flatnonzero(np.diff(offsets_of(counts > 1)[offsets]) >= np.maximum(needed, 1)):
         own = slice(offsets[row], offsets[row + 1])
-        described[row] = _describe(shingles[own], counts[own], needed[row], fragments)
+        described[row] = _describe(shingles[own], counts[own], needed[row])
     return {
         "block": np.full(len(block), block_number(block)),
         **{name: block[name] for name in ("row", "doc_id", "text_hash")},
         "size": sizes,
-        **dict(zip(("fingerprint", "shared", "family", "prefix", "segments"), zip(*described))),
+        **dict(zip(("fingerprint", "shared", "family", "prefix"), zip(*described))),
     }
 
 
-def _describe(shingles: np.ndarray, counts: np.ndarray, needed: int, fragments: int) -> tuple:
-    """The fingerprint, number, family, prefix and segment per fragment of those shingles that other sets have too.
+def _describe(shingles: np.ndarray, counts: np.ndarray, needed: int) -> tuple[bytes, int, int, np.ndarray]:
+    """The fingerprint, number, family and prefix of those of a set's shingles that other sets have too.
 
     The family is the first shingle of about the set's median frequency. Edits are rarer than that and boilerplate is
     more frequent, so most variants of one text agree on it.
@@ -186,9 +186,19 @@ def _describe(shingles: np.ndarray, counts: np.ndarray, needed: int, fragments:
     median = counts[by_rarity[len(counts) // 2]]
     family = shingles.view(np.int64)[((counts >= median // 2) & (counts // 2 <= median)).argmax()]
     prefix = shingles.view(np.int64)[by_rarity[: len(shingles) - needed + 1]]
-    cuts = np.searchsorted((shingles >> 32) * np.uint64(fragments) >> 32, np.arange(fragments + 1, dtype=np.uint64))
-    segments = [shingles[start:end].tobytes() for start, end in pairwise(cuts)]
-    return xxh3_128_digest(shingles, seed=size), len(shingles), int(family), prefix, segments
+    return xxh3_128_digest(shingles, seed=size), len(shingles), int(family), prefix
+
+
+def _cut_sets(block: pa.RecordBatch, wanted: pa.Table, words: int, fragments: int) -> Columns:
+    """The segment in each fragment for the wanted nodes. They are few, so their shingles are made again, not stored."""
+    block = block.filter(np.isin(block["row"].to_numpy(), wanted["node"].to_numpy()))
+    if not len(block):
+        return {"node": [], "segments": []}
+    shingles, offsets = _shingle_sets(block["text"], words)
+    segment = owners(offsets) * fragments + ((shingles >> 32).view(np.int64) * fragments >> 32)
+    edges = np.searchsorted(segment, np.arange(len(block) * fragments + 1))
+    segments = list_array(binary_array(shingles, 8 * edges), fragments * np.arange(len(block) + 1))
+    return {"node": block["row"], "segments": segments}
 
 
 def _with_tiles(nodes: DataFrame, tile_seats: int) -> DataFrame:
@@ -209,13 +219,14 @@ def _meetings(nodes: DataFrame) -> DataFrame:
 
 
 def _link(seats: DataFrame, segments: DataFrame, percent: int, fragments: int) -> DataFrame:
-    """Per meeting and node: its number of ``links`` there, and the ``other`` node that heads its part of the meeting."""
+    """Per meeting and node: its number of ``links`` there, and the first ``other`` node that they connect it with."""
     meetings = seats.groupBy("low", "high").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))
     # Small meetings are bundled. The constants stand for what a node and a meeting cost however small they are.
     costs = F.sum(F.col("shingles") + 64 * F.col("nodes")), F.sum(F.col("nodes") * F.col("nodes") + 256)
     shingles, pairs = (total or 0 for total in meetings.agg(*costs).first())
 
-    cut = skew_join(seats, segments, "node").select(*seats.columns, F.posexplode("segments").alias("fragment", "segment"))
+    cut = skew_join(seats, segments, "node")
+    cut = cut.select(*seats.columns, F.posexplode("segments").alias("fragment", "segment"))
     group = F.pmod(F.xxhash64("low", "high", "fragment"), F.lit(shingles // _SHINGLES_PER_GROUP + 1))
     partial_overlaps = map_groups(cut.withColumn("group", group), "group", _count_overlaps, _OVERLAPS)
     group = F.pmod(F.xxhash64("low", "high"), F.lit(pairs * fragments // _PAIRS_PER_GROUP + 1))
@@ -229,10 +240,12 @@ def _sides(lows: int, nodes: int) -> tuple[slice, slice]:
 
 
 def _overlaps(shingles: np.ndarray, offsets: np.ndarray, lows: int) -> np.ndarray:
-    """The sizes of the intersections of a meeting's segments, as products of their incidence matrix."""
+    """The overlaps between the different segments of a meeting, as products of their incidence matrix."""
     nodes = len(offsets) - 1
     rows, columns = _sides(lows, nodes)
     order = np.argsort(shingles)
+    holders = np.diff(runs(shingles[order]))
+    order = order[np.repeat(holders > 1, holders)]
     node, equal = owners(offsets)[order], runs(shingles[order])
     overlaps = np.zeros((lows, columns.stop - columns.start), np.int32)
     width = _CELLS_AT_ONCE // nodes + 1
@@ -255,7 +268,8 @@ def _count_overlaps(seats: pa.Table) -> Columns:
 
     def matrices() -> Iterator[bytes]:
         for own, own_lows in zip(np.split(segments, edges[1:-1]), lows):
-            overlaps = _overlaps(np.frombuffer(b"".join(own), np.uint64), offsets_of(list(map(len, own))) // 8, own_lows)
+            shingles, offsets = np.frombuffer(b"".join(own), np.uint64), offsets_of(list(map(len, own))) // 8
+            overlaps = _overlaps(shingles, offsets, own_lows)
             yield compress(overlaps.astype(np.min_scalar_type(overlaps.max())))
 
     return {
