@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanemark.llm.tasks import SLICE_BYTES, Columns, arrow_schema, map_slices, to_batch
+from lanemark.llm.tasks import SLICE_BYTES, Columns, arrow_schema, map_slices, tidily, to_batch
 from lanemark.sources.scratch import Workspace
 
 _BLOCKS = "block long, text_bytes long, content binary"
@@ -41,7 +41,7 @@ class Blocks:
         schema = arrow_schema(ddl)
 
         def over_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in tidily(batches):
                 for content in batch["content"]:
                     yield to_batch(work(_unpack(content)), schema)
 

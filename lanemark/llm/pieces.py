@@ -46,7 +46,7 @@ def are_merge_ranks(scores: dict[str, float]) -> bool:
 class PieceEncoder:
     """Encodes as the sentencepiece library does, which is used only to read the model and to normalize texts."""
 
-    def __init__(self, model_proto: bytes, cached_words: int = 300_000):
+    def __init__(self, model_proto: bytes, cached_words: int = 200_000):
         self._model = SentencePieceProcessor(model_proto=model_proto)
         self._scores = piece_scores(self._model)
         if not are_merge_ranks(self._scores) or sum(score == 0 for score in self._scores.values()) > 1:
@@ -63,7 +63,7 @@ class PieceEncoder:
         for piece in reachable:
             self._automaton.add_word(piece, (piece, len(piece) - 1))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(1 << 17)(lambda left, right: self._merge(left + right) == [left, right])
+        self._compatible = lru_cache(1 << 16)(lambda left, right: self._merge(left + right) == [left, right])
         # Whether a piece or a character can reach from one byte to the next.
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True

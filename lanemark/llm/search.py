@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanemark.llm.arrays import flat_values, owners, ranges, runs
-from lanemark.llm.tasks import arrow_schema, ship_library, to_batch
+from lanemark.llm.tasks import arrow_schema, prepare_session, to_batch
 from lanemark.operators.ranking import first_rows
 
 _NO_SCORE = np.iinfo(np.int64).min + 1
@@ -65,7 +65,7 @@ def top_k(
         hits = {"query_id": query_ids[query], "vec_id": ids[best.rows[query, rank]], "score": best.scores[query, rank]}
         return pa.table(to_batch(hits, schema))
 
-    ship_library(queries.sparkSession)
+    prepare_session(queries.sparkSession)
     cells = dealt(queries, "block", blocks, "shard", shards)
     cells = cells.cogroup(dealt(candidates, "shard", shards, "block", blocks))
     ranked = first_rows(cells.applyInArrow(search, _HITS), ["query_id"], [F.desc("score"), "vec_id"], k)

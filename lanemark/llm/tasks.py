@@ -28,6 +28,7 @@ SLICE_BYTES = 4 << 20
 Columns = Mapping[str, object] | pa.RecordBatch
 ColumnWork = Callable[[pa.Array], Columns]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 32
 _RESULT = "_lanemark_result"
 _shipped_to: set[str] = set()
@@ -43,8 +44,13 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+def prepare_session(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep Arrow batches small unless the session says otherwise.
+
+    Spark's default lets a batch of long texts grow to many slices, and both sides of a task hold several such batches.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     context = spark.sparkContext
     with _shipping:
         if context.applicationId in _shipped_to:
@@ -79,10 +85,19 @@ def slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Stretches of rows with about ``size`` bytes or list items. A row is never cut, however long it is."""
     is_list = pa.types.is_list(column.type) or pa.types.is_large_list(column.type)
     lengths = (pc.list_value_length if is_list else pc.binary_length)(column).fill_null(0).to_numpy()
-    for start, end in pairwise(runs(offsets_of(lengths + _ROW_BYTES)[:-1] // size).tolist()):
+    offsets = offsets_of(lengths + _ROW_BYTES)
+    even_size = offsets[-1] // max(round(offsets[-1] / size), 1) + 1
+    for start, end in pairwise(runs(offsets[:-1] // even_size).tolist()):
         yield slice(start, end)
 
 
+def tidily(batches: Iterable) -> Iterator:
+    """A task's input. A worker serves many tasks, so Arrow gives back the memory that it has freed before and after."""
+    pa.default_memory_pool().release_unused()
+    yield from batches
+    pa.default_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame, by: str, work: Callable[[pa.RecordBatch], Columns], ddl: str, size: int = SLICE_BYTES
 ) -> DataFrame:
@@ -90,11 +105,11 @@ def map_slices(
     schema = arrow_schema(ddl)
 
     def over_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in tidily(batches):
             for part in slices(batch[by], size):
                 yield to_batch(work(batch[part]), schema)
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(over_slices, ddl)
 
 
@@ -105,7 +120,7 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], d
     def over_group(group: pa.Table) -> pa.Table:
         return pa.table(to_batch(work(group), schema))
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(over_group, ddl)
 
 
@@ -121,12 +136,12 @@ def annotate(
 
     def over_slices(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = None
-        for column in columns:
+        for column in tidily(columns):
             work = work or start()
             for part in slices(column, size):
                 yield to_batch(work(column[part]), schema).to_struct_array()
 
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     # The mark only keeps the optimizer from copying the call into a later filter, which would run it twice.
     computed = F.arrow_udf(over_slices, StructType.fromDDL(ddl)).asNondeterministic()
     results = {name: F.col(_RESULT)[name] for name in schema.names}

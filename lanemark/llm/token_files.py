@@ -24,8 +24,8 @@ from tokenizers import AddedToken, Tokenizer
 
 from lanemark.llm.arrays import flat_bytes, offsets_of
 from lanemark.llm.bit_packing import Documents, TokenFile, bits_for, write_token_file
-from lanemark.llm.tasks import arrow_schema, doc_id, ship_library, slices, text_or_empty, to_batch
-from lanemark.llm.words import TokenCache, Words, id_column, id_type
+from lanemark.llm.tasks import arrow_schema, doc_id, prepare_session, slices, text_or_empty, to_batch
+from lanemark.llm.words import TokenCache, Words, by_byte_pair, id_column, id_type
 from lanemark.operators.sequences import SLICE, scan
 from lanemark.sources.files import Folder
 from lanemark.sources.scratch import workspace
@@ -70,8 +70,7 @@ class TextEncoder:
             rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
             return np.array([token for row in rows for token in row], np.int32), offsets_of(list(map(len, rows)))
         data, offsets = flat_bytes(texts)
-        starts_word = np.zeros(len(data), bool)
-        starts_word[1:] = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        starts_word = by_byte_pair(self._cuts, data)
         # Every white space character beyond ASCII has one of these as its last byte but one.
         before = np.flatnonzero(starts_word[2:] & (data[1:-1] >= 0x80))
         starts_word[before + 2] = ~np.isin(data[before], [0x80, 0x81, 0x9A, 0xA0, 0xC2])
@@ -132,7 +131,7 @@ def write_tokens(
                 counts = write_token_file(stream, (documents for _, documents in group), bits)
             yield pa.record_batch([[value] for value in (task, number, name, *counts)], schema=schema)
 
-    ship_library(spark)
+    prepare_session(spark)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     ordered = docs.select(doc_id(), text_or_empty()).repartitionByRange(*order).sortWithinPartitions(*order, "text")
     with workspace(spark) as work:
@@ -161,6 +160,6 @@ def read_tokens(spark: SparkSession, source_dir: str, *, raw: bool = False) -> D
                     yield to_batch({"doc_id": doc_ids, **sizes, "ids": id_column(ids, offsets, raw)}, schema)
                     start += len(ids)
 
-    ship_library(spark)
+    prepare_session(spark)
     manifest = spark.read.parquet(f"{source_dir}/manifest")
     return manifest.repartitionByRange(max(manifest.count(), 1), "start").mapInArrow(read_files, ddl)
