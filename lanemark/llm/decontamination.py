@@ -27,6 +27,9 @@ from lanemark.sources.scratch import Workspace, materialize, workspace
 # What an alignment gains for an equal word, and loses for a replaced word and for an added or missing one.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
+# Aligning costs the product of two lengths, so a longer item is searched for in overlapping sections of this length.
+_SECTION_WORDS, _SECTION_STRIDE = 256, 192
+
 _MEASURES = ("score", "similarity", "start_word", "end_word")
 
 
@@ -54,7 +57,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensi
 
     Returns ``doc_id``, ``item_id`` and, of the best alignment, its ``score``, its ``similarity`` (1 for a verbatim
     copy), and ``start_word`` and ``end_word`` in the document, from 0 with the end excluded. Of equal alignments the
-    first counts. Words are runs of letters and digits in lower case, and every ideograph is one.
+    first counts. Words are runs of letters and digits in lower case, and every ideograph is one. For an item of more
+    than 256 words the figures are those of its best section of that length.
 
     Null and empty texts match nothing, and neither does an item too short and ordinary to have a seed. Items with the
     same words count once, under their smallest id, and so do repeated documents. Null ids are reported as null. Texts
@@ -77,9 +81,7 @@ def _document_key(docs: DataFrame):
 def _leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     docs = docs.select(_document_key(docs).alias("document"), doc_id(), text_or_empty())
     with workspace(docs.sparkSession) as work:
-        items = annotate(benchmark.select("item_id", "text"), text_or_empty(), lambda: _hash_words, "words array<long>")
-        items = items.groupBy("words").agg(F.min("item_id").alias("item_id"))
-        items = work.store(items.withColumn("item", F.monotonically_increasing_id()))
+        items = work.store(_sections(benchmark).withColumn("item", F.monotonically_increasing_id()))
         seeds = work.store(_seeds(items, docs, sensitivity, work))
 
         may_be_seed = BloomFilter.broadcast(seeds, "seed")
@@ -89,15 +91,26 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> D
         suspects = suspects.dropDuplicates(["document", "doc_id"])
         suspects = work.store(suspects.withColumn("row", F.monotonically_increasing_id()))
 
-        passages = skew_join(_passages(suspects, seeds), items, "item").repartition("row", "item", "first")
+        passages = skew_join(_passages(suspects, seeds), items, "item").repartition("document", "item", "first")
         passages = passages.select("document", "doc_id", "item", "first", "passage", "words")
         ddl = "document long, doc_id long, item long, score long, similarity double, start_word long, end_word long"
         leaks = map_slices(passages, "passage", partial(_align_passages, sensitivity=sensitivity), ddl)
         best = F.min_by(F.struct(*_MEASURES), F.struct(-F.col("score"), "end_word", "start_word")).alias("best")
-        leaks = skew_join(leaks.groupBy("document", "doc_id", "item").agg(best), items.drop("words"), "item")
+        leaks = skew_join(leaks, items.drop("words"), "item")
+        leaks = leaks.groupBy("document", "doc_id", "whole_item", "item_id").agg(best)
         return materialize(leaks.select("document", "doc_id", "item_id", "best.*"))
 
 
+def _sections(benchmark: DataFrame) -> DataFrame:
+    """The distinct sections of each distinct item, which are searched for as items of their own. Most have just one."""
+    items = annotate(benchmark.select("item_id", "text"), text_or_empty(), lambda: _hash_words, "words array<long>")
+    items = items.groupBy("words").agg(F.min("item_id").alias("item_id")).withColumn("whole_item", F.xxhash64("words"))
+    last = F.greatest(F.size("words") - _SECTION_WORDS, F.lit(0))
+    starts = F.sequence(F.lit(0), last + _SECTION_STRIDE - 1, F.lit(_SECTION_STRIDE))
+    sections = F.transform(starts, lambda start: F.slice("words", F.least(start, last) + 1, _SECTION_WORDS))
+    return items.select("item_id", "whole_item", F.explode(sections).alias("words")).distinct()
+
+
 def _words(texts: pa.Array) -> Words:
     def plain(words: pa.Array) -> pa.Array:
         words = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}\p{N}]+", " ")
@@ -136,7 +149,7 @@ def _seeds(items: DataFrame, docs: DataFrame, sensitivity: Sensitivity, work: Wo
     in_order = F.sort_array(F.collect_list(F.struct("place", "word", rarity.alias("rarity"))))
     rated = placed.groupBy("item").agg(in_order.alias("words")).select("item", "words.word", "words.rarity")
     choose = partial(_choose_seeds, sensitivity=sensitivity)
-    return map_slices(rated, "word", choose, "seed long, item long, item_place long, item_words long")
+    return map_slices(rated, "word", choose, "seed long, item long, item_words long").distinct()
 
 
 def _choose_seeds(items: pa.RecordBatch, sensitivity: Sensitivity) -> Columns:
@@ -154,7 +167,6 @@ def _choose_seeds(items: pa.RecordBatch, sensitivity: Sensitivity) -> Columns:
     return {
         "seed": seeds[has_seed].view(np.int64),
         "item": items["item"].take(item),
-        "item_place": np.flatnonzero(has_seed) - offsets[item],
         "item_words": np.diff(offsets)[item],
     }
 
@@ -184,16 +196,18 @@ def _search_seeds(docs: pa.RecordBatch, may_be_seed: BloomFilter, longest: int)
 
 
 def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
-    """The stretches of documents to align with an item, leaving an item's length of room on either side.
+    """The distinct stretches of each document to align with an item, each at its ``first`` place.
 
-    Each seed implies where its item would start. Seeds that agree on that to within the item's length share a passage.
+    Documents are ruled into lengths of the item. A passage is one that holds a seed and two on either side, which
+    leaves room for the item and as many added words, wherever in it the seed lies.
     """
     hits = skew_join(suspects.select("row", F.inline("hits")), seeds, "seed")
     size = F.col("item_words")
-    first = F.greatest((F.floor((F.col("place") - F.col("item_place")) / size) - 1) * size, F.lit(0))
+    first = F.greatest((F.floor(F.col("place") / size) - 2) * size, F.lit(0))
     wanted = hits.select("row", "item", "item_words", first.alias("first")).distinct()
-    passage = F.slice("words", F.col("first").cast("int") + 1, 4 * size.cast("int")).alias("passage")
-    return skew_join(wanted, suspects, "row").select("row", "document", "doc_id", "item", "first", passage)
+    passage = F.slice("words", F.col("first").cast("int") + 1, 5 * size.cast("int")).alias("passage")
+    passages = skew_join(wanted, suspects, "row").select("document", "doc_id", "item", "first", passage)
+    return passages.groupBy("document", "doc_id", "item", "passage").agg(F.min("first").alias("first"))
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

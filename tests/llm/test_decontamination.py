@@ -68,6 +68,14 @@ def test_an_item_of_frequent_words_that_leaked_into_most_documents_is_still_foun
     assert find_contamination(documents(spark, rows), documents(spark, [(1, item)], ITEMS)).count() == 3000
 
 
+def test_very_long_and_repetitive_items_are_searched_in_sections(spark):
+    long_item, refrain = prose(4, 30_000), "row your boat " * 30_000
+    items = documents(spark, [(1, " ".join(long_item)), (2, refrain)], ITEMS)
+    rows = [(1, amid_prose(long_item[-20:])), (2, amid_prose(long_item[250:263])), (3, f"now {refrain}")]
+    found = find_contamination(documents(spark, rows), items).drop("similarity").collect()
+    assert sorted(found) == [(1, 1, 40, 100, 120), (2, 1, 26, 100, 113), (3, 2, 512, 1, 257)]
+
+
 def test_dropping_goes_by_rows_and_keeps_all_columns(spark):
     clean, leak = odd_rows(), amid_prose(ITEM)
     docs = documents(spark, [*clean, (50, leak), (50, leak), (None, leak)])
