@@ -9,11 +9,15 @@
 4. For every meeting, each fragment counts its partial overlaps by itself, wherever Spark sends it.
 5. The partial overlaps are summed per pair. A meeting returns each node's number of links and one edge that keeps it
    connected, and the components are found from those edges.
+
+Counting all links within a crowd of different near copies takes work in the square of its size. Where only components
+are wanted, a few meetings per tile connect the crowd first, and those that could add nothing to that are left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -30,13 +34,12 @@ from lanemark.llm.blocks import Blocks, block_number
 from lanemark.llm.census import Census
 from lanemark.llm.components import connected_components
 from lanemark.llm.tasks import SLICE_BYTES, Columns, doc_id, map_groups
+from lanemark.llm.tiles import all_meetings, chained_meetings, meetings_across_crowds, with_crowds, with_tiles
 from lanemark.llm.words import Words, longer_ngrams
 from lanemark.operators.joins import skew_join
 from lanemark.sources.scratch import Workspace, materialize, workspace
 
 _BYTES_PER_SHINGLE = 6
-# A set takes one seat in a tile, and one more for every so many shingles.
-_SHINGLES_PER_SEAT = 2048
 _SHINGLES_PER_GROUP = 1 << 19
 _PAIRS_PER_GROUP = 1 << 20
 _CELLS_AT_ONCE = 1 << 22
@@ -51,6 +54,7 @@ def jaccard_components(
     words: int = 5,
     percent: int = 80,
     *,
+    count_links: bool = True,
     fragments: int = 4,
     tile_seats: int = 512,
     block_bytes: int = SLICE_BYTES,
@@ -59,17 +63,18 @@ def jaccard_components(
 
     Returns a row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links reach)
     and ``n_links`` (the other rows that it links to). Words lie between ASCII white space, with A to Z in lower case. A
-    shingle is ``words`` of them in a row, or the whole text if that is shorter.
+    shingle is ``words`` of them in a row, or the whole text if that is shorter. Without ``count_links`` there is no
+    ``n_links``, and the same components are found with far less work in large groups of near copies.
 
     A null text, or one without words, has an empty set and links to nothing. Every row is a document, so repeated rows
     link to each other, and rows that share only an id do not. A null id names a component only if it has no other.
-    Texts of any length are compared whole, and further columns are ignored. The keyword arguments only divide the work.
+    Texts of any length are compared whole, and further columns are ignored. The other arguments only divide the work.
     """
     with workspace(docs.sparkSession) as work:
         rows = docs.select(doc_id(), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
         blocks = Blocks.store(rows, work, block_bytes)
-        linked = _self_join(blocks, words, percent, fragments, tile_seats, work)
-        return materialize(linked.select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links"))
+        linked = _SelfJoin(blocks, work, words, percent, fragments, tile_seats).components(count_links)
+        return materialize(linked.drop("block", "row", "first_row"))
 
 
 def drop_near_duplicates(
@@ -94,47 +99,86 @@ def drop_near_duplicates(
 
     with workspace(docs.sparkSession) as work:
         blocks = Blocks.store(carried.withColumns({"doc_id": ids, "text_hash": F.xxhash64("text")}), work, block_bytes)
-        linked = _self_join(blocks, words, percent, fragments, tile_seats, work)
+        linked = _SelfJoin(blocks, work, words, percent, fragments, tile_seats).components(count_links=False)
         dropped = linked.where(F.col("row") != F.col("first_row")).select("block", "row")
         return materialize(blocks.map_with(dropped, without, carried.schema.toNullable().toDDL())).toDF(*docs.columns)
 
 
-def _self_join(blocks: Blocks, words: int, percent: int, fragments: int, tile_seats: int, work: Workspace) -> DataFrame:
-    if words < 1 or not 0 < percent <= 100:
-        raise ValueError("words must be positive, and percent between 1 and 100")
-    census = Census.sized_for(blocks.text_bytes() // _BYTES_PER_SHINGLE)
-    counts = census.take(blocks, lambda block: _shingle_sets(block["text"], words)[0], work)
-    describe = partial(_describe_sets, census=census, words=words, percent=percent)
-    sets = work.store(blocks.map_with(counts, describe, _SETS))
-
-    # A node goes by the row of its first document.
-    first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "row", "block"))
-    nodes = sets.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "family", "size", "shared")
-    nodes = nodes.agg(first.alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix"))
-    nodes = work.store(_with_tiles(nodes.withColumn("node", F.col("first.row")), tile_seats))
-
-    seats = work.store(_meetings(nodes))
-    seated = nodes.join(seats.select("node").distinct(), "node").select("first.block", "node")
-    cut = partial(_cut_sets, words=words, fragments=fragments)
-    segments = blocks.map_with(seated, cut, "node long, segments array<binary>")
-    links = work.store(_link(seats, segments, percent, fragments))
-
-    rooted = nodes.join(connected_components(links, work), "node", "left")
-    rooted = rooted.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    among_themselves = _is_link(F.col("shared"), 2 * F.col("size"), percent)
-    n_links = F.zeroifnull("links") + F.when(among_themselves, F.col("copies") - 1).otherwise(0)
-    rooted = rooted.select("fingerprint", "first", F.coalesce("root", "node").alias("root"), n_links.alias("n_links"))
-    rooted = rooted.where(F.col("n_links") > 0)
-    rooted = skew_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
-
-    placed = skew_join(sets.where(F.isnotnull("fingerprint")), rooted, "fingerprint", "left")
-    placed = placed.unionByName(sets.where(F.isnull("fingerprint")), allowMissingColumns=True)
-    return placed.select(
-        *("block", "row", "doc_id", "size"),
-        F.coalesce("first.doc_id", "doc_id").alias("component_id"),
-        F.coalesce("first.row", "row").alias("first_row"),
-        F.zeroifnull("n_links").alias("n_links"),
-    )
+@dataclass(frozen=True)
+class _SelfJoin:
+    """The steps of the join over the texts in ``blocks``. Each is stored in ``work``."""
+
+    blocks: Blocks
+    work: Workspace
+    words: int
+    percent: int
+    fragments: int
+    tile_seats: int
+
+    def __post_init__(self) -> None:
+        if min(self.words, self.fragments, self.tile_seats) < 1 or not 0 < self.percent <= 100:
+            raise ValueError("words, fragments and tile_seats must be positive, and percent between 1 and 100")
+
+    def components(self, count_links: bool) -> DataFrame:
+        """The result of :func:`jaccard_components`, with each ``block``, ``row`` and its component's ``first_row``."""
+        sets = self._sets()
+        nodes = self._nodes(sets)
+        if count_links:
+            return self._place(sets, nodes, self._compare(nodes, all_meetings(nodes)))
+        return self._place(sets, nodes, self._connect(nodes)).drop("n_links")
+
+    def _sets(self) -> DataFrame:
+        words = self.words
+        census = Census.sized_for(self.blocks.text_bytes() // _BYTES_PER_SHINGLE)
+        counts = census.take(self.blocks, lambda block: _shingle_sets(block["text"], words)[0], self.work)
+        describe = partial(_describe_sets, census=census, words=words, percent=self.percent)
+        return self.work.store(self.blocks.map_with(counts, describe, _SETS))
+
+    def _nodes(self, sets: DataFrame) -> DataFrame:
+        """A node goes by the row of its first document."""
+        first = F.min(F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "row", "block"))
+        nodes = sets.where(F.isnotnull("fingerprint")).groupBy("fingerprint", "family", "size", "shared")
+        nodes = nodes.agg(first.alias("first"), F.count("*").alias("copies"), F.any_value("prefix").alias("prefix"))
+        return self.work.store(with_tiles(nodes.withColumn("node", F.col("first.row")), self.tile_seats))
+
+    def _compare(self, nodes: DataFrame, seats: DataFrame) -> DataFrame:
+        seats = self.work.store(seats)
+        seated = nodes.join(seats.select("node").distinct(), "node").select("first.block", "node")
+        cut = partial(_cut_sets, words=self.words, fragments=self.fragments)
+        segments = self.blocks.map_with(seated, cut, "node long, segments array<binary>")
+        return self.work.store(_link(seats, segments, self.percent, self.fragments))
+
+    def _connect(self, nodes: DataFrame) -> DataFrame:
+        """Some of the links, which connect the same nodes as all of them do."""
+        if nodes.where("is_crowded").isEmpty():
+            return self._compare(nodes, all_meetings(nodes))
+        roots = connected_components(self._compare(nodes, chained_meetings(nodes)), self.work)
+        in_crowds = self.work.store(with_crowds(nodes, roots, self.tile_seats))
+        ends = F.explode(F.array("node", "root")).alias("node")
+        known = roots.select(ends, F.col("root").alias("other"), F.lit(1).alias("links"))
+        return self._compare(nodes, meetings_across_crowds(in_crowds)).unionByName(known)
+
+    def _place(self, sets: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+        """Carry the components and link counts of the nodes over to their documents."""
+        rooted = nodes.join(connected_components(links, self.work), "node", "left")
+        rooted = rooted.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        among_themselves = _is_link(F.col("shared"), 2 * F.col("size"), self.percent)
+        n_links = F.zeroifnull("links") + F.when(among_themselves, F.col("copies") - 1).otherwise(0)
+        root = F.coalesce("root", "node").alias("root")
+        rooted = rooted.select("fingerprint", "first", root, n_links.alias("n_links")).where(F.col("n_links") > 0)
+        rooted = skew_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+
+        placed = skew_join(sets.where(F.isnotnull("fingerprint")), rooted, "fingerprint", "left")
+        placed = placed.unionByName(sets.where(F.isnull("fingerprint")), allowMissingColumns=True)
+        return placed.select(
+            "block",
+            "row",
+            F.coalesce("first.row", "row").alias("first_row"),
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
 
 
 def _is_link(overlap, both_sizes, percent: int):
@@ -201,23 +245,6 @@ def _cut_sets(block: pa.RecordBatch, wanted: pa.Table, words: int, fragments: in
     return {"node": block["row"], "segments": segments}
 
 
-def _with_tiles(nodes: DataFrame, tile_seats: int) -> DataFrame:
-    """Deal each family evenly into as many tiles as it needs."""
-    seats = F.sum(1 + F.floor(F.col("size") / _SHINGLES_PER_SEAT))
-    families = nodes.groupBy("family").agg(F.ceil(seats / tile_seats).alias("tiles")).where(F.col("tiles") > 1)
-    tile = F.xxhash64("family", F.pmod(F.xxhash64("fingerprint"), "tiles"))
-    return skew_join(nodes, families, "family", "left").withColumn("tile", tile).drop("family", "tiles")
-
-
-def _meetings(nodes: DataFrame) -> DataFrame:
-    """A row for each node and each meeting of the tiles ``low`` and ``high`` in which it takes part."""
-    postings = nodes.select("node", "size", "copies", "tile", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle", F.col("tile").alias("other")).agg(F.count("*").alias("holders"))
-    met = skew_join(postings, holders, "shingle").where((F.col("other") != F.col("tile")) | (F.col("holders") > 1))
-    low, high = F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
-    return met.select(low, high, (F.col("tile") > F.col("other")).alias("is_high"), "node", "size", "copies").distinct()
-
-
 def _link(seats: DataFrame, segments: DataFrame, percent: int, fragments: int) -> DataFrame:
     """Per meeting and node: its number of ``links`` there, and the first ``other`` node that they connect it with."""
     meetings = seats.groupBy("low", "high").agg(F.count("*").alias("nodes"), F.sum("size").alias("shingles"))

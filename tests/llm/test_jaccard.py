@@ -7,7 +7,8 @@ from lanemark.llm.components import connected_components
 from lanemark.llm.jaccard import drop_near_duplicates, jaccard_components
 from lanemark.llm.queries import shingle_components
 from lanemark.llm.statements import SHINGLE_COMPONENTS_SQL
-from lanemark.sources.scratch import workspace
+from lanemark.llm.tiles import all_meetings, chained_meetings, meetings_across_crowds, with_crowds, with_tiles
+from lanemark.sources.scratch import materialize, workspace
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_agrees, documents, odd_rows, prose
@@ -57,6 +58,43 @@ def test_any_division_of_the_work_equals_brute_force(spark, words, percent, divi
     assert_same_rows(found.collect(), brute_force(families(), words, percent))
 
 
+def crowds():
+    """Three crowds on one stem, of which one text bridges two, with variants that link to few others or to none."""
+    draw, stem, texts = Random(2), prose(50, 100), []
+    endings = [prose(seed, 14) for seed in (51, 52, 53)]
+    for ending in endings:
+        for edits in [1] * 40 + [2, 3, 4, 5] * 5:
+            words = stem[:]
+            for place in draw.sample(range(len(stem)), edits):
+                words[place] = draw.choice(["one", "two"])
+            texts.append(words + ending)
+    texts.append(stem + endings[0] + endings[1])
+    return list(zip(draw.sample(range(1000, 2000), len(texts)), map(" ".join, texts)))
+
+
+@pytest.mark.parametrize("tile_seats", [2, 12])
+def test_connecting_crowds_first_loses_no_component(spark, tile_seats):
+    rows = crowds() + families()
+    found = jaccard_components(documents(spark, rows), 3, 80, count_links=False, tile_seats=tile_seats)
+    assert found.columns == ["doc_id", "n_shingles", "component_id"]
+    assert_same_rows(found.collect(), [row[:3] for row in brute_force(rows, 3, 80)])
+
+
+def test_a_connected_crowd_meets_only_those_outside_it(spark):
+    """All 3,000 nodes share a prefix shingle. The last is known to be connected to none."""
+    columns = "id AS node", "10 AS size", "1 AS copies", "-7L AS family", "array(7L) AS prefix"
+    nodes = materialize(with_tiles(spark.range(3000).selectExpr(*columns), 100))
+    assert all_meetings(nodes).count() == 30 * 3000
+    assert chained_meetings(nodes).count() <= 3 * 3000
+
+    def seats(root):
+        roots = spark.range(2999).select(F.col("id").alias("node"), root.alias("root"))
+        return meetings_across_crowds(materialize(with_crowds(nodes, roots, 100))).count()
+
+    assert seats(F.lit(0)) == 2999 + 30
+    assert seats(F.col("id") % 2) == (15 + 1) * 2999 + 30
+
+
 def test_a_template_with_a_third_of_all_rows_is_counted_without_comparing_its_pages(spark):
     template = " ".join(prose(1, 60))
     text = F.when(F.col("id") % 3 == 0, F.concat(F.lit(f"{template} "), "id")).otherwise(F.col("id").cast("string"))
