@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Collection
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanemark.operators.joins import skew_join
+from lanemark.sources.files import Folder
+from lanemark.sources.scratch import new_folder
 from lanemark.sources.tables import Batch, Table, Version
 
 BLOCK_DIGITS = 6
 
 _KEY = "_merge_key"
+_COPIES = "_merge_copies"
 _BLOCK = "key_block"
 _BLOCKS = 4096
 _MAX_FOLDERS_PER_PARTITION = 16
@@ -104,18 +108,19 @@ class Journal(KeyedTable):
 
 
 class PendingMerge(NamedTuple):
-    """A batch's input and the partitions recomputed from it, written but not yet visible."""
+    """A batch's input and the rows that take the place of the ``outdated`` partitions, written but not yet visible."""
 
     arrived: Version
     recomputed: Version
+    outdated: Collection[str] = ()
 
 
 class IncrementalTable:
     """A result whose rows for a key follow from all input rows of that key, whenever they arrived.
 
     The input so far is kept as ``history``, divided like the ``result``. A batch is added to it, and ``derive`` runs
-    again on the keys that the batch touches and on no others. Their rows may so be inserted, changed or deleted, and
-    only the partitions that hold them are rewritten.
+    again on the keys that the batch touches and on no others. A partition of the result is rewritten only if that
+    inserts, changes or deletes one of its rows.
     """
 
     def __init__(
@@ -128,7 +133,9 @@ class IncrementalTable:
         digits: int = BLOCK_DIGITS,
     ):
         self.history = Journal(spark, f"{folder}/history", key, partition_by, digits)
-        self.result = KeyedTable(spark, f"{folder}/result", key, partition_by, digits)
+        self._table_in = partial(KeyedTable, spark, key=key, partition_by=partition_by, digits=digits)
+        self.result = self._table_in(f"{folder}/result")
+        self._spark = spark
         self._derive = derive
 
     def read(self) -> DataFrame:
@@ -143,13 +150,34 @@ class IncrementalTable:
         """Do all the work of a merge without changing what readers see."""
         arrival = self.history.receive(rows)
         touched = self.history.by_key(arrival.earlier, arrival.rows, "left_semi").unionByName(arrival.rows)
-        result = self._derive(touched)
-        if before := self.result.table.current():
-            stored = self.result.read(before, set(arrival.staged.partitions))
-            result = result.unionByName(self.result.by_key(stored, arrival.rows, "left_anti"))
-        return PendingMerge(arrival.staged, self.result.stage(result))
+        fresh, before = self._derive(touched), self.result.table.current()
+        stored = set(arrival.staged.partitions).intersection(before.partitions if before else ())
+        if not stored:
+            return PendingMerge(arrival.staged, self.result.stage(fresh))
+        former = self.result.by_key(self.result.read(before, stored), arrival.rows, "left_semi")
+        # Written in the result's partitions, the differences show which of those change.
+        with Folder(self._spark, new_folder(self._spark, "differences")).created_for_a_while() as scratch:
+            differences = self._table_in(scratch.path)
+            found = differences.stage(_differences(former, fresh))
+            if not (outdated := set(found.partitions)):
+                return PendingMerge(arrival.staged, Version(before.schema, []))
+            patched = _patched(self.result.read(before, outdated), differences.read(found))
+            return PendingMerge(arrival.staged, self.result.stage(patched), outdated)
 
     def publish(self, pending: PendingMerge, batch: Batch) -> None:
         """The history goes last: until it has the batch, a restart recomputes the same result from the same input."""
-        self.result.table.publish(pending.recomputed, batch, replacing=set(pending.arrived.partitions))
+        self.result.table.publish(pending.recomputed, batch, replacing=pending.outdated)
         self.history.append(pending.arrived, batch)
+
+
+def _differences(former: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows that ``fresh`` has more or less often than ``former``, each with its number of copies in ``fresh``."""
+    both = fresh.withColumn(_COPIES, F.lit(1)).unionByName(former.withColumn(_COPIES, F.lit(0)))
+    copies, is_changed = F.sum(_COPIES), 2 * F.sum(_COPIES) != F.count("*")
+    return both.groupBy(*fresh.columns).agg(F.when(is_changed, copies).alias(_COPIES)).where(F.isnotnull(_COPIES))
+
+
+def _patched(rows: DataFrame, differences: DataFrame) -> DataFrame:
+    is_same = [rows[name].eqNullSafe(differences[name]) for name in rows.columns]
+    added = differences.withColumn(_COPIES, F.explode(F.array_repeat(F.lit(1), F.col(_COPIES).cast("int"))))
+    return rows.join(differences, is_same, "left_anti").unionByName(added.drop(_COPIES))

@@ -14,7 +14,7 @@ from lanemark.jobs.merges import EarlierCostMerge, LateChargeMerge
 from lanemark.plans.rates import ROUNDED_RATES
 from lanemark.sources import tables
 from lanemark.sources.deliveries import even_deliveries
-from lanemark.sources.keyed import Journal
+from lanemark.sources.keyed import IncrementalTable, Journal
 from lanemark.sources.tables import Batch, Table
 from lanemark.streaming.changes import ChangeBurstMerge, ChangeEventMerge, TakeoverMerge
 from lanemark.streaming.pricing import DeviationAlerts, RouteBenchmarkMerge
@@ -237,11 +237,12 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_blocks(model_of, tmp_path
         freight.taken_over(f"O{number}")
     merge = TakeoverMerge(model_of(freight).with_params(key_block_digits=1), str(tmp_path))
     headers = merge.model.sources["change_header"]
-    merge.apply(Batch("all"), change_header=headers)
-    before = set(merge.read().inputFiles())
-
     # The newest header and a very late one: their numbers span all nineteen blocks of positions.
     batch = headers.where("change_number IN (2, 180)")
+    merge.apply(Batch("all others"), change_header=headers.exceptAll(batch))
+    before = set(merge.read().inputFiles())
+    assert merge.read().count() == 58
+
     read = merge.with_changes(merge.model.reading(change_header=batch)).changes.inputFiles()
     assert [sum(f"/{name}/" in file for file in read) for name in ("positions", "fleet_orders")] == [2, 2]
     assert len(read) == 5
@@ -249,6 +250,27 @@ def test_a_small_batch_reads_and_rewrites_only_its_own_blocks(model_of, tmp_path
     assert (len(before), len(before & set(merge.read().inputFiles())), merge.read().count()) == (6, 4, 60)
 
 
+def test_a_touched_partition_is_rewritten_only_if_its_rows_change(spark, tmp_path):
+    def copies_of_greatest(history):
+        greatest = history.groupBy("group", "id").agg(F.max("value").alias("value"))
+        return greatest.select("group", "id", F.explode(F.array_repeat(F.lit("copy"), F.col("value") % 4)))
+
+    def rewritten(*rows):
+        before = set(table.read().inputFiles())
+        table.merge(frame(spark, schema, list(rows)), Batch("later", next(numbers)))
+        return {file.split("/")[-2] for file in before - set(table.read().inputFiles())}
+
+    schema, numbers = "group string, id int, value int", count()
+    table = IncrementalTable(spark, str(tmp_path), F.struct("group", "id"), copies_of_greatest, "group")
+    first = [("same", 1, 2), ("more", 1, 1), ("more", 2, 1), ("gone", 1, 1), (None, None, 3)]
+    table.merge(frame(spark, schema, first), Batch("first"))
+    assert rewritten(*first) == set()
+    assert rewritten(("same", 1, 6), ("more", 1, 2), ("gone", 1, 4), ("new", 1, 1)) == {"group=more", "group=gone"}
+    assert len(rewritten((None, None, 5))) == 1
+    expected = [("same", 1, 2), ("more", 1, 2), ("more", 2, 1), ("new", 1, 1), (None, None, 1)]
+    assert_same_rows(table.read().groupBy("group", "id").count().collect(), expected)
+
+
 def test_retention_removes_only_what_this_process_wrote_and_no_kept_version_uses(spark, tmp_path, monkeypatch):
     def rewrite(*months):
         rows = frame(spark, "month int, value int", [(month, 0) for month in months])
