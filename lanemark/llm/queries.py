@@ -124,7 +124,7 @@ def secret_findings(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.size(F.filter(plain, lambda secret: secret["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     plain = F.filter("secrets", lambda secret: F.size(secret["encodings"]) == 0)
-    return scan_secrets(_documents(spark, corpus_dir)).select(
+    return scan_secrets(_documents(spark, corpus_dir), whole_matches=True).select(
         "doc_id",
         *(count_of(rule.kind) for rule in RULES),
         F.sha2(listed(plain), 256).alias("base_sha256"),

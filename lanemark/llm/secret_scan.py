@@ -45,7 +45,7 @@ class Finding(NamedTuple):
     encodings: list[str]
 
 
-def find_secrets(text: str, budget: int = DECODING_BUDGET) -> list[Finding]:
+def find_secrets(text: str, budget: int = DECODING_BUDGET, whole_matches: bool = False) -> list[Finding]:
     """The secrets in all layers of one text. One that shows in several is reported for the outermost."""
     found: dict[tuple[str, int, int], list[str]] = {}
     for layer, is_open in unwrap(text, budget + 8 * len(text)):
@@ -56,24 +56,26 @@ def find_secrets(text: str, budget: int = DECODING_BUDGET) -> list[Finding]:
             for match in re.finditer(rule.pattern, layer.text, re.ASCII):
                 start, end = match.span(match.lastgroup or 0)
                 if end - start >= rule.shortest:
-                    found.setdefault((rule.kind, *layer.origin(start, end)), layer.encodings())
+                    span = match.span() if whole_matches else (start, end)
+                    found.setdefault((rule.kind, *layer.origin(*span)), layer.encodings())
     findings = [Finding(*span, encodings) for span, encodings in found.items()]
     return sorted(findings, key=lambda finding: (finding.start, _PLACE_OF_KIND[finding.kind], finding.end))
 
 
-def scan_secrets(docs: DataFrame, *, budget: int = DECODING_BUDGET) -> DataFrame:
+def scan_secrets(docs: DataFrame, *, budget: int = DECODING_BUDGET, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets`` to every row: an array of ``kind``, ``start``, ``end`` and ``encodings``. Nothing is shuffled.
 
     Each of :data:`RULES` is applied from the left and without overlaps to the whole ``text``, and again to every layer
     that decoding URL escapes, Unicode escapes and disguises, base64 and compressed streams brings out. Spans count code
     points of the original text, end excluded; within base64 they are the whole run. They are ordered by start, rule and
-    end. ``encodings`` lists the layers from the outside in, and is empty for a secret in plain sight.
+    end. ``encodings`` lists the layers from the outside in, and is empty for a secret in plain sight. The span of an
+    assignment is its value; with ``whole_matches`` it starts at the name that the value is assigned to.
 
     A text's layers may have ``budget`` characters more than eight times its own. What would grow beyond that, such as
     a compression bomb, is not passed over but reported with the kind ``unopened``. A null or empty text has no secrets.
     """
     ddl = "secrets array<struct<kind: string, start: long, end: long, encodings: array<string>>>"
-    return annotate(docs, text_or_empty(), lambda: partial(_scan, budget=budget), ddl)
+    return annotate(docs, text_or_empty(), lambda: partial(_scan, budget=budget, whole_matches=whole_matches), ddl)
 
 
 def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", *, budget: int = DECODING_BUDGET) -> DataFrame:
@@ -85,16 +87,16 @@ def redact_secrets(docs: DataFrame, marker: str = "[SECRET]", *, budget: int = D
     return annotate(docs, text, lambda: partial(_redact, marker=marker, budget=budget), "text string")
 
 
-def _findings(texts: pa.Array, budget: int) -> Iterator[tuple[int, str, list[Finding]]]:
+def _findings(texts: pa.Array, budget: int, whole_matches: bool = False) -> Iterator[tuple[int, str, list[Finding]]]:
     """One pass of an automaton over all texts leaves Python only those with a match or with something to decode."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_A_LOOK)).to_pylist():
         text = texts[row].as_py()
-        if findings := find_secrets(text, budget):
+        if findings := find_secrets(text, budget, whole_matches):
             yield row, text, findings
 
 
-def _scan(texts: pa.Array, budget: int) -> Columns:
-    found = {row: findings for row, _, findings in _findings(texts, budget)}
+def _scan(texts: pa.Array, budget: int, whole_matches: bool) -> Columns:
+    found = {row: findings for row, _, findings in _findings(texts, budget, whole_matches)}
     return {"secrets": [found.get(row, []) for row in range(len(texts))]}
 
 

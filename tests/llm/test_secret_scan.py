@@ -116,8 +116,21 @@ def test_odd_rows_are_scanned_and_only_secrets_are_redacted(spark):
 def test_the_query_counts_plain_secrets_and_lists_all(spark, tmp_path):
     rows = [(1, None), (2, f"%41{KEY[1:]} secret={'0' * 16}")]
     frame(spark, "doc_id long, text string", rows).write.parquet(str(tmp_path / "documents.parquet"))
-    plain = "assign:32:48,hex:32:48"
+    plain = "assign:25:48,hex:32:48"
     assert by(secret_findings(spark, str(tmp_path)), "doc_id") == {
         1: (1, 0, 0, 0, sha256(b"").hexdigest(), ""),
         2: (2, 1, 0, 1, sha256(plain.encode()).hexdigest(), f"access:0:24,{plain}"),
     }
+
+
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('🙂 API_Key" : "madeupmadeup"', [("assign", 2, 26)]),
+        ("password = madeupmadeu", []),
+        (f"my_token={KEY}", [("assign", 3, 31), ("access", 9, 31)]),
+        ("é token%3Dmadeupmadeup", [("assign", 2, 22)]),
+    ],
+)
+def test_a_whole_match_starts_at_the_name_but_is_judged_by_its_value(text, expected):
+    assert spans(text, whole_matches=True) == expected
