@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from itertools import accumulate
 from math import exp, inf, log, log1p, log10
@@ -11,7 +12,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -24,7 +25,7 @@ from lanemark.sources.scratch import materialize, workspace
 
 _LONGEST_FREQUENT_WORD = 64
 # What the lexicon holds per word, and what is summed over the words of a document.
-_TERMS = ("known", "log_count", "log_lattice")
+_TERMS = ("known", "log_count", "log_word")
 
 
 class Lattice:
@@ -56,6 +57,10 @@ class Lattice:
 
         A character that is no piece costs as much as the least likely piece for each of its UTF-8 bytes.
         """
+        return self._forward(text)[-1] / log(10)
+
+    def _forward(self, text: str) -> list[float]:
+        """The natural log probability of every prefix of ``text``."""
         weight_of, size = self._weights.get, len(text)
         forward = [0.0] + [-inf] * size
         for start, character in enumerate(text):
@@ -69,7 +74,35 @@ class Lattice:
                     forward[end] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
                 end += 1
                 weight = weight_of(text[start:end]) if end <= size else None
-        return forward[-1] / log(10)
+        return forward
+
+    def expected_counts(self, texts: Iterable[str]) -> dict[str, float]:
+        """How often each piece or unknown character is used, with a text's segmentations weighted by their chances."""
+        weight_of, counts = self._weights.get, defaultdict(float)
+        for text in texts:
+            forward, size = self._forward(text), len(text)
+            # The chance that the text is cut at each place, filled in from its end.
+            cut = [0.0] * size + [1.0]
+            for start in reversed(range(size)):
+                piece, end = text[start], start + 1
+                weight = weight_of(piece, -inf)
+                if weight == -inf:
+                    weight = self._per_unknown_byte * len(piece.encode())
+                while weight is not None:
+                    if weight > -inf:
+                        chance = exp(forward[start] + weight - forward[end]) * cut[end]
+                        cut[start] += chance
+                        counts[piece] += chance
+                    end += 1
+                    weight = weight_of(piece := text[start:end]) if end <= size else None
+        return counts
+
+    def refitted(self, counts: Mapping[str, float]) -> Lattice:
+        """The pieces weighted by ``counts``. The present weights stay as a prior worth one use per piece."""
+        prior = {piece: exp(weight) for piece, weight in self._weights.items() if weight > -inf}
+        total = sum(counts.values()) + len(prior)
+        uses = {piece: counts.get(piece, 0) + len(prior) * prior.get(piece, 0) for piece in {**prior, **counts}}
+        return Lattice({piece: log(used) - log(total) for piece, used in uses.items() if used > 0})
 
 
 def score_documents(docs: DataFrame, lattice: Lattice, *, frequent_words: int = 100_000) -> DataFrame:
@@ -78,7 +111,9 @@ def score_documents(docs: DataFrame, lattice: Lattice, *, frequent_words: int =
     A text's tokens are its words between ASCII white space, with A to Z in lower case, and then one end. Returns per
     row ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and two log10
     probabilities. ``base_score`` is that of a word unigram model with add-one smoothing. ``score`` sums over all
-    segmentations of the words in ``lattice``, and ends the text with the chance seen in training.
+    segmentations of the words, and ends the text with the chance seen in training. Its pieces are those of ``lattice``,
+    refitted to all distinct training words by a step of expectation maximization, and each training word as a whole.
+    ``score`` pays for the spelling of an unseen word, which ``base_score`` does not, so such words score lower in it.
 
     A null text is empty and so has one token. Repeated rows are each counted and each scored. Without training rows no
     token is known. Further columns are ignored.
@@ -91,13 +126,19 @@ def score_documents(docs: DataFrame, lattice: Lattice, *, frequent_words: int =
     with workspace(spark) as work:
         counted = map_slices(docs, "text", _count_words, "word string, count long, occurrences long")
         counted = counted.groupBy("word").agg(F.sum("count").alias("count"), F.sum("occurrences").alias("occurrences"))
-        lexicon = work.store(annotate(counted, F.col("word"), partial(_start_summing, lattice), "log_lattice double"))
-        lexicon = lexicon.withColumns({"known": F.sign("count"), "log_count": F.log10(F.col("count") + 1)})
+        counted = work.store(counted)
 
         ends = docs.where(~F.col("held_out")).count()
-        words, distinct_words = lexicon.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
+        count = F.col("count")
+        totals = F.zeroifnull(F.sum(count)), F.count_if(count > 0), F.count_if(count == 1), F.count_if(count == 2)
+        words, distinct_words, once, twice = counted.agg(*totals).first()
         tokens, vocabulary = words + ends, distinct_words + (ends > 0)
 
+        fitted = _refit(lattice, counted.where(count > 0).select("word"))
+        lexicon = work.store(annotate(counted, F.col("word"), partial(_start_summing, fitted), "log_lattice double"))
+        log_word = _whole_or_spelled(words, distinct_words, discount=(once + 1) / (once + 2 * twice + 2))
+        lexicon = lexicon.withColumns({"known": F.sign(count), "log_count": F.log10(count + 1), "log_word": log_word})
+
         head = spark.sparkContext.broadcast(_most_frequent(lexicon, frequent_words).select("word", *_TERMS).toArrow())
         ddl = f"doc_id long, held_out boolean, n_words long, others array<string>, {' double, '.join(_TERMS)} double"
         begun = map_slices(docs, "text", lambda rows: _sum_frequent(rows, head.value), ddl)
@@ -112,7 +153,7 @@ def score_documents(docs: DataFrame, lattice: Lattice, *, frequent_words: int =
             (F.col("known").cast("long") + int(ends > 0)).alias("n_known"),
             F.lit(tokens).cast("long").alias("train_tokens"),
             (F.col("log_count") + log10(ends + 1) - n_tokens * log10(tokens + vocabulary + 1)).alias("base_score"),
-            (F.col("log_lattice") + F.col("n_words") * log10(1 - ending) + log10(ending)).alias("score"),
+            (F.col("log_word") + F.col("n_words") * log10(1 - ending) + log10(ending)).alias("score"),
         )
         return materialize(scored)
 
@@ -128,6 +169,24 @@ def _count_words(docs: pa.RecordBatch) -> Columns:
     return {"word": words.vocabulary, "count": counts, "occurrences": words.counts()}
 
 
+def _refit(lattice: Lattice, words: DataFrame) -> Lattice:
+    """Each word counts once, since unseen words resemble the rare ones. The driver gets one number per piece."""
+
+    def expect(rows: pa.RecordBatch) -> Columns:
+        counts = lattice.expected_counts(SPACE + word for word in rows["word"].to_pylist())
+        return {"piece": list(counts), "uses": list(counts.values())}
+
+    uses = map_slices(words, "word", expect, "piece string, uses double").groupBy("piece").sum("uses")
+    return lattice.refitted(dict(uses.collect()))
+
+
+def _whole_or_spelled(words: int, distinct_words: int, discount: float) -> Column:
+    """A word's log10 probability. Every training word gives ``discount`` of its count to the paths through subwords."""
+    count, log_spelled = F.col("count"), F.col("log_lattice") + log10(discount * distinct_words + 1)
+    log_uses = F.when(count > 0, F.log10(count - discount + F.pow(10.0, log_spelled))).otherwise(log_spelled)
+    return log_uses - log10(words + 1)
+
+
 def _start_summing(lattice: Lattice) -> Callable[[pa.Array], Columns]:
     return lambda words: {"log_lattice": [lattice.log10_probability(SPACE + word) for word in words.to_pylist()]}
 

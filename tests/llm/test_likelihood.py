@@ -1,5 +1,8 @@
+import re
 from collections import Counter
-from math import log, log10, prod
+from itertools import product
+from math import isfinite, log, log10, prod
+from random import Random
 from zlib import crc32
 
 import duckdb
@@ -41,15 +44,36 @@ def test_the_ranks_of_a_merge_model_prefer_language_to_noise():
     assert 0 > lattice.log10_probability("▁information") > lattice.log10_probability("▁nfrtmnoaiio") + 5
 
 
+def refitted(words):
+    """Every segmentation of every stretch that pieces can cover is listed and weighted."""
+    uses = Counter()
+    for stretch, times in Counter(part for word in words for part in re.findall("[▁abc]+|.", f"▁{word}")).items():
+        ways = list(segmentations(stretch))
+        chances = [prod(PIECES.get(piece, 0.01 ** len(piece.encode())) for piece in way) for way in ways]
+        for way, chance in zip(ways, chances):
+            for piece in way:
+                uses[piece] += times * chance / sum(chances)
+    total = uses.total() + len(PIECES)
+    uses.update({piece: len(PIECES) * probability for piece, probability in PIECES.items()})
+    return Lattice({piece: log(used / total) for piece, used in uses.items()})
+
+
 def brute_force(rows):
     texts = [[word.decode() for word in (text or "").encode().lower().split()] for _, text, _ in rows]
     counts = Counter(token for words, row in zip(texts, rows) if not row[2] for token in [*words, None])
     ending = (counts[None] + 1) / (counts.total() + 2)
+    seen = Counter({word: count for word, count in counts.items() if word})
+    lattice, with_count = refitted(seen), Counter(seen.values())
+    discount = (with_count[1] + 1) / (with_count[1] + 2 * with_count[2] + 2)
+
+    def log_word(word):
+        spelled = lattice.log10_probability(f"▁{word}") + log10(discount * len(seen) + 1)
+        return (log10(seen[word] - discount + 10**spelled) if word in seen else spelled) - log10(seen.total() + 1)
+
     for words, (doc_id, _, held_out) in zip(texts, rows):
         tokens = [*words, None]
         base = sum(log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in tokens)
-        whole_text = LATTICE.log10_probability("".join(f"▁{word}" for word in words))
-        score = whole_text + len(words) * log10(1 - ending) + log10(ending)
+        score = sum(map(log_word, words)) + len(words) * log10(1 - ending) + log10(ending)
         yield doc_id, bool(held_out), len(tokens), sum(token in counts for token in tokens), counts.total(), base, score
 
 
@@ -66,6 +90,25 @@ def test_tables_without_training_rows(spark, rows):
     assert_same_rows(score_documents(documents(spark, rows, SPLIT), LATTICE).collect(), brute_force(rows))
 
 
+def test_held_out_texts_score_as_well_as_by_the_baseline(spark):
+    vocabulary = prose(1, 200)
+    rows = [(seed, " ".join(Random(seed).choices(vocabulary, k=100)), seed < 5) for seed in range(40)]
+    scored = score_documents(documents(spark, rows, SPLIT), Lattice.from_model(tokenizer_file(PIECE_MODEL)))
+    held_out = scored.where("held_out").collect()
+    assert [row.score / row.base_score for row in held_out] == pytest.approx([1] * 5, abs=0.02)
+
+
+def test_unseen_words_gain_from_the_spelling_of_training_words_and_all_sum_to_at_most_one(spark):
+    words = ["".join(letters) for size in range(1, 7) for letters in product("ab", repeat=size)] + ["é" * 5_000]
+    rows = [(-1, " ".join("b" * size for size in (1, 2, 3, 5, 6, 7)), False)]
+    rows += [(number, word, True) for number, word in enumerate(words)]
+    scored = score_documents(documents(spark, rows, SPLIT), LATTICE).where("held_out").collect()
+    one_word_then_end = log10(7 / 9 * 2 / 9)
+    scores = {words[row.doc_id]: row.score - one_word_then_end for row in scored}
+    assert scores["bbbb"] > scores["aaaa"] + 2
+    assert all(map(isfinite, scores.values())) and 0.5 < sum(10**score for score in scores.values()) <= 1
+
+
 def test_the_query_agrees_with_the_statement_of_its_baseline(spark, data_dir):
     table = pq.read_table(data_dir / "sf0.001" / "documents.parquet")
     held_out = [crc32(str(doc_id).encode()) % 7 == 2 for doc_id in table["doc_id"].to_pylist()]
