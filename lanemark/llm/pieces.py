@@ -8,6 +8,7 @@ left to right, trying the longest piece first and backing up from dead ends.
 from __future__ import annotations
 
 from array import array
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -29,6 +30,7 @@ SPACE = "▁"
 
 # A text grows several times over on its way to ids and back.
 _SLICE_BYTES = 1 << 20
+_KEPT_NEIGHBOURS = 400_000
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
@@ -60,10 +62,13 @@ class PieceEncoder:
             if len(piece) > 1
         }
         self._automaton = ahocorasick.Automaton()
-        for piece in reachable:
+        # Single characters need no search, but an automaton must not be empty.
+        for piece in self._shorter or reachable:
             self._automaton.add_word(piece, (piece, len(piece) - 1))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(1 << 16)(lambda left, right: self._merge(left + right) == [left, right])
+        # Answers of _fit by left and right piece. Nested dictionaries hold them without an object for each pair.
+        self._fits: dict[str, dict[str, str]] = defaultdict(dict)
+        self._kept_fits = 0
         # Whether a piece or a character can reach from one byte to the next.
         self._joined = np.zeros((256, 256), bool)
         self._joined[:, 0x80:0xC0] = True
@@ -72,37 +77,52 @@ class PieceEncoder:
 
     def _merge(self, text: str) -> list[str]:
         """Plain merging, for strings of at most two pieces: join the best-scored neighbours, leftmost first."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self._scores.get(left + right, -inf) for left, right in pairwise(parts)]
-            if (best := max(scores)) == -inf:
-                break
+        parts, score_of = list(text), self._scores.get
+        scores = [score_of(left + right, -inf) for left, right in pairwise(parts)]
+        while scores and (best := max(scores)) > -inf:
             at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at], -inf)
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1], -inf)
         return parts
 
+    def _fit(self, left: str, right: str) -> str:
+        """The longest piece that ``right`` starts with and that is compatible with ``left``; empty if there is none."""
+        if (piece := self._fits[left].get(right)) is None:
+            is_compatible = not left or not right or self._merge(left + right) == [left, right]
+            piece = right if is_compatible else self._fit(left, self._shorter.get(right, ""))
+            if self._kept_fits >= _KEPT_NEIGHBOURS:
+                self._fits.clear()
+                self._kept_fits = 0
+            self._fits[left][right] = piece
+            self._kept_fits += 1
+        return piece
+
     def split(self, text: str) -> list[str]:
-        """The pieces of a normalized text, in linear time. A character that the model lacks stands by itself."""
-        longest = list(text)
+        """The pieces of a normalized text. A character that the model lacks stands by itself.
+
+        Only one compatible sequence leads to each place, so no place is reached twice and the time is linear.
+        """
+        longest = [*text, ""]
         for last, (piece, reach) in self._automaton.iter(text):
             longest[last - reach] = piece
-        longest.append("")
-        failed = bytearray(len(text) // 8 + 1)
-        compatible, shorter = self._compatible, self._shorter
-        pieces: list[str] = []
-        at, piece = 0, longest[0]
-        while piece:
-            end = at + len(piece)
-            if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or compatible(pieces[-1], piece)):
+        fits, size = self._fits, len(text)
+        pieces = [""]
+        at, left, right = 0, "", longest[0]
+        while at < size:
+            if (piece := fits[left].get(right)) is None:
+                piece = self._fit(left, right)
+            if piece:
                 pieces.append(piece)
-                at, piece = end, longest[end]
-                continue
-            while piece not in shorter:
-                failed[at >> 3] |= 1 << (at & 7)
-                piece = pieces.pop()
-                at -= len(piece)
-            piece = shorter[piece]
-        return pieces
+                at += len(piece)
+                left, right = piece, longest[at]
+            else:
+                at -= len(pieces.pop())
+                left, right = pieces[-1], self._shorter.get(left, "")
+        return pieces[1:]
 
     def _fallback(self, character: str) -> bytes:
         return array("i", [self._model.piece_to_id(f"<0x{byte:02X}>") for byte in character.encode()]).tobytes()

@@ -12,7 +12,7 @@ from lanemark.llm.queries import PIECE_MODEL, piece_round_trips, read_table
 from lanemark.llm.tasks import tokenizer_file
 from tests.builders import frame
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,22 @@ def test_backtracking_equals_the_library_on_glued_pieces_and_runs(encode, librar
     assert encode(texts) == library.encode(texts)
 
 
+def test_neighbours_are_merged_only_once_in_a_rich_vocabulary(library, monkeypatch):
+    encoder = PieceEncoder(tokenizer_file(PIECE_MODEL).read_bytes())
+    text = "".join(np.random.default_rng(2).choice(list(piece_scores(library)), 80_000))
+    first = encoder.split(text)
+    monkeypatch.setattr(encoder, "_merge", lambda pair: pytest.fail(f"{pair!r} was merged again"))
+    assert encoder.split(text) == first
+
+
+def test_forgetting_neighbours_changes_no_piece(library, monkeypatch):
+    monkeypatch.setattr("lanemark.llm.pieces._KEPT_NEIGHBOURS", 5)
+    encoder = PieceEncoder(tokenizer_file(PIECE_MODEL).read_bytes())
+    text = " ".join(prose(3, 500))
+    assert encoder.split(library.normalize(text)) == library.encode(text, out_type=str)
+    assert sum(map(len, encoder._fits.values())) <= 5
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_rows_are_encoded_and_decoded_and_keep_their_columns(spark, library, rows):
     model = tokenizer_file(PIECE_MODEL)
