@@ -23,6 +23,7 @@ from lanemark.sources.scratch import materialize
 from lanemark.sources.warehouse import Warehouse
 
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_KEYS_PER_TASK = 500_000
 
 
 class KeyCheck(NamedTuple):
@@ -33,12 +34,21 @@ class KeyCheck(NamedTuple):
     parent: str | None = None
     parent_key: tuple[str, ...] | None = None
 
-    def bad_keys(self, sources: Extracts) -> DataFrame:
-        keys = sources[self.table].select(*self.key)
-        if self.parent is None:
-            return keys.groupBy(*self.key).count().where(F.col("count") > 1).drop("count")
-        known = sources[self.parent].select(*(self.parent_key or self.key)).toDF(*self.key)
-        return keys.distinct().join(known.distinct(), list(self.key), "left_anti")
+    def bad_keys(self, sources: Extracts, keys_per_task: int = _KEYS_PER_TASK) -> DataFrame:
+        """The keys without a null that no row of the parent holds or, without a parent, that several rows hold.
+
+        The number of tasks follows from the number of rows. Left to itself, Spark would size them by shuffled bytes,
+        and bare keys take many times more room in a hash table than in a shuffle file. Counting per input partition
+        first keeps a frequent key from meeting in one task.
+        """
+        keys = sources[self.table].select(*self.key, F.lit(0 if self.parent else 1).alias("holders"))
+        if self.parent:
+            keys = keys.union(sources[self.parent].select(*(self.parent_key or self.key), F.lit(1)))
+        tasks = max(keys.count() // keys_per_task + 1, sources.spark.sparkContext.defaultParallelism)
+        keys = keys.where(~any_null(self.key)).withColumn("partition", F.spark_partition_id())
+        for group in ((*self.key, "partition"), self.key):
+            keys = keys.repartition(tasks, *group).groupBy(*group).agg(F.sum("holders").alias("holders"))
+        return keys.where(F.col("holders") == 0 if self.parent else F.col("holders") > 1).drop("holders")
 
 
 KEY_CHECKS = {

@@ -11,6 +11,8 @@ from lanemark.catalog import QUERIES
 from lanemark.operators.joins import skew_join
 from lanemark.operators.sequences import scan, slice_evenly
 from lanemark.plans import timeline
+from lanemark.quality.validation import KEY_CHECKS
+from lanemark.sources.extracts import Extracts
 from lanemark.sources.scratch import materialize
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -121,3 +123,13 @@ def test_tables_with_copies_are_aggregated_before_their_first_shuffle(spark, raw
     with_copies = re.compile(r"(change_log|charges|requests|responses|change_header|change_position)\.parquet")
     readers = [stage[: found.start()] for stage in stages if (found := with_copies.search(stage))]
     assert readers and all("Aggregate" in stage for stage in readers)
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_a_key_check_holds_no_more_keys_per_task_when_the_tables_grow(spark, size):
+    numbers = spark.range(size).toDF("change_number")
+    positions = numbers.union(numbers.select(F.lit(size - 1)))
+    sources = Extracts(spark, change_position=positions, change_header=numbers.where("change_number < 10"))
+    bad_keys = KEY_CHECKS["position_header"].bad_keys(sources, keys_per_task=1_000)
+    per_task = Counter(task for task, in bad_keys.select(F.spark_partition_id()).collect())
+    assert per_task.total() == size - 10 and max(per_task.values()) <= 1_000
